@@ -6,6 +6,7 @@ import json
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,14 +18,21 @@ def run_sql(folder: str, statement: str) -> pa.Table:
         for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
     """Assert the same columns, types and rows, in any order and up to floating-point noise."""
     actual, expected = result.toArrow(), run_sql(folder, statement)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
-    pd.testing.assert_frame_equal(_canonical(actual), _canonical(expected), rtol=1e-9, atol=2e-9)
+    assert actual.num_rows == expected.num_rows
+    ours, theirs = _canonical(actual), _canonical(expected)
+    for name, values in ours.items():
+        if values.dtype == float:
+            np.testing.assert_allclose(values, theirs[name], rtol=1e-9, atol=2e-9, err_msg=name)
+        else:
+            assert values.equals(theirs[name]), values.compare(theirs[name])
+    assert [each.null_count for each in actual] == [each.null_count for each in expected]
 
 
 def _canonical(table: pa.Table) -> pd.DataFrame:

@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from wardlake.clinical.organ_failure import SIGNIFICANT_RISE
 from wardlake.functions.times import DAY, window_start
 from wardlake.operators.frames import union_all
+from wardlake.operators.lookup import Lookup
 from wardlake.operators.reshape import WINDOW
 from wardlake.plans.bronze import bronze_rows
 from wardlake.plans.cascade import WINDOW_LENGTH, WINDOW_OFFSET, four_hourly_scores
 from wardlake.plans.readings import PATIENT, PATIENT_INSTANT, PATIENT_WINDOW, WINDOWS
-from wardlake.plans.silver import clean, silver_rows
+from wardlake.plans.silver import standardize
 from wardlake.plans.sofa import SOFA
 from wardlake.sources.hospital import Sources
 
@@ -37,15 +38,13 @@ INFECTION_MARKERS = {51288: 0.5, 51250: 100.0}
 _NOW = timedelta(0)
 
 
-def signs_of_infection(sources: Sources) -> DataFrame:
+def signs_of_infection(bronze: DataFrame, vocabulary: Lookup) -> DataFrame:
     """The patient and ``charttime`` of each fever, hypothermia or raised infection marker."""
-    temperatures = clean(silver_rows(sources), ["temperature"])
-    abnormal = temperatures.where(~F.col("value").between(*NORMAL_TEMPERATURE))
-    levels = F.create_map(*(F.lit(part) for pair in INFECTION_MARKERS.items() for part in pair))
-    raised = bronze_rows(sources, ["labevents"]).where(
-        F.col("itemid").isin(*INFECTION_MARKERS)
-        & (F.col("valuenum") > F.try_element_at(levels.cast("map<bigint, double>"), "itemid"))
-    )
+    temperatures = standardize(bronze, vocabulary.where(F.col("concept_name") == "temperature"))
+    normal = F.col("value").between(*NORMAL_TEMPERATURE)
+    abnormal = temperatures.where(~F.col("is_outlier") & ~normal)
+    markers = (f"itemid = {item} AND valuenum > {top}" for item, top in INFECTION_MARKERS.items())
+    raised = bronze.where(F.col("source_table") == "labevents").where(" OR ".join(markers))
     return union_all(signs.select(*PATIENT_INSTANT) for signs in (abnormal, raised))
 
 
@@ -80,4 +79,7 @@ def label_sepsis(scores: DataFrame, suspicions: DataFrame) -> DataFrame:
 def sepsis_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     """Label every four-hour window with sepsis, as known at the time and in hindsight."""
     sources = Sources(spark, source_dir)
-    return label_sepsis(four_hourly_scores(silver_rows(sources)), signs_of_infection(sources))
+    sources.load_lookups()
+    bronze = bronze_rows(sources)
+    scores = four_hourly_scores(standardize(bronze, sources.vocabulary))
+    return label_sepsis(scores, signs_of_infection(bronze, sources.vocabulary))

@@ -22,7 +22,10 @@ def all_quoted(names: Iterable[str]) -> list[str]:
 
 def column(value: Column | str) -> Column:
     """The column with exactly the name ``value``, or ``value`` itself if it is an expression."""
-    return F.expr(quoted(value)) if isinstance(value, str) else value
+    if not isinstance(value, str):
+        return value
+    # The SQL parser is the quicker way into the JVM, but it would expand a ${variable}.
+    return F.col(quoted(value)) if "$" in value else F.expr(quoted(value))
 
 
 def agree(left: str, right: str, names: Iterable[str]) -> Column:
@@ -31,6 +34,12 @@ def agree(left: str, right: str, names: Iterable[str]) -> Column:
     return F.expr(" AND ".join(pairs) or "true")
 
 
+def one_of(name: str, ids: Iterable[int]) -> Column:
+    """Whether the column ``name`` holds one of ``ids``. Unlike ``isin``, one call for them all."""
+    listed = ", ".join(f"{each:d}" for each in ids)
+    return F.expr(f"{quoted(name)} IN ({listed})" if listed else "false")
+
+
 def sum_of(terms: Iterable[Column | str]) -> Column:
     """The sum of ``terms`` within a row: 0 without any, and null if one of them is."""
     return reduce(operator.add, map(column, terms), F.lit(0))

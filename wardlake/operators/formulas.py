@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -15,6 +16,7 @@ from wardlake.functions.numbers import parse_decimal
 from wardlake.operators.report import Report
 
 _ANSI_SETTING = "spark.sql.ansi.enabled"
+_ANSI_LOCK = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -59,9 +61,10 @@ def _nulls_for_errors(spark: SparkSession) -> Iterator[None]:
 
     An operator keeps the mode it was resolved in, so the setting is back before anything runs.
     """
-    before = spark.conf.get(_ANSI_SETTING)
-    spark.conf.set(_ANSI_SETTING, "false")
-    try:
-        yield
-    finally:
-        spark.conf.set(_ANSI_SETTING, before)
+    with _ANSI_LOCK:
+        before = spark.conf.get(_ANSI_SETTING)
+        spark.conf.set(_ANSI_SETTING, "false")
+        try:
+            yield
+        finally:
+            spark.conf.set(_ANSI_SETTING, before)

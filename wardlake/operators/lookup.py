@@ -7,6 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.functions.columns import one_of
 from wardlake.operators.frames import literal_rows
 
 MAX_BROADCAST_ROWS = 20_000
@@ -14,7 +15,7 @@ MAX_BROADCAST_ROWS = 20_000
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table with one row per ``key`` that describes events.
+    """A table with one row per integer ``key`` that describes events.
 
     Items are far from evenly used, so a shuffle by item is worth avoiding. A lookup that was
     counted and found small is broadcast, and its keys are pushed into the scan of the events.
@@ -41,8 +42,8 @@ class Lookup:
         """The ``events`` that have an entry, with the entry's columns."""
         if not self.small:
             return events.join(self.rows, self.key)
-        keys = [row[0] for row in self.rows.select(self.key).collect()]
-        return events.where(F.col(self.key).isin(keys)).join(F.broadcast(self.rows), self.key)
+        keys = sorted({row[self.key] for row in self.rows.collect()} - {None})
+        return events.where(one_of(self.key, keys)).join(F.broadcast(self.rows), self.key)
 
     def annotate(self, events: DataFrame) -> DataFrame:
         """All ``events`` with their entry's columns, which are null where there is none."""

@@ -48,11 +48,9 @@ def pivot(
     usable = rows.dropna(subset=all_quoted([*index, by])).where(is_finite(value))
     if labels is None:
         labels = _labels_in(usable, by)
-    label_of, number = column(by), column(value).cast("double")
+    label_of, number, methods = column(by), column(value).cast("double"), methods or {}
     cells = [
-        aggregate((methods or {}).get(label, "mean"), F.when(label_of == label, number)).alias(
-            name, metadata={} if name == str(label) else {_LABEL_METADATA: label}
-        )
+        _named(aggregate(methods.get(label, "mean"), F.when(label_of == label, number)), name, label)
         for label, name in zip(labels, _column_names(labels, index), strict=True)
     ]
     return _grouped(usable, all_quoted(index), cells)
@@ -67,6 +65,19 @@ def column_labels(wide: DataFrame, index: Sequence[str]) -> dict[str, str]:
     }
 
 
+def unfold(
+    wide: DataFrame, index: Sequence[str], labels: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The reverse of ``pivot``: a ``concept_name`` and ``value`` for each cell that is filled."""
+    labels = labels or column_labels(wide, index)
+    values = F.array(*all_quoted(labels)).cast("array<double>")
+    names = F.lit(list(labels.values())).cast("array<string>")
+    cells = wide.select(*all_quoted(index), F.posexplode(values).alias("_slot", "value"))
+    return cells.where(F.isnotnull("value")).select(
+        *all_quoted(index), F.get(names, "_slot").alias("concept_name"), "value"
+    )
+
+
 def resample(
     rows: DataFrame,
     keys: Sequence[str],
@@ -80,10 +91,16 @@ def resample(
     windowed = rows.select(
         *all_quoted(keys), window_start(time, length, offset).alias(WINDOW), *all_quoted(measures)
     )
-    cells = [aggregate(method, name).alias(name) for name in measures]
+    labels = column_labels(rows, keys)
+    cells = [_named(aggregate(method, name), name, labels[name]) for name in measures]
     return _grouped(windowed, all_quoted([*keys, WINDOW]), cells)
 
 
+def _named(cell: Column, name: str, label: object) -> Column:
+    """``cell`` as the column ``name``, which remembers its ``label`` if that is spelled otherwise."""
+    return cell.alias(name, metadata={} if name == str(label) else {_LABEL_METADATA: label})
+
+
 def _grouped(rows: DataFrame, keys: Sequence[str], cells: Sequence[Column]) -> DataFrame:
     return rows.groupBy(*keys).agg(*cells) if cells else rows.select(*keys).distinct()
 
@@ -97,7 +114,7 @@ def _labels_in(rows: DataFrame, by: str) -> list:
 
 def _column_names(labels: Sequence, index: Sequence[str]) -> list[str]:
     """Each label as a column name, numbered where Spark, which ignores case, would see a clash."""
-    taken = {"", *(name.casefold() for name in index)}
+    taken = {"", WINDOW, *(name.casefold() for name in index)}
     names = []
     for label in labels:
         spellings = chain([str(label)], (f"{label} ({number})" for number in count(2)))

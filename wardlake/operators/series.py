@@ -88,17 +88,25 @@ def carry_as_of(rows: DataFrame, series: Series, columns: Sequence[str]) -> Data
     if series.windowed:
         return carry(rows, series, columns)
 
-    def latest(name: str) -> Column:
-        position = F.struct(*all_quoted([series.time, name, *series.tiebreak]))
-        return F.max_by(quoted(name), _if_known(name, position))
-
-    up_to_now = Window.partitionBy(_CHUNK).orderBy(quoted(series.time))
-    latest_values = {name: latest(name) for name in columns}
-    chunks = _chunked(rows, series)
-    filled = chunks.withColumns(
-        {name: F.coalesce(quoted(name), latest_values[name].over(up_to_now)) for name in columns}
+    chunks, time = _chunked(rows, series), quoted(series.time)
+    largest = {name: F.max(quoted(name)) for name in columns}
+    instants = chunks.groupBy(_CHUNK, time).agg(*(largest[name].alias(name) for name in columns))
+    latest = {name: F.max_by(quoted(name), _if_known(name, F.col(time))) for name in columns}
+
+    in_order = Window.partitionBy(_CHUNK).orderBy(time)
+    same_time = in_order.rangeBetween(Window.currentRow, Window.currentRow)
+    peers = {name: f"_peers_{name}" for name in columns}
+    filled = (
+        chunks.withColumns({peers[name]: largest[name].over(same_time) for name in columns})
+        .withColumns(
+            {
+                name: F.coalesce(quoted(name), _last_known(peers[name]).over(_running(in_order)))
+                for name in columns
+            }
+        )
+        .drop(*peers.values())
     )
-    return _complete(filled, _handed_on(chunks, series, latest_values, _last_known), columns)
+    return _complete(filled, _handed_on(instants, series, latest, _last_known), columns)
 
 
 def carry_recent(

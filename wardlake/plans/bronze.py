@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.numbers import finite
@@ -15,9 +15,11 @@ from wardlake.sources.hospital import Sources
 from wardlake.sources.lake import REJECT_REASON, Lake, Mark, Table, TableSpec
 
 MAX_LABEL_LENGTH, MAX_UNIT_LENGTH = 255, 50
-EVENT_KEY = ("subject_id", "charttime", "itemid", "source_table")
 LOADER = "loader"
 
+# Time leads, so that the join on this key leaves new rows in time order for the write.
+EVENT_KEY = ("charttime", "subject_id", "itemid", "source_table")
+
 BRONZE = TableSpec(
     "bronze.clinical_parameters",
     f"""subject_id bigint, hadm_id bigint, stay_id bigint, charttime timestamp_ntz,
@@ -29,6 +31,15 @@ BRONZE = TableSpec(
     quarantine=True,
 )
 
+# Why bronze cannot take a conformed event that has been given its label; null if it can.
+REJECTION = f"""CASE
+    WHEN subject_id IS NULL THEN 'missing subject_id'
+    WHEN charttime IS NULL THEN 'missing charttime'
+    WHEN label IS NULL THEN 'missing label'
+    WHEN length(label) > {MAX_LABEL_LENGTH} THEN 'label too long'
+    WHEN length(valueuom) > {MAX_UNIT_LENGTH} THEN 'unit too long'
+END"""
+
 
 @dataclass(frozen=True)
 class Extract:
@@ -78,25 +89,14 @@ def conform(events: DataFrame, source_table: str) -> DataFrame:
     )
 
 
-def reject_reason() -> Column:
-    """Why bronze cannot take a conformed event that has been given its ``label``, or null."""
-    return (
-        F.when(F.isnull("subject_id"), "missing subject_id")
-        .when(F.isnull("charttime"), "missing charttime")
-        .when(F.isnull("label"), "missing label")
-        .when(F.length("label") > MAX_LABEL_LENGTH, "label too long")
-        .when(F.length("valueuom") > MAX_UNIT_LENGTH, "unit too long")
-    )
-
-
 def screen(events: DataFrame, source_table: str, dictionary: Lookup) -> DataFrame:
     """The allow-listed ``events`` as bronze rows, with a ``reject_reason`` for the invalid ones."""
     listed = dictionary.where(F.col("in_extract")).match(conform(events, source_table))
-    return listed.select(
+    return listed.selectExpr(
         *("subject_id", "hadm_id", "stay_id", "charttime", "storetime", "itemid"),
-        F.col("label").alias("parameter_name"),
+        "label AS parameter_name",
         *("value", "valuenum", "valueuom", "warning", "error", "source_table"),
-        reject_reason().alias(REJECT_REASON),
+        f"{REJECTION} AS {REJECT_REASON}",
     )
 
 
@@ -128,6 +128,7 @@ def load_bronze(
         known = bronze.read_near(screened, EVENT_KEY)
         if feed:
             known = known.where(F.col(LOADER) != feed)
+        # Adaptive execution can split a hot key on the incoming side only; distinct does the other.
         key = [*EVENT_KEY, REJECT_REASON]
         screened = rows_not_in(screened, known.select(key).distinct(), key)
     bronze.append(screened.withColumn(LOADER, F.lit(feed or "batch")), mark)
@@ -136,11 +137,12 @@ def load_bronze(
 def bronze_load(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Load bronze from the four event tables, and return the stored rows.
 
-    The sources are gone through twice. The second pass picks up files that landed during the
-    first, and otherwise adds nothing.
+    The load is made twice. The second finds every key stored and adds nothing, which is what
+    makes a load safe to schedule and to retry.
     """
     sources, bronze = Sources(spark, source_dir), Lake.at(spark, lake_dir).table(BRONZE)
     sources.check(*EXTRACTS)
-    for _ in range(2):
-        load_bronze(bronze, screen_sources(sources))
+    screened = screen_sources(sources)
+    load_bronze(bronze, screened)
+    load_bronze(bronze, screened)
     return bronze.read().drop(LOADER)

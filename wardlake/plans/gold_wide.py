@@ -72,33 +72,61 @@ def run_gold(
         rows = lake.sql(settings.input_query, views)
     elif rows is None:
         rows = lake.table(settings.input_table).read()
-    report = Report(settings.strict)
-    gold = build_gold(rows, settings, report)
-    if save_mode:
-        table = lake.table(TableSpec(settings.output_table, time=_time_column(gold)))
-        table.save(gold, save_mode)
-        gold = table.read()
-    return GoldRun(gold, report)
+    gold, report = build_gold(rows, settings)
+    return GoldRun(save_gold(lake, settings, gold, save_mode) if save_mode else gold, report)
 
 
-def build_gold(rows: DataFrame, settings: GoldSettings, report: Report | None = None) -> DataFrame:
+def save_gold(lake: Lake, settings: GoldSettings, gold: DataFrame, mode: str) -> DataFrame:
+    """Save ``gold`` to the settings' output table, and return that table's rows."""
+    table = lake.table(TableSpec(settings.output_table, time=_time_column(gold)))
+    table.save(gold, mode)
+    return table.read()
+
+
+def build_gold(rows: DataFrame, settings: GoldSettings) -> GoldRun:
     """Apply the stages that are switched on.
 
     The time is the first timestamp column. The keys are the rest of the pivot's index, or without
     a pivot the columns that end in ``_id``. The other numeric columns are the measures.
     """
-    report, stages = report or Report(settings.strict), settings.stages
-    rows = _with_typed_time(rows)
+    return _finish(_widen(rows, settings), settings)
+
+
+def build_each(rows: DataFrame, variants: Mapping[str, GoldSettings]) -> dict[str, GoldRun]:
+    """Build several variants from the same rows. Those that pivot alike share one stored pivot."""
+    shapes = [(each.stages.pivot_data, each.pivot) for each in variants.values()]
+    widened, runs = {}, {}
+    for shape, (name, settings) in zip(shapes, variants.items(), strict=True):
+        first = shapes.index(shape)
+        if first not in widened:
+            wide = _widen(rows, settings)
+            widened[first] = materialize(wide) if shapes.count(shape) > 1 else wide
+        runs[name] = _finish(widened[first], settings)
+    return runs
+
+
+def gold_configured_run(
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None
+) -> DataFrame:
+    """Half-hourly pulse, pressures and shock index: a run on a query, unfilled and unscored."""
+    views = {"standardized_parameters": silver_rows(Sources(spark, source_dir))}
+    lake = Lake.at(spark, lake_dir)
+    return run_gold(lake, HALF_HOURLY_CIRCULATION, views=views, save_mode="replace").rows
+
+
+def _widen(rows: DataFrame, settings: GoldSettings) -> DataFrame:
+    rows, shape = _with_typed_time(rows), settings.pivot
+    if not settings.stages.pivot_data:
+        return rows
+    return pivot(rows, shape.index_cols, shape.columns, by=shape.pivot_col, value=shape.value_col)
+
+
+def _finish(rows: DataFrame, settings: GoldSettings) -> GoldRun:
+    report, stages, time = Report(settings.strict), settings.stages, _time_column(rows)
     if stages.pivot_data:
-        shape = settings.pivot
-        rows = pivot(
-            rows, shape.index_cols, shape.columns, by=shape.pivot_col, value=shape.value_col
-        )
-        time = _time_column(rows)
-        keys = [name for name in shape.index_cols if name != time]
-        measures = rows.columns[len(shape.index_cols) :]
+        keys = [name for name in settings.pivot.index_cols if name != time]
+        measures = rows.columns[len(keys) + 1 :]
     else:
-        time = _time_column(rows)
         keys = [name for name in rows.columns if name.endswith("_id")]
         measures = _measures(rows)
         rows = rows.withColumns({name: finite(column(name).cast("double")) for name in measures})
@@ -115,16 +143,7 @@ def build_gold(rows: DataFrame, settings: GoldSettings, report: Report | None =
         rows = apply_formulas(rows, settings.formulas, report)
     if stages.calculate_clinical_scores:
         rows = add_scores(rows, settings.scores, report)
-    return rows
-
-
-def gold_configured_run(
-    spark: SparkSession, source_dir: str, lake_dir: str | None = None
-) -> DataFrame:
-    """Half-hourly pulse, pressures and shock index: a gold run on a query, unfilled and unscored."""
-    views = {"standardized_parameters": silver_rows(Sources(spark, source_dir))}
-    lake = Lake.at(spark, lake_dir)
-    return run_gold(lake, HALF_HOURLY_CIRCULATION, views=views, save_mode="replace").rows
+    return GoldRun(rows, report)
 
 
 def _fill(rows: DataFrame, grain: Series, measures: Sequence[str], how: Imputation) -> DataFrame:
@@ -150,16 +169,17 @@ def _timestamps(rows: DataFrame) -> list[str]:
 
 
 def _time_column(rows: DataFrame) -> str:
-    if not _timestamps(rows):
+    candidates = _timestamps(rows) + [name for name in _TEXT_TIME_COLUMNS if name in rows.columns]
+    if not candidates:
         raise ValueError(f"The gold job needs a time column, but got only {rows.columns}")
-    return _timestamps(rows)[0]
+    return candidates[0]
 
 
 def _with_typed_time(rows: DataFrame) -> DataFrame:
     """Parse a time that came as text. Text that is no time fails the job rather than vanish."""
-    name = next((name for name in _TEXT_TIME_COLUMNS if name in rows.columns), None)
-    if name is None or _timestamps(rows):
+    if _timestamps(rows):
         return rows
+    name = _time_column(rows)
     complaint = F.raise_error(F.concat(F.lit(f"{name} is not a time: "), quoted(name)))
     bad = F.when(F.isnotnull(quoted(name)), complaint)
     return rows.withColumn(name, F.coalesce(column(name).try_cast("timestamp_ntz"), bad))

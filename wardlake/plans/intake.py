@@ -57,12 +57,12 @@ def merge_corrections(current: Table, events: DataFrame, delivery: str) -> None:
             for side in (stored, incoming)
         )
     )
-    update = {
+    combine = {
         "storetime": winner["storetime"],
         "valuenum": winner["valuenum"],
         "versions": stored("versions") + incoming("versions"),
     }
-    current.upsert(winners, update, Mark(delivery), selective=True)
+    current.accumulate(winners, combine, Mark(delivery))
 
 
 def coerce_value_text(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from wardlake.functions.numbers import is_finite
 from wardlake.functions.times import HOUR
 from wardlake.operators.frames import union_labelled
 from wardlake.operators.lookup import Lookup
-from wardlake.operators.reshape import WINDOW, pivot, resample
+from wardlake.operators.reshape import MAX_PIVOT_COLUMNS, WINDOW, pivot, resample
 from wardlake.operators.series import Series
 from wardlake.sources.hospital import Sources
 
@@ -79,4 +79,13 @@ def hourly_means(long_rows: DataFrame, concepts: Sequence[str]) -> DataFrame:
 
     Values of the same time are averaged first, so that an entry sent twice does not weigh double.
     """
-    return resample(by_instant(long_rows, concepts), PATIENT, "charttime", concepts, HOUR)
+    instants = by_instant(long_rows, concepts)
+    return resample(instants, PATIENT, "charttime", instants.columns[len(PATIENT_INSTANT) :], HOUR)
+
+
+def concept_ids(vocabulary: Lookup) -> dict[str, int]:
+    """Every concept name, in order, with its smallest id; they must be few enough to pivot on."""
+    found = vocabulary.rows.groupBy("concept_name").min("concept_id").take(MAX_PIVOT_COLUMNS + 1)
+    if len(found) > MAX_PIVOT_COLUMNS:
+        raise ValueError(f"Over {MAX_PIVOT_COLUMNS} concepts are too many for a wide table")
+    return dict(sorted(found))

@@ -30,25 +30,30 @@ def with_hour(readings: DataFrame) -> DataFrame:
 
 
 def refresh_scores(
-    scores: Table, readings: DataFrame, arrived: DataFrame, mark: Mark | None = None
+    scores: Table, readings: DataFrame | Table, arrived: DataFrame, mark: Mark | None = None
 ) -> None:
     """Bring ``scores`` up to date with ``readings``, of which ``arrived`` are the new ones.
 
-    Only hours that are new or change are written. An absent table is built from all readings.
+    Readings kept in a table by their ``time_window`` are scanned only around the new ones. Only
+    hours that are new or change are written. An absent score table is built from all readings.
     """
     if scores.has(mark):
         return
     if not scores.exists():
-        scores.put(_scored(_observed(readings)), mark)
+        everything = readings.read() if isinstance(readings, Table) else readings
+        scores.put(_scored(_observed(everything)), mark)
         return
 
     key, state = list(PATIENT_WINDOW), F.struct(*SCORED_COLUMNS, _OBSERVED)
     with cached(with_hour(arrived).select(key).distinct()) as hours:
-        patients = hours.select(*PATIENT).distinct()
-        known = scores.read_near(patients, PATIENT).join(patients, list(PATIENT), "left_semi")
+        if isinstance(readings, Table):
+            touched = readings.read_near(hours, key, exact=True)
+        else:
+            touched = with_hour(readings).join(hours, key, "left_semi")
         merged = (
-            known.select(*key, state.alias("before"))
-            .join(_observed(with_hour(readings).join(hours, key, "left_semi")), key, "full")
+            scores.read_near(hours, PATIENT, exact=True)
+            .select(*key, state.alias("before"))
+            .join(_observed(touched), key, "full")
             .withColumn(_OBSERVED, F.coalesce(_OBSERVED, f"before.{_OBSERVED}"))
         )
         changed = _scored(merged, "before").where(~state.eqNullSafe(F.col("before")))

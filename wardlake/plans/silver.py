@@ -73,6 +73,7 @@ def standardize(
 
 def silver_rows(sources: Sources) -> DataFrame:
     """Silver straight from the sources, without storing either layer."""
+    sources.load_lookups()
     return standardize(bronze_rows(sources), sources.vocabulary)
 
 
@@ -84,6 +85,8 @@ def clean(silver: DataFrame, concepts: Sequence[str] = COMPARED) -> DataFrame:
 def update_silver(bronze: Table, silver: Table, vocabulary: Lookup) -> None:
     """Standardize the bronze loads that silver has not seen yet."""
     seen, latest = silver.progress(bronze.spec.name), bronze.last_change()
+    if seen == latest:
+        return
     loads = bronze.read(lineage=True).where(F.col(LOAD_NO).between((seen or 0) + 1, latest))
     write = silver.replace if seen is None else silver.append
     write(standardize(loads, vocabulary), Mark(bronze.spec.name, latest))
@@ -104,6 +107,7 @@ def silver_standardize(
     """Bring bronze and then silver up to date, and return the stored silver rows."""
     sources, lake = Sources(spark, source_dir), Lake.at(spark, lake_dir)
     bronze, silver = lake.table(BRONZE), lake.table(SILVER)
+    sources.load_lookups()
     load_bronze(bronze, screen_sources(sources))
     update_silver(bronze, silver, sources.vocabulary)
     return silver.read()

@@ -11,7 +11,7 @@ from wardlake.concepts import CATEGORIES
 from wardlake.operators.frames import literal_rows, union_all
 from wardlake.operators.ranking import first_rows, first_rows_per_group
 from wardlake.operators.statistics import Distribution
-from wardlake.plans.bronze import EXTRACTS, bronze_rows, conform, reject_reason
+from wardlake.plans.bronze import EXTRACTS, REJECTION, bronze_rows, conform
 from wardlake.plans.readings import outside_limits
 from wardlake.plans.silver import convert_units, silver_clean, silver_rows
 from wardlake.sources.hospital import Sources
@@ -70,7 +70,7 @@ def layer_attrition(spark: SparkSession, source_dir: str) -> DataFrame:
     outcome = (
         F.when(F.isnull("listed"), "unknown_item")
         .when(~F.col("in_extract").eqNullSafe(True), "not_selected")
-        .when(reject_reason().isNotNull(), "rejected")
+        .when(F.expr(REJECTION).isNotNull(), "rejected")
         .when(F.isnull("concept_id"), "unmapped")
         .when(F.isnull("valuenum"), "no_number")
         .when(outside_limits("value"), "outlier")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,19 +13,18 @@ from wardlake.concepts import SOFA_INPUTS
 from wardlake.functions.bands import risk_category
 from wardlake.functions.columns import all_quoted, column
 from wardlake.functions.numbers import snap_to_zero
-from wardlake.functions.times import HOUR
 from wardlake.operators.frames import literal_rows, union_labelled
 from wardlake.operators.impute import impute
-from wardlake.operators.reshape import WINDOW, resample
+from wardlake.operators.reshape import WINDOW, unfold
 from wardlake.operators.series import Series
 from wardlake.operators.statistics import describe
-from wardlake.plans.gold_wide import build_gold, run_gold
+from wardlake.plans.gold_wide import build_each, save_gold
 from wardlake.plans.presets import COMPARED_METHODS, DAILY_MEDIAN, HOURLY_LOCF
-from wardlake.plans.readings import PATIENT_WINDOW, WINDOWS, readings
+from wardlake.plans.readings import PATIENT_WINDOW, WINDOWS, concept_ids, hourly_means, readings
 from wardlake.plans.settings import GoldSettings
 from wardlake.plans.silver import silver_clean
 from wardlake.plans.sofa import SOFA, hourly_inputs, score_filled, score_hours
-from wardlake.session import materialize
+from wardlake.session import materialize, side_by_side
 from wardlake.sources.csv_files import export_csv
 from wardlake.sources.hospital import Sources
 from wardlake.sources.lake import Lake
@@ -41,13 +41,16 @@ def compare(
     Each method's gold rows are exported as CSV under its name, and with ``save`` also stored as
     its output table.
     """
-    scores = {}
-    for name, settings in methods.items():
-        gold, report = run_gold(lake, settings, silver, save_mode="replace" if save else None)
-        gold = gold if save else materialize(gold)
+    runs = build_each(silver, methods)
+
+    def publish(name: str) -> DataFrame:
+        settings, (gold, report) = methods[name], runs[name]
+        gold = save_gold(lake, settings, gold, "replace") if save else materialize(gold)
         export_csv(gold, lake.export_path(name))
-        scores[name] = gold.select(all_quoted([*(s.name for s in settings.scores), *report.used]))
-    return describe(scores, "method")
+        return gold.select(all_quoted([*(score.name for score in settings.scores), *report.used]))
+
+    scores = side_by_side(lake.spark, [partial(publish, name) for name in methods])
+    return describe(dict(zip(methods, scores, strict=True)), "method")
 
 
 def compare_methods(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -58,8 +61,8 @@ def compare_methods(spark: SparkSession, source_dir: str, lake_dir: str | None =
 def score_frequencies(silver: DataFrame, methods: Mapping[str, GoldSettings]) -> DataFrame:
     """The ``frequency`` of each total ``score`` that occurs under each ``method``."""
     totals = {
-        name: build_gold(silver, settings).select(F.col(SOFA.name).alias("score"))
-        for name, settings in methods.items()
+        name: run.rows.select(F.col(SOFA.name).alias("score"))
+        for name, run in build_each(silver, methods).items()
     }
     counts = union_labelled(totals, "method").groupBy("method", "score")
     return counts.agg(F.count("score").alias("frequency")).where(F.col("frequency") > 0)
@@ -122,8 +125,9 @@ def align_timelines(sides: Mapping[str, DataFrame], columns: Sequence[str]) -> D
 
 def compare_timelines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hourly forward-fill and daily-median results on one time axis; a day sits at its midnight."""
-    silver = silver_clean(spark, source_dir)
-    sides = {"hourly": build_gold(silver, HOURLY_LOCF), "daily": build_gold(silver, DAILY_MEDIAN)}
+    methods = {"hourly": HOURLY_LOCF, "daily": DAILY_MEDIAN}
+    runs = build_each(silver_clean(spark, source_dir), methods)
+    sides = {name: run.rows for name, run in runs.items()}
     return align_timelines(sides, ["sofa_score", "sofa_score_cns", "gcs_total", "map_calc"])
 
 
@@ -149,15 +153,13 @@ def imputation_risk_agreement(spark: SparkSession, source_dir: str) -> DataFrame
 
 def imputation_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hide each hourly value in turn, and measure per concept how well each method restores it."""
-    keys = ("subject_id", "concept_name")
-    instants = (
-        readings(Sources(spark, source_dir))
-        .groupBy(*keys, "charttime")
-        .agg(F.avg("value").alias("value"))
-    )
-    hours = resample(instants, keys, "charttime", ["value"], HOUR)
+    sources = Sources(spark, source_dir)
+    # Wide rows are several times fewer, so they are unfolded only after the last large shuffle.
+    wide = hourly_means(readings(sources), list(concept_ids(sources.vocabulary)))
+    hours = unfold(wide.repartition("subject_id"), PATIENT_WINDOW)
 
-    value, in_order = F.col("value"), Series(keys, WINDOW, windowed=True).in_order()
+    series = Series(("subject_id", "concept_name"), WINDOW, windowed=True)
+    value, in_order = F.col("value"), series.in_order()
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     estimates = {
         "locf": F.lag(value).over(in_order),

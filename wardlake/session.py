@@ -4,16 +4,24 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Result = TypeVar("Result")
+
 # Tuning only: no job needs any of these to give the right result.
 _TUNING = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # An event takes only a few bytes in Parquet, so even a small file is worth splitting.
+    "spark.sql.files.openCostInBytes": "512k",
     # Tables are written into monthly folders; with open writers a task need not sort first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Sketches per item stay in a hash table instead of falling back to a sort of all events.
@@ -66,3 +74,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def side_by_side(spark: SparkSession, steps: Sequence[Callable[[], Result]]) -> list[Result]:
+    """Submit independent ``steps`` at once, so that each uses the cores the others leave idle."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]

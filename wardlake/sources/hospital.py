@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, partial
+from itertools import chain
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlake.operators.lookup import Lookup
+from wardlake.session import side_by_side
 
 SCHEMAS = {
     "patients": "subject_id bigint, gender string, anchor_age int, anchor_year int",
@@ -66,11 +68,15 @@ class SourceSchemaError(ValueError):
 
 
 class Sources:
-    """The tables ``<folder>/<name>.parquet``, read with their declared schemas."""
+    """The tables ``<folder>/<name>.parquet``, read with their declared schemas.
+
+    A table's files are listed once, so all steps of a job see the same rows.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._tables: dict[str, DataFrame] = {}
         self._dictionaries: dict[str, Lookup] = {}
 
     def path(self, name: str) -> str:
@@ -79,7 +85,9 @@ class Sources:
 
     def table(self, name: str) -> DataFrame:
         """All rows of the table ``name``."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        if name not in self._tables:
+            self._tables[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        return self._tables[name]
 
     def dictionary(self, name: str) -> Lookup:
         """The ``label`` and ``in_extract`` flag of each item of ``d_items`` or ``d_labitems``."""
@@ -93,11 +101,16 @@ class Sources:
         """The concept and plausible range of each mapped item."""
         return vocabulary(self.table("parameter_mapping"), self.table("physiological_limits"))
 
+    def load_lookups(self) -> None:
+        """Fetch the vocabulary and both dictionaries together, for a job that needs them all."""
+        dictionaries = [partial(self.dictionary, name) for name in ("d_items", "d_labitems")]
+        side_by_side(self.spark, [lambda: self.vocabulary, *dictionaries])
+
     def check(self, *names: str) -> None:
         """Compare stored schemas with the declared ones; an absent column would read as null."""
-        problems = [problem for name in names for problem in self._problems(name)]
-        if problems:
-            raise SourceSchemaError("; ".join(problems))
+        found = side_by_side(self.spark, [partial(self._problems, name) for name in names])
+        if any(found):
+            raise SourceSchemaError("; ".join(chain.from_iterable(found)))
 
     def _problems(self, name: str) -> list[str]:
         try:

@@ -178,22 +178,24 @@ class Table:
         manifest = self._published()
         return _visible(self._scan(manifest, manifest.writes).where(_REJECTED))
 
-    def read_near(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
-        """At least those stored rows, quarantined ones too, that equal one of ``rows`` in ``on``.
+    def read_near(self, rows: DataFrame, on: Sequence[str], exact: bool = False) -> DataFrame:
+        """The stored rows, quarantined ones too, that equal one of ``rows`` in the columns ``on``.
 
         If ``on`` has the table's time, only the months and time range of ``rows`` are scanned.
         If ``rows`` are few, their keys are broadcast and the stored rows thinned out before any
-        shuffle. ``rows`` are computed for this, so they should be cached or cheap.
+        shuffle. If they are many, others may be left in for the caller's own join to drop, unless
+        the result must be ``exact``. ``rows`` are counted first, so cache them if they are costly.
         """
         manifest = self._published()
-        near = self._scan(manifest, manifest.writes)
+        near, wanted = self._scan(manifest, manifest.writes), rows.select(*all_quoted(on))
         if self.spec.time in on:
             period, count = self._period_of(rows)
             near = near.where(period)
         else:
             count = rows.count()
-        if count <= MAX_BROADCAST_KEYS:
-            wanted = F.broadcast(rows.select(*all_quoted(on))).alias("wanted")
+        few = count <= MAX_BROADCAST_KEYS
+        if few or exact:
+            wanted = (F.broadcast(wanted) if few else wanted.distinct()).alias("wanted")
             near = near.alias("near").join(wanted, agree("near", "wanted", on), "left_semi")
         if self.spec.key:
             near = self._latest(near, manifest.writes).where(~F.col(_DELETED))
@@ -218,31 +220,31 @@ class Table:
         self._write(rows, mark, keep=True)
 
     def upsert(
-        self,
-        rows: DataFrame,
-        update: Sequence[str] | Mapping[str, Column] | None = None,
-        mark: Mark | None = None,
-        selective: bool = False,
+        self, rows: DataFrame, update: Sequence[str] | None = None, mark: Mark | None = None
     ) -> None:
-        """Insert new keys and update stored ones; ``rows`` that repeat a key are refused.
+        """Insert new keys, and give stored ones the incoming ``update`` columns, by default all.
 
-        ``update`` names the columns that take the incoming value, by default all, or maps them to
-        expressions over ``merge.stored`` and ``merge.incoming``. Pass ``selective`` if the rows
-        touch a small part of the table, so that only this part is read.
+        An incoming null overwrites too. ``rows`` that repeat a key are refused.
+        """
+        key, rows = self._key(), self._unique(rows)
+        if self.exists():
+            names = update or [name for name in rows.columns if name not in key]
+            taken = {name: merge.incoming(name) for name in names}
+            rows = merge.upsert_changes(self.read(lineage=True), rows, key, taken)
+        self.put(rows, mark)
+
+    def accumulate(self, batch: DataFrame, combine: Mapping[str, Column], mark: Mark) -> None:
+        """Fold a ``batch`` that has been aggregated by the key into the table.
+
+        ``combine`` gives the new value of each column of a stored key, as an expression over
+        ``merge.stored`` and ``merge.incoming``. Only the stored rows near the batch are read.
         """
         key = self._key()
-        if update is None:
-            update = [name for name in rows.columns if name not in key]
-        if not isinstance(update, Mapping):
-            update = {name: merge.incoming(name) for name in update}
         if self.has(mark) or not self.exists():
-            self.put(self._unique(rows), mark)
-        elif selective:
-            with cached(self._unique(rows)) as batch:
-                self.put(merge.upsert_changes(self.read_near(batch, key), batch, key, update), mark)
-        else:
-            table = self.read(lineage=True)
-            self.put(merge.upsert_changes(table, self._unique(rows), key, update), mark)
+            self.put(batch, mark)
+            return
+        with cached(batch):
+            self.put(merge.upsert_changes(self.read_near(batch, key), batch, key, combine), mark)
 
     def put(self, rows: DataFrame, mark: Mark | None = None, delete: Column | None = None) -> None:
         """Store ``rows``, one per key, as the new state of their keys, without reading the table.

@@ -31,7 +31,7 @@ def start_hourly_vitals(
 ) -> StreamingQuery:
     """Keep hourly statistics of each patient's vital signs; a late reading updates its hour."""
     table = lake.table(HOURLY_VITALS)
-    update = {
+    combine = {
         "n": stored("n") + incoming("n"),
         "min_value": F.least(stored("min_value"), incoming("min_value")),
         "max_value": F.greatest(stored("max_value"), incoming("max_value")),
@@ -45,7 +45,7 @@ def start_hourly_vitals(
             F.max("value").alias("max_value"),
             F.sum("value").alias("total"),
         )
-        table.upsert(hours, update, mark, selective=True)
+        table.accumulate(hours, combine, mark)
 
     readings = with_hour(to_readings(events, vocabulary, VITAL_SIGNS))
     return start_stream(readings, "hourly_vitals", table, write_batch, every)
@@ -76,7 +76,7 @@ def start_latest_values(
         )
         return old + new
 
-    update = {"charttime": latest, "n": at_latest_time("n"), "total": at_latest_time("total")}
+    combine = {"charttime": latest, "n": at_latest_time("n"), "total": at_latest_time("total")}
 
     def write_batch(batch: DataFrame, mark: Mark) -> None:
         instants = batch.groupBy(*key, "charttime").agg(
@@ -86,7 +86,7 @@ def start_latest_values(
             F.max("charttime").alias("charttime"),
             *(F.max_by(name, "charttime").alias(name) for name in ("n", "total")),
         )
-        table.upsert(newest, update, mark, selective=True)
+        table.accumulate(newest, combine, mark)
 
     readings = to_readings(events, vocabulary, BOARD_CONCEPTS)
     return start_stream(readings, "latest_values", table, write_batch, every)
@@ -111,7 +111,7 @@ def start_sofa_hourly(
     def write_batch(batch: DataFrame, mark: Mark) -> None:
         with cached(batch) as arrived:
             history.append(arrived, mark)
-            refresh_scores(scores, history.read_near(arrived, PATIENT_WINDOW), arrived, mark)
+            refresh_scores(scores, history, arrived, mark)
 
     readings = with_hour(to_readings(events, vocabulary, SOFA_INPUTS))
     return start_stream(readings, "sofa_hourly", scores, write_batch, every)
