@@ -12,7 +12,8 @@ from wardlake.operators.reshape import AGGREGATES, WINDOW, aggregate
 from wardlake.plans.readings import INSTANTS, PATIENT_INSTANT, PATIENT_WINDOW, readings
 from wardlake.plans.sofa import SOFA, hourly_scores
 from wardlake.sources.hospital import Sources
-from wardlake.sources.lake import Lake, TableSpec
+from wardlake.sources.lake import Lake
+from wardlake.sources.table import TableSpec
 
 # Which extreme of a concept is the worrying one.
 WORST = {

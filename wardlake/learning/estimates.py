@@ -19,7 +19,8 @@ from wardlake.operators.reshape import resample
 from wardlake.plans.readings import PATIENT, by_instant, hourly_means, readings
 from wardlake.session import materialize
 from wardlake.sources.hospital import Sources
-from wardlake.sources.lake import Lake, TableSpec
+from wardlake.sources.lake import Lake
+from wardlake.sources.table import TableSpec
 
 ORGAN_VALUES = ("gcs_total", "platelets", "bilirubin", "creatinine")
 OXYGEN_CURVE = TableSpec("models.pao2_from_spo2")

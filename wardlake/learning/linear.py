@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from wardlake.functions.columns import sum_of
 from wardlake.operators.frames import literal_rows
 from wardlake.operators.statistics import column_means
-from wardlake.sources.lake import Lake, TableSpec
+from wardlake.sources.lake import Lake
+from wardlake.sources.table import TableSpec
 
 logger = logging.getLogger(__name__)
 

@@ -12,7 +12,8 @@ from wardlake.operators.frames import literal_rows
 from wardlake.plans.sofa import SOFA, hourly_scores
 from wardlake.session import materialize
 from wardlake.sources.hospital import Sources
-from wardlake.sources.lake import Lake, TableSpec
+from wardlake.sources.lake import Lake
+from wardlake.sources.table import TableSpec
 
 PROFILE_COUNT = 4
 ORGAN_PROFILES = TableSpec("models.organ_profiles")

@@ -12,7 +12,8 @@ from wardlake.functions.numbers import finite
 from wardlake.operators.frames import rows_not_in, union_all
 from wardlake.operators.lookup import Lookup
 from wardlake.sources.hospital import Sources
-from wardlake.sources.lake import REJECT_REASON, Lake, Mark, Table, TableSpec
+from wardlake.sources.lake import Lake
+from wardlake.sources.table import REJECT_REASON, Mark, Table, TableSpec
 
 MAX_LABEL_LENGTH, MAX_UNIT_LENGTH = 255, 50
 LOADER = "loader"

@@ -21,7 +21,8 @@ from wardlake.plans import sofa
 from wardlake.plans.readings import PATIENT_WINDOW, WINDOWS
 from wardlake.plans.silver import silver_rows
 from wardlake.sources.hospital import Sources
-from wardlake.sources.lake import Lake, TableSpec
+from wardlake.sources.lake import Lake
+from wardlake.sources.table import TableSpec
 
 WINDOW_LENGTH, WINDOW_OFFSET = 4 * HOUR, HOUR
 

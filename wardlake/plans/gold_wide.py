@@ -24,7 +24,8 @@ from wardlake.plans.settings import Aggregation, GoldSettings, Imputation, Pivot
 from wardlake.plans.silver import silver_rows
 from wardlake.session import materialize
 from wardlake.sources.hospital import Sources
-from wardlake.sources.lake import ID, LOAD_NO, Lake, TableSpec
+from wardlake.sources.lake import Lake
+from wardlake.sources.table import ID, LOAD_NO, TableSpec
 
 MEAN_PRESSURE = Formula("map_calc", "(sbp + 2 * dbp) / 3", ("sbp", "dbp"))
 SHOCK_INDEX = Formula("shock_index", "heart_rate / sbp", ("heart_rate", "sbp"))

@@ -10,7 +10,8 @@ from wardlake.operators.merge import incoming, refuse, stored
 from wardlake.plans.readings import measured_events
 from wardlake.sources.csv_files import parse_records, read_lines
 from wardlake.sources.hospital import REQUIRED, SCHEMAS, Sources
-from wardlake.sources.lake import REJECT_REASON, Lake, Mark, Table, TableSpec
+from wardlake.sources.lake import Lake
+from wardlake.sources.table import REJECT_REASON, Mark, Table, TableSpec
 
 CURRENT_CHART = TableSpec(
     "bronze.current_chart_values",

@@ -15,9 +15,9 @@ from wardlake.functions.bands import risk_category
 from wardlake.functions.times import HOUR, window_start
 from wardlake.operators.reshape import WINDOW
 from wardlake.plans.readings import PATIENT, PATIENT_WINDOW, hourly_means
-from wardlake.plans.sofa import SCORED_COLUMNS, SOFA, score_hours
+from wardlake.plans.sofa import SOFA, score_hours
 from wardlake.session import cached
-from wardlake.sources.lake import Mark, Table, TableSpec
+from wardlake.sources.table import Mark, Table, TableSpec
 
 LIVE_SOFA = TableSpec("gold.sofa_live", key=PATIENT_WINDOW, time=WINDOW)
 
@@ -44,7 +44,8 @@ def refresh_scores(
         scores.put(_scored(_observed(everything)), mark)
         return
 
-    key, state = list(PATIENT_WINDOW), F.struct(*SCORED_COLUMNS, _OBSERVED)
+    key = list(PATIENT_WINDOW)
+    state = F.struct(*(component.parameter for component in SOFA.components), _OBSERVED)
     with cached(with_hour(arrived).select(key).distinct()) as hours:
         if isinstance(readings, Table):
             touched = readings.read_near(hours, key, exact=True)

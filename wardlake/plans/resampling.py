@@ -12,7 +12,8 @@ from wardlake.operators.frames import literal_rows, union_labelled
 from wardlake.operators.reshape import column_labels, pivot, resample
 from wardlake.plans.readings import PATIENT, PATIENT_INSTANT, by_instant, hourly_means, readings
 from wardlake.sources.hospital import Sources
-from wardlake.sources.lake import Lake, TableSpec
+from wardlake.sources.lake import Lake
+from wardlake.sources.table import TableSpec
 
 CHART_BY_LABEL = TableSpec("gold.chart_by_label", time="charttime")
 

@@ -13,7 +13,8 @@ from wardlake.operators.lookup import Lookup
 from wardlake.plans.bronze import BRONZE, bronze_rows, load_bronze, screen_sources
 from wardlake.plans.readings import outside_limits
 from wardlake.sources.hospital import Sources
-from wardlake.sources.lake import LOAD_NO, Lake, Mark, Table, TableSpec
+from wardlake.sources.lake import Lake
+from wardlake.sources.table import LOAD_NO, Mark, Table, TableSpec
 
 SILVER = TableSpec(
     "silver.standardized_parameters",

@@ -18,7 +18,8 @@ from wardlake.operators.series import carry
 from wardlake.plans.readings import PATIENT_WINDOW, WINDOWS, hourly_means, readings
 from wardlake.sources.csv_files import export_csv, read_export
 from wardlake.sources.hospital import Sources
-from wardlake.sources.lake import Lake, TableSpec
+from wardlake.sources.lake import Lake
+from wardlake.sources.table import TableSpec
 
 # The standard bands: each threshold passed scores one point.
 RESPIRATORY = Component("respiratory", "pf_ratio", (400, 300, 200, 100))

@@ -9,7 +9,8 @@ from wardlake.functions.numbers import is_finite
 from wardlake.functions.times import day_of
 from wardlake.plans.readings import measured_events
 from wardlake.sources.hospital import Sources
-from wardlake.sources.lake import Lake, TableSpec
+from wardlake.sources.lake import Lake
+from wardlake.sources.table import TableSpec
 
 PERCENTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 

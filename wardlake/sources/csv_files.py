@@ -13,13 +13,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from wardlake.functions.columns import all_quoted, quoted
 from wardlake.functions.numbers import parse_decimal, parse_integer
 from wardlake.functions.times import parse_wall_clock
 from wardlake.sources.files import Folder
-from wardlake.sources.lake import REJECT_REASON
+from wardlake.sources.table import REJECT_REASON
 
 _FIELD = r'"(?:[^"]++|"")*+"|[^,"]*+'
 _PARSERS = {
@@ -57,25 +57,32 @@ def parse_records(lines: DataFrame, columns: str, required: Sequence[str] = ())
     ``file_name`` and ``raw_line``; for the others these three are null.
     """
     schema = StructType.fromDDL(columns)
-    line, fields = F.col("raw_line"), F.col("_fields")
+    line = F.col("raw_line")
     header = ",".join(f'"?{re.escape(name)}"?' for name in schema.names)
     records = lines.where((line != "") & ~line.rlike(rf"(?i)\A{header}\z"))
 
-    texts = {name: F.nullif(F.get(fields, i), F.lit("")) for i, name in enumerate(schema.names)}
-    typed = records.withColumn("_fields", _split(line)).select(
-        "file_name",
-        "raw_line",
-        fields,
-        *(_typed(texts[each.name], each).alias(each.name) for each in schema),
+    texts = {name: f"_text_{place}" for place, name in enumerate(schema.names)}
+    typed = (
+        records.withColumn("_fields", _split(line))
+        .selectExpr(
+            "*",
+            *(f"nullif(get(_fields, {i}), '') AS {text}" for i, text in enumerate(texts.values())),
+        )
+        .withColumns({each.name: _typed(F.col(texts[each.name]), each) for each in schema})
     )
 
-    reason = F.when(fields.isNull(), "broken quoting").when(
-        F.size(fields) != len(schema), "wrong number of fields"
-    )
-    for name, text in texts.items():
-        reason = reason.when(F.isnotnull(text) & F.isnull(quoted(name)), f"invalid {name}")
-        if name in required:
-            reason = reason.when(F.isnull(text), f"missing {name}")
+    problems = {
+        "broken quoting": "_fields IS NULL",
+        "wrong number of fields": f"size(_fields) <> {len(schema)}",
+        **{f"missing {name}": f"{texts[name]} IS NULL" for name in required},
+        **{
+            f"invalid {each.name}": f"{quoted(each.name)} IS NULL AND {texts[each.name]} IS NOT NULL"
+            for each in schema
+            if each.dataType != StringType()
+        },
+    }
+    cases = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in problems.items())
+    reason = F.expr(f"CASE {cases} END")
     rejected = F.isnotnull(REJECT_REASON)
     return typed.withColumn(REJECT_REASON, reason).select(
         *all_quoted(schema.names),

@@ -6,12 +6,15 @@ from functools import cached_property, partial
 from itertools import chain
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlake.operators.lookup import Lookup
 from wardlake.session import side_by_side
+from wardlake.sources.files import Folder
+from wardlake.sources.lake import Lake
+from wardlake.sources.table import FIRST_MANIFEST
 
 SCHEMAS = {
     "patients": "subject_id bigint, gender string, anchor_age int, anchor_year int",
@@ -70,7 +73,8 @@ class SourceSchemaError(ValueError):
 class Sources:
     """The tables ``<folder>/<name>.parquet``, read with their declared schemas.
 
-    A table's files are listed once, so all steps of a job see the same rows.
+    ``folder`` may also be a lake's ``source`` layer, into which CSV files were imported. A table's
+    files are listed once, so all steps of a job see the same rows.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -79,14 +83,10 @@ class Sources:
         self._tables: dict[str, DataFrame] = {}
         self._dictionaries: dict[str, Lookup] = {}
 
-    def path(self, name: str) -> str:
-        """Where the table ``name`` lies."""
-        return f"{self.folder}/{name}.parquet"
-
     def table(self, name: str) -> DataFrame:
         """All rows of the table ``name``."""
         if name not in self._tables:
-            self._tables[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+            self._tables[name] = self._read(name, self.spark.read.schema(SCHEMAS[name]))
         return self._tables[name]
 
     def dictionary(self, name: str) -> Lookup:
@@ -112,9 +112,20 @@ class Sources:
         if any(found):
             raise SourceSchemaError("; ".join(chain.from_iterable(found)))
 
+    @cached_property
+    def _imported(self) -> list[str]:
+        manifests = Folder(self.spark, self.folder).find(f"*/{FIRST_MANIFEST}")
+        return [path.partition("/")[0] for path in manifests]
+
+    def _read(self, name: str, reader: DataFrameReader) -> DataFrame:
+        if name in self._imported:
+            root, _, layer = self.folder.rpartition("/")
+            return Lake(self.spark, root or ".").table(f"{layer}.{name}").read()
+        return reader.parquet(f"{self.folder}/{name}.parquet")
+
     def _problems(self, name: str) -> list[str]:
         try:
-            found = dict(self.spark.read.parquet(self.path(name)).dtypes)
+            found = dict(self._read(name, self.spark.read).dtypes)
         except AnalysisException:
             return [f"no table {name} in {self.folder}"]
         declared = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(SCHEMAS[name])}

@@ -1,95 +1,15 @@
-"""Stored tables: Parquet folders that a small manifest publishes.
-
-Spark's plain save modes expose half-written data when a job stops, and cannot upsert. Here every
-write goes to a new folder, and becomes visible when a manifest naming that folder is created::
-
-    gold/clinical_scores/_versions/2.json
-    gold/clinical_scores/lake_write=00000001-5f0c.../lake_month=2024-01-01/part-....parquet
-    gold/clinical_scores/lake_write=00000002-9ab1.../lake_month=2024-02-01/part-....parquet
-
-Files are never changed or deleted, so readers are not disturbed and a stopped run leaves the
-earlier table as it was. An upsert writes only the rows that change; reading takes the latest row
-of each key. A table supports one writer at a time.
-"""
+"""The folder in which the layers are stored."""
 
 from __future__ import annotations
 
-import json
 import re
-import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
-from typing import NamedTuple
+from collections.abc import Mapping
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.functions.columns import agree, all_quoted, column, quoted
-from wardlake.functions.times import day_of
-from wardlake.operators import merge
-from wardlake.operators.frames import rows_not_in, union_all
-from wardlake.session import cached, scratch_path
+from wardlake.session import scratch_path
 from wardlake.sources.files import Folder
-
-ID, LOAD_NO, REJECT_REASON = "id", "load_no", "reject_reason"
-SAVE_MODES = ("fail", "append", "replace")
-MAX_BROADCAST_KEYS = 200_000
-
-_WRITE, _MONTH, _REJECTED, _DELETED = "lake_write", "lake_month", "lake_rejected", "lake_deleted"
-_QUARANTINE_COLUMNS = (REJECT_REASON, "file_name", "raw_line")
-
-
-class TableExistsError(RuntimeError):
-    """A save in mode ``fail`` found its table already there."""
-
-
-class NoSuchTableError(LookupError):
-    """A table was read before anything was written to it."""
-
-
-class RefusedRowsError(ValueError):
-    """A write broke a rule of its table, and nothing was published."""
-
-
-class Mark(NamedTuple):
-    """The ``number``-th batch of a ``source``. A table takes each mark once, and in order."""
-
-    source: str
-    number: int = 0
-
-
-@dataclass(frozen=True)
-class TableSpec:
-    """A table called ``layer.name``.
-
-    ``columns`` fixes the schema; without it the table takes that of the rows written. ``key``
-    identifies a row for upserts. Key and ``required`` columns may not be null. Files are kept in
-    folders by the month of ``time``. With ``row_ids``, each row gets a unique ``id`` and the
-    ``load_no`` that first stored it. With ``quarantine``, rows that have a ``reject_reason`` are
-    set aside in the same write that stores the others.
-    """
-
-    name: str
-    columns: str | None = None
-    key: Sequence[str] = ()
-    required: Sequence[str] = ()
-    time: str | None = None
-    row_ids: bool = False
-    quarantine: bool = False
-
-
-@dataclass(frozen=True)
-class _Manifest:
-    version: int = 0
-    spec: dict | None = None
-    schema: dict | None = None
-    writes: list[str] = field(default_factory=list)
-    marks: dict[str, int] = field(default_factory=dict)
-    first_id: int = 1
-    changed_in: int = 0
+from wardlake.sources.table import FIRST_MANIFEST, Table, TableSpec
 
 
 class Lake:
@@ -106,13 +26,13 @@ class Lake:
 
     def table(self, spec: TableSpec | str) -> Table:
         """A table by its specification, or by its name with the specification that it stores."""
-        if isinstance(spec, TableSpec):
-            return Table(self, spec)
-        return Table(self, Table(self, TableSpec(spec)).stored_spec() or TableSpec(spec))
+        if isinstance(spec, str):
+            spec = self.table(TableSpec(spec)).stored_spec() or TableSpec(spec)
+        return Table(self.spark, self.root, spec)
 
     def table_names(self) -> list[str]:
         """The names of all tables."""
-        manifests = Folder(self.spark, self.root).find("*/*/_versions/1.json")
+        manifests = Folder(self.spark, self.root).find(f"*/*/{FIRST_MANIFEST}")
         return [".".join(path.split("/")[:2]) for path in manifests]
 
     def sql(self, query: str, views: Mapping[str, DataFrame] | None = None) -> DataFrame:
@@ -130,296 +50,3 @@ class Lake:
     def export_path(self, name: str) -> str:
         """The folder for CSV exports called ``name``."""
         return f"{self.root}/exports/{name}"
-
-
-class Table:
-    """One table of a lake. Every write may carry a ``mark``, which makes repeating it harmless."""
-
-    def __init__(self, lake: Lake, spec: TableSpec):
-        if not re.fullmatch(r"\w+\.\w+", spec.name):
-            raise ValueError(f"{spec.name!r} is not a table name of the form layer.name")
-        self.spec = spec
-        self._spark = lake.spark
-        self._folder = Folder(lake.spark, f"{lake.root}/{spec.name.replace('.', '/')}")
-
-    def exists(self) -> bool:
-        """Whether a write has been published, even one without rows."""
-        return self._manifest().version > 0
-
-    def last_change(self) -> int:
-        """The number of the latest load that changed the table's rows; 0 if there is none."""
-        return self._manifest().changed_in
-
-    def progress(self, source: str) -> int | None:
-        """The number of the latest batch of ``source`` that was written, if any."""
-        return self._manifest().marks.get(source)
-
-    def has(self, mark: Mark | None) -> bool:
-        """Whether the batch ``mark`` has been written already."""
-        return mark is not None and self._manifest().marks.get(mark.source, -1) >= mark.number
-
-    def stored_spec(self) -> TableSpec | None:
-        """The specification under which the table was last written."""
-        spec = self._manifest().spec
-        return spec and TableSpec(**spec)
-
-    def read(self, lineage: bool = False) -> DataFrame:
-        """The rows as they stand now, whatever is written later.
-
-        With ``lineage`` they include ``id`` and ``load_no``.
-        """
-        rows = self._current(self._published())
-        if self.spec.quarantine:
-            rows = rows.where(~F.col(_REJECTED)).drop(*_QUARANTINE_COLUMNS)
-        return _visible(rows if lineage or not self.spec.row_ids else rows.drop(ID, LOAD_NO))
-
-    def quarantined(self) -> DataFrame:
-        """The rejected rows, with their reason and, if they came as text, their file and line."""
-        manifest = self._published()
-        return _visible(self._scan(manifest, manifest.writes).where(_REJECTED))
-
-    def read_near(self, rows: DataFrame, on: Sequence[str], exact: bool = False) -> DataFrame:
-        """The stored rows, quarantined ones too, that equal one of ``rows`` in the columns ``on``.
-
-        If ``on`` has the table's time, only the months and time range of ``rows`` are scanned.
-        If ``rows`` are few, their keys are broadcast and the stored rows thinned out before any
-        shuffle. If they are many, others may be left in for the caller's own join to drop, unless
-        the result must be ``exact``. ``rows`` are counted first, so cache them if they are costly.
-        """
-        manifest = self._published()
-        near, wanted = self._scan(manifest, manifest.writes), rows.select(*all_quoted(on))
-        if self.spec.time in on:
-            period, count = self._period_of(rows)
-            near = near.where(period)
-        else:
-            count = rows.count()
-        few = count <= MAX_BROADCAST_KEYS
-        if few or exact:
-            wanted = (F.broadcast(wanted) if few else wanted.distinct()).alias("wanted")
-            near = near.alias("near").join(wanted, agree("near", "wanted", on), "left_semi")
-        if self.spec.key:
-            near = self._latest(near, manifest.writes).where(~F.col(_DELETED))
-        return _visible(near)
-
-    def save(self, rows: DataFrame, mode: str = "replace") -> None:
-        """Write ``rows`` in mode ``fail``, ``append`` or ``replace``."""
-        if mode not in SAVE_MODES:
-            raise ValueError(f"Unknown save mode {mode!r}; choose from {', '.join(SAVE_MODES)}")
-        if mode == "fail" and self.exists():
-            raise TableExistsError(f"The table {self.spec.name} exists already")
-        (self.append if mode == "append" else self.replace)(rows)
-
-    def replace(self, rows: DataFrame, mark: Mark | None = None) -> None:
-        """Make ``rows`` the table's only rows."""
-        self._write(self._unique(rows), mark, keep=False)
-
-    def append(self, rows: DataFrame, mark: Mark | None = None) -> None:
-        """Add all of ``rows``, creating the table if it is absent."""
-        if self.spec.key:
-            raise ValueError(f"{self.spec.name} has a key; upsert into it instead of appending")
-        self._write(rows, mark, keep=True)
-
-    def upsert(
-        self, rows: DataFrame, update: Sequence[str] | None = None, mark: Mark | None = None
-    ) -> None:
-        """Insert new keys, and give stored ones the incoming ``update`` columns, by default all.
-
-        An incoming null overwrites too. ``rows`` that repeat a key are refused.
-        """
-        key, rows = self._key(), self._unique(rows)
-        if self.exists():
-            names = update or [name for name in rows.columns if name not in key]
-            taken = {name: merge.incoming(name) for name in names}
-            rows = merge.upsert_changes(self.read(lineage=True), rows, key, taken)
-        self.put(rows, mark)
-
-    def accumulate(self, batch: DataFrame, combine: Mapping[str, Column], mark: Mark) -> None:
-        """Fold a ``batch`` that has been aggregated by the key into the table.
-
-        ``combine`` gives the new value of each column of a stored key, as an expression over
-        ``merge.stored`` and ``merge.incoming``. Only the stored rows near the batch are read.
-        """
-        key = self._key()
-        if self.has(mark) or not self.exists():
-            self.put(batch, mark)
-            return
-        with cached(batch):
-            self.put(merge.upsert_changes(self.read_near(batch, key), batch, key, combine), mark)
-
-    def put(self, rows: DataFrame, mark: Mark | None = None, delete: Column | None = None) -> None:
-        """Store ``rows``, one per key, as the new state of their keys, without reading the table.
-
-        The keys of rows that meet ``delete`` are removed instead.
-        """
-        self._key()
-        self._write(rows if delete is None else rows.withColumn(_DELETED, delete), mark, keep=True)
-
-    def compact(self) -> None:
-        """Rewrite many writes as one, in time order, so that reads skip more and merge nothing."""
-        rows = _visible(self._current(self._published()))
-        if self.spec.time:
-            order = all_quoted(dict.fromkeys([self.spec.time, *self.spec.key, *self.spec.required]))
-            spread = [*order, ID] if self.spec.row_ids else order
-            rows = rows.repartitionByRange(*spread).sortWithinPartitions(*order)
-        self._write(rows, None, keep=False, same_rows=True)
-
-    def live_folders(self) -> list[str]:
-        """The folders that hold the table now. Its others can go once no job reads them."""
-        return [self._path(name) for name in self._manifest().writes]
-
-    def checkpoint_path(self, stream: str) -> str:
-        """Where a stream into this table keeps its offsets, so that both stay in step."""
-        return f"{self._folder.path}/_streams/{stream}"
-
-    def _manifest(self) -> _Manifest:
-        version = self._folder.count("_versions/*.json")
-        if version == 0:
-            return _Manifest()
-        return _Manifest(**json.loads(self._folder.read_text(f"_versions/{version}.json")))
-
-    def _published(self) -> _Manifest:
-        manifest = self._manifest()
-        if manifest.version == 0:
-            raise NoSuchTableError(f"No table {self.spec.name} in {self._folder.path}")
-        return manifest
-
-    def _path(self, write: str) -> str:
-        return f"{self._folder.path}/{_WRITE}={write}"
-
-    def _key(self) -> list[str]:
-        if not self.spec.key:
-            raise ValueError(f"{self.spec.name} has no key to upsert by")
-        return list(self.spec.key)
-
-    def _unique(self, rows: DataFrame) -> DataFrame:
-        return merge.require_unique(rows, self.spec.key) if self.spec.key else rows
-
-    def _scan(self, manifest: _Manifest, writes: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(manifest.schema).add(_WRITE, "string")
-        reader = self._spark.read.schema(schema).option("basePath", self._folder.path)
-        return reader.parquet(*map(self._path, writes))
-
-    def _current(self, manifest: _Manifest) -> DataFrame:
-        """All rows in force. The first and usually largest write is probed, not sorted."""
-        base, later = manifest.writes[:1], manifest.writes[1:]
-        if not self.spec.key:
-            return self._scan(manifest, manifest.writes)
-        rows = self._scan(manifest, base)
-        if later:
-            changes = self._scan(manifest, later)
-            untouched = rows_not_in(rows, changes, self.spec.key)
-            rows = union_all([untouched, self._latest(changes, later)])
-        return rows.where(~F.col(_DELETED))
-
-    def _latest(self, rows: DataFrame, writes: Sequence[str]) -> DataFrame:
-        if len(writes) < 2:
-            return rows
-        newest_first = Window.partitionBy(*all_quoted(self.spec.key)).orderBy(F.desc(_WRITE))
-        aged = rows.withColumn("_age", F.row_number().over(newest_first))
-        return aged.where("_age = 1").drop("_age")
-
-    def _month(self) -> Column:
-        return F.trunc(day_of(self.spec.time), "month")
-
-    def _period_of(self, rows: DataFrame) -> tuple[Column, int]:
-        """A filter for the times that ``rows`` span, and their number. Reads a row per month."""
-        time = column(self.spec.time)
-        months = (
-            rows.groupBy(self._month().alias("month"))
-            .agg(F.min(time).alias("first"), F.max(time).alias("last"), F.count("*").alias("rows"))
-            .selectExpr("unix_date(month) AS day", "string(first)", "string(last)", "rows")
-            .collect()
-        )
-        dated = sorted(month for month in months if month.day is not None)
-        period = F.col(_MONTH).isin([F.date_from_unix_date(F.lit(month.day)) for month in dated])
-        if dated:
-            period &= time.between(dated[0].first, dated[-1].last)
-        if len(dated) < len(months):
-            period |= F.isnull(_MONTH) & F.isnull(time)
-        return period, sum(month.rows for month in months)
-
-    def _write(
-        self, rows: DataFrame, mark: Mark | None, *, keep: bool, same_rows: bool = False
-    ) -> None:
-        if self.has(mark):
-            return
-        before = self._manifest()
-        version, first_id = before.version + 1, self._next_id(before)
-        rows = self._as_stored(rows, version, first_id)
-        if keep and before.version:
-            rows = self._like_earlier_rows(rows, StructType.fromJson(before.schema))
-
-        name = f"{version:08d}-{uuid.uuid4().hex}"
-        folders = [each for each in (_REJECTED, _MONTH) if each in rows.columns]
-        try:
-            rows.write.partitionBy(*folders).parquet(self._path(name))
-        except (PySparkException, Py4JJavaError) as error:
-            refusal = re.search(rf"{merge.REFUSAL}(.*?)\.(\s|$)", str(error))
-            if refusal is None:
-                raise
-            raise RefusedRowsError(f"{self.spec.name}: {refusal[1]}") from error
-
-        has_rows = self._folder.count(f"{_WRITE}={name}/[^_.]*") > 0
-        changed = (has_rows or not keep or not before.version) and not same_rows
-        after = replace(
-            before,
-            version=version,
-            spec=asdict(self.spec),
-            schema=rows.schema.jsonValue(),
-            writes=(before.writes if keep else []) + ([name] if has_rows else []),
-            marks={**before.marks, **dict([mark] if mark else [])},
-            first_id=first_id,
-            changed_in=version if changed else before.changed_in,
-        )
-        self._folder.create_text(f"_versions/{version}.json", json.dumps(asdict(after)))
-
-    def _next_id(self, manifest: _Manifest) -> int:
-        """An id above all that were given out. Only the latest write can exceed its own first."""
-        if not self.spec.row_ids or not manifest.writes:
-            return manifest.first_id
-        highest = self._scan(manifest, manifest.writes[-1:]).agg(F.max(ID)).first()[0]
-        return max(manifest.first_id, (highest or 0) + 1)
-
-    def _as_stored(self, rows: DataFrame, version: int, first_id: int) -> DataFrame:
-        """``rows`` in the table's schema, checked for nulls, with the bookkeeping columns."""
-        spec, given = self.spec, rows.columns
-
-        def given_or(name: str, default: Column) -> Column:
-            return F.coalesce(name, default) if name in given else default
-
-        extra, rejected = {}, F.lit(False)
-        if spec.row_ids:
-            extra[ID] = given_or(ID, F.monotonically_increasing_id() + first_id)
-            extra[LOAD_NO] = given_or(LOAD_NO, F.lit(version))
-        if spec.quarantine:
-            extra |= {name: given_or(name, F.expr("string(null)")) for name in _QUARANTINE_COLUMNS}
-            extra[_REJECTED] = rejected = F.isnotnull(extra[REJECT_REASON])
-        if spec.key:
-            extra[_DELETED] = given_or(_DELETED, F.lit(False))
-        if spec.time:
-            extra[_MONTH] = self._month()
-
-        schema = StructType.fromDDL(spec.columns) if spec.columns else rows.schema
-        types, cells = {each.name: each.dataType for each in rows.schema}, []
-        for each in schema:
-            if each.name in extra:
-                continue
-            cell = column(each.name)
-            if types.get(each.name) != each.dataType:
-                cell = cell.cast(each.dataType)
-            if each.name in (*spec.key, *spec.required):
-                refusal = F.when(~rejected, merge.refuse(f"null {each.name}"))
-                cell = F.coalesce(cell, refusal).alias(each.name)
-            cells.append(cell)
-        return rows.select(*cells, *(value.alias(name) for name, value in extra.items()))
-
-    def _like_earlier_rows(self, rows: DataFrame, schema: StructType) -> DataFrame:
-        stored = {each.name: each.dataType.simpleString() for each in schema}
-        differing = sorted({name for name, _ in stored.items() ^ dict(rows.dtypes).items()})
-        if differing:
-            raise RefusedRowsError(f"{self.spec.name}: the columns {differing} do not match")
-        return rows.select(*all_quoted(stored))
-
-
-def _visible(rows: DataFrame) -> DataFrame:
-    return rows.drop(_WRITE, _MONTH, _REJECTED, _DELETED)

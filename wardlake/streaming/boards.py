@@ -13,7 +13,8 @@ from wardlake.operators.reshape import WINDOW
 from wardlake.plans.readings import PATIENT_WINDOW, to_readings
 from wardlake.plans.refresh import LIVE_SOFA, refresh_scores, with_hour
 from wardlake.session import cached
-from wardlake.sources.lake import Lake, Mark, TableSpec
+from wardlake.sources.lake import Lake
+from wardlake.sources.table import Mark, TableSpec
 from wardlake.streaming.feeds import start_stream
 
 VITAL_SIGNS = ("heart_rate", "sbp", "dbp", "mean_bp", "spo2", "resp_rate")

@@ -13,7 +13,8 @@ from wardlake.operators.frames import union_all
 from wardlake.operators.lookup import Lookup
 from wardlake.plans.readings import PATIENT, PATIENT_INSTANT, to_readings
 from wardlake.session import cached
-from wardlake.sources.lake import Lake, Mark, TableSpec
+from wardlake.sources.lake import Lake
+from wardlake.sources.table import Mark, TableSpec
 from wardlake.streaming.feeds import start_stream
 
 VENTILATION_MAX_GAP = 12 * HOUR

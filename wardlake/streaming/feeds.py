@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlake.sources.hospital import SCHEMAS
-from wardlake.sources.lake import Mark, Table
+from wardlake.sources.table import Mark, Table
 
 FILES_PER_BATCH = 1_000
 

@@ -16,7 +16,8 @@ from wardlake.plans.silver import SILVER, standardize
 from wardlake.session import cached
 from wardlake.sources.csv_files import parse_records
 from wardlake.sources.hospital import REQUIRED, SCHEMAS
-from wardlake.sources.lake import REJECT_REASON, Lake, Mark, TableSpec
+from wardlake.sources.lake import Lake
+from wardlake.sources.table import REJECT_REASON, Mark, TableSpec
 from wardlake.streaming.feeds import start_stream
 
 CSV_FEED = "csv_feed"
