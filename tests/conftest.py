@@ -7,6 +7,7 @@ import pytest
 
 from tests import hospital
 from wardlake import Lake, create_session
+from wardlake.sources.files import Folder
 
 
 @pytest.fixture(scope="session")
@@ -49,3 +50,36 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, tmp_path / "lake")
+
+
+@pytest.fixture
+def settings(spark):
+    """Changes session settings until the end of the test."""
+    before = {}
+
+    def change(entries):
+        for key, value in entries.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+@pytest.fixture
+def crash_before_publishing(monkeypatch):
+    """Makes the next write to a named table stop once its data is written but not yet visible."""
+
+    def arm(table_name):
+        create_text = Folder.create_text
+
+        def crash(folder, name, text):
+            if folder.path.endswith(table_name.replace(".", "/")):
+                monkeypatch.setattr(Folder, "create_text", create_text)
+                raise InterruptedError("the job was stopped")
+            create_text(folder, name, text)
+
+        monkeypatch.setattr(Folder, "create_text", crash)
+
+    return arm
