@@ -26,6 +26,8 @@ _TUNING = {
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Sketches per item stay in a hash table instead of falling back to a sort of all events.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Micro-batches and repeated fits run the same plans again, and more than a hundred of them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression is slow for wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
