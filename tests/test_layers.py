@@ -6,14 +6,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import hospital
+from tests.compare import assert_matches_sql
 from tests.hospital import CONCEPT, FAHRENHEIT_ITEM, ITEM, event
 from tests.rows import assert_rows, at, values
 from wardlake import Sources, run_layers
 from wardlake.operators.frames import literal_rows
+from wardlake.plans import gold_long_sql, presets_sql
 from wardlake.plans.bronze import BRONZE, load_bronze, screen_sources
-from wardlake.plans.gold_long import DAILY_STATS, DERIVED
+from wardlake.plans.gold_long import DAILY_STATS, DERIVED, IMPUTED, SCORES
 from wardlake.plans.intake import CURRENT_CHART, merge_corrections
-from wardlake.plans.layers import TABLES
+from wardlake.plans.layers import TABLES, WIDE_GOLD
 from wardlake.plans.lookups import revise_lookups
 from wardlake.plans.silver import SILVER, silver_rows
 from wardlake.sources.hospital import SCHEMAS, SourceSchemaError
@@ -125,3 +127,21 @@ def test_corrections_win_whatever_the_order_of_deliveries(lake, deliver, order):
         current.read(),
         [(1, at(0), ITEM["sbp"], at(2), None, 3), (1, at(0), ITEM["dbp"], at(1), 70, 4)],
     )
+
+
+def test_two_deliveries_give_the_same_gold_as_one(lake, deliver, odd_dir):
+    tables = hospital.odd_tables()
+    early = [row for row in tables["chartevents"] if row["subject_id"] != 1 or row["itemid"] % 2]
+    run_layers(deliver(**{**tables, "chartevents": early}), lake)
+    run_layers(Sources(lake.spark, odd_dir), lake)
+
+    for spec, statement in [
+        (IMPUTED, gold_long_sql.FILLED_HOURS),
+        (DERIVED, gold_long_sql.DERIVED_PARAMETERS),
+        (DAILY_STATS, gold_long_sql.DAILY_STATISTICS),
+        (SCORES, gold_long_sql.COMPLETE_CASE_SOFA),
+        (WIDE_GOLD, presets_sql.DEFAULT_GOLD),
+    ]:
+        assert_matches_sql(lake.table(spec).read(), odd_dir, statement)
+        rewritten = lake.spark.read.parquet(lake.table(spec).live_folders()[1])
+        assert set(values(rewritten, "subject_id")) == {1}

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import run_sql
 from wardlake.plans.readings_sql import EVENTS
@@ -54,3 +55,14 @@ def test_sketches_stay_small_and_accurate_for_many_patients(spark):
     days = sketches.sketch_days(events)
     assert all(len(day.patients) < 17_000 for day in days.collect())
     assert sketches.combine_sketches(days).first().patient_estimate == pytest.approx(4e5, rel=0.05)
+
+
+def test_the_estimate_does_not_depend_on_the_order_of_the_days(spark):
+    events = spark.range(30_000).selectExpr(
+        "id % 3000 AS subject_id",
+        "'sbp' AS concept_name",
+        "make_timestamp_ntz(2024, 1, 1 + id % 31, 0, 0, 0) AS charttime",
+    )
+    days = sketches.sketch_days(events)
+    shuffled = (days.orderBy(F.rand(seed)).coalesce(1) for seed in range(3))
+    assert len({sketches.combine_sketches(each).first().patient_estimate for each in shuffled}) == 1

@@ -55,10 +55,10 @@ def test_ids_stay_unique_across_loads_and_empty_ones(lake, rows):
 
 
 def test_an_upsert_changes_only_the_listed_columns(lake, rows):
-    table = lake.table(KEYED)
+    table = lake.table(replace(KEYED, updatable=["value"]))
     table.upsert(rows(A, B))
     ids = values(table.read(lineage=True), "id", "patient")
-    table.upsert(rows((*A[:2], "renamed", None)), ["value"])
+    table.upsert(rows((*A[:2], "renamed", None)))
     table.upsert(rows(C))
 
     assert_rows(table.read(), [(*A[:3], None), B, C])

@@ -41,3 +41,14 @@ def rows_not_in(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFr
     """The ``rows`` whose ``key`` does not occur in ``known``; nulls equal each other."""
     known_keys = known.select(*all_quoted(key)).alias("known")
     return rows.alias("candidate").join(known_keys, agree("candidate", "known", key), "left_anti")
+
+
+def flag_new(rows: DataFrame, known: DataFrame | None) -> DataFrame:
+    """The distinct rows of both tables, with ``is_new`` true for those that ``known`` lacks.
+
+    As one aggregate, this needs a single shuffle, ahead of which copies are already merged.
+    """
+    flagged = rows.withColumn("is_new", F.lit(True))
+    if known is not None:
+        flagged = flagged.union(known.select(*all_quoted(rows.columns), F.lit(False)))
+    return flagged.groupBy(all_quoted(rows.columns)).agg(F.every("is_new").alias("is_new"))

@@ -91,6 +91,9 @@ def resample(
     windowed = rows.select(
         *all_quoted(keys), window_start(time, length, offset).alias(WINDOW), *all_quoted(measures)
     )
+    if method == "median":
+        # Partial medians hold all their values, and cost more to ship than the rows themselves.
+        windowed = windowed.repartition(*all_quoted([*keys, WINDOW]))
     labels = column_labels(rows, keys)
     cells = [_named(aggregate(method, name), name, labels[name]) for name in measures]
     return _grouped(windowed, all_quoted([*keys, WINDOW]), cells)

@@ -19,7 +19,7 @@ from wardlake.operators.scores import add_scores
 from wardlake.operators.series import carry
 from wardlake.plans import sofa
 from wardlake.plans.readings import PATIENT_WINDOW, WINDOWS
-from wardlake.plans.silver import silver_rows
+from wardlake.plans.silver import SILVER, silver_rows
 from wardlake.sources.hospital import Sources
 from wardlake.sources.lake import Lake
 from wardlake.sources.table import TableSpec
@@ -138,7 +138,11 @@ def impute_cascade(spark: SparkSession, source_dir: str) -> DataFrame:
 def preset_4h_cascade(
     spark: SparkSession, source_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Run the whole four-hour configuration, and store its scores as a gold table."""
-    table = Lake.at(spark, lake_dir).table(FOUR_HOURLY_SOFA)
-    table.replace(four_hourly_scores(silver_rows(Sources(spark, source_dir))))
+    """Run the whole four-hour configuration on silver, and store its scores as a gold table.
+
+    If the lake holds no silver table, its rows are derived from the sources on the way.
+    """
+    silver, table = map(Lake.at(spark, lake_dir).table, (SILVER, FOUR_HOURLY_SOFA))
+    rows = silver.read() if silver.exists() else silver_rows(Sources(spark, source_dir))
+    table.replace(four_hourly_scores(rows))
     return table.read()

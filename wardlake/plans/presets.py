@@ -16,7 +16,7 @@ from wardlake.operators.scores import Component, Score
 from wardlake.plans import sofa
 from wardlake.plans.gold_wide import MEAN_PRESSURE, run_gold
 from wardlake.plans.settings import Aggregation, GoldSettings, Imputation, Pivot
-from wardlake.plans.silver import SILVER, silver_clean, silver_rows
+from wardlake.plans.silver import ensure_silver, silver_clean
 from wardlake.sources.hospital import Sources
 from wardlake.sources.lake import Lake
 
@@ -102,9 +102,7 @@ def preset_default(spark: SparkSession, source_dir: str, lake_dir: str | None =
     component. A lake without a silver table gets one from the sources first.
     """
     lake = Lake.at(spark, lake_dir)
-    silver = lake.table(SILVER)
-    if not silver.exists():
-        silver.replace(silver_rows(Sources(spark, source_dir)))
+    ensure_silver(Sources(spark, source_dir), lake)
     return run_gold(lake, DEFAULT, save_mode="replace").rows
 
 

@@ -86,20 +86,26 @@ def clean(silver: DataFrame, concepts: Sequence[str] = COMPARED) -> DataFrame:
 def update_silver(bronze: Table, silver: Table, vocabulary: Lookup) -> None:
     """Standardize the bronze loads that silver has not seen yet."""
     seen, latest = silver.progress(bronze.spec.name), bronze.last_change()
-    if seen == latest:
-        return
-    loads = bronze.read(lineage=True).where(F.col(LOAD_NO).between((seen or 0) + 1, latest))
-    write = silver.replace if seen is None else silver.append
-    write(standardize(loads, vocabulary), Mark(bronze.spec.name, latest))
+    if seen is None or seen < bronze.last_replacement():
+        rebuild_silver(bronze, silver, vocabulary)
+    elif seen < latest:
+        loads = bronze.read(lineage=True).where(F.col(LOAD_NO).between(seen + 1, latest))
+        silver.append(standardize(loads, vocabulary), Mark(bronze.spec.name, latest))
 
 
 def rebuild_silver(bronze: Table, silver: Table, vocabulary: Lookup) -> None:
     """Standardize all of bronze anew, as is needed after the lookups have changed."""
-    seen = silver.progress(bronze.spec.name)
-    if seen is not None:
-        loads = bronze.read(lineage=True).where(F.col(LOAD_NO) <= seen)
-        silver.replace(standardize(loads, vocabulary))
-    update_silver(bronze, silver, vocabulary)
+    latest = bronze.last_change()
+    loads = bronze.read(lineage=True).where(F.col(LOAD_NO) <= latest)
+    silver.replace(standardize(loads, vocabulary), Mark(bronze.spec.name, latest))
+
+
+def ensure_silver(sources: Sources, lake: Lake) -> Table:
+    """The lake's silver table. A lake that has none gets one straight from the sources."""
+    silver = lake.table(SILVER)
+    if not silver.exists():
+        silver.replace(silver_rows(sources))
+    return silver
 
 
 def silver_standardize(

@@ -51,12 +51,15 @@ def sketch_days(events: DataFrame) -> DataFrame:
 def combine_sketches(days: DataFrame) -> DataFrame:
     """Rows and estimated distinct patients per concept, by month and for the period ``all``."""
     periods = F.array(F.date_format("day", "yyyy-MM"), F.lit("all"))
+    # A sketch merged with itself is estimated from its registers alone, not from the order in
+    # which they were filled, so the answer does not change from run to run.
+    patients = F.hll_union_agg("patients")
     return (
         days.withColumn("period", F.explode(periods))
         .groupBy("concept_name", "period")
         .agg(
             F.sum("row_count").alias("row_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("patients")).alias("patient_estimate"),
+            F.hll_sketch_estimate(F.hll_union(patients, patients)).alias("patient_estimate"),
         )
     )
 

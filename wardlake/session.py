@@ -22,8 +22,6 @@ _TUNING = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # An event takes only a few bytes in Parquet, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
-    # Tables are written into monthly folders; with open writers a task need not sort first.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Sketches per item stay in a hash table instead of falling back to a sort of all events.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Micro-batches and repeated fits run the same plans again, and more than a hundred of them.

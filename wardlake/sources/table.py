@@ -42,6 +42,9 @@ FIRST_MANIFEST = "_versions/1.json"
 _WRITE, _MONTH, _REJECTED, _DELETED = "lake_write", "lake_month", "lake_rejected", "lake_deleted"
 _QUARANTINE_COLUMNS = (REJECT_REASON, "file_name", "raw_line")
 
+# Version 2 stores consecutive ids as their differences, which takes a third off bronze.
+_PARQUET_OPTIONS = {"parquet.writer.version": "v2", f"parquet.enable.dictionary#{ID}": "false"}
+
 
 class TableExistsError(RuntimeError):
     """A save in mode ``fail`` found its table already there."""
@@ -67,15 +70,17 @@ class TableSpec:
     """A table called ``layer.name``.
 
     ``columns`` fixes the schema; without it the table takes that of the rows written. ``key``
-    identifies a row for upserts. Key and ``required`` columns may not be null. Files are kept in
-    folders by the month of ``time``. With ``row_ids``, each row gets a unique ``id`` and the
-    ``load_no`` that first stored it. With ``quarantine``, rows that have a ``reject_reason`` are
-    set aside in the same write that stores the others.
+    identifies a row for upserts, and a conflict on it changes the ``updatable`` columns, by
+    default all. Key and ``required`` columns may not be null. Files are kept in folders by the
+    month of ``time``. With ``row_ids``, each row gets a unique ``id`` and the ``load_no`` that
+    first stored it. With ``quarantine``, rows that have a ``reject_reason`` are set aside in the
+    same write that stores the others.
     """
 
     name: str
     columns: str | None = None
     key: Sequence[str] = ()
+    updatable: Sequence[str] = ()
     required: Sequence[str] = ()
     time: str | None = None
     row_ids: bool = False
@@ -91,10 +96,14 @@ class _Manifest:
     marks: dict[str, int] = field(default_factory=dict)
     first_id: int = 1
     changed_in: int = 0
+    replaced_in: int = 1
+
+    def has(self, mark: Mark | None) -> bool:
+        return mark is not None and self.marks.get(mark.source, -1) >= mark.number
 
 
 class Table:
-    """One table of a lake. Every write may carry a ``mark``, which makes repeating it harmless."""
+    """One table of a lake. A write that adds to it is skipped if its ``mark`` is there already."""
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
         if not re.fullmatch(r"\w+\.\w+", spec.name):
@@ -111,13 +120,17 @@ class Table:
         """The number of the latest load that changed the table's rows; 0 if there is none."""
         return self._manifest().changed_in
 
+    def last_replacement(self) -> int:
+        """The number of the load from which the table was last started afresh."""
+        return self._manifest().replaced_in
+
     def progress(self, source: str) -> int | None:
         """The number of the latest batch of ``source`` that was written, if any."""
         return self._manifest().marks.get(source)
 
     def has(self, mark: Mark | None) -> bool:
         """Whether the batch ``mark`` has been written already."""
-        return mark is not None and self._manifest().marks.get(mark.source, -1) >= mark.number
+        return self._manifest().has(mark)
 
     def stored_spec(self) -> TableSpec | None:
         """The specification under which the table was last written."""
@@ -168,30 +181,34 @@ class Table:
             raise ValueError(f"Unknown save mode {mode!r}; choose from {', '.join(SAVE_MODES)}")
         if mode == "fail" and self.exists():
             raise TableExistsError(f"The table {self.spec.name} exists already")
-        (self.append if mode == "append" else self.replace)(rows)
+        (self.append if mode == "append" else self.replace)(self._unique(rows))
 
     def replace(self, rows: DataFrame, mark: Mark | None = None) -> None:
-        """Make ``rows`` the table's only rows."""
-        self._write(self._unique(rows), mark, keep=False)
+        """Start the table afresh from ``rows``, one per key if it has one. Earlier marks lapse."""
+        before = self._manifest()
+        version = before.version + 1
+        afresh = replace(before, schema=None, writes=[], marks={})
+        self._write(rows, mark, replace(afresh, changed_in=version, replaced_in=version))
 
     def append(self, rows: DataFrame, mark: Mark | None = None) -> None:
         """Add all of ``rows``, creating the table if it is absent."""
         if self.spec.key:
             raise ValueError(f"{self.spec.name} has a key; upsert into it instead of appending")
-        self._write(rows, mark, keep=True)
+        self._write(rows, mark, self._manifest())
 
     def upsert(
-        self, rows: DataFrame, update: Sequence[str] | None = None, mark: Mark | None = None
+        self, rows: DataFrame, mark: Mark | None = None, within: DataFrame | None = None
     ) -> None:
-        """Insert new keys, and give stored ones the incoming ``update`` columns, by default all.
+        """Insert new keys and update stored ones; ``rows`` that repeat a key are refused.
 
-        An incoming null overwrites too. ``rows`` that repeat a key are refused.
+        An incoming null overwrites too. If ``within`` lists the values that ``rows`` have in some
+        key columns, such as their patients, only the stored rows near those are compared.
         """
         key, rows = self._key(), self._unique(rows)
         if self.exists():
-            names = update or [name for name in rows.columns if name not in key]
-            taken = {name: merge.incoming(name) for name in names}
-            rows = merge.upsert_changes(self.read(lineage=True), rows, key, taken)
+            names = self.spec.updatable or [name for name in rows.columns if name not in key]
+            known = self.read(True) if within is None else self.read_near(within, within.columns)
+            rows = merge.upsert_changes(known, rows, key, {n: merge.incoming(n) for n in names})
         self.put(rows, mark)
 
     def accumulate(self, batch: DataFrame, combine: Mapping[str, Column], mark: Mark) -> None:
@@ -213,16 +230,18 @@ class Table:
         The keys of rows that meet ``delete`` are removed instead.
         """
         self._key()
-        self._write(rows if delete is None else rows.withColumn(_DELETED, delete), mark, keep=True)
+        rows = rows if delete is None else rows.withColumn(_DELETED, delete)
+        self._write(rows, mark, self._manifest())
 
     def compact(self) -> None:
         """Rewrite many writes as one, in time order, so that reads skip more and merge nothing."""
-        rows = _visible(self._current(self._published()))
+        before = self._published()
+        rows = _visible(self._current(before))
         if self.spec.time:
             order = all_quoted(dict.fromkeys([self.spec.time, *self.spec.key, *self.spec.required]))
             spread = [*order, ID] if self.spec.row_ids else order
             rows = rows.repartitionByRange(*spread).sortWithinPartitions(*order)
-        self._write(rows, None, keep=False, same_rows=True)
+        self._write(rows, None, replace(before, writes=[]), is_change=False)
 
     def live_folders(self) -> list[str]:
         """The folders that hold the table now. Its others can go once no job reads them."""
@@ -300,42 +319,46 @@ class Table:
         return period, sum(month.rows for month in months)
 
     def _write(
-        self, rows: DataFrame, mark: Mark | None, *, keep: bool, same_rows: bool = False
+        self, rows: DataFrame, mark: Mark | None, base: _Manifest, is_change: bool = True
     ) -> None:
-        if self.has(mark):
+        """Write ``rows`` to a new folder, and publish the version that adds it to ``base``."""
+        if base.has(mark):
             return
-        before = self._manifest()
-        version, first_id = before.version + 1, self._next_id(before)
+        version, first_id = base.version + 1, self._next_id()
         rows = self._as_stored(rows, version, first_id)
-        if keep and before.version:
-            rows = self._like_earlier_rows(rows, StructType.fromJson(before.schema))
-
+        if base.schema:
+            rows = self._like_earlier_rows(rows, StructType.fromJson(base.schema))
         name = f"{version:08d}-{uuid.uuid4().hex}"
+        has_rows = self._write_files(rows, name)
+
+        changed = is_change and (has_rows or version == 1)
+        published = replace(
+            base,
+            version=version,
+            spec=asdict(self.spec),
+            schema=rows.schema.jsonValue(),
+            writes=[*base.writes, name] if has_rows else base.writes,
+            marks={**base.marks, mark.source: mark.number} if mark else base.marks,
+            first_id=first_id,
+            changed_in=version if changed else base.changed_in,
+        )
+        self._folder.create_text(f"_versions/{version}.json", json.dumps(asdict(published)))
+
+    def _write_files(self, rows: DataFrame, name: str) -> bool:
+        """Write the folder ``name``, and tell whether anything landed in it."""
         folders = [each for each in (_REJECTED, _MONTH) if each in rows.columns]
         try:
-            rows.write.partitionBy(*folders).parquet(self._path(name))
+            rows.write.options(**_PARQUET_OPTIONS).partitionBy(*folders).parquet(self._path(name))
         except (PySparkException, Py4JJavaError) as error:
             refusal = re.search(rf"{merge.REFUSAL}(.*?)\.(\s|$)", str(error))
             if refusal is None:
                 raise
             raise RefusedRowsError(f"{self.spec.name}: {refusal[1]}") from error
+        return self._folder.count(f"{_WRITE}={name}/[^_.]*") > 0
 
-        has_rows = self._folder.count(f"{_WRITE}={name}/[^_.]*") > 0
-        changed = (has_rows or not keep or not before.version) and not same_rows
-        after = replace(
-            before,
-            version=version,
-            spec=asdict(self.spec),
-            schema=rows.schema.jsonValue(),
-            writes=(before.writes if keep else []) + ([name] if has_rows else []),
-            marks={**before.marks, **dict([mark] if mark else [])},
-            first_id=first_id,
-            changed_in=version if changed else before.changed_in,
-        )
-        self._folder.create_text(f"_versions/{version}.json", json.dumps(asdict(after)))
-
-    def _next_id(self, manifest: _Manifest) -> int:
+    def _next_id(self) -> int:
         """An id above all that were given out. Only the latest write can exceed its own first."""
+        manifest = self._manifest()
         if not self.spec.row_ids or not manifest.writes:
             return manifest.first_id
         highest = self._scan(manifest, manifest.writes[-1:]).agg(F.max(ID)).first()[0]

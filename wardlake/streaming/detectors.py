@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wardlake.functions.physiology import shock_index
 from wardlake.functions.times import HOUR, window_start
 from wardlake.operators.episodes import END, START, merge_episodes
-from wardlake.operators.frames import union_all
+from wardlake.operators.frames import flag_new, union_all
 from wardlake.operators.lookup import Lookup
 from wardlake.plans.readings import PATIENT, PATIENT_INSTANT, to_readings
 from wardlake.session import cached
@@ -39,11 +39,8 @@ def start_shock_alerts(
     seen, alerts = lake.table(SHOCK_READINGS), lake.table(SHOCK_ALERTS)
 
     def write_batch(batch: DataFrame, mark: Mark) -> None:
-        parts = [batch.withColumn("is_new", F.lit(True))]
-        if seen.exists():
-            parts.append(seen.read_near(batch, PATIENT_INSTANT).withColumn("is_new", F.lit(False)))
-        distinct = union_all(parts).groupBy(batch.columns).agg(F.every("is_new").alias("is_new"))
-        with cached(distinct) as values:
+        known = seen.read_near(batch, PATIENT_INSTANT) if seen.exists() else None
+        with cached(flag_new(batch, known)) as values:
             # Alerts go first: once its values are stored, a replayed batch finds nothing new.
             alerts.append(_new_alerts(values), mark)
             seen.append(values.where("is_new").drop("is_new"), mark)

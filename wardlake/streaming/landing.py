@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlake.functions.numbers import finite
-from wardlake.operators.frames import rows_not_in, union_all
+from wardlake.operators.frames import flag_new, union_all
 from wardlake.operators.lookup import Lookup
 from wardlake.plans.bronze import BRONZE, conform, load_bronze, screen
 from wardlake.plans.silver import SILVER, standardize
@@ -65,10 +65,8 @@ def start_drop_resent(events: DataFrame, lake: Lake, every: str | None = None) -
     table = lake.table(DISTINCT_EVENTS)
 
     def write_batch(batch: DataFrame, mark: Mark) -> None:
-        if table.exists():
-            known = table.read_near(batch, REQUIRED["chartevents"])
-            batch = rows_not_in(batch, known, batch.columns)
-        table.append(batch.distinct(), mark)
+        known = table.read_near(batch, REQUIRED["chartevents"]) if table.exists() else None
+        table.append(flag_new(batch, known).where("is_new"), mark)
 
     rows = events.withColumn("valuenum", finite("valuenum"))
     return start_stream(rows, "drop_resent", table, write_batch, every)
