@@ -9,7 +9,12 @@ from wardlake.cli import find_jobs, main
 from wardlake.streaming.boards import hourly_vitals
 
 EXAMPLE = Path(__file__).parents[1] / "examples" / "sofa_daily_worst.yaml"
-EVENTS = [event("sbp", 7, 80), event("dbp", 7, 40), event("gcs_total", 8, 9), event("gcs_total", 9, 15)]
+EVENTS = [
+    event("sbp", 7, 80),
+    event("dbp", 7, 40),
+    event("gcs_total", 8, 9),
+    event("gcs_total", 9, 15),
+]
 
 
 @pytest.fixture
@@ -28,7 +33,8 @@ def test_every_job_is_listed_with_its_purpose(run):
 
 def test_layers_then_a_settings_file_then_sql(run, lake, tmp_path):
     pytest.importorskip("yaml")
-    run("layers", "--source", hospital.write(tmp_path / "in", chartevents=EVENTS), "--until", "silver")
+    source_dir = hospital.write(tmp_path / "in", chartevents=EVENTS)
+    run("layers", "--source", source_dir, "--until", "silver")
     run("compact", "silver.standardized_parameters")
     run("gold", EXAMPLE)
     run("sql", "SELECT time_window, partial_sofa FROM sofa_daily_worst", "--save", "gold.answer")

@@ -69,7 +69,11 @@ def test_a_strict_import_publishes_nothing_after_a_bad_line(lake, delivery):
 
 def test_an_export_loses_nothing_and_replaces_the_one_before(spark, tmp_path):
     schema = "id bigint, time timestamp_ntz, x double, note string"
-    rows = [(2**62, at(2.5), 0.1 + 0.2, ' a, "b" '), (-1, None, None, None), (0, at(0), 1e-300, "é")]
+    rows = [
+        (2**62, at(2.5), 0.1 + 0.2, ' a, "b" '),
+        (-1, None, None, None),
+        (0, at(0), 1e-300, "é"),
+    ]
     export_csv(literal_rows(spark, rows[:1], schema), str(tmp_path))
     folder = export_csv(literal_rows(spark, rows, schema), str(tmp_path))
 

@@ -19,7 +19,11 @@ def one_column(spark, name, inputs):
 
 
 def test_formulas_build_on_each_other_and_may_overwrite(spark):
-    formulas = [Formula("k", "0.5"), Formula("y", "`a.b` / k", ("a.b", "k")), Formula("a.b", "y + 1")]
+    formulas = [
+        Formula("k", "0.5"),
+        Formula("y", "`a.b` / k", ("a.b", "k")),
+        Formula("a.b", "y + 1"),
+    ]
     assert_rows(apply_formulas(one_column(spark, "`a.b`", [2]), formulas), [(5, 0.5, 4)])
 
 
@@ -46,7 +50,8 @@ def test_an_unusable_formula_is_reported_or_refused(spark, formula):
 
 
 @pytest.mark.parametrize(
-    ("component", "expected"), [(STRICT_LIVER, [0, 1, 3, 4, 0, 0]), (sofa.LIVER, [1, 1, 4, 4, 0, 0])]
+    ("component", "expected"),
+    [(STRICT_LIVER, [0, 1, 3, 4, 0, 0]), (sofa.LIVER, [1, 1, 4, 4, 0, 0])],
 )
 def test_strict_and_inclusive_bands_differ_on_the_threshold(spark, component, expected):
     rows = one_column(spark, "bilirubin", [1.2, 1.3, 12, 12.1, None, math.nan])

@@ -20,7 +20,12 @@ from wardlake.reports.methods import compare
 from wardlake.sources.csv_files import read_export
 
 # A healthy patient, one on the thresholds, and a critically ill one.
-BEDSIDE = {"sbp": (120, 90, 80), "dbp": (70, 60, 40), "mean_bp": (85, 70, 55), "gcs_total": (15, 14, 9)}
+BEDSIDE = {
+    "sbp": (120, 90, 80),
+    "dbp": (70, 60, 40),
+    "mean_bp": (85, 70, 55),
+    "gcs_total": (15, 14, 9),
+}
 LABORATORY = {
     "pao2": (95, 90, 40),
     "platelets": (250, 150, 40),
@@ -42,8 +47,13 @@ def three_patients(tmp_path_factory):
 def long_rows(spark):
     return literal_rows(
         spark,
-        [(1, 10, at(0), "a.b", 1), (1, 10, at(0.5), "a.b", 3), (1, 11, at(30), "c", 7), (2, 20, at(0), "c", 9)],
-        "subject_id bigint, stay_id bigint, charttime timestamp_ntz, concept_name string, value double",
+        [
+            (1, 10, at(0), "a.b", 1),
+            (1, 10, at(0.5), "a.b", 3),
+            (1, 11, at(30), "c", 7),
+            (2, 20, at(0), "c", 9),
+        ],
+        "subject_id long, stay_id long, charttime timestamp_ntz, concept_name string, value double",
     )
 
 
@@ -64,7 +74,8 @@ def test_totals_of_three_patients(spark, three_patients, job, total, expected):
 
 def test_a_preset_reports_what_it_skips_and_fails_if_strict(spark, three_patients):
     silver = silver_clean(spark, three_patients)
-    assert set(build_gold(silver, presets.HOURLY_LOCF).report.skipped) == {"sofa_score_cardiovascular"}
+    report = build_gold(silver, presets.HOURLY_LOCF).report
+    assert list(report.skipped) == ["sofa_score_cardiovascular"]
     report = build_gold(silver, presets.DAILY_MEDIAN).report
     assert "pf_ratio" in report.skipped and list(report.used) == ["sofa_score_cns"]
     with pytest.raises(UnusableSetting):
@@ -101,7 +112,12 @@ def test_rows_override_the_query_which_overrides_the_table(lake, long_rows):
         ),
         (
             {"aggregation": Aggregation("1d", "max", "15min"), "imputation": Imputation("zero")},
-            [(1, at(-23.75), 1, 0), (1, at(0.25), 3, 0), (1, at(24.25), 0, 7), (2, at(-23.75), 0, 9)],
+            [
+                (1, at(-23.75), 1, 0),
+                (1, at(0.25), 3, 0),
+                (1, at(24.25), 0, 7),
+                (2, at(-23.75), 0, 9),
+            ],
         ),
         (
             {"imputation": Imputation(group_by=["subject_id", "absent"], cohort_method="median")},
@@ -119,7 +135,8 @@ def test_settings(long_rows, changes, expected):
 
 def test_wide_input_with_its_time_as_text(spark):
     def run(*rows):
-        wide = literal_rows(spark, rows, "subject_id int, charttime string, tidal double, note string")
+        schema = "subject_id int, charttime string, tidal double, note string"
+        wide = literal_rows(spark, rows, schema)
         return build_gold(wide, GoldSettings(stages=Stages(pivot_data=False))).rows
 
     rows = run((1, "2024-03-10 02:30", 5, "x"), (1, "2024-03-10 03:00", math.nan, "y"))
@@ -141,8 +158,12 @@ def test_settings_from_a_file(long_rows, tmp_path, caplog):
         "output_table": "mine",
         "aggregation": {"time_window": "24H", "colour": "red"},
         "impute_missing_values": False,
-        "derived_parameters": [{"name": "twice", "formula": '$["a.b"] * 2', "required_columns": ["a.b"]}],
-        "clinical_scores": [{"name": "s", "components": [component("renal", "twice"), component("cns", "a.b")]}],
+        "derived_parameters": [
+            {"name": "twice", "formula": '$["a.b"] * 2', "required_columns": ["a.b"]}
+        ],
+        "clinical_scores": [
+            {"name": "s", "components": [component("renal", "twice"), component("cns", "a.b")]}
+        ],
     }
     (tmp_path / "gold.json").write_text(json.dumps(entries))
     loaded = load_settings(tmp_path / "gold.json")

@@ -26,7 +26,8 @@ def test_aggregate_spans(spark, include_start, include_end):
     for patient, start in spans:
         hours = range(start + (not include_start), start + 4 + include_end)
         inside = [value for p, hour, value in points if p == patient and hour in hours]
-        expected.append((patient, at(start), *((sum(inside), min(inside)) if inside else [None] * 2)))
+        figures = (sum(inside), min(inside)) if inside else (None, None)
+        expected.append((patient, at(start), *figures))
 
     found = aggregate_spans(
         literal_rows(spark, [(p, at(h)) for p, h in spans], "patient int, start timestamp_ntz"),
@@ -50,7 +51,8 @@ def test_covering_intervals_that_nest_overlap_and_never_end(spark):
     intervals = [(2, 1000, None, at(9)), (2, 1001, at(150), None)]
     for rank in range(300):
         start = pick(range(200))
-        intervals.append((pick([1] * 9 + [2]), rank, at(start), at(start + pick([-1, 0, 1, 3, 90]))))
+        patient, end = pick([1] * 9 + [2]), start + pick([-1, 0, 1, 3, 90])
+        intervals.append((patient, rank, at(start), at(end)))
     instants = [(patient, at(hour / 2)) for patient in (1, 2, 3) for hour in range(-4, 600)]
 
     expected = []

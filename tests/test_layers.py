@@ -69,7 +69,8 @@ def test_revised_lookups_rebuild_silver(spark, lake, deliver):
     sources = deliver(chartevents=[event("sbp", 0, 55), event("dbp", 0, 70)])
     moved = [hospital.mapping_row(ITEM["dbp"], CONCEPT["sbp"], "sbp").values()]
     mapping = literal_rows(spark, moved, SCHEMAS["parameter_mapping"])
-    limits = literal_rows(spark, [(CONCEPT["sbp"], "sbp", 60, 230)], SCHEMAS["physiological_limits"])
+    narrowed = [(CONCEPT["sbp"], "sbp", 60, 230)]
+    limits = literal_rows(spark, narrowed, SCHEMAS["physiological_limits"])
 
     for rows_before, outliers_before in [(1, 0), (2, 1)]:
         effect = revise_lookups(sources, lake, mapping, limits).where("rows_after > 0")
@@ -92,7 +93,9 @@ def test_a_stopped_run_resumes_and_later_events_update_gold(lake, deliver, crash
 
     run_layers(deliver(chartevents=[event("dbp", 0.5, 90), event("dbp", 1, 30)]), lake)
     derived = lake.table(DERIVED).read(lineage=True)
-    assert_rows(derived.select("window_start", "value", "load_no"), [(at(0), 90, 1), (at(1), 60, 2)])
+    assert_rows(
+        derived.select("window_start", "value", "load_no"), [(at(0), 90, 1), (at(1), 60, 2)]
+    )
     assert values(derived, "id", "window_start")[:1] == first_id
     assert lake.table(SILVER).read().count() == 4
     assert_rows(

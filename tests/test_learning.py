@@ -73,8 +73,9 @@ def filled_by_regression(table):
 def test_regression_fill(spark, request, folder):
     folder, organs = request.getfixturevalue(folder), list(estimates.ORGAN_VALUES)
     days = run_sql(folder, f"{DAILY_MEDIANS} ORDER BY 1, 2").to_pandas()[organs].dropna(how="all")
-    filled = estimates.iterative_regression_impute(spark, folder).orderBy("subject_id", "time_window")
-    np.testing.assert_allclose(filled.select(organs).collect(), filled_by_regression(days.to_numpy()))
+    filled = estimates.iterative_regression_impute(spark, folder)
+    in_order = filled.orderBy("subject_id", "time_window").select(organs).collect()
+    np.testing.assert_allclose(in_order, filled_by_regression(days.to_numpy()))
 
 
 def test_regression_fill_leaves_a_column_without_values_out(spark):
@@ -105,7 +106,9 @@ def test_mortality_risk_beats_creatinine_and_is_calibrated(spark, data_dir, lake
 
 
 @pytest.mark.parametrize(("train_outcome", "expected"), [(0, 0.0), (1, 1.0), (None, 0.5)])
-def test_risk_is_the_train_death_rate_if_an_outcome_is_lacking(spark, tmp_path, train_outcome, expected):
+def test_risk_is_the_train_death_rate_if_an_outcome_is_lacking(
+    spark, tmp_path, train_outcome, expected
+):
     outcomes = {1: train_outcome, 2: train_outcome, 5: 0, 10: 1}
     folder = hospital.write(
         tmp_path,
@@ -118,7 +121,8 @@ def test_risk_is_the_train_death_rate_if_an_outcome_is_lacking(spark, tmp_path,
 def test_the_forecast_beats_assuming_no_change(spark, data_dir, lake):
     days = prognosis.learned_next_day_score(spark, str(data_dir / "sf0.1"), lake.root).toPandas()
     test = days.query("split == 'test'").dropna()
-    rmse, unchanged = (((test[n] - test.score_next) ** 2).mean() ** 0.5 for n in ("predicted", "score_today"))
+    errors = test[["predicted", "score_today"]].sub(test.score_next, axis=0)
+    rmse, unchanged = (errors**2).mean() ** 0.5
     assert days.predicted.between(0, 24).all() and rmse < unchanged
     assert dict(lake.table("models.next_day_score_evaluation").read().collect()) == pytest.approx(
         {"days": len(test), "rmse": rmse, "rmse_unchanged": unchanged}
@@ -144,14 +148,16 @@ def test_with_few_examples_the_forecast_is_todays_score(spark, odd_dir):
 
 
 def test_organ_profiles_are_as_tight_as_those_of_mllib(spark, sample_dir, lake):
-    result, organs = profiles.learned_organ_profiles(spark, sample_dir, lake.root), SOFA.component_columns
+    result = profiles.learned_organ_profiles(spark, sample_dir, lake.root)
+    organs = SOFA.component_columns
     patients = result.toPandas()
     groups = patients.groupby("cluster_no")[organs]
     distances = np.linalg.norm(patients[organs] - groups.transform("mean"), axis=1)
     np.testing.assert_allclose(patients.distance, distances)
 
     saved = lake.table(profiles.ORGAN_PROFILES).read().orderBy("cluster_no").toPandas()
-    assert list(saved.cluster_no) == [0, 1, 2, 3] and list(saved.patient_count) == list(groups.size())
+    assert list(saved.cluster_no) == [0, 1, 2, 3]
+    assert list(saved.patient_count) == list(groups.size())
     np.testing.assert_allclose(saved[organs], groups.mean())
 
     vectors = result.select(array_to_vector(F.array(*organs)).alias("features"))

@@ -24,6 +24,10 @@ def test_a_late_reading_revises_the_hours_it_is_carried_into_and_no_others(spark
 
     assert_rows(
         score_changes(before, scores.read()),
-        [(1, at(1), "inserted", None, 4), (1, at(2000), "updated", 0, 4), (2, at(0), "updated", 0, 1)],
+        [
+            (1, at(1), "inserted", None, 4),
+            (1, at(2000), "updated", 0, 4),
+            (2, at(0), "updated", 0, 1),
+        ],
     )
     assert [spark.read.parquet(folder).count() for folder in scores.live_folders()] == [5, 3]

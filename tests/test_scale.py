@@ -21,7 +21,9 @@ def plan_of(rows) -> str:
 
 @pytest.fixture(autouse=True)
 def nothing_is_small(settings):
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"})
+    settings(
+        {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
+    )
 
 
 @pytest.mark.parametrize(
@@ -78,7 +80,10 @@ def test_a_patient_with_very_many_open_stays_takes_no_quadratic_time(spark):
         "id", "1L AS subject_id", "TIMESTAMP_NTZ '2024-01-01' + id * INTERVAL 1 MINUTE AS charttime"
     )
     open_stays = minutes.selectExpr(
-        "id AS stay_id", "subject_id", "charttime AS intime", "CAST(NULL AS timestamp_ntz) AS outtime"
+        "id AS stay_id",
+        "subject_id",
+        "charttime AS intime",
+        "CAST(NULL AS timestamp_ntz) AS outtime",
     )
     assigned = stays.assign_to_stays(minutes, open_stays)
     assert assigned.where("stay_id = id AND matching_stays = id + 1").count() == count

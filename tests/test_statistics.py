@@ -23,7 +23,8 @@ GROUPS = {
 def test_quantiles_are_exact_whether_or_not_groups_are_thinned(spark, limit):
     cells = [(name, float(value)) for name, group in GROUPS.items() for value in group]
     rows = literal_rows(spark, [*cells, ("crowded", None)], "name string, value double")
-    found = {row[0]: row[1:] for row in Distribution(rows, ["name"]).quantiles(WANTED, limit).collect()}
+    quantiles = Distribution(rows, ["name"]).quantiles(WANTED, limit)
+    found = {row[0]: row[1:] for row in quantiles.collect()}
     assert found == {
         name: pytest.approx(np.quantile(group, list(WANTED.values())), rel=1e-15, abs=0)
         for name, group in GROUPS.items()
@@ -44,7 +45,8 @@ def test_thinning_leaves_a_fraction_of_a_large_group(spark, monkeypatch):
 
 
 def test_describe_reports_single_values_and_empty_columns(spark):
-    rows = literal_rows(spark, [(1, 7, None), (3, None, None), (5, None, None)], "a int, b int, c int")
+    cells = [(1, 7, None), (3, None, None), (5, None, None)]
+    rows = literal_rows(spark, cells, "a int, b int, c int")
     assert_rows(
         describe({"t": rows}),
         [

@@ -61,7 +61,8 @@ def feed(spark, lake, empty_dir, tmp_path, run_with_a_crash):
 
 def test_silver_ingest(feed, lake):
     fever = event("temperature", 0, 104, itemid=FAHRENHEIT_ITEM, valueuom="°F")
-    feed(landing.start_silver_ingest, [fever], [fever, event("sbp", -9000, 20), event("sbp", 0, math.inf)])
+    second = [fever, event("sbp", -9000, 20), event("sbp", 0, math.inf)]
+    feed(landing.start_silver_ingest, [fever], second)
     silver = lake.table(landing.LIVE_SILVER).read(lineage=True)
     assert_rows(silver.select("value", "is_outlier"), [(40, False), (40, False), (20, True)])
     assert len(set(values(silver, "id"))) == 3
@@ -123,7 +124,7 @@ def test_an_alert_is_raised_once_per_distinct_pair(feed, lake):
 def test_late_entries_extend_and_join_ventilation_episodes(feed, lake):
     feed(
         detectors.start_ventilation_episodes,
-        [event("vent_mode", hours, 0) for hours in (0, 24, 24, 36.5)] + [event("vent_mode", 0, 1, 2)],
+        [*(event("vent_mode", hour, 0) for hour in (0, 24, 24, 36.5)), event("vent_mode", 0, 1, 2)],
         [event("vent_status", -3, 1), event("vent_status", 30, 0)],
         [event("vent_status", 12, 1)],
     )

@@ -78,7 +78,11 @@ def test_an_upsert_writes_only_what_changes(spark, lake, rows):
 
 @pytest.mark.parametrize(
     ("bad", "reason"),
-    [([A, A], "repeated patient, time"), ([(None, *B[1:])], "null patient"), ([(*B[:2], None, 1)], "null name")],
+    [
+        ([A, A], "repeated patient, time"),
+        ([(None, *B[1:])], "null patient"),
+        ([(*B[:2], None, 1)], "null name"),
+    ],
 )
 def test_refused_rows_leave_the_table_as_it_was(lake, rows, bad, reason):
     table = lake.table(KEYED)
@@ -143,12 +147,13 @@ def test_reading_near_a_batch_opens_only_its_months(lake, rows, monkeypatch, bro
     table.append(rows(A, B, C, undated, (9, *A[1:])))
     for file in Path(table.live_folders()[0]).glob("lake_month=2024-06-01/*.parquet"):
         file.write_text("made-up junk that fails any scan")
-    assert_rows(table.read_near(rows(A, undated), ["patient", "time"], exact=True).drop("id", "load_no"), [A, undated])
+    near = table.read_near(rows(A, undated), ["patient", "time"], exact=True)
+    assert_rows(near.drop("id", "load_no"), [A, undated])
 
 
 def test_sql_sees_tables_and_views_by_name(spark, lake, rows):
     lake.table(PLAIN).append(rows(A, B))
-    query = "WITH one AS (SELECT * FROM ids) SELECT '{' || name FROM plain JOIN one ON id = patient;"
+    query = "WITH w AS (SELECT * FROM ids) SELECT '{' || name FROM plain JOIN w ON id = patient;"
     assert_rows(lake.sql(query, {"ids": spark.range(2)}), [("{a",)])
     assert lake.table_names() == [PLAIN.name]
 

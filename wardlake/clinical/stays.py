@@ -1,4 +1,4 @@
-"""Questions asked per ICU stay. Events are matched to stays by patient and time, not by their ids."""
+"""Questions per ICU stay. Events are matched to stays by patient and time, not by their ids."""
 
 from __future__ import annotations
 
@@ -49,7 +49,7 @@ def assign_to_stays(events: DataFrame, stays: DataFrame) -> DataFrame:
 
 
 def labs_to_stays(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Assign each laboratory result, which has no stay id, to the ICU stay in which it was taken."""
+    """Assign each laboratory result, which has no stay id, to the ICU stay it was taken in."""
     sources = Sources(spark, source_dir)
     results = sources.table("labevents").select("labevent_id", *PATIENT_INSTANT)
     return assign_to_stays(results, sources.table("icustays"))
@@ -95,7 +95,7 @@ def stay_first_day_features(
 
 
 def outcomes(sources: Sources) -> DataFrame:
-    """The ``hadm_id`` of each admission whose outcome is known, and whether the patient ``died``."""
+    """The ``hadm_id`` of each admission with a known outcome, and whether the patient ``died``."""
     admissions = sources.table("admissions").selectExpr("hadm_id", "hospital_expire_flag AS died")
     return admissions.where(F.col("died").isin(0, 1))
 

@@ -45,7 +45,8 @@ def clip_repeatedly(
 def iterative_clipped_limits(spark: SparkSession, source_dir: str) -> DataFrame:
     """Propose limits for every bedside and laboratory item from the values charted under it."""
     events = measured_events(Sources(spark, source_dir)).where(is_finite("valuenum"))
-    return clip_repeatedly(events.withColumn("value", F.col("valuenum")), ["source_table", "itemid"])
+    values = events.withColumn("value", F.col("valuenum"))
+    return clip_repeatedly(values, ["source_table", "itemid"])
 
 
 def _stays(value: Column, mean: Column, squares: Column, n: Column) -> Column:

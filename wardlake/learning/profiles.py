@@ -70,7 +70,8 @@ def weighted_kmeans(
     if count == len(points):
         return np.arange(count), points.astype(float)
     random = np.random.default_rng(_SEED)
-    runs = (_settle(points, weights, _seeds(points, weights, count, random)) for _ in range(_RESTARTS))
+    starts = (_seeds(points, weights, count, random) for _ in range(_RESTARTS))
+    runs = (_settle(points, weights, seeds) for seeds in starts)
     return min(runs, key=lambda run: weights @ ((points - run[1][run[0]]) ** 2).sum(axis=1))
 
 

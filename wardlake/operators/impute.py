@@ -75,7 +75,10 @@ def fill_grid(
         carried.withColumn(series.time, F.explode("_steps"))
         .select(
             *all_quoted([*series.keys, series.time]),
-            *(F.when(column(seen_at[name]) >= oldest, column(name)).alias(name) for name in columns),
+            *(
+                F.when(column(seen_at[name]) >= oldest, column(name)).alias(name)
+                for name in columns
+            ),
         )
         .dropna(how="all", subset=all_quoted(columns))
     )

@@ -49,8 +49,12 @@ def pivot(
     if labels is None:
         labels = _labels_in(usable, by)
     label_of, number, methods = column(by), column(value).cast("double"), methods or {}
+
+    def cell(label: object) -> Column:
+        return aggregate(methods.get(label, "mean"), F.when(label_of == label, number))
+
     cells = [
-        _named(aggregate(methods.get(label, "mean"), F.when(label_of == label, number)), name, label)
+        _named(cell(label), name, label)
         for label, name in zip(labels, _column_names(labels, index), strict=True)
     ]
     return _grouped(usable, all_quoted(index), cells)
@@ -100,7 +104,7 @@ def resample(
 
 
 def _named(cell: Column, name: str, label: object) -> Column:
-    """``cell`` as the column ``name``, which remembers its ``label`` if that is spelled otherwise."""
+    """``cell`` as the column ``name``, which remembers a ``label`` that is spelled otherwise."""
     return cell.alias(name, metadata={} if name == str(label) else {_LABEL_METADATA: label})
 
 

@@ -13,25 +13,30 @@ def filled_hours(silver: str = PLAUSIBLE_SILVER_ROWS) -> str:
               FROM ({silver}) GROUP BY ALL)
         GROUP BY ALL),
     filled AS (
-        SELECT subject_id, wanted.window_start, concept_name, value
-        FROM (SELECT * FROM (SELECT DISTINCT subject_id, window_start FROM observed)
-              JOIN (SELECT DISTINCT subject_id, concept_name FROM observed) USING (subject_id)
-        ) wanted ASOF JOIN observed USING (subject_id, concept_name, window_start))
-    SELECT subject_id, window_start,
-           (SELECT min(target_concept_id) FROM parameter_mapping
-            WHERE target_concept_name = concept_name) AS concept_id,
-           concept_name, value
-    FROM filled
+        SELECT subject_id, window_start, concept_name,
+               last_value(observed.value IGNORE NULLS)
+                   OVER (PARTITION BY subject_id, concept_name ORDER BY window_start) AS latest
+        FROM (SELECT DISTINCT subject_id, window_start FROM observed)
+        JOIN (SELECT DISTINCT subject_id, concept_name FROM observed) USING (subject_id)
+        LEFT JOIN observed USING (subject_id, concept_name, window_start)
+        QUALIFY latest IS NOT NULL),
+    ids AS (
+        SELECT target_concept_name AS concept_name, min(target_concept_id) AS concept_id
+        FROM parameter_mapping GROUP BY ALL)
+    SELECT subject_id, window_start, concept_id, concept_name, latest AS value
+    FROM filled JOIN ids USING (concept_name)
     UNION ALL
-    SELECT p.subject_id, p.window_start, 3050453, 'pf_ratio',
-           p.value / if(f.value > 0, f.value, 0.21)
-    FROM filled p LEFT JOIN filled f
-      ON f.subject_id = p.subject_id AND f.window_start = p.window_start AND f.concept_name = 'fio2'
-    WHERE p.concept_name = 'pao2'"""
+    SELECT subject_id, window_start, 3050453, 'pf_ratio',
+           p.latest / if(f.latest > 0, f.latest, 0.21)
+    FROM (SELECT * FROM filled WHERE concept_name = 'pao2') p
+    LEFT JOIN (SELECT * FROM filled WHERE concept_name = 'fio2') f
+        USING (subject_id, window_start)"""
 
 
 def _slice(name: str) -> str:
-    return f"(SELECT subject_id, window_start, value AS {name} FROM hours WHERE concept_name = '{name}')"
+    return f"""(
+        SELECT subject_id, window_start, value AS {name} FROM hours
+        WHERE concept_name = '{name}')"""
 
 
 def _joined(*names: str) -> str:

@@ -123,7 +123,7 @@ def preset_daily_median(
 def preset_daily_last(
     spark: SparkSession, source_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Daily means with the last known value. Its bands are inverted: a healthy patient scores 21."""
+    """Daily means with the last known value. Its bands are inverted: the healthy score 21."""
     return _run_on_clean_silver(DAILY_LAST, spark, source_dir, lake_dir)
 
 

@@ -43,7 +43,7 @@ UNIT_CONVERSIONS = (UnitConversion(223762, "°F", "(valuenum - 32) * 5 / 9", "°
 def convert_units(
     events: DataFrame, conversions: Sequence[UnitConversion] = UNIT_CONVERSIONS
 ) -> DataFrame:
-    """Set ``value`` and ``unit`` from ``valuenum`` and ``valueuom``, converted where a rule fits."""
+    """Set ``value`` and ``unit`` from ``valuenum`` and ``valueuom``, converted if a rule fits."""
     value, unit = F.col("valuenum"), F.col("valueuom")
     for rule in conversions:
         applies = (F.col("itemid") == rule.itemid) & (F.col("valueuom") == rule.unit)

@@ -120,7 +120,8 @@ def align_timelines(sides: Mapping[str, DataFrame], columns: Sequence[str]) -> D
     left, right = renamed
     both = left.join(right, list(PATIENT_WINDOW), "full")
     values = [f"{side}_{name}" for side in sides for name in columns]
-    return both.select(all_quoted([*(name for name in both.columns if name not in values), *values]))
+    keys = [name for name in both.columns if name not in values]
+    return both.select(all_quoted([*keys, *values]))
 
 
 def compare_timelines(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ def described(rows: str, columns: str) -> str:
            min(value) AS min_value, quantile_cont(value, 0.25) AS q25,
            quantile_cont(value, 0.5) AS q50, quantile_cont(value, 0.75) AS q75,
            max(value) AS max_value
-    FROM (SELECT COLUMNS({columns})::DOUBLE FROM (SELECT t.* FROM (SELECT 1) LEFT JOIN ({rows}) t ON true))
+    FROM (SELECT COLUMNS({columns})::DOUBLE
+          FROM (SELECT t.* FROM (SELECT 1) LEFT JOIN ({rows}) t ON true))
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
     GROUP BY column_name"""
 

@@ -76,7 +76,7 @@ def parse_records(lines: DataFrame, columns: str, required: Sequence[str] = ())
         "wrong number of fields": f"size(_fields) <> {len(schema)}",
         **{f"missing {name}": f"{texts[name]} IS NULL" for name in required},
         **{
-            f"invalid {each.name}": f"{quoted(each.name)} IS NULL AND {texts[each.name]} IS NOT NULL"
+            f"invalid {each.name}": f"isnull({quoted(each.name)}) AND isnotnull({texts[each.name]})"
             for each in schema
             if each.dataType != StringType()
         },
