@@ -104,12 +104,12 @@ _VALUES = {
     "vent_status": (0, 0, 1),
 }
 _TEXTS = (
-    *(None, "", " ", " 98 ", "+5", ".5", "5.", "7e0", "1e999", "<5", "7,5", "12d", "0x1p3"),
-    *("NaN", "Infinity", "９８", "60\n", "\t60", "60", "note " * 4000),
+    None, "", " ", " 98 ", "+5", ".5", "5.", "7e0", "1e999", "<5", "7,5", "12d", "0x1p3",
+    "NaN", "Infinity", "９８", "60\n", "\t60", "60", "note " * 4000,
 )
 _ODD_LABELS = (
-    *("Rate", "rate", "rate", "rate ", "a.b [c]", "`peak`", "${x}", "Δ°", "", "charttime"),
-    *(None, "x" * 255, "x" * 256),
+    "Rate", "rate", "rate", "rate ", "a.b [c]", "`peak`", "${x}", "Δ°", "", "charttime",
+    None, "x" * 255, "x" * 256,
 )
 _PATIENTS = (1, 1, 1, 5, 7, -10, 2**40)
 _PERIODS = (at(-30), at(-30), at(-30), datetime(2024, 1, 30, 12), datetime(1969, 12, 30, 12))

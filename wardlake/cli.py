@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame
 
 import wardlake
 from wardlake.operators.frames import union_all
+from wardlake.plans.database import run_gold_in_database
 from wardlake.plans.gold_wide import run_gold
 from wardlake.plans.intake import import_csv
 from wardlake.plans.layers import LAYERS, run_layers
 from wardlake.plans.readings import MEASURED_TABLES
-from wardlake.plans.settings import load_settings
+from wardlake.plans.settings import load_settings, read_entries
 from wardlake.session import create_session
 from wardlake.sources.csv_files import export_csv, watch_lines
+from wardlake.sources.database import Database
 from wardlake.sources.hospital import SCHEMAS, Sources
 from wardlake.sources.lake import Lake
 from wardlake.sources.table import SAVE_MODES
@@ -76,7 +78,14 @@ def _layers(options: argparse.Namespace) -> None:
 
 def _gold(options: argparse.Namespace) -> None:
     """Build and save a wide gold table from a YAML or JSON settings file."""
-    run_gold(_lake(options), load_settings(options.settings), save_mode=options.mode)
+    if bool(options.lake) == bool(options.database):
+        raise SystemExit("Give either --lake or --database")
+    settings = load_settings(options.settings)
+    if options.database:
+        database = Database(**read_entries(options.database))
+        run_gold_in_database(create_session(), database, settings, options.mode)
+    else:
+        run_gold(_lake(options), settings, save_mode=options.mode)
 
 
 def _jobs(options: argparse.Namespace) -> None:
@@ -165,8 +174,9 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--delivery", help="a name under which these sources are loaded only once")
     sub.add_argument("--until", choices=LAYERS, default="gold")
 
-    gold = command(_gold)
+    gold = command(_gold, lake=False)
     gold.add_argument("settings")
+    gold.add_argument("--database", metavar="FILE", help="a JDBC url and its properties")
 
     command(_jobs, lake=False)
     job, sql = command(_job, lake=False, source=True), command(_sql)

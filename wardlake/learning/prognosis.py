@@ -71,7 +71,7 @@ def learned_mortality_risk(
         first_day_features(sources)
         .join(outcomes(sources), "hadm_id", "left")
         .select(
-            *("stay_id", "subject_id", patient_split().alias("split"), "died"),
+            "stay_id", "subject_id", patient_split().alias("split"), "died",
             *(F.expr(f"double({how}) AS {name}") for name, how in MORTALITY_FEATURES.items()),
         )
     )

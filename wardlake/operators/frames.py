@@ -37,6 +37,11 @@ def union_labelled(parts: Mapping[str, DataFrame], label: str) -> DataFrame:
     return union_all(part.select(F.lit(name).alias(label), "*") for name, part in parts.items())
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Keep stored events out of a broadcast. Spark goes by file size, and they compress 20-fold."""
+    return rows.hint("merge")
+
+
 def rows_not_in(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
     """The ``rows`` whose ``key`` does not occur in ``known``; nulls equal each other."""
     known_keys = known.select(*all_quoted(key)).alias("known")

@@ -6,7 +6,7 @@ holds a large share of both. These operators take time close to linear however t
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window

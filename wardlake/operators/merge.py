@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.functions.columns import all_quoted, quoted
+from wardlake.operators.frames import never_broadcast
 
 REFUSAL = "Rows refused: "
 
@@ -52,7 +53,7 @@ def upsert_changes(
         return F.when(is_new, inserted).otherwise(update.get(name, stored(name))).alias(name)
 
     return (
-        rows.join(packed, list(key), "left")
+        rows.join(never_broadcast(packed), list(key), "left")
         .where(is_new | ~unchanged)
         .select(*all_quoted(key), *map(merged, others))
     )

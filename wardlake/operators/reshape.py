@@ -72,7 +72,10 @@ def column_labels(wide: DataFrame, index: Sequence[str]) -> dict[str, str]:
 def unfold(
     wide: DataFrame, index: Sequence[str], labels: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """The reverse of ``pivot``: a ``concept_name`` and ``value`` for each cell that is filled."""
+    """The reverse of ``pivot``: a ``concept_name`` and ``value`` for each cell that is filled.
+
+    ``labels`` maps the columns to their concepts; by default they are those of the pivot.
+    """
     labels = labels or column_labels(wide, index)
     values = F.array(*all_quoted(labels)).cast("array<double>")
     names = F.lit(list(labels.values())).cast("array<string>")

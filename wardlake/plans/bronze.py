@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.numbers import finite
-from wardlake.operators.frames import rows_not_in, union_all
+from wardlake.operators.frames import never_broadcast, rows_not_in, union_all
 from wardlake.operators.lookup import Lookup
 from wardlake.sources.hospital import Sources
 from wardlake.sources.lake import Lake
@@ -94,9 +94,9 @@ def screen(events: DataFrame, source_table: str, dictionary: Lookup) -> DataFram
     """The allow-listed ``events`` as bronze rows, with a ``reject_reason`` for the invalid ones."""
     listed = dictionary.where(F.col("in_extract")).match(conform(events, source_table))
     return listed.selectExpr(
-        *("subject_id", "hadm_id", "stay_id", "charttime", "storetime", "itemid"),
+        "subject_id", "hadm_id", "stay_id", "charttime", "storetime", "itemid",
         "label AS parameter_name",
-        *("value", "valuenum", "valueuom", "warning", "error", "source_table"),
+        "value", "valuenum", "valueuom", "warning", "error", "source_table",
         f"{REJECTION} AS {REJECT_REASON}",
     )
 
@@ -114,25 +114,27 @@ def bronze_rows(sources: Sources, tables: Iterable[str] = EXTRACTS) -> DataFrame
     return screen_sources(sources, tables).where(F.isnull(REJECT_REASON)).drop(REJECT_REASON)
 
 
-def load_bronze(
-    bronze: Table, screened: DataFrame, mark: Mark | None = None, feed: str | None = None
-) -> None:
-    """Append the screened rows whose patient, time, item and source were not stored before.
+def unseen_rows(bronze: Table, screened: DataFrame, feed: str | None = None) -> DataFrame:
+    """The screened rows whose patient, time, item and source bronze does not hold yet.
 
-    Repeats within one load all stay, while a later copy or correction of a stored key is ignored.
-    Rejected rows go to the quarantine, likewise only once. All batches of a ``feed`` count as one
-    load, so that the result does not depend on how the feed was cut.
+    Repeats among them all stay, while a copy or correction of a stored key is left out. So is a
+    row that is already in the quarantine for the same reason. The rows of a ``feed`` do not keep
+    each other out, so that the result does not depend on how the feed is cut into batches.
     """
-    if bronze.has(mark):
-        return
-    if bronze.exists():
-        known = bronze.read_near(screened, EVENT_KEY)
-        if feed:
-            known = known.where(F.col(LOADER) != feed)
-        # Adaptive execution can split a hot key on the incoming side only; distinct does the other.
-        key = [*EVENT_KEY, REJECT_REASON]
-        screened = rows_not_in(screened, known.select(key).distinct(), key)
-    bronze.append(screened.withColumn(LOADER, F.lit(feed or "batch")), mark)
+    if not bronze.exists():
+        return screened
+    known = bronze.read_near(screened, EVENT_KEY)
+    if feed:
+        known = known.where(F.col(LOADER) != feed)
+    # Adaptive execution can split a hot key on the incoming side only; distinct does the other.
+    key = [*EVENT_KEY, REJECT_REASON]
+    return rows_not_in(screened, never_broadcast(known.select(key).distinct()), key)
+
+
+def load_bronze(bronze: Table, screened: DataFrame, mark: Mark | None = None) -> None:
+    """Append the screened rows that were not stored before; rejected ones go to the quarantine."""
+    if not bronze.has(mark):
+        bronze.append(unseen_rows(bronze, screened).withColumn(LOADER, F.lit("batch")), mark)
 
 
 def bronze_load(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:

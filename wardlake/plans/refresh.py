@@ -16,7 +16,7 @@ from wardlake.functions.times import HOUR, window_start
 from wardlake.operators.reshape import WINDOW
 from wardlake.plans.readings import PATIENT, PATIENT_WINDOW, hourly_means
 from wardlake.plans.sofa import SOFA, score_hours
-from wardlake.session import cached
+from wardlake.session import materialize
 from wardlake.sources.table import Mark, Table, TableSpec
 
 LIVE_SOFA = TableSpec("gold.sofa_live", key=PATIENT_WINDOW, time=WINDOW)
@@ -46,19 +46,19 @@ def refresh_scores(
 
     key = list(PATIENT_WINDOW)
     state = F.struct(*(component.parameter for component in SOFA.components), _OBSERVED)
-    with cached(with_hour(arrived).select(key).distinct()) as hours:
-        if isinstance(readings, Table):
-            touched = readings.read_near(hours, key, exact=True)
-        else:
-            touched = with_hour(readings).join(hours, key, "left_semi")
-        merged = (
-            scores.read_near(hours, PATIENT, exact=True)
-            .select(*key, state.alias("before"))
-            .join(_observed(touched), key, "full")
-            .withColumn(_OBSERVED, F.coalesce(_OBSERVED, f"before.{_OBSERVED}"))
-        )
-        changed = _scored(merged, "before").where(~state.eqNullSafe(F.col("before")))
-        scores.put(changed.drop("before"), mark)
+    hours = materialize(with_hour(arrived).select(key).distinct())
+    if isinstance(readings, Table):
+        touched = readings.read_near(hours, key, exact=True)
+    else:
+        touched = with_hour(readings).join(hours, key, "left_semi")
+    merged = (
+        scores.read_near(hours, PATIENT, exact=True)
+        .select(*key, state.alias("before"))
+        .join(_observed(touched), key, "full")
+        .withColumn(_OBSERVED, F.coalesce(_OBSERVED, f"before.{_OBSERVED}"))
+    )
+    changed = _scored(merged, "before").where(~state.eqNullSafe(F.col("before")))
+    scores.put(changed.drop("before"), mark)
 
 
 def current_scores(scores: Table) -> DataFrame:

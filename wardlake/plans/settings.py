@@ -91,15 +91,20 @@ _COMPONENT_DEFAULTS = {
 
 
 def load_settings(path: str | Path) -> GoldSettings:
-    """Read settings from a local ``.json`` file, or from a YAML file if PyYAML is installed."""
+    """Read settings from a local file."""
+    return settings_from(read_entries(path))
+
+
+def read_entries(path: str | Path) -> dict[str, Any]:
+    """The content of a local ``.json`` file, or of a YAML file if PyYAML is installed."""
     text = Path(path).read_text(encoding="utf-8")
     if Path(path).suffix == ".json":
-        return settings_from(json.loads(text))
+        return json.loads(text)
     try:
         import yaml
     except ImportError as error:
-        raise RuntimeError("Reading YAML settings needs PyYAML; JSON works without") from error
-    return settings_from(yaml.safe_load(text) or {})
+        raise RuntimeError("Reading YAML needs PyYAML; JSON works without") from error
+    return yaml.safe_load(text) or {}
 
 
 def settings_from(entries: Mapping[str, Any]) -> GoldSettings:

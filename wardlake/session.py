@@ -68,7 +68,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors while a block runs several actions on them."""
+    """Keep ``rows`` on the executors while a block runs several actions on them.
+
+    This is for rows that come straight from a scan. After a shuffle use ``materialize``: a cache
+    would keep every shuffle partition, however small, and each would become a file.
+    """
     rows.persist()
     try:
         yield rows

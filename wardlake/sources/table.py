@@ -27,11 +27,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardlake.functions.columns import agree, all_quoted, column, quoted
+from wardlake.functions.columns import agree, all_quoted, column
 from wardlake.functions.times import day_of
 from wardlake.operators import merge
 from wardlake.operators.frames import rows_not_in, union_all
-from wardlake.session import cached
+from wardlake.session import materialize
 from wardlake.sources.files import Folder
 
 ID, LOAD_NO, REJECT_REASON = "id", "load_no", "reject_reason"
@@ -221,8 +221,8 @@ class Table:
         if self.has(mark) or not self.exists():
             self.put(batch, mark)
             return
-        with cached(batch):
-            self.put(merge.upsert_changes(self.read_near(batch, key), batch, key, combine), mark)
+        batch = materialize(batch)
+        self.put(merge.upsert_changes(self.read_near(batch, key), batch, key, combine), mark)
 
     def put(self, rows: DataFrame, mark: Mark | None = None, delete: Column | None = None) -> None:
         """Store ``rows``, one per key, as the new state of their keys, without reading the table.

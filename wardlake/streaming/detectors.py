@@ -12,7 +12,7 @@ from wardlake.operators.episodes import END, START, merge_episodes
 from wardlake.operators.frames import flag_new, union_all
 from wardlake.operators.lookup import Lookup
 from wardlake.plans.readings import PATIENT, PATIENT_INSTANT, to_readings
-from wardlake.session import cached
+from wardlake.session import materialize
 from wardlake.sources.lake import Lake
 from wardlake.sources.table import Mark, TableSpec
 from wardlake.streaming.feeds import start_stream
@@ -40,10 +40,10 @@ def start_shock_alerts(
 
     def write_batch(batch: DataFrame, mark: Mark) -> None:
         known = seen.read_near(batch, PATIENT_INSTANT) if seen.exists() else None
-        with cached(flag_new(batch, known)) as values:
-            # Alerts go first: once its values are stored, a replayed batch finds nothing new.
-            alerts.append(_new_alerts(values), mark)
-            seen.append(values.where("is_new").drop("is_new"), mark)
+        values = materialize(flag_new(batch, known))
+        # Alerts go first: once its values are stored, a replayed batch finds nothing new.
+        alerts.append(_new_alerts(values), mark)
+        seen.append(values.where("is_new").drop("is_new"), mark)
 
     readings = to_readings(events, vocabulary, ["heart_rate", "sbp"]).where(F.col("value") > 0)
     return start_stream(readings, "shock_alerts", alerts, write_batch, every)
@@ -69,12 +69,12 @@ def start_ventilation_episodes(
         if not table.exists():
             table.put(_merged(pieces), mark)
             return
-        with cached(pieces):
-            known = table.read_near(pieces, PATIENT)
-            episodes = _merged(union_all([known, pieces]))
-            outcome = episodes.join(known.select(*table.spec.key), list(table.spec.key), "full")
-            superseded = F.isnull("entry_count")
-            table.put(outcome.where(F.col("changed") | superseded), mark, delete=superseded)
+        pieces = materialize(pieces)
+        known = table.read_near(pieces, PATIENT)
+        episodes = _merged(union_all([known, pieces]))
+        outcome = episodes.join(known.select(*table.spec.key), list(table.spec.key), "full")
+        superseded = F.isnull("entry_count")
+        table.put(outcome.where(F.col("changed") | superseded), mark, delete=superseded)
 
     entries = to_readings(events, vocabulary, ["vent_mode", "vent_status"], plausible=False)
     evidence = entries.where((F.col("concept_name") == "vent_mode") | (F.col("value") > 0))

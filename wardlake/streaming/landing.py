@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wardlake.functions.numbers import finite
 from wardlake.operators.frames import flag_new, union_all
 from wardlake.operators.lookup import Lookup
-from wardlake.plans.bronze import BRONZE, conform, load_bronze, screen
+from wardlake.plans.bronze import BRONZE, LOADER, conform, screen, unseen_rows
 from wardlake.plans.silver import SILVER, standardize
 from wardlake.session import cached
 from wardlake.sources.csv_files import parse_records
@@ -41,8 +41,8 @@ def start_csv_to_bronze(
         with cached(batch) as records:
             parsed = F.isnull(REJECT_REASON)
             bad_lines = records.where(~parsed).withColumn("source_table", F.lit(source))
-            screened = union_all([screen(records.where(parsed), source, dictionary), bad_lines])
-            load_bronze(bronze, screened, mark, feed=CSV_FEED)
+            new = unseen_rows(bronze, screen(records.where(parsed), source, dictionary), CSV_FEED)
+            bronze.append(union_all([new, bad_lines]).withColumn(LOADER, F.lit(CSV_FEED)), mark)
 
     records = parse_records(lines, SCHEMAS[source], REQUIRED[source])
     return start_stream(records, CSV_FEED, bronze, write_batch, every)
