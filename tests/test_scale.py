@@ -6,11 +6,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tests.hospital import ITEM
 from tests.rows import assert_rows
 from wardlake import Sources
 from wardlake.clinical import bedside, organ_failure, stays
+from wardlake.operators.frames import union_all
 from wardlake.operators.lookup import Lookup
 from wardlake.plans import gap_filling, scoring, silver, sofa
+from wardlake.plans.bronze import BRONZE, load_bronze, screen, unseen_rows
 from wardlake.reports import layer_checks, methods, score_checks
 from wardlake.session import materialize, shared_folder
 
@@ -98,3 +101,28 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_reload_splits_a_key_that_holds_a_third_of_the_rows(spark, lake, empty_dir, settings):
+    sources, bronze = Sources(spark, empty_dir), lake.table(BRONZE)
+    copies = spark.range(30_000).selectExpr(
+        "if(id % 3 = 0, 0, id) AS subject_id",
+        "TIMESTAMP_NTZ '2024-01-01' AS charttime",
+        f"{ITEM['sbp']}L AS itemid",
+        "md5(string(id)) AS value",
+    )
+    events = materialize(union_all([sources.table("chartevents"), copies]))
+    screened = screen(events, "chartevents", sources.dictionary("d_items"))
+    load_bronze(bronze, screened)
+
+    settings(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )
+    new = unseen_rows(bronze, screened)
+    assert new.collect() == []
+    assert "skew=true" in plan_of(new)
+    assert re.search("PartitionFilters: .*lake_month.*GreaterThanOrEqual.charttime", plan_of(new))

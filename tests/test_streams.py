@@ -16,10 +16,15 @@ from wardlake.plans.refresh import LIVE_SOFA, current_scores
 from wardlake.plans.sofa_sql import HOURLY_SOFA
 from wardlake.sources.csv_files import watch_lines
 from wardlake.sources.files import Folder
-from wardlake.streaming import boards, detectors, landing
+from wardlake.streaming import boards, detectors, feeds, landing
 from wardlake.streaming.feeds import watch_events
 
 
+@pytest.fixture(autouse=True)
+def compact_often(monkeypatch):
+    monkeypatch.setattr(feeds, "BATCHES_PER_COMPACTION", 2)
+
+
 @pytest.fixture
 def run_with_a_crash(monkeypatch):
     """Runs a stream whose first write is published, but whose batch then fails and is replayed."""
@@ -90,6 +95,7 @@ def test_a_late_reading_updates_its_hour(feed, lake):
     )
     expected = [(1, at(2), "sbp", 4, 60, 120, 95), (1, at(9000), "sbp", 1, 80, 80, 80)]
     assert_rows(boards.hourly_vitals(lake), expected)
+    assert len(lake.table(boards.HOURLY_VITALS).live_folders()) == 1
 
 
 def test_the_board_goes_by_chart_time_and_not_by_arrival(feed, lake):

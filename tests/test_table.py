@@ -127,17 +127,18 @@ def test_batches_accumulate_once_each(lake, rows):
     assert_rows(table.read(), [(*A[:3], 3), B])
 
 
-def test_compaction_keeps_rows_ids_and_deletions(lake, rows):
+@pytest.mark.parametrize(("recent", "folders"), [(None, 1), (2, 2)])
+def test_compaction_keeps_rows_ids_and_deletions(lake, rows, recent, folders):
     table = lake.table(KEYED)
     table.upsert(rows(A, B, C))
     table.put(rows(B, C), delete=F.lit(True))
     table.upsert(rows(C))
     before, changed_in = table.read(lineage=True).collect(), table.last_change()
-    lake.table(KEYED.name).compact()
+    lake.table(KEYED.name).compact(recent)
 
     assert_rows(table.read(), [A, C])
     assert_rows(table.read(lineage=True), before)
-    assert (len(table.live_folders()), table.last_change()) == (1, changed_in)
+    assert (len(table.live_folders()), table.last_change()) == (folders, changed_in)
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, 100])

@@ -90,7 +90,9 @@ def carry_as_of(rows: DataFrame, series: Series, columns: Sequence[str]) -> Data
 
     chunks, time = _chunked(rows, series), quoted(series.time)
     largest = {name: F.max(quoted(name)) for name in columns}
-    instants = chunks.groupBy(_CHUNK, time).agg(*(largest[name].alias(name) for name in columns))
+    instants = chunks.groupBy(_CHUNK, *all_quoted(series.keys), time).agg(
+        *(largest[name].alias(name) for name in columns)
+    )
     latest = {name: F.max_by(quoted(name), _if_known(name, F.col(time))) for name in columns}
 
     in_order = Window.partitionBy(_CHUNK).orderBy(time)
@@ -172,13 +174,14 @@ def _handed_on(
     backward: bool = False,
 ) -> DataFrame:
     """One row per chunk with the ``fold`` of the ``summaries`` of all chunks before it."""
+    keys = all_quoted(series.keys)
     before = (
-        Window.partitionBy(*(f"{_CHUNK}.{key}" for key in all_quoted(series.keys)))
+        Window.partitionBy(*keys)
         .orderBy(*_directed([_CHUNK], backward))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     return (
-        chunks.groupBy(_CHUNK)
+        chunks.groupBy(_CHUNK, *keys)
         .agg(*(summary.alias(name) for name, summary in summaries.items()))
         .select(_CHUNK, *(fold(name).over(before).alias(_earlier(name)) for name in summaries))
     )

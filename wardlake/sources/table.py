@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardlake.functions.columns import agree, all_quoted, column
+from wardlake.functions.columns import agree, all_quoted, column, quoted
 from wardlake.functions.times import day_of
 from wardlake.operators import merge
 from wardlake.operators.frames import rows_not_in, union_all
@@ -155,7 +155,7 @@ class Table:
     def read_near(self, rows: DataFrame, on: Sequence[str], exact: bool = False) -> DataFrame:
         """The stored rows, quarantined ones too, that equal one of ``rows`` in the columns ``on``.
 
-        If ``on`` has the table's time, only the months and time range of ``rows`` are scanned.
+        If ``on`` has the table's time, only the span of ``rows`` in each month is scanned.
         If ``rows`` are few, their keys are broadcast and the stored rows thinned out before any
         shuffle. If they are many, others may be left in for the caller's own join to drop, unless
         the result must be ``exact``. ``rows`` are counted first, so cache them if they are costly.
@@ -207,7 +207,11 @@ class Table:
         key, rows = self._key(), self._unique(rows)
         if self.exists():
             names = self.spec.updatable or [name for name in rows.columns if name not in key]
-            known = self.read(True) if within is None else self.read_near(within, within.columns)
+            known = (
+                self.read(lineage=True)
+                if within is None
+                else self.read_near(within, within.columns)
+            )
             rows = merge.upsert_changes(known, rows, key, {n: merge.incoming(n) for n in names})
         self.put(rows, mark)
 
@@ -233,15 +237,21 @@ class Table:
         rows = rows if delete is None else rows.withColumn(_DELETED, delete)
         self._write(rows, mark, self._manifest())
 
-    def compact(self) -> None:
-        """Rewrite many writes as one, in time order, so that reads skip more and merge nothing."""
+    def compact(self, recent: int | None = None) -> None:
+        """Rewrite all writes, or those of the ``recent`` last versions, as one in time order.
+
+        The rows stay as they are; reads open fewer files and skip more of them.
+        """
         before = self._published()
-        rows = _visible(self._current(before))
+        oldest = 0 if recent is None else before.version - recent
+        kept = [name for name in before.writes if int(name.partition("-")[0]) <= oldest]
+        merged = before.writes[len(kept) :]
+        rows = self._latest(self._scan(before, merged), merged) if kept else self._current(before)
         if self.spec.time:
-            order = all_quoted(dict.fromkeys([self.spec.time, *self.spec.key, *self.spec.required]))
-            spread = [*order, ID] if self.spec.row_ids else order
-            rows = rows.repartitionByRange(*spread).sortWithinPartitions(*order)
-        self._write(rows, None, replace(before, writes=[]), is_change=False)
+            # The hash spreads the rows of a single crowded instant.
+            spread = F.xxhash64(*all_quoted(rows.columns))
+            rows = rows.repartitionByRange(column(self.spec.time), spread)
+        self._write(rows.drop(_WRITE), None, replace(before, writes=kept), is_change=False)
 
     def live_folders(self) -> list[str]:
         """The folders that hold the table now. Its others can go once no job reads them."""
@@ -292,7 +302,7 @@ class Table:
         return rows.where(~F.col(_DELETED))
 
     def _latest(self, rows: DataFrame, writes: Sequence[str]) -> DataFrame:
-        if len(writes) < 2:
+        if len(writes) < 2 or not self.spec.key:
             return rows
         newest_first = Window.partitionBy(*all_quoted(self.spec.key)).orderBy(F.desc(_WRITE))
         aged = rows.withColumn("_age", F.row_number().over(newest_first))
@@ -306,17 +316,18 @@ class Table:
         time = column(self.spec.time)
         months = (
             rows.groupBy(self._month().alias("month"))
-            .agg(F.min(time).alias("first"), F.max(time).alias("last"), F.count("*").alias("rows"))
-            .selectExpr("unix_date(month) AS day", "string(first)", "string(last)", "rows")
+            .agg(F.min(time).alias("low"), F.max(time).alias("high"), F.count("*").alias("size"))
+            .selectExpr("string(month)", "string(low)", "string(high)", "size")
             .collect()
         )
-        dated = sorted(month for month in months if month.day is not None)
-        period = F.col(_MONTH).isin([F.date_from_unix_date(F.lit(month.day)) for month in dated])
-        if dated:
-            period &= time.between(dated[0].first, dated[-1].last)
-        if len(dated) < len(months):
-            period |= F.isnull(_MONTH) & F.isnull(time)
-        return period, sum(month.rows for month in months)
+        name = quoted(self.spec.time)
+        spans = [
+            f"{_MONTH} = '{month}' AND {name} >= '{low}' AND {name} <= '{high}'"
+            if month
+            else f"{_MONTH} IS NULL AND {name} IS NULL"
+            for month, low, high, _ in months
+        ]
+        return F.expr(" OR ".join(spans) or "false"), sum(month.size for month in months)
 
     def _write(
         self, rows: DataFrame, mark: Mark | None, base: _Manifest, is_change: bool = True

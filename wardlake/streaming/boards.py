@@ -49,7 +49,7 @@ def start_hourly_vitals(
         table.accumulate(hours, combine, mark)
 
     readings = with_hour(to_readings(events, vocabulary, VITAL_SIGNS))
-    return start_stream(readings, "hourly_vitals", table, write_batch, every)
+    return start_stream(readings, "hourly_vitals", [table], write_batch, every)
 
 
 def hourly_vitals(lake: Lake) -> DataFrame:
@@ -90,7 +90,7 @@ def start_latest_values(
         table.accumulate(newest, combine, mark)
 
     readings = to_readings(events, vocabulary, BOARD_CONCEPTS)
-    return start_stream(readings, "latest_values", table, write_batch, every)
+    return start_stream(readings, "latest_values", [table], write_batch, every)
 
 
 def latest_values(lake: Lake) -> DataFrame:
@@ -115,4 +115,4 @@ def start_sofa_hourly(
             refresh_scores(scores, history, arrived, mark)
 
     readings = with_hour(to_readings(events, vocabulary, SOFA_INPUTS))
-    return start_stream(readings, "sofa_hourly", scores, write_batch, every)
+    return start_stream(readings, "sofa_hourly", [scores, history], write_batch, every)

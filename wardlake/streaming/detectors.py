@@ -46,7 +46,7 @@ def start_shock_alerts(
         seen.append(values.where("is_new").drop("is_new"), mark)
 
     readings = to_readings(events, vocabulary, ["heart_rate", "sbp"]).where(F.col("value") > 0)
-    return start_stream(readings, "shock_alerts", alerts, write_batch, every)
+    return start_stream(readings, "shock_alerts", [alerts, seen], write_batch, every)
 
 
 def start_ventilation_episodes(
@@ -78,7 +78,7 @@ def start_ventilation_episodes(
 
     entries = to_readings(events, vocabulary, ["vent_mode", "vent_status"], plausible=False)
     evidence = entries.where((F.col("concept_name") == "vent_mode") | (F.col("value") > 0))
-    return start_stream(evidence, "ventilation_episodes", table, write_batch, every)
+    return start_stream(evidence, "ventilation_episodes", [table], write_batch, every)
 
 
 def _merged(pieces: DataFrame) -> DataFrame:

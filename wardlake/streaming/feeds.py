@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +11,7 @@ from wardlake.sources.hospital import SCHEMAS
 from wardlake.sources.table import Mark, Table
 
 FILES_PER_BATCH = 1_000
+BATCHES_PER_COMPACTION = 32
 
 
 def watch_events(
@@ -24,19 +25,30 @@ def watch_events(
 def start_stream(
     rows: DataFrame,
     name: str,
-    table: Table,
+    tables: Sequence[Table],
     write_batch: Callable[[DataFrame, Mark], None],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Pass each batch of ``rows`` to ``write_batch``, going on from where ``name`` last stopped.
+    """Let ``write_batch`` write each batch of ``rows`` to ``tables``, from where ``name`` stopped.
 
     With ``every``, such as ``'1 minute'``, the stream keeps running. Without, it takes what has
-    arrived so far and ends.
+    arrived so far and ends. So that small files do not pile up, every 32 batches are compacted
+    into one write, every 32 of those into one again, and so on.
     """
+
+    def on_batch(batch: DataFrame, number: int) -> None:
+        write_batch(batch, Mark(name, number))
+        span = 1
+        while (number + 1) % (span * BATCHES_PER_COMPACTION) == 0:
+            span *= BATCHES_PER_COMPACTION
+        if span > 1:
+            for table in tables:
+                table.compact(recent=span)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        rows.writeStream.foreachBatch(lambda batch, number: write_batch(batch, Mark(name, number)))
-        .option("checkpointLocation", table.checkpoint_path(name))
+        rows.writeStream.foreachBatch(on_batch)
+        .option("checkpointLocation", tables[0].checkpoint_path(name))
         .trigger(**trigger)
         .start()
     )

@@ -45,7 +45,7 @@ def start_csv_to_bronze(
             bronze.append(union_all([new, bad_lines]).withColumn(LOADER, F.lit(CSV_FEED)), mark)
 
     records = parse_records(lines, SCHEMAS[source], REQUIRED[source])
-    return start_stream(records, CSV_FEED, bronze, write_batch, every)
+    return start_stream(records, CSV_FEED, [bronze], write_batch, every)
 
 
 def start_silver_ingest(
@@ -54,7 +54,7 @@ def start_silver_ingest(
     """Standardize bedside ``events`` as they arrive, and append each to silver exactly once."""
     silver = lake.table(LIVE_SILVER)
     rows = standardize(conform(events, "chartevents"), vocabulary)
-    return start_stream(rows, "silver_ingest", silver, silver.append, every)
+    return start_stream(rows, "silver_ingest", [silver], silver.append, every)
 
 
 def start_drop_resent(events: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
@@ -69,4 +69,4 @@ def start_drop_resent(events: DataFrame, lake: Lake, every: str | None = None) -
         table.append(flag_new(batch, known).where("is_new"), mark)
 
     rows = events.withColumn("valuenum", finite("valuenum"))
-    return start_stream(rows, "drop_resent", table, write_batch, every)
+    return start_stream(rows, "drop_resent", [table], write_batch, every)
