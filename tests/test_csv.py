@@ -67,6 +67,13 @@ def test_a_strict_import_publishes_nothing_after_a_bad_line(lake, delivery):
     assert_rows(table.read(), EXPECTED)
 
 
+def test_files_may_have_other_columns_in_another_order(lake, tmp_path):
+    header = ["label", "category", "itemid"]
+    (tmp_path / "items.csv").write_text(",".join(header) + "\nPulse,Vitals,7\n")
+    table = import_csv(lake, str(tmp_path / "items.csv"), "d_items", header=header, strict=True)
+    assert_rows(table.read(), [(7, "Pulse", None)])
+
+
 def test_an_export_loses_nothing_and_replaces_the_one_before(spark, tmp_path):
     schema = "id bigint, time timestamp_ntz, x double, note string"
     rows = [

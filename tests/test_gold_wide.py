@@ -145,6 +145,11 @@ def test_wide_input_with_its_time_as_text(spark):
         run((1, "noon", 5, "x")).collect()
 
 
+def test_a_misspelt_grouping_column_does_not_go_unnoticed(long_rows):
+    misspelt = GoldSettings(imputation=Imputation(group_by=["subject"]))
+    assert list(build_gold(long_rows, misspelt).report.skipped) == ["grouping by subject"]
+
+
 def test_input_without_a_time_is_refused(long_rows):
     with pytest.raises(ValueError, match="time column"):
         build_gold(long_rows.drop("charttime"), GoldSettings())

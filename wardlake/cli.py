@@ -17,6 +17,7 @@ from wardlake.plans.database import run_gold_in_database
 from wardlake.plans.gold_wide import run_gold
 from wardlake.plans.intake import import_csv
 from wardlake.plans.layers import LAYERS, run_layers
+from wardlake.plans.lookups import vocabulary_in_force
 from wardlake.plans.readings import MEASURED_TABLES
 from wardlake.plans.settings import load_settings, read_entries
 from wardlake.session import create_session
@@ -65,7 +66,10 @@ def _lake(options: argparse.Namespace) -> Lake:
 
 def _import_csv(options: argparse.Namespace) -> None:
     """Load a folder of CSV files as the table source.TABLE."""
-    table = import_csv(_lake(options), options.files, options.table, strict=options.strict)
+    header = options.header.split(",") if options.header else None
+    table = import_csv(
+        _lake(options), options.files, options.table, header=header, strict=options.strict
+    )
     print(f"{table.read().count()} rows loaded, {table.quarantined().count()} lines set aside")
 
 
@@ -127,7 +131,8 @@ def _stream(options: argparse.Namespace) -> None:
         query = landing.start_drop_resent(events("chartevents"), lake, options.every)
     else:
         start, tables = _READING_STREAMS[options.name]
-        query = start(events(*tables), sources.vocabulary, lake, options.every)
+        concepts = vocabulary_in_force(sources, lake)
+        query = start(events(*tables), concepts, lake, options.every)
     query.awaitTermination()
 
 
@@ -168,6 +173,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = command(_import_csv)
     sub.add_argument("table", choices=SCHEMAS)
     sub.add_argument("files", help="a folder of plain or gzipped CSV files")
+    sub.add_argument("--header", help="the files' header line, if their columns differ")
     sub.add_argument("--strict", action="store_true", help="stop at the first bad line")
 
     sub = command(_layers, source=True)

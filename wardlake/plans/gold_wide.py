@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 from datetime import timedelta
 from typing import NamedTuple
 
@@ -139,28 +138,35 @@ def _finish(rows: DataFrame, settings: GoldSettings) -> GoldRun:
         rows = resample(rows, keys, time, measures, length, how.method, offset)
         series = Series(tuple(keys), WINDOW, windowed=length >= _SHORTEST_BOUNDING_WINDOW)
     if stages.impute_missing_values:
-        rows = _fill(rows, series, measures, settings.imputation)
+        rows = _fill(rows, series, measures, settings.imputation, report)
     if stages.calculate_derived_parameters:
         rows = apply_formulas(rows, settings.formulas, report)
     if stages.calculate_clinical_scores:
-        rows = add_scores(rows, settings.scores, report)
+        read_twice = any(score.ignore_empty for score in settings.scores)
+        rows = add_scores(materialize(rows) if read_twice else rows, settings.scores, report)
     return GoldRun(rows, report)
 
 
-def _fill(rows: DataFrame, grain: Series, measures: Sequence[str], how: Imputation) -> DataFrame:
-    def grouped_by(names: Sequence[str]) -> Series:
+def _fill(
+    rows: DataFrame, grain: Series, measures: Sequence[str], how: Imputation, report: Report
+) -> DataFrame:
+    def grouped_by(keys: Sequence[str]) -> Series:
         """Keys that are left out of the grouping order the rows that then share a time."""
-        keys = tuple(name for name in names if name in rows.columns)
         others = tuple(name for name in grain.keys if name not in keys)
-        return replace(grain, keys=keys, tiebreak=others, windowed=grain.windowed and not others)
+        return Series(tuple(keys), grain.time, others, windowed=grain.windowed and not others)
 
-    steps = [(grouped_by(how.group_by), how.method)]
+    groups = [name for name in how.group_by if name in rows.columns]
+    for name in sorted(set(how.group_by) - set(groups)):
+        report.skip(f"grouping by {name}", "no such column")
+    steps = [(grouped_by(groups), how.method)]
     if how.cohort_method:
         steps.append((grouped_by(()), how.cohort_method))
+
+    columns = [name for name in measures if name not in groups]
     for series, method in steps:
         read_twice = not series.windowed and method in ("mean", "median")
         rows = materialize(rows) if read_twice else rows
-        rows = impute(rows, series, measures, method, how.constant_value)
+        rows = impute(rows, series, columns, method, how.constant_value)
     return rows
 
 

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlake.functions.columns import quoted
 from wardlake.functions.numbers import finite, parse_decimal
 from wardlake.operators.merge import incoming, refuse, stored
 from wardlake.plans.readings import measured_events
 from wardlake.sources.csv_files import parse_records, read_lines
-from wardlake.sources.hospital import REQUIRED, SCHEMAS, Sources
+from wardlake.sources.hospital import REQUIRED, SCHEMAS, Sources, column_types
 from wardlake.sources.lake import Lake
 from wardlake.sources.table import REJECT_REASON, Mark, Table, TableSpec
 
@@ -22,13 +25,27 @@ CURRENT_CHART = TableSpec(
 )
 
 
-def import_csv(lake: Lake, folder: str, name: str = "chartevents", strict: bool = False) -> Table:
+def import_csv(
+    lake: Lake,
+    folder: str,
+    name: str = "chartevents",
+    *,
+    header: Sequence[str] | None = None,
+    strict: bool = False,
+) -> Table:
     """Load the plain and gzipped CSV files under ``folder`` as the typed table ``source.<name>``.
 
-    Bad lines go to the table's quarantine with their file and a reason. With ``strict``, the first
-    bad line stops the load instead, and nothing is published. A rerun replaces the table.
+    ``header`` names the files' columns if they are not the table's own; further ones are dropped
+    and absent ones are null. Bad lines go to the table's quarantine with their file and a reason.
+    With ``strict``, the first bad line stops the load instead, and nothing is published. A rerun
+    replaces the table.
     """
-    records = parse_records(read_lines(lake.spark, folder), SCHEMAS[name], REQUIRED[name])
+    types = column_types(name)
+    header = header or list(types)
+    layout = ", ".join(f"{quoted(each)} {types.get(each, 'string')}" for each in header)
+    records = parse_records(read_lines(lake.spark, folder), layout, REQUIRED[name]).withColumns(
+        {each: F.lit(None) for each in types if each not in header}
+    )
     if strict:
         complaint = F.concat_ws(" in ", REJECT_REASON, "file_name")
         records = records.withColumn(

@@ -20,11 +20,7 @@ RANK_ACCURACY = 2_000
 # 2**14 registers take at most 16 KiB, and count with a standard error of 0.8 percent.
 REGISTER_BITS = 14
 
-DAILY_PATIENTS = TableSpec(
-    "gold.daily_patient_sketches",
-    "concept_name string, day date, row_count bigint, patients binary",
-    key=("concept_name", "day"),
-)
+DAILY_PATIENTS = TableSpec("gold.daily_patient_sketches")
 
 
 def approx_item_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -69,9 +65,9 @@ def approx_patient_coverage(
 ) -> DataFrame:
     """Estimate how many patients have each concept, per month and overall.
 
-    The answer comes from stored daily sketches. A delivery replaces the sketches of the days that
-    it covers, so earlier events never need to be read again.
+    The answer comes from stored daily sketches, so that any other span of days can be answered
+    later without reading the events again.
     """
     sources, table = Sources(spark, source_dir), Lake.at(spark, lake_dir).table(DAILY_PATIENTS)
-    table.upsert(sketch_days(sources.vocabulary.match(measured_events(sources))))
+    table.replace(sketch_days(sources.vocabulary.match(measured_events(sources))))
     return combine_sketches(table.read())

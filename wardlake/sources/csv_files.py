@@ -57,6 +57,8 @@ def parse_records(lines: DataFrame, columns: str, required: Sequence[str] = ())
     ``file_name`` and ``raw_line``; for the others these three are null.
     """
     schema = StructType.fromDDL(columns)
+    if not set(required) <= set(schema.names):
+        raise ValueError(f"The columns must include {', '.join(required)}")
     line = F.col("raw_line")
     header = ",".join(f'"?{re.escape(name)}"?' for name in schema.names)
     records = lines.where((line != "") & ~line.rlike(rf"(?i)\A{header}\z"))

@@ -128,14 +128,18 @@ class Sources:
             found = dict(self._read(name, self.spark.read).dtypes)
         except AnalysisException:
             return [f"no table {name} in {self.folder}"]
-        declared = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(SCHEMAS[name])}
         return [
             f"{name}.{column} is {found.get(column, 'absent')}, not {kind}"
-            for column, kind in declared.items()
+            for column, kind in column_types(name).items()
             if found.get(column) not in (kind, *_NARROWER.get(kind, ()))
         ]
 
 
+def column_types(name: str) -> dict[str, str]:
+    """The declared type of each column of the source table ``name``."""
+    return {each.name: each.dataType.simpleString() for each in StructType.fromDDL(SCHEMAS[name])}
+
+
 def vocabulary(mapping: DataFrame, limits: DataFrame) -> Lookup:
     """Combine both lookups by item: ``concept_id``, ``concept_name`` and the limits, if any."""
     concepts = mapping.selectExpr(
