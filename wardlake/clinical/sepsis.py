@@ -19,7 +19,7 @@ from wardlake.functions.times import DAY, window_start
 from wardlake.operators.frames import union_all
 from wardlake.operators.lookup import Lookup
 from wardlake.operators.reshape import WINDOW
-from wardlake.plans.bronze import bronze_rows
+from wardlake.plans.bronze import valid_events
 from wardlake.plans.cascade import WINDOW_LENGTH, WINDOW_OFFSET, four_hourly_scores
 from wardlake.plans.readings import PATIENT, PATIENT_INSTANT, PATIENT_WINDOW, WINDOWS
 from wardlake.plans.silver import standardize
@@ -80,6 +80,6 @@ def sepsis_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     """Label every four-hour window with sepsis, as known at the time and in hindsight."""
     sources = Sources(spark, source_dir)
     sources.load_lookups()
-    bronze = bronze_rows(sources)
+    bronze = valid_events(sources)
     scores = four_hourly_scores(standardize(bronze, sources.vocabulary))
     return label_sepsis(scores, signs_of_infection(bronze, sources.vocabulary))

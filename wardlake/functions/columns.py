@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
@@ -40,6 +40,12 @@ def one_of(name: str, ids: Iterable[int]) -> Column:
     return F.expr(f"{quoted(name)} IN ({listed})" if listed else "false")
 
 
+def first_true(conditions: Mapping[str, str]) -> Column:
+    """The name of the first of some Spark SQL ``conditions`` that is true, or null."""
+    cases = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in conditions.items())
+    return F.expr(f"CASE {cases} END")
+
+
 def sum_of(terms: Iterable[Column | str]) -> Column:
     """The sum of ``terms`` within a row: 0 without any, and null if one of them is."""
     return reduce(operator.add, map(column, terms), F.lit(0))

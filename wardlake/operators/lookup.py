@@ -38,12 +38,18 @@ class Lookup:
         """The part of the lookup that meets ``condition``."""
         return replace(self, rows=self.rows.where(condition))
 
+    def keep(self, events: DataFrame) -> DataFrame:
+        """The ``events`` that have an entry. With a small lookup this is a mere filter."""
+        if not self.small:
+            return events.join(self.rows, self.key, "left_semi")
+        keys = sorted({row[self.key] for row in self.rows.collect()} - {None})
+        return events.where(one_of(self.key, keys))
+
     def match(self, events: DataFrame) -> DataFrame:
         """The ``events`` that have an entry, with the entry's columns."""
         if not self.small:
             return events.join(self.rows, self.key)
-        keys = sorted({row[self.key] for row in self.rows.collect()} - {None})
-        return events.where(one_of(self.key, keys)).join(F.broadcast(self.rows), self.key)
+        return self.keep(events).join(F.broadcast(self.rows), self.key)
 
     def annotate(self, events: DataFrame) -> DataFrame:
         """All ``events`` with their entry's columns, which are null where there is none."""

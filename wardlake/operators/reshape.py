@@ -22,9 +22,7 @@ _LABEL_METADATA = "label"
 
 def aggregate(method: str, values: Column | str) -> Column:
     """The aggregate called ``method``. The median is exact."""
-    if method not in AGGREGATES:
-        raise ValueError(f"Unknown aggregate {method!r}; choose from {', '.join(AGGREGATES)}")
-    return AGGREGATES[method](column(values))
+    return AGGREGATES[_checked(method)](column(values))
 
 
 def pivot(
@@ -42,22 +40,22 @@ def pivot(
     Rows without a full index, a label or a finite value are dropped. Without ``labels``, those
     that occur are looked up first, which costs a scan.
 
-    The cells are conditional aggregates. Unlike ``GroupedData.pivot`` they need a single shuffle,
+    The cells are filtered aggregates. Unlike ``GroupedData.pivot`` they need a single shuffle,
     ahead of which any number of copies of an event shrink to one row per task.
     """
     usable = rows.dropna(subset=all_quoted([*index, by])).where(is_finite(value))
     if labels is None:
         labels = _labels_in(usable, by)
-    label_of, number, methods = column(by), column(value).cast("double"), methods or {}
+    cells = usable.select(
+        *all_quoted(index), column(by).alias("_label"), column(value).cast("double").alias("_value")
+    )
 
     def cell(label: object) -> Column:
-        return aggregate(methods.get(label, "mean"), F.when(label_of == label, number))
+        method = _checked((methods or {}).get(label, "mean"))
+        return F.expr(f"{method}(_value) FILTER (WHERE _label = {_literal(label)})")
 
-    cells = [
-        _named(cell(label), name, label)
-        for label, name in zip(labels, _column_names(labels, index), strict=True)
-    ]
-    return _grouped(usable, all_quoted(index), cells)
+    names = zip(labels, _column_names(labels, index), strict=True)
+    return _grouped(cells, all_quoted(index), [_named(cell(each), n, each) for each, n in names])
 
 
 def column_labels(wide: DataFrame, index: Sequence[str]) -> dict[str, str]:
@@ -106,6 +104,17 @@ def resample(
     return _grouped(windowed, all_quoted([*keys, WINDOW]), cells)
 
 
+def _checked(method: str) -> str:
+    if method not in AGGREGATES:
+        raise ValueError(f"Unknown aggregate {method!r}; choose from {', '.join(AGGREGATES)}")
+    return method
+
+
+def _literal(label: object) -> str:
+    """``label`` as Spark SQL. Text goes in as its bytes, so that none of it can be read as code."""
+    return str(label) if isinstance(label, int) else f"string(X'{str(label).encode().hex()}')"
+
+
 def _named(cell: Column, name: str, label: object) -> Column:
     """``cell`` as the column ``name``, which remembers a ``label`` that is spelled otherwise."""
     return cell.alias(name, metadata={} if name == str(label) else {_LABEL_METADATA: label})

@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlake.functions.columns import first_true
 from wardlake.functions.numbers import finite
 from wardlake.operators.frames import never_broadcast, rows_not_in, union_all
 from wardlake.operators.lookup import Lookup
@@ -32,14 +33,17 @@ BRONZE = TableSpec(
     quarantine=True,
 )
 
-# Why bronze cannot take a conformed event that has been given its label; null if it can.
-REJECTION = f"""CASE
-    WHEN subject_id IS NULL THEN 'missing subject_id'
-    WHEN charttime IS NULL THEN 'missing charttime'
-    WHEN label IS NULL THEN 'missing label'
-    WHEN length(label) > {MAX_LABEL_LENGTH} THEN 'label too long'
-    WHEN length(valueuom) > {MAX_UNIT_LENGTH} THEN 'unit too long'
-END"""
+# Why bronze would not take a conformed event, or any event of an item.
+_EVENT_FAULTS = {
+    "missing subject_id": "subject_id IS NULL",
+    "missing charttime": "charttime IS NULL",
+    "unit too long": f"length(valueuom) > {MAX_UNIT_LENGTH}",
+}
+_LABEL_FAULTS = {
+    "missing label": "label IS NULL",
+    "label too long": f"length(label) > {MAX_LABEL_LENGTH}",
+}
+FAULTS = _EVENT_FAULTS | _LABEL_FAULTS
 
 
 @dataclass(frozen=True)
@@ -78,26 +82,26 @@ EXTRACTS = {
 def conform(events: DataFrame, source_table: str) -> DataFrame:
     """Give the events of a source table the bronze columns, except for their label."""
     extract = EXTRACTS[source_table]
-    columns = {"warning": "false", "error": "false", **extract.columns}
-    number = finite(F.expr(columns.pop("valuenum", "valuenum")))
-    return events.withColumns(
-        {
-            **{name: F.expr(expression) for name, expression in columns.items()},
-            "value": F.col("value") if extract.typed else number.cast("string"),
-            "valuenum": number,
-            "source_table": F.lit(source_table),
-        }
+    number = finite(F.expr(extract.columns.get("valuenum", "valuenum")))
+    copied = ("subject_id", "hadm_id", "stay_id", "charttime", "storetime", "itemid", "valueuom")
+    return events.select(
+        *(F.expr(f"{extract.columns.get(name, name)} AS {name}") for name in copied),
+        "value" if extract.typed else number.cast("string").alias("value"),
+        number.alias("valuenum"),
+        F.expr("false AS warning"),
+        F.expr(f"{extract.columns.get('error', 'false')} AS error"),
+        F.expr(f"'{source_table}' AS source_table"),
     )
 
 
 def screen(events: DataFrame, source_table: str, dictionary: Lookup) -> DataFrame:
     """The allow-listed ``events`` as bronze rows, with a ``reject_reason`` for the invalid ones."""
-    listed = dictionary.where(F.col("in_extract")).match(conform(events, source_table))
-    return listed.selectExpr(
-        "subject_id", "hadm_id", "stay_id", "charttime", "storetime", "itemid",
-        "label AS parameter_name",
-        "value", "valuenum", "valueuom", "warning", "error", "source_table",
-        f"{REJECTION} AS {REJECT_REASON}",
+    conformed = conform(events, source_table)
+    listed = dictionary.where(F.col("in_extract")).match(conformed)
+    return listed.select(
+        *conformed.columns,
+        F.col("label").alias("parameter_name"),
+        first_true(FAULTS).alias(REJECT_REASON),
     )
 
 
@@ -109,9 +113,14 @@ def screen_sources(sources: Sources, tables: Iterable[str] = EXTRACTS) -> DataFr
     )
 
 
-def bronze_rows(sources: Sources, tables: Iterable[str] = EXTRACTS) -> DataFrame:
-    """What a first load would put into bronze, without storing it."""
-    return screen_sources(sources, tables).where(F.isnull(REJECT_REASON)).drop(REJECT_REASON)
+def valid_events(sources: Sources) -> DataFrame:
+    """The rows that a first load would put into bronze, but without their labels or any join."""
+    usable = F.col("in_extract") & first_true(_LABEL_FAULTS).isNull()
+    events = union_all(
+        conform(sources.dictionary(each.dictionary).where(usable).keep(sources.table(name)), name)
+        for name, each in EXTRACTS.items()
+    )
+    return events.where(first_true(_EVENT_FAULTS).isNull())
 
 
 def unseen_rows(bronze: Table, screened: DataFrame, feed: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wardlake.concepts import COMPARED
 from wardlake.operators.lookup import Lookup
-from wardlake.plans.bronze import BRONZE, bronze_rows, load_bronze, screen_sources
+from wardlake.plans.bronze import BRONZE, load_bronze, screen_sources, valid_events
 from wardlake.plans.readings import outside_limits
 from wardlake.sources.hospital import Sources
 from wardlake.sources.lake import Lake
@@ -75,7 +75,7 @@ def standardize(
 def silver_rows(sources: Sources) -> DataFrame:
     """Silver straight from the sources, without storing either layer."""
     sources.load_lookups()
-    return standardize(bronze_rows(sources), sources.vocabulary)
+    return standardize(valid_events(sources), sources.vocabulary)
 
 
 def clean(silver: DataFrame, concepts: Sequence[str] = COMPARED) -> DataFrame:

@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlake.concepts import CATEGORIES
+from wardlake.functions.columns import first_true
 from wardlake.operators.frames import literal_rows, union_all
 from wardlake.operators.ranking import first_rows, first_rows_per_group
 from wardlake.operators.statistics import Distribution
-from wardlake.plans.bronze import EXTRACTS, REJECTION, bronze_rows, conform
+from wardlake.plans.bronze import EXTRACTS, FAULTS, conform, screen_sources
 from wardlake.plans.readings import outside_limits
 from wardlake.plans.silver import convert_units, silver_clean, silver_rows
 from wardlake.sources.hospital import Sources
+from wardlake.sources.table import REJECT_REASON
 
 SAMPLE_SIZE = 10
 
@@ -22,7 +24,8 @@ SAMPLE_SIZE = 10
 def first_rows_per_item(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten earliest bronze rows of every item, for a spot check of a load."""
     item, order = ["source_table", "itemid"], ["charttime", "subject_id", "valuenum"]
-    rows = first_rows_per_group(bronze_rows(Sources(spark, source_dir)), item, order, SAMPLE_SIZE)
+    bronze = screen_sources(Sources(spark, source_dir)).where(F.isnull(REJECT_REASON))
+    rows = first_rows_per_group(bronze, item, order, SAMPLE_SIZE)
     return rows.select(*item, "rn", "parameter_name", "subject_id", "charttime", "valuenum")
 
 
@@ -70,7 +73,7 @@ def layer_attrition(spark: SparkSession, source_dir: str) -> DataFrame:
     outcome = (
         F.when(F.isnull("listed"), "unknown_item")
         .when(~F.col("in_extract").eqNullSafe(True), "not_selected")
-        .when(F.expr(REJECTION).isNotNull(), "rejected")
+        .when(first_true(FAULTS).isNotNull(), "rejected")
         .when(F.isnull("concept_id"), "unmapped")
         .when(F.isnull("valuenum"), "no_number")
         .when(outside_limits("value"), "outlier")

@@ -20,8 +20,9 @@ Result = TypeVar("Result")
 _TUNING = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # An event takes only a few bytes in Parquet, so even a small file is worth splitting.
+    # An event compresses to a few bytes, so even a small file or partition is worth its own task.
     "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Sketches per item stay in a hash table instead of falling back to a sort of all events.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Micro-batches and repeated fits run the same plans again, and more than a hundred of them.

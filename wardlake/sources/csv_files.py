@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from wardlake.functions.columns import all_quoted, quoted
+from wardlake.functions.columns import all_quoted, first_true, quoted
 from wardlake.functions.numbers import parse_decimal, parse_integer
 from wardlake.functions.times import parse_wall_clock
 from wardlake.sources.files import Folder
@@ -83,10 +83,8 @@ def parse_records(lines: DataFrame, columns: str, required: Sequence[str] = ())
             if each.dataType != StringType()
         },
     }
-    cases = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in problems.items())
-    reason = F.expr(f"CASE {cases} END")
     rejected = F.isnotnull(REJECT_REASON)
-    return typed.withColumn(REJECT_REASON, reason).select(
+    return typed.withColumn(REJECT_REASON, first_true(problems)).select(
         *all_quoted(schema.names),
         REJECT_REASON,
         F.when(rejected, F.col("file_name")).alias("file_name"),
