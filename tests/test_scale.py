@@ -73,6 +73,7 @@ def test_only_a_lookup_that_was_found_small_is_broadcast(spark, limit, broadcast
     lookup = Lookup.load(spark.range(3).withColumn("twice", F.col("id") * 2), "id", limit)
     matched, annotated = lookup.match(spark.range(2, 4)), lookup.annotate(spark.range(2, 4))
     assert ["Broadcast" in plan_of(rows) for rows in (matched, annotated)] == [broadcast] * 2
+    assert_rows(lookup.keep(spark.range(2, 4)), [(2,)])
     assert_rows(matched, [(2, 4)])
     assert_rows(annotated, [(2, 4), (3, None)])
 

@@ -2,6 +2,7 @@
 
 import gzip
 import math
+import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,10 +15,9 @@ from wardlake import Sources
 from wardlake.plans.bronze import BRONZE, load_bronze, screen_sources
 from wardlake.plans.refresh import LIVE_SOFA, current_scores
 from wardlake.plans.sofa_sql import HOURLY_SOFA
-from wardlake.sources.csv_files import watch_lines
 from wardlake.sources.files import Folder
 from wardlake.streaming import boards, detectors, feeds, landing
-from wardlake.streaming.feeds import watch_events
+from wardlake.streaming.feeds import watch_events, watch_lines
 
 
 @pytest.fixture(autouse=True)
@@ -47,7 +47,7 @@ def run_with_a_crash(monkeypatch):
 
 @pytest.fixture
 def feed(spark, lake, empty_dir, tmp_path, run_with_a_crash):
-    """Delivers lists of events to a stream, one batch each."""
+    """Delivers lists of events to a stream, one batch each, in files with ever older dates."""
 
     def deliver(start_stream, *deliveries):
         def start():
@@ -55,7 +55,9 @@ def feed(spark, lake, empty_dir, tmp_path, run_with_a_crash):
             return start_stream(events, Sources(spark, empty_dir).vocabulary, lake)
 
         for number, events in enumerate(deliveries):
-            hospital.write_table(tmp_path / "feed" / f"{number}.parquet", "chartevents", events)
+            file, dated = tmp_path / "feed" / f"{number}.parquet", at(-1000 * number).timestamp()
+            hospital.write_table(file, "chartevents", events)
+            os.utime(file, (dated, dated))
             if number == 1:
                 run_with_a_crash(start)
             else:

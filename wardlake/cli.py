@@ -21,13 +21,13 @@ from wardlake.plans.lookups import vocabulary_in_force
 from wardlake.plans.readings import MEASURED_TABLES
 from wardlake.plans.settings import load_settings, read_entries
 from wardlake.session import create_session
-from wardlake.sources.csv_files import export_csv, watch_lines
+from wardlake.sources.csv_files import export_csv
 from wardlake.sources.database import Database
 from wardlake.sources.hospital import SCHEMAS, Sources
 from wardlake.sources.lake import Lake
 from wardlake.sources.table import SAVE_MODES
 from wardlake.streaming import boards, detectors, landing
-from wardlake.streaming.feeds import FILES_PER_BATCH, watch_events
+from wardlake.streaming.feeds import FILES_PER_BATCH, watch_events, watch_lines
 
 # The streams that take events and the vocabulary, with the event tables that they read.
 _READING_STREAMS = {

@@ -62,9 +62,12 @@ def _nulls_for_errors(spark: SparkSession) -> Iterator[None]:
     An operator keeps the mode it was resolved in, so the setting is back before anything runs.
     """
     with _ANSI_LOCK:
-        before = spark.conf.get(_ANSI_SETTING)
+        before = spark.conf.get(_ANSI_SETTING, None)
         spark.conf.set(_ANSI_SETTING, "false")
         try:
             yield
         finally:
-            spark.conf.set(_ANSI_SETTING, before)
+            if before is None:
+                spark.conf.unset(_ANSI_SETTING)
+            else:
+                spark.conf.set(_ANSI_SETTING, before)

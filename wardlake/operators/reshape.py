@@ -43,7 +43,8 @@ def pivot(
     The cells are filtered aggregates. Unlike ``GroupedData.pivot`` they need a single shuffle,
     ahead of which any number of copies of an event shrink to one row per task.
     """
-    usable = rows.dropna(subset=all_quoted([*index, by])).where(is_finite(value))
+    complete = " AND ".join(f"{name} IS NOT NULL" for name in all_quoted([*index, by]))
+    usable = rows.where(F.expr(complete) & is_finite(value))
     if labels is None:
         labels = _labels_in(usable, by)
     cells = usable.select(

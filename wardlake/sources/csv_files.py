@@ -40,13 +40,12 @@ _EXPORT_FORMAT = {
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_name`` and ``raw_line`` of every line of every file under ``folder``."""
-    return _named(spark.read.text(folder, recursiveFileLookup=True))
+    return named_lines(spark.read.text(folder, recursiveFileLookup=True))
 
 
-def watch_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """Like ``read_lines``, as a stream of the files that arrive."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return _named(reader.text(folder, recursiveFileLookup=True))
+def named_lines(text: DataFrame) -> DataFrame:
+    """What Spark's text source gives, batch or stream, as ``file_name`` and ``raw_line``."""
+    return text.selectExpr("_metadata.file_path AS file_name", "value AS raw_line")
 
 
 def parse_records(lines: DataFrame, columns: str, required: Sequence[str] = ()) -> DataFrame:
@@ -122,10 +121,6 @@ def read_export(spark: SparkSession, folder: str, schema: StructType | str) -> D
     return reader.csv(current_export(spark, folder), mode="FAILFAST", enforceSchema=False)
 
 
-def _named(text: DataFrame) -> DataFrame:
-    return text.selectExpr("_metadata.file_path AS file_name", "value AS raw_line")
-
-
 def _split(line: Column) -> Column:
     """The fields of ``line`` without their quotes, or null if the quoting is broken."""
 

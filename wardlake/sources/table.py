@@ -30,7 +30,7 @@ from pyspark.sql.types import StructType
 from wardlake.functions.columns import agree, all_quoted, column, quoted
 from wardlake.functions.times import day_of
 from wardlake.operators import merge
-from wardlake.operators.frames import rows_not_in, union_all
+from wardlake.operators.frames import never_broadcast, rows_not_in, union_all
 from wardlake.session import materialize
 from wardlake.sources.files import Folder
 
@@ -290,14 +290,15 @@ class Table:
         return reader.parquet(*map(self._path, writes))
 
     def _current(self, manifest: _Manifest) -> DataFrame:
-        """All rows in force. The first and usually largest write is probed, not sorted."""
+        """All rows in force. While there are few changes, the first write is not shuffled."""
         base, later = manifest.writes[:1], manifest.writes[1:]
         if not self.spec.key:
             return self._scan(manifest, manifest.writes)
         rows = self._scan(manifest, base)
         if later:
             changes = self._scan(manifest, later)
-            untouched = rows_not_in(rows, changes, self.spec.key)
+            side = F.broadcast if changes.count() <= MAX_BROADCAST_KEYS else never_broadcast
+            untouched = rows_not_in(rows, side(changes), self.spec.key)
             rows = union_all([untouched, self._latest(changes, later)])
         return rows.where(~F.col(_DELETED))
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from wardlake.sources.csv_files import named_lines
 from wardlake.sources.hospital import SCHEMAS
 from wardlake.sources.table import Mark, Table
 
@@ -18,8 +19,14 @@ def watch_events(
     spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that arrive under ``folder``, as a stream of the source ``table``."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder, recursiveFileLookup=True)
+    return _arrivals(spark, files_per_batch).schema(SCHEMAS[table]).parquet(folder)
+
+
+def watch_lines(
+    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """The lines of the plain or gzipped text files that arrive under ``folder``, as a stream."""
+    return named_lines(_arrivals(spark, files_per_batch).text(folder))
 
 
 def start_stream(
@@ -52,3 +59,10 @@ def start_stream(
         .trigger(**trigger)
         .start()
     )
+
+
+def _arrivals(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """By default Spark would ignore a file that is dated a week before the newest one."""
+    return spark.readStream.options(
+        maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True, maxFileAge="36500d"
+    )
