@@ -55,3 +55,8 @@ def test_a_stream_takes_what_has_arrived(run, lake, empty_dir, tmp_path):
     hospital.write_table(tmp_path / "feed/chartevents/0.parquet", "chartevents", EVENTS)
     run("stream", "hourly_vitals", tmp_path / "feed", "--source", empty_dir)
     assert values(hourly_vitals(lake), "mean_value", "concept_name") == [40, 80]
+
+
+def test_a_refusal_ends_the_command_with_its_reason(run, tmp_path):
+    with pytest.raises(SystemExit, match="no table chartevents"):
+        run("layers", "--source", tmp_path / "nowhere")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 import wardlake
 from wardlake.operators.frames import union_all
+from wardlake.operators.report import UnusableSetting
 from wardlake.plans.database import run_gold_in_database
 from wardlake.plans.gold_wide import run_gold
 from wardlake.plans.intake import import_csv
@@ -23,9 +24,9 @@ from wardlake.plans.settings import load_settings, read_entries
 from wardlake.session import create_session
 from wardlake.sources.csv_files import export_csv
 from wardlake.sources.database import Database
-from wardlake.sources.hospital import SCHEMAS, Sources
+from wardlake.sources.hospital import SCHEMAS, Sources, SourceSchemaError
 from wardlake.sources.lake import Lake
-from wardlake.sources.table import SAVE_MODES
+from wardlake.sources.table import SAVE_MODES, NoSuchTableError, RefusedRowsError, TableExistsError
 from wardlake.streaming import boards, detectors, landing
 from wardlake.streaming.feeds import FILES_PER_BATCH, watch_events, watch_lines
 
@@ -39,6 +40,15 @@ _READING_STREAMS = {
     "ventilation_episodes": (detectors.start_ventilation_episodes, ["chartevents"]),
 }
 
+# Errors whose message says all that a user needs, so they end the command without a traceback.
+_REFUSALS = (
+    NoSuchTableError,
+    RefusedRowsError,
+    SourceSchemaError,
+    TableExistsError,
+    UnusableSetting,
+)
+
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the library that starts with ``(spark, source_dir)``, by name."""
@@ -57,7 +67,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("wardlake").setLevel(logging.INFO)
-    options.command(options)
+    try:
+        options.command(options)
+    except _REFUSALS as error:
+        raise SystemExit(str(error)) from error
 
 
 def _lake(options: argparse.Namespace) -> Lake:

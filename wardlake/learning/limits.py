@@ -55,6 +55,7 @@ def _stays(value: Column, mean: Column, squares: Column, n: Column) -> Column:
 
 
 def _clip_in_tasks(counts: DataFrame, keys: list[str], max_passes: int) -> DataFrame:
+    """The function that is shipped refers to no module, so workers need not import this one."""
     sigmas, slack = SIGMAS, SLACK
 
     def clip(histogram):
