@@ -79,7 +79,11 @@ def first_day_features(sources: Sources) -> DataFrame:
         length=DAY,
     )
     return first_days.join(sources.table("patients"), "subject_id", "left").select(
-        "stay_id", "subject_id", "hadm_id", "gender", "anchor_age",
+        "stay_id",
+        "subject_id",
+        "hadm_id",
+        "gender",
+        "anchor_age",
         *features,
         F.coalesce("reading_count", F.lit(0)).alias("reading_count"),
     )

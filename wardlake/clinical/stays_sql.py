@@ -14,8 +14,15 @@ QUALIFY row_number() OVER (PARTITION BY labevent_id ORDER BY intime DESC, stay_i
 _FEATURES = [
     name.rsplit("_", 1)
     for name in (
-        "heart_rate_max", "sbp_min", "mean_bp_min", "spo2_min", "gcs_total_min",
-        "pao2_min", "platelets_min", "bilirubin_max", "creatinine_max",
+        "heart_rate_max",
+        "sbp_min",
+        "mean_bp_min",
+        "spo2_min",
+        "gcs_total_min",
+        "pao2_min",
+        "platelets_min",
+        "bilirubin_max",
+        "creatinine_max",
     )
 ]
 _EXTREMES = ", ".join(

@@ -113,8 +113,15 @@ def score_windows(filled: DataFrame) -> DataFrame:
     )
     return add_scores(derived, [_SOFA_ON_MEASURED_PRESSURE]).select(
         *PATIENT_WINDOW,
-        "mean_bp", "platelets", "gcs_total", "bilirubin", "creatinine", "ventilation",
-        "pf_ratio", "urine_24h", "los_hours",
+        "mean_bp",
+        "platelets",
+        "gcs_total",
+        "bilirubin",
+        "creatinine",
+        "ventilation",
+        "pf_ratio",
+        "urine_24h",
+        "los_hours",
         *sofa.SOFA.component_columns,
         sofa.SOFA.name,
     )

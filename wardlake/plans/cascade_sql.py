@@ -7,8 +7,18 @@ from wardlake.plans.sofa_sql import standard_bands
 
 _CONCEPTS = (*COMPARED, *VASOPRESSORS)
 _CARRIED = (
-    "sbp", "dbp", "mean_bp", "spo2", "temperature", "resp_rate", "gcs_total",
-    "creatinine", "bilirubin", "pao2", "platelets", "fio2",
+    "sbp",
+    "dbp",
+    "mean_bp",
+    "spo2",
+    "temperature",
+    "resp_rate",
+    "gcs_total",
+    "creatinine",
+    "bilirubin",
+    "pao2",
+    "platelets",
+    "fio2",
 )
 
 

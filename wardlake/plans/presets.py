@@ -32,7 +32,11 @@ _STAY = ("subject_id", "hadm_id", "stay_id")
 _FIVE_ORGANS = Score(
     "sofa_score",
     (
-        sofa.RESPIRATORY, sofa.COAGULATION, STRICT_LIVER, STRICT_RENAL, STRICT_CNS,
+        sofa.RESPIRATORY,
+        sofa.COAGULATION,
+        STRICT_LIVER,
+        STRICT_RENAL,
+        STRICT_CNS,
         replace(sofa.CARDIOVASCULAR, scores=(0, 1, 2, 3, 4)),
     ),
 )
@@ -59,7 +63,9 @@ DEFAULT = GoldSettings(
             "sofa_score",
             (
                 replace(sofa.CARDIOVASCULAR, parameter="mean_bp"),
-                sofa.COAGULATION, STRICT_LIVER, STRICT_RENAL,
+                sofa.COAGULATION,
+                STRICT_LIVER,
+                STRICT_RENAL,
                 replace(sofa.CNS, name="neurological"),
             ),
         ),

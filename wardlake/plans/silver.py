@@ -63,8 +63,14 @@ def standardize(
     """
     mapped = vocabulary.match(bronze.where(F.isnotnull("valuenum")))
     return convert_units(mapped, conversions).select(
-        "subject_id", "hadm_id", "stay_id", "charttime", "concept_id", "concept_name",
-        "value", "unit",
+        "subject_id",
+        "hadm_id",
+        "stay_id",
+        "charttime",
+        "concept_id",
+        "concept_name",
+        "value",
+        "unit",
         F.col("error").alias("is_error"),
         outside_limits("value").alias("is_outlier"),
         F.col("itemid").alias("source_itemid"),
