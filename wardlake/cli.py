@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 import wardlake
+from wardlake import clinical, learning, plans, reports
 from wardlake.operators.frames import union_all
 from wardlake.operators.report import UnusableSetting
 from wardlake.plans.database import run_gold_in_database
@@ -51,8 +52,12 @@ _REFUSALS = (
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the library that starts with ``(spark, source_dir)``, by name."""
-    modules = pkgutil.walk_packages(wardlake.__path__, "wardlake.")
+    """Every public function of the job packages that starts with ``(spark, source_dir)``."""
+    modules = [
+        module
+        for package in (clinical, learning, plans, reports)
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+    ]
     return {
         name: function
         for module in (importlib.import_module(each.name) for each in modules)

@@ -40,6 +40,14 @@ def create_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session with other ``settings``, which no other thread or stream is using."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
+        copy.conf.set(key, value)
+    return copy
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results that every executor can reach.
 
@@ -67,6 +75,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Like ``materialize``, but as Parquet: readers skip columns and know the true size.
+
+    The columns need plain, distinct names. ``path`` must be new; by default it is a scratch path.
+    """
+    spark = rows.sparkSession
+    path = path or scratch_path(spark, "rows")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while a block runs several actions on them.

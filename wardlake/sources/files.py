@@ -35,15 +35,23 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        """``create_file`` for text."""
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all, unless it exists already."""
         target, draft = self._entry(name), self._entry(f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name}")
 
+    def remove(self) -> None:
+        """Delete the folder. This is only for scratch folders that the caller has just made."""
+        self._files.delete(self._new_path(self.path), True)
+
     def _entry(self, name: str):
         return self._new_path(f"{self.path}/{name}")

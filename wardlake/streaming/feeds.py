@@ -35,6 +35,7 @@ def start_stream(
     tables: Sequence[Table],
     write_batch: Callable[[DataFrame, Mark], None],
     every: str | None = None,
+    mode: str = "append",
 ) -> StreamingQuery:
     """Let ``write_batch`` write each batch of ``rows`` to ``tables``, from where ``name`` stopped.
 
@@ -54,7 +55,8 @@ def start_stream(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        rows.writeStream.foreachBatch(on_batch)
+        rows.writeStream.outputMode(mode)
+        .foreachBatch(on_batch)
         .option("checkpointLocation", tables[0].checkpoint_path(name))
         .trigger(**trigger)
         .start()
