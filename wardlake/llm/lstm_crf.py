@@ -12,6 +12,9 @@ import numpy as np
 
 from wardlake.llm.ragged import offsets_of
 
+# With mild transitions the LSTM must rule out plain text by itself, which ``best_tags`` then skips.
+MAX_TRANSITION = 0.5
+
 
 class Network(NamedTuple):
     """The weights. ``gates`` maps a symbol's embedding, the last output and a 1 to the input,
@@ -118,6 +121,7 @@ def train(
             mean += 0.1 * (part - mean)
             square += 0.01 * (part**2 - square)
             weights -= size * mean / (np.sqrt(square) + 1e-8)
+        network.transitions.clip(-MAX_TRANSITION, MAX_TRANSITION, out=network.transitions)
     return network
 
 
