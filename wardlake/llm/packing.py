@@ -14,13 +14,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.llm.shingles import as_bytes
 from wardlake.llm.tokenizing import ID_TYPE, encoder_for, share_vocabulary
 from wardlake.llm.workers import over_texts, supply_library
 from wardlake.session import store
 
 PIECES_PER_SHARD = 100_000
 
+# The larger a block of texts, the fewer of its words are distinct.
+_TEXT_BYTES_PER_CALL = 1024 * 1024
+
 
 class BestFit:
     """Open bins, with a segment tree over the room that they have left.
@@ -81,11 +83,11 @@ def cut_into_pieces(
 
     def cut(texts: pa.Array) -> pa.Array:
         encoder = encoder_for(definition.value, by_word)
-        encoded = [ids + end for ids in encoder.encode(as_bytes(texts))]
+        encoded = [ids + end for ids in encoder.encode(texts)]
         pieces = [[ids[at : at + step] for at in range(0, len(ids), step)] for ids in encoded]
         return pa.array(pieces, pa.list_(pa.binary()))
 
-    pieces = over_texts(docs.sparkSession, cut, "array<binary>")
+    pieces = over_texts(docs.sparkSession, cut, "array<binary>", _TEXT_BYTES_PER_CALL)
     return docs.select("doc_id", F.posexplode(pieces).alias("piece", "ids")).select(
         "doc_id",
         "piece",

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -15,9 +16,9 @@ from tokenizers import Tokenizer
 from wardlake.sources.files import Folder
 
 ID_TYPE = np.dtype("<u4")
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 680_000
 
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 64
 _DIVIDER = "~"
 
 
@@ -42,14 +43,14 @@ def load_tokenizer(definition: str) -> Tokenizer:
 
 
 class TextEncoder:
-    """Turns UTF-8 texts into their ids, as little-endian unsigned 32-bit integers."""
+    """Turns texts into their ids, as little-endian unsigned 32-bit integers."""
 
     def __init__(self, definition: str):
         self._tokenizer = load_tokenizer(definition)
 
-    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text."""
-        return [self._ids(text.decode()).tobytes() for text in texts]
+        return [self._ids(text).tobytes() for text in texts.to_pylist()]
 
     def _ids(self, text: str) -> np.ndarray:
         [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
@@ -64,32 +65,35 @@ class WordEncoder(TextEncoder):
 
     def __init__(self, definition: str):
         super().__init__(definition)
-        self._known: dict[bytes, bytes] = {}
+        self._known: dict[str, bytes] = {}
         self._divider = self._ids(_DIVIDER)
         if not np.array_equal(self._ids(" a\n b\t"), np.r_[self._ids("a"), self._ids("b")]):
             raise ValueError("This vocabulary keeps white space, so texts must be encoded whole")
 
-    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text."""
-        known, rows = self._known, [text.split() for text in texts]
-        distinct = set(chain.from_iterable(rows))
-        new = list(distinct.difference(known))
-        for begin in range(0, len(new), _WORDS_PER_CALL):
-            words = new[begin : begin + _WORDS_PER_CALL]
-            known.update(zip(words, self._encode_words(words)))
-        encoded = [b"".join(map(known.__getitem__, words)) for words in rows]
-        if len(known) > REMEMBERED_WORDS:
-            # Common words come early and are worth keeping, until the corpus changes its language.
-            for word in new if 2 * len(new) < len(distinct) else list(known):
-                del known[word]
-        return encoded
-
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        rows, known = pc.ascii_split_whitespace(texts), self._known
+        coded = rows.flatten().dictionary_encode()
+        words = coded.dictionary.to_numpy(zero_copy_only=False)
+        ids = pa.array(list(map(known.get, words)), pa.binary())
+        new = words[ids.is_null().to_numpy(zero_copy_only=False)].tolist()
+        calls = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
+        new_ids = list(chain.from_iterable(map(self._encode_words, calls)))
+        # Common words come early and are worth keeping, until the corpus changes its language.
+        if len(known) < REMEMBERED_WORDS:
+            known.update(zip(new, new_ids))
+        elif len(new) > 0.75 * len(words):
+            known.clear()
+        ids = pc.replace_with_mask(ids, ids.is_null(), pa.array(new_ids, pa.binary()))
+        per_text = pa.ListArray.from_arrays(rows.offsets, ids.take(coded.indices))
+        return pc.binary_join(per_text, b"").to_pylist()
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
         """Encode ``words`` in one call, with a divider between them unless it is ambiguous."""
-        ids = self._ids(f" {_DIVIDER} ".join(word.decode() for word in words))
-        cuts = np.flatnonzero(np.isin(ids, self._divider)) * ID_TYPE.itemsize
+        ids = self._ids(f" {_DIVIDER} ".join(words))
+        cuts = np.flatnonzero(ids == self._divider[0]) * ID_TYPE.itemsize
         if len(self._divider) != 1 or len(cuts) != len(words) - 1:
-            return super().encode(words)
+            return [self._ids(word).tobytes() for word in words]
         data, starts = ids.tobytes(), [0, *(cuts + ID_TYPE.itemsize).tolist()]
         return [data[start:end] for start, end in zip(starts, [*cuts.tolist(), len(data)])]
 

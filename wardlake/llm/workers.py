@@ -40,23 +40,26 @@ def supply_library(spark: SparkSession) -> None:
 
 
 def over_texts(
-    spark: SparkSession, function: Callable[[pa.Array], pa.Array], result_type: str
+    spark: SparkSession,
+    function: Callable[[pa.Array], pa.Array],
+    result_type: str,
+    block_bytes: int = BLOCK_BYTES,
 ) -> Column:
     """``function`` of the column ``text``, in which a null counts as empty.
 
-    It is called on blocks of about ``BLOCK_BYTES``, so its arrays stay in the processor's cache
-    and its memory is bounded by that size plus the longest text.
+    It is called on blocks of about ``block_bytes``, so its memory is bounded by that size plus the
+    longest text.
     """
     supply_library(spark)
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(block) for block in _blocks(texts.fill_null(""))])
+        return pa.concat_arrays(list(map(function, _blocks(texts.fill_null(""), block_bytes))))
 
     # Marked so that the optimizer does not evaluate it a second time inside a filter.
     return F.arrow_udf(apply, result_type).asNondeterministic()("text")
 
 
-def _blocks(texts: pa.Array) -> Iterator[pa.Array]:
-    filled = np.cumsum(pc.binary_length(texts).to_numpy() + _ROW_BYTES) // BLOCK_BYTES
+def _blocks(texts: pa.Array, size: int) -> Iterator[pa.Array]:
+    filled = np.cumsum(pc.binary_length(texts).to_numpy() + _ROW_BYTES) // size
     cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1), len(texts)]
     return (texts[begin:end] for begin, end in zip(cuts, cuts[1:]))
