@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.llm.workspace import broadcast_if_small
+
 
 def document_key() -> Column:
     """What tells documents apart and puts them in order: ``doc_id``, then a hash of ``text``.
@@ -19,7 +21,14 @@ def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
 
     Inside the struct, no column of the caller's can clash with one of the operator's.
     """
-    return docs.select(document_key(), F.struct("*").alias("row")).join(findings, "document", "left")
+    rows = docs.select(document_key(), F.struct("*").alias("row"))
+    return rows.join(broadcast_if_small(findings), "document", "left")
+
+
+def texts_of(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add the ``text`` to a stored table with one row per ``document``."""
+    found = docs.select(document_key(), "text").join(broadcast_if_small(wanted), "document")
+    return found.dropDuplicates(["document"])
 
 
 def with_results(attached: DataFrame, results: dict[str, Column]) -> DataFrame:

@@ -13,12 +13,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlake.llm.documents import attach, document_key, with_results
-from wardlake.llm.linking import Jaccard, link_similar
+from wardlake.llm.documents import attach, document_key, texts_of, with_results
+from wardlake.llm.linking import Jaccard, link_similar, sets_of
 from wardlake.llm.ragged import records
 from wardlake.llm.shingles import shingle_sets
 from wardlake.llm.workers import over_texts
-from wardlake.llm.workspace import Workspace
+from wardlake.llm.workspace import Workspace, broadcast_if_small
 from wardlake.session import store
 
 MAX_MATCHES = 8
@@ -67,22 +67,23 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
 def _group(
     docs: DataFrame, width: int, threshold: float, work: Workspace
 ) -> tuple[DataFrame, DataFrame]:
-    """The profile of each ``row``; and for those that may have partners, their group's ``keeper``
+    """The profile of each ``row``; and for those that have partners, their group's ``keeper``
     and number of ``members``.
     """
     similarity = Jaccard.at_least(threshold)
     profiles = work.store(_profiles(docs, width, threshold))
-    suspects = work.store(_may_have_partners(profiles, similarity))
-    texts = work.store(
-        suspects.groupBy("digest")
-        .agg(F.min(F.struct("row", "document")).alias("first"))
-        .select("digest", "first.document", F.col("first.row").alias("item"))
-    )
-    sets = work.store(_sets_of(texts, docs, width))
+    copied = profiles.where("size > 0").groupBy("digest")
+    copied = copied.agg(F.min("row").alias("original"), F.count("*").alias("copies"))
+    rows = profiles.join(broadcast_if_small(work.store(copied.where("copies > 1"))), "digest", "left")
+    rows = rows.withColumn("item", F.coalesce("original", "row"))
+
+    suspects = work.store(_may_have_partners(rows.where("row = item"), similarity))
+    sets = work.store(sets_of(texts_of(suspects, docs), width))
     prefixes = work.store(adaptive_prefixes(sets, similarity, work))
+    components = link_similar(prefixes, sets, similarity, work)
     members = work.store(
-        suspects.join(texts.drop("document"), "digest")
-        .join(link_similar(prefixes, sets, similarity, work), "item", "left")
+        rows.join(broadcast_if_small(components), "item", "left")
+        .where("copies > 1 OR component IS NOT NULL")
         .select("row", "document", F.coalesce("component", "item").alias("component"))
     )
     keeper = F.min(F.struct(F.isnull("document.doc_id"), "document"))["document"]
@@ -151,15 +152,7 @@ def _may_have_partners(profiles: DataFrame, similarity: Jaccard) -> DataFrame:
     could_share = size - F.coalesce("count", F.lit(0))
     rows = profiles.join(private, "row", "left")
     rows = rows.where((size > 0) & (could_share >= similarity.least_overlap(size)))
-    return rows.select("row", "document", "digest")
-
-
-def _sets_of(texts: DataFrame, docs: DataFrame, width: int) -> DataFrame:
-    wanted = docs.select(document_key(), "text").join(texts, "document").dropDuplicates(["document"])
-    shingles = over_texts(
-        docs.sparkSession, lambda block: shingle_sets(block, width).to_arrow(), "array<long>"
-    )
-    return wanted.select("item", shingles.alias("shingles"))
+    return rows.select("item", "document")
 
 
 def _digest() -> Column:

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.llm.components import connected_components
+from wardlake.llm.shingles import shingle_sets
+from wardlake.llm.workers import over_texts
 from wardlake.llm.workspace import Workspace
 
 PIVOT_PASSES = 4
@@ -45,6 +47,14 @@ class Jaccard:
         return F.call_function("div", size * self.part + (self.whole - 1), F.lit(self.whole))
 
 
+def sets_of(texts: DataFrame, width: int) -> DataFrame:
+    """The ``shingles`` of ``width`` words in the ``text`` of each ``item``."""
+    shingles = over_texts(
+        texts.sparkSession, lambda block: shingle_sets(block, width).to_arrow(), "array<long>"
+    )
+    return texts.select("item", shingles.alias("shingles"))
+
+
 def link_similar(
     postings: DataFrame, sets: DataFrame, similarity: Jaccard, work: Workspace
 ) -> DataFrame:

@@ -6,10 +6,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.llm.documents import attach, document_key, with_results
-from wardlake.llm.linking import Jaccard, link_similar
+from wardlake.llm.documents import attach, document_key, texts_of, with_results
+from wardlake.llm.linking import Jaccard, link_similar, sets_of
 from wardlake.llm.paragraphs import PARAGRAPHS_TYPE, Banding, Paragraphs
-from wardlake.llm.shingles import shingle_sets
 from wardlake.llm.spans import covered, cuts_or_none, gaps, merge_spans
 from wardlake.llm.workers import over_texts
 from wardlake.llm.workspace import Workspace
@@ -42,10 +41,9 @@ def remove_repeated_passages(
     """
     similarity = Jaccard.at_least(threshold)
     split = Paragraphs(width, min_words, passage_words, Banding.tuned(threshold, recall))
-    texts = docs.select(document_key(), "text")
     with Workspace(docs.sparkSession) as work:
         found = over_texts(docs.sparkSession, split, PARAGRAPHS_TYPE)
-        paragraphs = work.store(texts.select("document", F.inline(found)))
+        paragraphs = work.store(docs.select(document_key(), F.inline(found)))
         collisions = _collisions(paragraphs, work)
         occurrences = _not_alone(paragraphs, collisions, work)
         first = F.min(F.struct("document", "start", "end")).alias("first")
@@ -53,7 +51,8 @@ def remove_repeated_passages(
             occurrences.groupBy(_WORDING).agg(first).withColumn("item", F.monotonically_increasing_id())
         )
 
-        sets = work.store(_sets_of(wordings.join(collisions, "high", "left_semi"), texts, width))
+        colliding = _passages(wordings.join(collisions, "high", "left_semi"), docs, work)
+        sets = work.store(sets_of(colliding, width))
         postings = collisions.join(wordings, "high").join(_reaches(sets, work), "item")
         postings = work.store(postings.selectExpr("key", "item", "size", "reach", "1L AS matches"))
         components = link_similar(postings, sets, similarity, work)
@@ -87,22 +86,13 @@ def _not_alone(paragraphs: DataFrame, collisions: DataFrame, work: Workspace) ->
     return work.store(paragraphs.drop("bands").join(wanted, "high", "left_semi"))
 
 
-def _sets_of(wordings: DataFrame, texts: DataFrame, width: int) -> DataFrame:
-    """The shingles of each wording, read from the document where it occurs first."""
-    wanted = wordings.groupBy("first.document").agg(
-        F.collect_list(F.struct("first.start", "first.end", "item")).alias("spans")
-    )
+def _passages(wordings: DataFrame, docs: DataFrame, work: Workspace) -> DataFrame:
+    """The ``text`` of each wording, read from the document where it occurs first."""
+    spans = F.collect_list(F.struct("first.start", "first.end", "item")).alias("spans")
+    wanted = texts_of(work.store(wordings.groupBy("first.document").agg(spans)), docs)
     passages = F.arrow_udf(_slices, "array<string>")("text", "spans").alias("text")
-    shingles = over_texts(
-        texts.sparkSession, lambda block: shingle_sets(block, width).to_arrow(), "array<long>"
-    )
-    return (
-        texts.join(wanted, "document")
-        .dropDuplicates(["document"])
-        .select(F.col("spans.item").alias("item"), passages)
-        .select(F.inline(F.arrays_zip("item", "text")))
-        .select("item", shingles.alias("shingles"))
-    )
+    listed = wanted.select(F.col("spans.item").alias("item"), passages)
+    return listed.select(F.inline(F.arrays_zip("item", "text")))
 
 
 def _reaches(sets: DataFrame, work: Workspace) -> DataFrame:

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardlake.session import scratch_path, store
 from wardlake.sources.files import Folder
 
+MAX_BROADCAST_ENTRIES = 500_000
+
 _SETTINGS = {
     # Split a hot join key even where that costs the next aggregate a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -15,6 +18,16 @@ _SETTINGS = {
 }
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a table of short values for broadcast if its rows and array elements are few.
+
+    That spares the corpus a shuffle. A larger table is left to an ordinary join.
+    """
+    arrays = [F.size(name) for name, kind in stored.dtypes if kind.startswith("array")]
+    entries = stored.agg(F.sum(sum(arrays, F.lit(1)))).first()[0] or 0
+    return F.broadcast(stored) if entries <= MAX_BROADCAST_ENTRIES else stored
+
+
 class Workspace:
     """A new folder for the steps of one operator, which is removed when the ``with`` block ends.
 
