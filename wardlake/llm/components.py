@@ -18,14 +18,13 @@ LINKS_PER_TASK = 1_000_000
 def connected_components(
     links: DataFrame, work: Workspace, links_per_task: int = LINKS_PER_TASK, level: int = 0
 ) -> DataFrame:
-    """Label both ends ``a`` and ``b`` of all ``links``: each ``item`` with one of its ``component``.
+    """Label both ends ``a`` and ``b`` of stored ``links``: each ``item`` with one of its ``component``.
 
     Every node takes the name of the neighbour, or itself, that comes first in a random order, and
     nodes of one name merge. That is an aggregate with map-side combining, so a hub does no harm,
     and it shrinks even a long chain by a constant factor. It is repeated until the contracted
     graph has at most ``links_per_task`` links, 16 MB by default, which one task finishes.
     """
-    links = work.store(links.where("a != b").select("a", "b"))
     if links.count() <= links_per_task:
         supply_library(work.spark)
         return work.store(links.coalesce(1).mapInArrow(_label, "item long, component long"))
@@ -38,7 +37,8 @@ def connected_components(
     contracted = renamed.select(
         F.least("left", "right").alias("a"), F.greatest("left", "right").alias("b")
     )
-    merged = connected_components(contracted.distinct(), work, links_per_task, level + 1)
+    contracted = work.store(contracted.where("a != b").distinct())
+    merged = connected_components(contracted, work, links_per_task, level + 1)
     labelled = names.join(merged.withColumnRenamed("item", "name"), "name", "left")
     return work.store(labelled.select("item", F.coalesce("component", "name").alias("component")))
 

@@ -3,23 +3,30 @@
 Comparing all pairs of a bucket would be quadratic in a group of near copies. But two items that
 are already connected need no comparison. So each item is first compared with one pivot per bucket,
 which joins such a group in linear time. Only the pairs that then still lie in different components
-are listed, in tiles of bounded size. Nothing is capped, so no connection is lost.
+are screened, in tiles of bounded size and by bounds that take a few machine instructions. Nothing is
+capped, so no connection is lost.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import count
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.llm.components import connected_components
+from wardlake.llm.ragged import Ragged, records
 from wardlake.llm.shingles import shingle_sets
 from wardlake.llm.workers import over_texts
-from wardlake.llm.workspace import Workspace
+from wardlake.llm.workspace import Workspace, broadcast_if_small
+from wardlake.operators.frames import union_all
 
-PIVOT_PASSES = 4
+PARITY_WORDS = 8
 PAIRS_PER_MEMBER = 16
 TILE = 512
 
@@ -48,11 +55,22 @@ class Jaccard:
 
 
 def sets_of(texts: DataFrame, width: int) -> DataFrame:
-    """The ``shingles`` of ``width`` words in the ``text`` of each ``item``."""
-    shingles = over_texts(
-        texts.sparkSession, lambda block: shingle_sets(block, width).to_arrow(), "array<long>"
-    )
-    return texts.select("item", shingles.alias("shingles"))
+    """The ``shingles`` of ``width`` words in the ``text`` of each ``item``, and their ``parity``.
+
+    Each shingle flips one bit of the parity. Two sets therefore differ in at least as many shingles
+    as their parities do in bits (Sandes, Teodoro and Melo, "Bitmap Filter", 2020).
+    """
+
+    def describe(block: pa.Array) -> pa.Array:
+        sets, bits = shingle_sets(block, width), 64 * PARITY_WORDS
+        places = np.repeat(np.arange(len(block)), sets.lengths) * bits + (sets.values >> 24) % bits
+        parity = np.packbits(np.bincount(places, minlength=len(block) * bits) % 2).view(np.int64)
+        parities = Ragged(parity, np.arange(len(block) + 1) * PARITY_WORDS)
+        return records(shingles=sets.to_arrow(), parity=parities.to_arrow())
+
+    kind = "struct<shingles: array<long>, parity: array<long>>"
+    described = texts.select("item", over_texts(texts.sparkSession, describe, kind).alias("set"))
+    return described.select("item", "set.*")
 
 
 def link_similar(
@@ -60,41 +78,56 @@ def link_similar(
 ) -> DataFrame:
     """The ``component`` of each ``item`` that is similar to another with which it shares buckets.
 
-    ``sets`` has each item's ``shingles``. A row of ``postings`` puts an ``item`` into the bucket
-    ``key``. It also has the ``size`` of the set, the ``matches``, or buckets, that the item asks a
-    partner to share, and its ``reach``: the most elements that it can have in common with a
-    partner that it meets first in this bucket. A pair must share the fewer ``matches`` of the two.
+    ``sets`` comes from ``sets_of``. A row of ``postings`` puts an ``item`` into the bucket ``key``.
+    It also has the ``size`` of the set, the ``matches``, or buckets, that the item asks a partner
+    to share, and its ``reach``: the most elements that it can have in common with a partner that
+    it meets first in this bucket. A pair must share the fewer ``matches`` of the two.
     """
-    buckets = postings.groupBy("key").agg(F.min("size").alias("smallest"), F.count("*").alias("n"))
-    hopeful = similarity.reached(F.expr("reach + matches - 1"), F.col("size"), F.col("smallest"))
-    members = work.store(
-        postings.join(work.store(buckets.where("n > 1")), "key")
-        .where(hopeful)
-        .selectExpr("key", "item", "size", "reach", "matches", "item AS component")
-    )
-    links = work.spark.range(0).selectExpr("id AS a", "id AS b")
-    for attempt in range(PIVOT_PASSES):
-        meetings = _meet_pivots(members, attempt, work)
-        links = links.union(work.store(_verify(meetings, sets, similarity)))
-        components = connected_components(links, work)
+    members = work.store(_hopeful(postings, similarity, work).join(sets.drop("shingles"), "item"))
+    found, earlier_pairs = [], math.inf
+    for attempt in count():
+        found.append(work.store(_verify(_meet_pivots(members, attempt, work), sets, similarity)))
+        components = connected_components(union_all(found), work)
         members, mixed = _unsettled(members, components, work)
         pairs, rows = mixed.selectExpr("sum(double(strays) * total)", "sum(total)").first()
         if not rows:
             return components
-        if pairs <= PAIRS_PER_MEMBER * rows:
+        # Pivots are worth another pass while many pairs are open and the last pass halved them.
+        if not PAIRS_PER_MEMBER * rows < pairs < earlier_pairs / 2:
             break
-    return connected_components(links.union(_verify(_meet_strays(members), sets, similarity)), work)
+        earlier_pairs = pairs
+    found.append(work.store(_verify(_meet_strays(members), sets, similarity)))
+    return connected_components(union_all(found), work)
+
+
+def _hopeful(postings: DataFrame, similarity: Jaccard, work: Workspace) -> DataFrame:
+    """Leave out the postings that could not count even with the smallest set of their bucket, and
+    the items that no bucket could offer a first match. That is most of a loose group of copies.
+    """
+    buckets = postings.groupBy("key").agg(F.min("size").alias("smallest"), F.count("*").alias("n"))
+
+    def suffices(overlap: str) -> Column:
+        return similarity.reached(F.expr(overlap), F.col("size"), F.col("smallest"))
+
+    return (
+        postings.join(work.store(buckets.where("n > 1")), "key")
+        .where(suffices("reach + matches - 1"))
+        .withColumn("can_begin", F.max(suffices("reach")).over(Window.partitionBy("item")))
+        .where("can_begin")
+        .selectExpr("key", "item", "size", "reach", "matches", "item AS component")
+    )
 
 
 def _entry() -> Column:
-    return F.struct("item", "size", "reach", "matches", "component")
+    return F.struct("item", "size", "reach", "matches", "component", "parity")
 
 
 def _meet_pivots(members: DataFrame, attempt: int, work: Workspace) -> DataFrame:
-    """Each member beside its bucket's pivot: first the least peculiar item, later a random one."""
+    """Each member beside its bucket's pivot: first the least peculiar item, later a random stray."""
     merit = F.xxhash64("item", F.lit(attempt)) if attempt else F.col("reach") / F.col("size")
     pivot = F.max(F.struct(merit, _entry().alias("entry")))["entry"]
-    pivots = work.store(members.groupBy("key").agg(pivot.alias("other")))
+    eligible = members.where("component != main") if attempt else members
+    pivots = work.store(eligible.groupBy("key").agg(pivot.alias("other")))
     return members.select("key", _entry().alias("one")).join(pivots, "key")
 
 
@@ -106,8 +139,8 @@ def _unsettled(
     A bucket has a ``total`` of members, of which the ``strays`` lie outside its ``main`` component.
     """
     labelled = work.store(
-        members.select("key", "item", "size", "reach", "matches")
-        .join(components, "item", "left")
+        members.select("key", "item", "size", "reach", "matches", "parity")
+        .join(broadcast_if_small(components), "item", "left")
         .withColumn("component", F.coalesce("component", "item"))
     )
     mixed = work.store(
@@ -148,15 +181,18 @@ def _verify(meetings: DataFrame, sets: DataFrame, similarity: Jaccard) -> DataFr
     """The links ``a``, ``b`` among the unconnected pairs that met often enough."""
     sizes = F.col("one.size"), F.col("other.size")
     matches = F.least("one.matches", "other.matches")
-    at_most = F.least(F.least("one.reach", "other.reach") + matches - 1, *sizes)
+    differing = " + ".join(f"bit_count(one.parity[{n}] ^ other.parity[{n}])" for n in range(PARITY_WORDS))
+    by_parity = F.expr(f"(one.size + other.size - ({differing})) div 2")
+    by_reach = F.least(F.least("one.reach", "other.reach") + matches - 1, *sizes)
     candidates = (
         meetings.where("one.component != other.component")
-        .where(similarity.reached(at_most, *sizes))
+        .where(similarity.reached(by_reach, *sizes) & similarity.reached(by_parity, *sizes))
         .groupBy(F.col("one.item").alias("a"), F.col("other.item").alias("b"))
         .agg((F.count("*") >= F.min(matches)).alias("enough"))
         .where("enough")
     )
-    first, second = sets.toDF("a", "first"), sets.toDF("b", "second")
+    first = sets.selectExpr("item AS a", "shingles AS first")
+    second = sets.selectExpr("item AS b", "shingles AS second")
     overlap = F.size(F.array_intersect("first", "second")).cast("long")
     similar = similarity.reached(overlap, F.size("first").cast("long"), F.size("second"))
     return candidates.join(first, "a").join(second, "b").where(similar).select("a", "b")
