@@ -34,7 +34,5 @@ def texts_of(wanted: DataFrame, docs: DataFrame) -> DataFrame:
 def with_results(attached: DataFrame, results: dict[str, Column]) -> DataFrame:
     """The caller's columns followed by ``results``, which replace any of the same name."""
     own = [name for name in attached.schema["row"].dataType.names if name.lower() not in results]
-    return attached.select(
-        *(F.col("row")[name].alias(name) for name in own),
-        *(value.alias(name) for name, value in results.items()),
-    )
+    computed = attached.select("row", *(value.alias(name) for name, value in results.items()))
+    return computed.select(*(F.col("row")[name].alias(name) for name in own), *results)
