@@ -58,13 +58,13 @@ def test_no_text_can_forge_or_break_a_turn(conversation):
 def test_the_masked_ids_decode_to_exactly_the_assistant_texts(turns):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
     whole = format_conversations(turns, VOCABULARY).collect()
-    parts = format_conversations(turns, VOCABULARY, max_turns=4).orderBy("section", "part").collect()
+    parts = format_conversations(turns, VOCABULARY, max_turns=4).sort("section", "part").collect()
     assert len(whole) == len(CONVERSATIONS) and max(part.n_turns for part in parts) == 4
 
     for row in whole:
         trained = [token for token, masked in zip(row.input_ids, row.loss_mask) if masked]
-        answers = [TEMPLATE.escape(text) for role, text in plain(row.conv_id) if role == "assistant"]
-        assert tokenizer.decode(trained) == "".join(answers)
+        answers = [text for role, text in plain(row.conv_id) if role == "assistant"]
+        assert tokenizer.decode(trained) == "".join(map(TEMPLATE.escape, answers))
         own = [part for part in parts if part.conv_id == row.conv_id]
         for name in ("input_ids", "loss_mask"):
             assert [each for part in own for each in part[name]] == row[name]

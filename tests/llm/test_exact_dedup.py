@@ -67,5 +67,6 @@ def test_no_files_then_repeated_rows_and_null_ids(lake, feed):
     start_deduplication(lake, str(feed)).awaitTermination()
     assert_rows(
         duplicate_groups(lake).drop("text_sha256"),
-        [(5, 5, 3, True), (5, 5, 3, False), (None, 5, 3, False), (None, None, 1, True), (5, 5, 1, True)],
+        [(5, 5, 3, True), (5, 5, 3, False), (None, 5, 3, False)]
+        + [(None, None, 1, True), (5, 5, 1, True)],
     )

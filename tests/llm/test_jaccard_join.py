@@ -7,7 +7,11 @@ from tests.llm.corpus import components, documents, prose, shingles, with_clashe
 from tests.rows import assert_rows
 from wardlake.llm import linking
 from wardlake.llm.components import connected_components
-from wardlake.llm.jaccard_join import adaptive_prefixes, drop_near_duplicates, group_similar_documents
+from wardlake.llm.jaccard_join import (
+    adaptive_prefixes,
+    drop_near_duplicates,
+    group_similar_documents,
+)
 from wardlake.llm.linking import Jaccard
 from wardlake.llm.workspace import Workspace
 from wardlake.operators.frames import literal_rows
@@ -58,11 +62,11 @@ def test_a_large_group_of_near_copies_is_joined_without_listing_pairs(spark, mon
 def test_a_prefix_grows_only_while_its_next_shingles_are_rare(spark):
     common = list(range(1000, 1020))
     rows = [(0, list(range(20))), (1, list(range(20))), (2, [*range(5), *common[:15]])]
-    sets = literal_rows(spark, rows + [(n, common) for n in range(3, 200)], "item long, shingles array<long>")
+    rows += [(n, common) for n in range(3, 200)]
+    sets = literal_rows(spark, rows, "item long, shingles array<long>")
     with Workspace(spark) as work:
         prefixes = adaptive_prefixes(sets, Jaccard.at_least(0.8), work).where("item < 3")
-        chosen = {row.item: row[1:] for row in prefixes.groupBy("item", "matches").count().collect()}
-    assert chosen == {0: (3, 7), 1: (3, 7), 2: (1, 5)}
+        assert_rows(prefixes.groupBy("item", "matches").count(), [(0, 3, 7), (1, 3, 7), (2, 1, 5)])
 
 
 def test_no_rows_give_none(spark):
@@ -74,4 +78,5 @@ def test_contraction_joins_long_chains_and_hubs(spark):
     with Workspace(spark) as work:
         found = connected_components(links.where("a <> 1999"), work, links_per_task=400)
         extents = found.groupBy("component").agg(F.min("item"), F.max("item"), F.count("*"))
-        assert_rows(extents.drop("component"), [(0, 999, 1000), (1000, 1999, 1000), (-1, 2999, 1001)])
+        expected = [(0, 999, 1000), (1000, 1999, 1000), (-1, 2999, 1001)]
+        assert_rows(extents.drop("component"), expected)

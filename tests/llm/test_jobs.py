@@ -28,6 +28,6 @@ def test_personal_data_reports_the_spans_of_the_patterns(spark, sample_dir):
     for row in rows:
         base = [":".join(map(str, span)) for span in pattern_spans(texts[row.doc_id])]
         assert row.base_sha256 == hashlib.sha256(",".join(base).encode()).hexdigest()
-        assert [row[f"n_{kind}"] for kind in KINDS] == [",".join(base).count(kind) for kind in KINDS]
+        assert all(row[f"n_{kind}"] == ",".join(base).count(kind) for kind in KINDS)
         listed = row.spans.split(",") if row.spans else []
         assert set(base) <= set(listed) and len(listed) == len(base) + row.n_learned

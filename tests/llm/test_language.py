@@ -44,7 +44,7 @@ def test_without_labels_nothing_is_determined(spark):
     nothing = documents(spark, [], ", lang string")
     filters = learn_languages(nothing)
     assert identify_languages(nothing, filters).collect() == []
-    assert identify_languages(documents(spark, [(1, "a")]), filters).collect() == [(1, "a", "und", 0)]
+    assert identify_languages(documents(spark, [(1, "a")]), filters).first() == (1, "a", "und", 0)
 
 
 def test_held_out_accuracy_on_the_sample_corpus(spark, sample_dir):

@@ -29,8 +29,9 @@ def lines(letters: str) -> str:
 
 def test_later_runs_go_and_overlapping_ones_merge(spark):
     long = "\n".join(f"line {n % 20_000}" if n % 4 else f"own {n}" for n in range(40_000))
-    left = "\n".join(f"line {n}" if n % 4 else f"own {n}" for n in range(40_000) if n < 20_000 or n % 4 == 0)
-    rows = [(doc_id, lines(given)) for doc_id, given, _ in CASES] + [(20, None), (21, ""), (22, long)]
+    left = "\n".join(line for n, line in enumerate(long.split("\n")) if n < 20_000 or n % 4 == 0)
+    rows = [(doc_id, lines(given)) for doc_id, given, _ in CASES]
+    rows += [(20, None), (21, ""), (22, long)]
     result = remove_repeated_lines(with_clashes(documents(spark, rows), "N_LINES", "high"))
 
     expected = [(i, lines(kept), len(given), len(given) - len(kept)) for i, given, kept in CASES]

@@ -8,17 +8,19 @@ MORE = ", lang string, source string, n_chars long"
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark):
     footer = "\n".join(prose(5, f"footer {n}", "abcde") for n in range(3))
     texts = {n: prose(60, n, "abcde" if n % 2 else "vwxyz") for n in range(400)}
-    texts |= {401: f"{texts[1]}\n{footer}", 403: footer, 405: f"{prose(30, 405, 'abcde')}\n{footer}"}
-    texts |= {407: f"{texts[3]} abc", 501: None, 503: "", 505: "1 2 3", 507: prose(40_000, 0, "abcde")}
-    rows = [(n, text, "ab"[n % 2], ("hot", "hot", None)[n % 3], None) for n, text in texts.items()]
-    rows += [(600, prose(30, 0, "αβγδ"), None, "hot", 1), (601, prose(30, 601, "abcde"), None, "hot", 1)]
-    docs, seen = with_clashes(documents(spark, rows + rows[:1], MORE), "score", "copies", "topic"), []
+    texts |= {401: f"{texts[1]}\n{footer}", 403: footer, 407: f"{texts[3]} abc"}
+    texts |= {405: f"{prose(30, 405, 'abcde')}\n{footer}"}
+    texts |= {501: None, 503: "", 505: "1 2 3", 507: prose(40_000, 0, "abcde")}
+    rows = [(n, text, "ab"[n % 2], "hot" if n % 3 else None, None) for n, text in texts.items()]
+    rows += [(n, prose(30, n, own), None, "hot", 1) for n, own in [(600, "αβγδ"), (601, "abcde")]]
+    docs = with_clashes(documents(spark, rows + rows[:1], MORE), "score", "copies", "topic")
+    seen = []
     for _, stage in corpus_pipeline.STAGES:
         docs = store(stage(spark, docs, "unused"))
         seen.append(docs)
 
     assert all(each.columns == corpus_pipeline.DOCUMENT_COLUMNS for each in seen[:-1])
-    known, cut, single, mixed, packed = ({row.doc_id: row for row in each.collect()} for each in seen)
+    known, cut, single, mixed, packed = ({r.doc_id: r for r in each.collect()} for each in seen)
     assert known.keys() == texts.keys() - {501, 503, 505} | {601} and known[601].lang == "b"
     assert known.keys() - cut.keys() == {403} and cut[401].text == texts[401]
     assert cut[405].text == prose(30, 405, "abcde") and cut[405].n_chars == len(cut[405].text)

@@ -77,7 +77,8 @@ def test_copies_chains_and_embedded_passages_go_and_the_rest_stays(spark):
         text = given[row.doc_id]
         for start, end in reversed(row.removed):
             text = text[:start] + text[end:]
-        assert text == row.text and row.removed_chars == len(given[row.doc_id] or "") - len(text or "")
+        assert text == row.text
+        assert row.removed_chars == len(given[row.doc_id] or "") - len(text or "")
 
 
 def test_no_rows_give_none(spark):

@@ -20,7 +20,8 @@ def clustered(count: int, width: int, spread: int, scale: int = 1) -> np.ndarray
 def brute_force(queries: dict, data: dict, k: int) -> list[tuple]:
     rows = []
     for query_id, query in queries.items():
-        scored = [(-sum(a * b for a, b in zip(query, v)), i) for i, v in data.items() if i != query_id]
+        others = (each for each in data if each != query_id)
+        scored = [(-sum(a * b for a, b in zip(query, data[each])), each) for each in others]
         rows += [(query_id, rank, i, -s) for rank, (s, i) in enumerate(sorted(scored)[:k], 1)]
     return rows
 
@@ -64,7 +65,7 @@ def test_blocks_give_the_brute_force_result_with_a_third_of_copies(spark):
     queries = {i: vector for i, vector in vectors.items() if i % 10 == 0}
     unusable = [(None, [1] * 5), (500, None), (510, [1, None]), (520, [2**40] * 5)]
     rows = [*vectors.items(), *unusable, (0, vectors[0]), (410, [901])]
-    data = with_clashes(literal_rows(spark, rows, "vec_id long, vector array<long>"), "score", "rank")
+    data = with_clashes(literal_rows(spark, rows, "vec_id long, vector array<long>"), "score")
 
     found = top_inner_products(data.where("vec_id % 10 = 0"), data, 7, 30, 4, leaf_size=4)
     assert_rows(found, brute_force(queries, vectors, 7))

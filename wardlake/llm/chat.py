@@ -29,7 +29,8 @@ from wardlake.session import store
 
 _FORMATTED = """
     conv_id long, section long, part long, is_whole boolean, n_turns long, text string,
-    input_ids array<int>, token_starts array<int>, token_ends array<int>, loss_mask array<boolean>"""
+    input_ids array<int>, token_starts array<int>, token_ends array<int>,
+    loss_mask array<boolean>"""
 _READ_BACK = """
     conv_id long, section long, part long, is_whole boolean, n_turns long, text string,
     loss_text string, loss_chars long, formatted_chars long"""
@@ -77,11 +78,9 @@ class ChatTemplate:
 
     def render(self, turns: Sequence[Turn]) -> tuple[str, np.ndarray]:
         """The conversation as one string, and the start and end of each turn's text in it."""
-        parts = [
-            part
-            for role, text in turns
-            for part in (self.opening, self.escape(role), self.separator, self.escape(text), self.closing)
-        ]
+        parts = []
+        for role, text in (map(self.escape, turn) for turn in turns):
+            parts += self.opening, role, self.separator, text, self.closing
         starts = offsets_of([len(part) for part in parts])[:-1].reshape(-1, 5)
         return "".join(parts), starts[:, 3:]
 
@@ -242,8 +241,8 @@ def _map_rows(
 
 def _records(batch: pa.RecordBatch) -> Iterable[dict]:
     columns = [
-        column.to_numpy(zero_copy_only=False) if pa.types.is_list(column.type) else column.to_pylist()
-        for column in batch.columns
+        each.to_numpy(zero_copy_only=False) if pa.types.is_list(each.type) else each.to_pylist()
+        for each in batch.columns
     ]
     names = batch.schema.names
     return (dict(zip(names, values)) for values in zip(*columns))

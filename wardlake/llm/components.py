@@ -18,7 +18,7 @@ LINKS_PER_TASK = 1_000_000
 def connected_components(
     links: DataFrame, work: Workspace, links_per_task: int = LINKS_PER_TASK, level: int = 0
 ) -> DataFrame:
-    """Label both ends ``a`` and ``b`` of stored ``links``: each ``item`` with one of its ``component``.
+    """The ``component`` of each ``item`` that is an end, ``a`` or ``b``, of the stored ``links``.
 
     Every node takes the name of the neighbour, or itself, that comes first in a random order, and
     nodes of one name merge. That is an aggregate with map-side combining, so a hub does no harm,

@@ -22,9 +22,9 @@ _ROUNDING = 1e-9
 
 
 class CoverTree(NamedTuple):
-    """Node ``n`` covers ``points[first[n]:][:count[n]]``: all lie within ``radius[n]`` of the first,
-    its centre. Its children are the ``children[n]`` nodes from ``first_child[n]`` on. Node 0 is the
-    root.
+    """Node ``n`` covers ``points[first[n]:][:count[n]]``: all lie within ``radius[n]`` of the
+    first, its centre. Its children are the ``children[n]`` nodes from ``first_child[n]`` on. Node 0
+    is the root.
     """
 
     ids: np.ndarray
@@ -145,7 +145,8 @@ class DualTreeSearch:
         row, column = np.nonzero(better)
         if row.size:
             owners = np.r_[np.repeat(np.arange(count), k), row]
-            merged, merged_ids = np.r_[best.ravel(), scores[better]], np.r_[matches.ravel(), ids[column]]
+            merged = np.r_[best.ravel(), scores[better]]
+            merged_ids = np.r_[matches.ravel(), ids[column]]
             order = np.lexsort([merged_ids, ~merged, owners])
             kept = order[offsets_of(np.bincount(owners))[:-1, None] + np.arange(k)]
             best[:], matches[:] = merged[kept], merged_ids[kept]

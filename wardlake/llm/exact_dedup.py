@@ -10,7 +10,7 @@ The state is kept by a streaming aggregate, which merges the copies of a text be
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -132,11 +132,14 @@ def _judge(batch: DataFrame, earlier: DataFrame | None, files: str, work: Worksp
     )
 
 
-def _twins(collided: DataFrame, earlier: DataFrame | None, files: str, work: Workspace) -> DataFrame:
+def _twins(
+    collided: DataFrame, earlier: DataFrame | None, files: str, work: Workspace
+) -> DataFrame:
     """For documents that share only the digest with its owner, the first one with their text."""
     rivals = collided.withColumn("is_new", F.lit(True))
     if earlier is not None:
-        known = _fetch(files, earlier.where("collided AND NOT is_duplicate").select("document"), work)
+        originals = earlier.where("collided AND NOT is_duplicate").select("document")
+        known = _fetch(files, originals, work)
         rivals = rivals.union(known.withColumn("is_new", F.lit(False)))
     firsts = work.store(rivals.groupBy("text").agg(_first_document(F.col("is_new")).alias("twin")))
     return collided.join(firsts, "text").drop("text")
@@ -159,7 +162,7 @@ def _first_document(*before_id: Column) -> Column:
 
 
 def _locator() -> Column:
-    return F.expr("named_struct('file', _metadata.file_path, 'row', _metadata.row_index) AS locator")
+    return F.expr("(_metadata.file_path AS file, _metadata.row_index AS row) AS locator")
 
 
 def _normalized(text: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.llm.documents import attach, document_key, texts_of, with_results
-from wardlake.llm.linking import Jaccard, link_similar, sets_of
+from wardlake.llm.linking import Jaccard, link_similar, sets_of, shared_shingles
 from wardlake.llm.ragged import records
 from wardlake.llm.shingles import shingle_sets
 from wardlake.llm.workers import over_texts
@@ -55,8 +55,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     """
     with Workspace(docs.sparkSession) as work:
         _, members = _group(docs, width, threshold, work)
-        fates = members.where("members > 1").groupBy("document", F.expr("document = keeper AS stays"))
-        fates = store(fates.count())
+        fates = store(members.groupBy("document", F.expr("document = keeper AS stays")).count())
     rows = attach(docs, fates)
     kept = rows.where("stays IS NULL OR stays AND count = 1")
     if not fates.where("stays AND count > 1").isEmpty():
@@ -72,9 +71,9 @@ def _group(
     """
     similarity = Jaccard.at_least(threshold)
     profiles = work.store(_profiles(docs, width, threshold))
-    copied = profiles.where("size > 0").groupBy("digest")
-    copied = copied.agg(F.min("row").alias("original"), F.count("*").alias("copies"))
-    rows = profiles.join(broadcast_if_small(work.store(copied.where("copies > 1"))), "digest", "left")
+    figures = F.min("row").alias("original"), F.count("*").alias("copies")
+    copied = profiles.where("size > 0").groupBy("digest").agg(*figures).where("copies > 1")
+    rows = profiles.join(broadcast_if_small(work.store(copied)), "digest", "left")
     rows = rows.withColumn("item", F.coalesce("original", "row"))
 
     suspects = work.store(_may_have_partners(rows.where("row = item"), similarity))
@@ -99,11 +98,9 @@ def adaptive_prefixes(sets: DataFrame, similarity: Jaccard, work: Workspace) ->
     is chosen. Shingles that only one set has come first in the order; they take up places in the
     prefix, but are not listed.
     """
-    shingles = sets.selectExpr("item", "bigint(size(shingles)) AS size", "explode(shingles) AS key")
-    shared = work.store(shingles.groupBy("key").count().where("count > 1"))
     own = Window.partitionBy("item")
     so_far = own.orderBy("count", "key").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = shingles.join(shared, "key").select(
+    ranked = shared_shingles(sets, work).select(
         "key",
         "item",
         "size",
@@ -131,7 +128,8 @@ def _profiles(docs: DataFrame, width: int, threshold: float) -> DataFrame:
 
     found = over_texts(docs.sparkSession, profile, "struct<size: long, probes: array<long>>")
     rows = docs.select(document_key(), _digest(), found.alias("found"))
-    return rows.select(F.monotonically_increasing_id().alias("row"), "document", "digest", "found.*")
+    number = F.monotonically_increasing_id().alias("row")
+    return rows.select(number, "document", "digest", "found.*")
 
 
 def _may_have_partners(profiles: DataFrame, similarity: Jaccard) -> DataFrame:

@@ -46,7 +46,9 @@ def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
 
 def plan_sequences(docs: DataFrame) -> DataFrame:
     """Where each piece of ``docs`` lies in which sequence, with a checksum in place of its ids."""
-    pieces = cut_into_pieces(docs, PACKING_VOCABULARY, SEQUENCE_TOKENS, END_OF_DOCUMENT, by_word=True)
+    pieces = cut_into_pieces(
+        docs, PACKING_VOCABULARY, SEQUENCE_TOKENS, END_OF_DOCUMENT, by_word=True
+    )
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
@@ -82,9 +84,9 @@ def language_id(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def source_mixing(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Every document with its calibrated ``probability``, and whether it was ``sampled``."""
-    return draw_mix(read_table(spark, corpus_dir, "documents")).selectExpr(
-        "doc_id", "source", "lang", "topic", "n_tokens", "rate AS probability", "copies > 0 AS sampled"
-    )
+    mixed = draw_mix(read_table(spark, corpus_dir, "documents"))
+    described = "doc_id", "source", "lang", "topic", "n_tokens"
+    return mixed.selectExpr(*described, "rate AS probability", "copies > 0 AS sampled")
 
 
 def exact_dedup(spark: SparkSession, corpus_dir: str, lake_dir: str | None = None) -> DataFrame:

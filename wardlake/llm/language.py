@@ -18,11 +18,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.llm.documents import with_results
-from wardlake.llm.ragged import lists_of, offsets_of, records
+from wardlake.llm.ragged import offsets_of, records
 from wardlake.llm.sampling import uniform
 from wardlake.llm.shingles import MULTIPLIER, scramble
-from wardlake.llm.workers import over_texts
-from wardlake.llm.workspace import Workspace
+from wardlake.llm.workers import blocks, over_texts, supply_library
+from wardlake.llm.workspace import Workspace, broadcast_if_small
 
 UNDETERMINED = "und"
 ORDERS = (2, 3, 4, 5)
@@ -44,7 +44,7 @@ class LanguageFilters:
     false_positives: np.ndarray
 
     def coverage(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Per text, the estimated share of its n-grams that each language holds, and its letters."""
+        """Per text: the estimated share of its n-grams in each language, and its letters."""
         grams, letters = letter_grams(texts)
         bins = 256 * np.repeat(np.arange(len(texts)), letters)
         hits = np.zeros((len(texts), len(self.cells), 8))
@@ -114,12 +114,12 @@ def learn_languages(
         width = 1 << min(cell_bits, (MAX_FILTER_BYTES // lanes).bit_length() - 1)
 
         drawn = uniform("text") * F.col("texts") < texts_per_language
-        sample = labelled.join(sizes, "lang").where(drawn).select("lang", "text").distinct()
-        counts = work.store(_count_grams(sample))
+        sample = labelled.join(broadcast_if_small(sizes), "lang").where(drawn)
+        counts = work.store(_count_grams(sample.select("lang", "text").distinct()))
         totals = work.store(counts.groupBy("lang").agg(F.sum("count").alias("total")))
         rate = F.col("count") / F.col("total")
         typical = (
-            counts.join(totals, "lang")
+            counts.join(broadcast_if_small(totals), "lang")
             .withColumn("highest", F.max(rate).over(Window.partitionBy("gram")))
             .where((rate >= min_rate) & (rate >= min_relative_rate * F.col("highest")))
         )
@@ -159,22 +159,20 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 
 
 def _count_grams(sample: DataFrame) -> DataFrame:
-    def count(texts: pa.Array) -> pa.Array:
-        tallies = list(_tallies(texts))
-        grams, counts = (np.concatenate(column) for column in zip(*tallies))
-        offsets = offsets_of([len(distinct) for distinct, _ in tallies])
-        return lists_of(records(gram=grams.view(np.int64), count=counts), offsets)
-
-    tallies = over_texts(sample.sparkSession, count, "array<struct<gram: long, count: long>>")
-    grams = sample.select("lang", F.inline(tallies))
-    return grams.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
-
-
-def _tallies(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The distinct n-grams of each text, and how often it has them."""
-    grams, letters = letter_grams(texts)
-    for own in np.split(np.column_stack(grams), offsets_of(letters)[1:-1]):
-        yield np.unique(own, return_counts=True)
+    supply_library(sample.sparkSession)
+    tallies = sample.mapInArrow(_tallies, "lang string, gram long, count long")
+    return tallies.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
+
+
+def _tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct n-grams in each block of one language's texts, and how often they occur."""
+    for batch in batches:
+        for language in batch["lang"].unique():
+            for block in blocks(batch["text"].filter(pc.equal(batch["lang"], language))):
+                hashes = np.concatenate(letter_grams(block)[0]).view(np.int64)
+                grams, counts = np.unique(hashes, return_counts=True)
+                named = pa.repeat(language, len(grams))
+                yield pa.record_batch({"lang": named, "gram": grams, "count": counts})
 
 
 def _probes(hashes: np.ndarray, width: int) -> list[np.ndarray]:

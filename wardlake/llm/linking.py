@@ -3,8 +3,8 @@
 Comparing all pairs of a bucket would be quadratic in a group of near copies. But two items that
 are already connected need no comparison. So each item is first compared with one pivot per bucket,
 which joins such a group in linear time. Only the pairs that then still lie in different components
-are screened, in tiles of bounded size and by bounds that take a few machine instructions. Nothing is
-capped, so no connection is lost.
+are screened, in tiles of bounded size and by bounds that take a few machine instructions. Nothing
+is capped, so no connection is lost.
 """
 
 from __future__ import annotations
@@ -73,6 +73,12 @@ def sets_of(texts: DataFrame, width: int) -> DataFrame:
     return described.select("item", "set.*")
 
 
+def shared_shingles(sets: DataFrame, work: Workspace) -> DataFrame:
+    """Each ``item`` and ``size`` with every shingle ``key`` that has a ``count`` of two or more."""
+    shingles = sets.selectExpr("item", "bigint(size(shingles)) AS size", "explode(shingles) AS key")
+    return shingles.join(work.store(shingles.groupBy("key").count().where("count > 1")), "key")
+
+
 def link_similar(
     postings: DataFrame, sets: DataFrame, similarity: Jaccard, work: Workspace
 ) -> DataFrame:
@@ -123,7 +129,7 @@ def _entry() -> Column:
 
 
 def _meet_pivots(members: DataFrame, attempt: int, work: Workspace) -> DataFrame:
-    """Each member beside its bucket's pivot: first the least peculiar item, later a random stray."""
+    """Each member beside its bucket's pivot: first the least peculiar, later a random stray."""
     merit = F.xxhash64("item", F.lit(attempt)) if attempt else F.col("reach") / F.col("size")
     pivot = F.max(F.struct(merit, _entry().alias("entry")))["entry"]
     eligible = members.where("component != main") if attempt else members
@@ -158,7 +164,7 @@ def _unsettled(
 
 
 def _meet_strays(members: DataFrame) -> DataFrame:
-    """Each stray beside every other member of its bucket, once, in tiles of ``TILE`` by ``TILE``."""
+    """Each stray beside every other member of its bucket, once, in square tiles of ``TILE``."""
     down, across = F.ceil(F.col("strays") / TILE), F.ceil(F.col("total") / TILE)
     strays = members.where("component != main").select(
         "key",
@@ -181,7 +187,8 @@ def _verify(meetings: DataFrame, sets: DataFrame, similarity: Jaccard) -> DataFr
     """The links ``a``, ``b`` among the unconnected pairs that met often enough."""
     sizes = F.col("one.size"), F.col("other.size")
     matches = F.least("one.matches", "other.matches")
-    differing = " + ".join(f"bit_count(one.parity[{n}] ^ other.parity[{n}])" for n in range(PARITY_WORDS))
+    words = range(PARITY_WORDS)
+    differing = " + ".join(f"bit_count(one.parity[{n}] ^ other.parity[{n}])" for n in words)
     by_parity = F.expr(f"(one.size + other.size - ({differing})) div 2")
     by_reach = F.least(F.least("one.reach", "other.reach") + matches - 1, *sizes)
     candidates = (

@@ -72,7 +72,8 @@ class Network(NamedTuple):
     def gradient(self, symbols: np.ndarray, tags: np.ndarray) -> tuple[float, Network]:
         """The negative log-likelihood of ``tags``, and its gradient by backpropagation."""
         trace, embedded = [], len(self.embedding)
-        loss, by_score, by_transition = _crf_loss(self.emissions(symbols, trace), self.transitions, tags)
+        scores = self.emissions(symbols, trace)
+        loss, by_score, by_transition = _crf_loss(scores, self.transitions, tags)
         by_scores = np.stack([by_score, by_score[::-1]], axis=1)
         by_gates, by_readout = np.zeros_like(self.gates), np.zeros_like(self.readout)
         by_inputs = np.empty((embedded, 2, *symbols.shape), by_gates.dtype)
@@ -93,8 +94,8 @@ class Network(NamedTuple):
             by_state = self.gates.swapaxes(1, 2) @ by_sums
             by_inputs[:, :, step] = by_state[:, :embedded].swapaxes(0, 1)
             by_output, by_cell = by_state[:, embedded:-1], by_cell * retain
-        seen = np.stack([symbols, symbols[::-1]]).ravel()
-        by_embedding = [np.bincount(seen, row.ravel(), self.embedding.shape[1]) for row in by_inputs]
+        seen, kinds = np.stack([symbols, symbols[::-1]]).ravel(), self.embedding.shape[1]
+        by_embedding = [np.bincount(seen, row.ravel(), kinds) for row in by_inputs]
         by_bias = by_score.sum(axis=(0, 2))[:, None]
         return loss, Network(np.array(by_embedding), by_gates, by_readout, by_bias, by_transition)
 
@@ -108,7 +109,7 @@ def train(
     batch: int = 48,
     rate: float = 0.03,
 ) -> Network:
-    """Fit ``network`` in place by Adam, on sequences that are the rows of ``symbols`` and ``tags``."""
+    """Fit ``network`` in place by Adam; the rows of ``symbols`` and ``tags`` are the sequences."""
     means, squares = ([np.zeros_like(weights) for weights in network] for _ in range(2))
     for update in range(1, updates + 1):
         drawn = rng.integers(len(symbols), size=batch)
@@ -126,13 +127,14 @@ def train(
 
 
 def best_tags(scores: np.ndarray, transitions: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The Viterbi path of each sequence; ``scores`` has a column per place, sequence after sequence.
+    """The Viterbi path of each sequence. The columns of ``scores`` are their places, end to end.
 
     Where tag 0 leads by more than any transitions could make up, the best path is sure to take it.
     Such places cut a sequence into independent stretches, and only those need the recurrence. It
     runs over all of them together, so a long text costs no long loop, and the result is exact.
     """
-    gain = (transitions - transitions[:, :1]).max(axis=0) + (transitions - transitions[0]).max(axis=1)
+    entering, leaving = transitions - transitions[:, :1], transitions - transitions[0]
+    gain = entering.max(axis=0) + leaving.max(axis=1)
     in_doubt = (scores[1:] + gain[1:, None]).max(axis=0) >= scores[0]
     places = np.flatnonzero(in_doubt)
     opens = (np.diff(places, prepend=-2) > 1) | np.isin(places, offsets_of(lengths))

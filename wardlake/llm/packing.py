@@ -140,8 +140,8 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence: its ``ids``, its ``length``, and the ``doc_ids`` and ``offsets`` of
     its pieces, from which a trainer builds the attention mask. A group holds one sequence's tokens.
     """
-    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
-    grouped = packed.groupBy("sequence_id").agg(parts.alias("parts"), F.sum("length").alias("length"))
+    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
+    grouped = packed.groupBy("sequence_id").agg(parts, F.sum("length").alias("length"))
     return grouped.select(
         "sequence_id",
         F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),

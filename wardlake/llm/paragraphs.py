@@ -105,8 +105,9 @@ class Paragraphs:
         return lists_of(found, np.searchsorted(first, words.offsets))
 
     def _anchors(self, shingles: np.ndarray, words: Ragged) -> np.ndarray:
-        """For every stretch of ``passage_words``, the start of its run with the least first shingle."""
-        stretches = ranges(words.offsets[:-1], np.maximum(words.lengths - self.passage_words + 1, 0))
+        """In every stretch of ``passage_words``, the run that starts with the least shingle."""
+        counts = np.maximum(words.lengths - self.passage_words + 1, 0)
+        stretches = ranges(words.offsets[:-1], counts)
         if not stretches.values.size:
             return stretches.values
         choices = sliding_window_view(shingles, self.passage_words - self.min_words + 1)
@@ -115,7 +116,7 @@ class Paragraphs:
 
 
 def _locate_words(texts: list[bytes], words: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's first and end code point in its text, and the number of words before each line."""
+    """Each word's first and end code point in its text, and the words before each line."""
     data = np.frombuffer(b"\n" + b"\n".join(texts) + b"\n", np.uint8)
     # With the continuation bytes of UTF-8 gone, one byte is left of each code point.
     is_lead = data & 0xC0 != 0x80

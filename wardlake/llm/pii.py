@@ -77,7 +77,8 @@ def find_personal_data(docs: DataFrame, tagger: Network) -> DataFrame:
         return pa.array(rows, pa.list_(_FOUND))
 
     kind = "array<struct<kind: string, start: int, end: int, learned: boolean>>"
-    rows = docs.select(F.struct("*").alias("row"), over_texts(docs.sparkSession, find, kind).alias("spans"))
+    found = over_texts(docs.sparkSession, find, kind)
+    rows = docs.select(F.struct("*").alias("row"), found.alias("spans"))
     return with_results(rows, {"spans": F.col("spans")})
 
 
@@ -98,7 +99,8 @@ def tag_texts(tagger: Network, texts: Sequence[str]) -> list[list[Span]]:
     starts, ends = edges[:-1][inside], edges[1:][inside]
     spans = [[] for _ in texts]
     for row, start, end in zip(np.searchsorted(offsets, starts, "right") - 1, starts, ends):
-        spans[row].append(Span(KINDS[tags[start] - 1], int(start - offsets[row]), int(end - offsets[row])))
+        origin = offsets[row]
+        spans[row].append(Span(KINDS[tags[start] - 1], int(start - origin), int(end - origin)))
     return spans
 
 

@@ -72,7 +72,9 @@ HARMLESS_FORMS = (
     "H",
 )
 
-_EXAMPLES_TYPE = "array<struct<text: string, spans: array<struct<kind: string, start: int, end: int>>>>"
+_EXAMPLES_TYPE = (
+    "array<struct<text: string, spans: array<struct<kind: string, start: int, end: int>>>>"
+)
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
 _EXAMPLE = pa.struct([("text", pa.string()), ("spans", pa.list_(_SPAN))])
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.llm.documents import attach, document_key, texts_of, with_results
-from wardlake.llm.linking import Jaccard, link_similar, sets_of
+from wardlake.llm.linking import Jaccard, link_similar, sets_of, shared_shingles
 from wardlake.llm.paragraphs import PARAGRAPHS_TYPE, Banding, Paragraphs
 from wardlake.llm.spans import covered, cuts_or_none, gaps, merge_spans
 from wardlake.llm.workers import over_texts
@@ -47,9 +47,8 @@ def remove_repeated_passages(
         collisions = _collisions(paragraphs, work)
         occurrences = _not_alone(paragraphs, collisions, work)
         first = F.min(F.struct("document", "start", "end")).alias("first")
-        wordings = work.store(
-            occurrences.groupBy(_WORDING).agg(first).withColumn("item", F.monotonically_increasing_id())
-        )
+        wordings = occurrences.groupBy(_WORDING).agg(first)
+        wordings = work.store(wordings.withColumn("item", F.monotonically_increasing_id()))
 
         colliding = _passages(wordings.join(collisions, "high", "left_semi"), docs, work)
         sets = work.store(sets_of(colliding, width))
@@ -97,9 +96,7 @@ def _passages(wordings: DataFrame, docs: DataFrame, work: Workspace) -> DataFram
 
 def _reaches(sets: DataFrame, work: Workspace) -> DataFrame:
     """The ``size`` of each set, and as its ``reach`` the shingles that some other set has too."""
-    shingles = sets.selectExpr("item", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle")
-    shared = work.store(shingles.groupBy("shingle").count().where("count > 1"))
-    in_common = shingles.join(shared, "shingle", "left_semi")
+    in_common = shared_shingles(sets, work)
     return in_common.groupBy("item", "size").agg(F.count("*").alias("reach"))
 
 
@@ -107,9 +104,8 @@ def _later_occurrences(
     occurrences: DataFrame, wordings: DataFrame, components: DataFrame, work: Workspace
 ) -> DataFrame:
     """The occurrences that come after the first of their component, and do not overlap it."""
-    clustered = work.store(
-        wordings.join(components, "item", "left").withColumn("component", F.coalesce("component", "item"))
-    )
+    linked = wordings.join(components, "item", "left")
+    clustered = work.store(linked.withColumn("component", F.coalesce("component", "item")))
     keepers = work.store(clustered.groupBy("component").agg(F.min("first").alias("keeper")))
     judged = occurrences.join(clustered.join(keepers, "component"), _WORDING)
     later = judged.where("document != keeper.document OR start >= keeper.end")

@@ -35,10 +35,10 @@ def top_inner_products(
     """For each query, the ``k`` rows of ``data`` with the highest inner product, or all if fewer.
 
     Both tables have ``vec_id`` and an integer array ``vector``; other columns are ignored. Returns
-    ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``. Ties go to the smaller id, and a query
-    never matches its own. A row takes no part if its id, its vector or a component is null, or if
-    its scores might not fit a long. Shorter vectors are padded with zeros. Of rows with one id,
-    that with the smallest vector counts.
+    ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``. Ties go to the smaller id, and a
+    query never matches its own. A row takes no part if its id, its vector or a component is null,
+    or if its scores might not fit a long. Shorter vectors are padded with zeros. Of rows with one
+    id, that with the smallest vector counts. If either table is empty, so is the result.
 
     Both tables are dealt by hash into blocks of about ``block_rows``, so copies of a vector spread
     evenly, and each block is indexed once. A task searches one query tree against
@@ -59,7 +59,8 @@ def top_inner_products(
             found.visit(_padded(tree, width))
         real = found.scores != NO_SCORE
         query_ids = np.repeat(found.queries.ids, real.sum(axis=1))
-        return pa.table({"query_id": query_ids, "vec_id": found.matches[real], "score": found.scores[real]})
+        columns = query_ids, found.matches[real], found.scores[real]
+        return pa.table(columns, ["query_id", "vec_id", "score"])
 
     def every(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))

@@ -53,13 +53,14 @@ def over_texts(
     supply_library(spark)
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays(list(map(function, _blocks(texts.fill_null(""), block_bytes))))
+        return pa.concat_arrays(list(map(function, blocks(texts.fill_null(""), block_bytes))))
 
     # Marked so that the optimizer does not evaluate it a second time inside a filter.
     return F.arrow_udf(apply, result_type).asNondeterministic()("text")
 
 
-def _blocks(texts: pa.Array, size: int) -> Iterator[pa.Array]:
+def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[pa.Array]:
+    """Consecutive slices of whole ``texts`` with about ``size`` bytes each."""
     filled = np.cumsum(pc.binary_length(texts).to_numpy() + _ROW_BYTES) // size
     cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1), len(texts)]
     return (texts[begin:end] for begin, end in zip(cuts, cuts[1:]))
