@@ -33,6 +33,8 @@ _STATE_ON_DISK = {
     f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE}.rocksdb.boundedMemoryUsage": "true",
     f"{_STATE}.rocksdb.maxMemoryUsageMB": "256",
+    # Otherwise every partition reserves megabytes of disk, however little state it holds.
+    f"{_STATE}.rocksdb.allowFAllocate": "false",
 }
 
 
