@@ -106,8 +106,8 @@ def train(
     tags: np.ndarray,
     updates: int,
     rng: np.random.Generator,
-    batch: int = 48,
-    rate: float = 0.03,
+    batch: int = 32,
+    rate: float = 0.02,
 ) -> Network:
     """Fit ``network`` in place by Adam; the rows of ``symbols`` and ``tags`` are the sequences."""
     means, squares = ([np.zeros_like(weights) for weights in network] for _ in range(2))

@@ -38,7 +38,7 @@ _FOUND = pa.struct(
 
 
 def train_tagger(
-    labelled: DataFrame, max_windows: int = 20_000, updates: int = 300, seed: int = 0
+    labelled: DataFrame, max_windows: int = 20_000, updates: int = 900, seed: int = 0
 ) -> Network:
     """Train on rows of ``text`` and ``spans``, structs of ``kind``, ``start`` and ``end``.
 
