@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 
 from tests.rows import at
 from wardlake.concepts import ALL, CATEGORIES, VASOPRESSORS
-from wardlake.sources.hospital import SCHEMAS
+from wardlake.sources.hospital import ORDER_SCHEMAS, SCHEMAS
 
 ITEM = {name: 100 + number for number, name in enumerate(ALL)}
 CONCEPT = {name: 9000 + number for number, name in enumerate(ALL)}
@@ -71,7 +71,7 @@ def lookups() -> dict[str, list[dict]]:
 
 def write_table(path: Path, name: str, rows: Iterable[dict]) -> None:
     """Write ``rows`` in the schema of the source table ``name``; what they leave out is null."""
-    fields = (field.split() for field in SCHEMAS[name].split(","))
+    fields = (field.split() for field in (SCHEMAS | ORDER_SCHEMAS)[name].split(","))
     schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in fields])
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(list(rows), schema), path)
@@ -80,7 +80,7 @@ def write_table(path: Path, name: str, rows: Iterable[dict]) -> None:
 def write(folder: Path, **tables: list[dict]) -> str:
     """Write a source folder with ``tables``, the usual lookups, and nothing in the others."""
     tables = lookups() | tables
-    for name in SCHEMAS:
+    for name in SCHEMAS | ORDER_SCHEMAS:
         write_table(folder / f"{name}.parquet", name, tables.get(name, []))
     return str(folder)
 
@@ -209,4 +209,7 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
         }
         for number in range(-5, 60)
     ]
+    for name in ORDER_SCHEMAS:
+        times = [None, *(time() for _ in range(40))] * 2
+        tables[name] = [{"subject_id": pick(_PATIENTS), "charttime": each} for each in times]
     return tables

@@ -44,8 +44,9 @@ def test_layers_then_a_settings_file_then_sql(run, lake, tmp_path):
 
 
 def test_an_imported_table_is_a_source_for_jobs(run, lake, tmp_path):
-    # The second line is cut off on purpose; both are made up for the test.
-    (tmp_path / "admissions.csv").write_text("1,7,2024-01-01 00:00:00,,\n2,7\n")
+    # The second record is cut off on purpose; both are made up for the test.
+    header = "hadm_id,subject_id,admittime,dischtime,hospital_expire_flag"
+    (tmp_path / "admissions.csv").write_text(f"{header}\n1,7,2024-01-01 00:00:00,,\n2,7\n")
     assert "1 rows loaded, 1 lines" in run("import-csv", "admissions", tmp_path / "admissions.csv")
     run("job", "admissions_per_patient", "--source", f"{lake.root}/source", "--save", "gold.counts")
     assert_rows(lake.table("gold.counts").read(), [(7, 1)])

@@ -9,6 +9,7 @@ from tests.rows import assert_rows, at, values
 from wardlake import Sources
 from wardlake.operators.frames import literal_rows
 from wardlake.plans.intake import import_csv
+from wardlake.sources import csv_files
 from wardlake.sources.csv_files import export_csv, read_export
 from wardlake.sources.table import RefusedRowsError
 
@@ -74,6 +75,36 @@ def test_files_may_have_other_columns_in_another_order(lake, tmp_path):
     assert_rows(table.read(), [(7, "Pulse", None)])
 
 
+def test_each_file_is_read_by_its_own_first_line(lake, tmp_path, settings):
+    record = "1,2,3,2024-03-10 02:30:00,,7,,,"
+    swapped = HEADER.replace("hadm_id,stay_id", "stay_id,hadm_id")
+    files = {
+        "repeated.csv": [HEADER, record, HEADER, *[record] * 9],
+        "swapped.csv": [f"{swapped.upper()},note", f"{record},x"],
+        "unnamed.csv": ["a,b", record],
+        "contradictory.csv": [swapped.replace("valuenum", "number"), record],
+    }
+    (tmp_path / "in").mkdir()
+    for name, lines in files.items():
+        (tmp_path / "in" / name).write_text("\n".join(lines))
+    settings({"spark.sql.files.maxPartitionBytes": "150"})
+    table = import_csv(lake, str(tmp_path / "in"))
+
+    assert_rows(table.read().select("hadm_id", "stay_id"), [(2, 3)] * 11 + [(3, 2)])
+    refused = [(line, "unusable header") for line in ("a,b", *files["contradictory.csv"])]
+    rejected = table.quarantined().select("raw_line", "reject_reason")
+    assert_rows(rejected, [(HEADER, "invalid subject_id"), *refused])
+
+
+def test_one_gzipped_file_is_parsed_by_several_tasks(lake, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "LINES_PER_PART", 100)
+    lines = [HEADER, *(f"{START},{number}," for number in range(999))]
+    (tmp_path / "all.csv.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
+    table = import_csv(lake, str(tmp_path / "all.csv.gz"), strict=True)
+    assert values(table.read(), "valuenum", "valuenum") == list(range(999))
+    assert len(table.read().inputFiles()) > 1
+
+
 def test_an_export_loses_nothing_and_replaces_the_one_before(spark, tmp_path):
     schema = "id bigint, time timestamp_ntz, x double, note string"
     rows = [

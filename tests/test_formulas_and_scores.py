@@ -2,13 +2,14 @@ import math
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.rows import assert_rows, values
 from wardlake.concepts import ALIASES
 from wardlake.operators.formulas import Formula, apply_formulas
 from wardlake.operators.frames import literal_rows
 from wardlake.operators.report import Report, UnusableSetting
-from wardlake.operators.scores import Component, Score, add_scores, find_input
+from wardlake.operators.scores import Component, Score, add_scores, audit_scores, find_input
 from wardlake.plans import sofa
 from wardlake.plans.presets import STRICT_CNS, STRICT_LIVER
 from wardlake.plans.scoring import score_foreign_table
@@ -27,7 +28,8 @@ def test_formulas_build_on_each_other_and_may_overwrite(spark):
     assert_rows(apply_formulas(one_column(spark, "`a.b`", [2]), formulas), [(5, 0.5, 4)])
 
 
-def test_a_zero_divisor_gives_null_and_leaves_the_session_strict(spark):
+def test_a_zero_divisor_gives_null_and_leaves_the_session_strict(spark, monkeypatch):
+    monkeypatch.setattr(spark.conf, "set", None)
     rows = apply_formulas(spark.range(2), [Formula("ratio", "4 / id", ("id",))])
     assert spark.conf.get("spark.sql.ansi.enabled") == "true"
     assert_rows(rows, [(0, None), (1, 4)])
@@ -65,17 +67,38 @@ def test_the_cap_limits_the_total_but_does_not_fill_a_missing_one(spark):
 
 
 @pytest.mark.parametrize(
-    ("inputs", "expected"),
+    ("inputs", "expected", "reported"),
     [
-        ([2, 16], [(None, 0), (None, 0)]),
-        ([None, None], [(None, 0), (None, 0)]),
-        ([2, None], [(None, None), (0, 0)]),
+        ([2, 16], [(None, 0), (None, 0)], ([], ["s_cns"])),
+        ([None, None], [(0,), (0,)], (["s_cns"], [])),
+        ([2, None], [(None, None), (0, 0)], ([], [])),
     ],
 )
-def test_a_component_that_is_empty_in_the_whole_table_stays_out(spark, inputs, expected):
-    score = Score("s", (STRICT_CNS,), ignore_empty=True)
-    scored = add_scores(one_column(spark, "gcs_total", inputs), [score])
+def test_a_component_that_is_empty_in_the_whole_table_stays_out(spark, inputs, expected, reported):
+    score, report = Score("s", (STRICT_CNS,), ignore_empty=True), Report()
+    scored = add_scores(one_column(spark, "gcs_total", inputs), [score], report)
     assert_rows(scored.drop("gcs_total"), expected)
+    assert (list(report.skipped), report.left_out) == reported
+
+
+def test_a_strict_run_does_not_score_a_column_that_merely_contains_the_name(spark):
+    score = Score("s", (Component("pressor", "epinephrine", (0,), (0, 1)),))
+    with pytest.raises(UnusableSetting, match="no column for 'epinephrine'"):
+        add_scores(one_column(spark, "norepinephrine", [1]), [score], Report(strict=True))
+
+
+def test_an_audit_flags_inputs_and_shows_five_high_totals(spark):
+    components = (replace(STRICT_CNS, scores=(0, 4, 8, 12, 16)), sofa.RENAL, sofa.LIVER)
+    scores, report = [Score("s", components)], Report()
+    rows = one_column(spark, "gcs_total", [2, 15, *[3] * 7]).withColumn("creatinine", F.lit(1))
+    audit_scores(add_scores(rows, scores, report), scores, report)
+    assert report.checks == [
+        ("cns", 9, 2, 15, 1, "warning"),
+        ("renal", 9, 1, 1, 0, "ok"),
+        ("liver", 0, None, None, 0, "skipped"),
+        ("s", 8, 0, 16, 7, "warning"),
+    ]
+    assert [row.s for row in report.high_totals["s"]] == [16] * 5
 
 
 @pytest.mark.parametrize(

@@ -72,10 +72,10 @@ def test_windows_ignore_the_session_zone_and_reach_before_1970(evaluate):
 
 
 def test_an_interval_does_not_touch_the_day_on_whose_midnight_it_ends(evaluate):
-    days = times.days_touched(times.wall_clock("2024-03-10 12:00"), "x")
+    last = times.last_day_touched(times.wall_clock("2024-03-10 12:00"), "x")
     first, second = date(2024, 3, 10), date(2024, 3, 11)
     ends = [at(24), at(24.01), at(-30), None]
-    assert evaluate(days, ends, "timestamp_ntz") == [[first], [first, second], [first], [first]]
+    assert evaluate(last, ends, "timestamp_ntz") == [first, second, first, first]
 
 
 def test_noise_does_not_move_a_value_across_a_threshold(evaluate):

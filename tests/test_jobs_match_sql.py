@@ -11,10 +11,14 @@ from wardlake.clinical import (
     bedside_sql,
     organ_failure,
     organ_failure_sql,
+    provenance,
+    provenance_sql,
     sepsis,
     sepsis_sql,
     stays,
     stays_sql,
+    ventilation,
+    ventilation_sql,
 )
 from wardlake.learning import estimates, estimates_sql
 from wardlake.plans import (
@@ -120,9 +124,16 @@ STATEMENTS = {
     organ_failure.sofa_daily_full: organ_failure_sql.FULL_DAILY_SOFA,
     organ_failure.sofa_rise_events: organ_failure_sql.SOFA_RISES,
     sepsis.sepsis_labels: sepsis_sql.SEPSIS_LABELS,
+    sepsis.suspected_infections: sepsis_sql.SUSPECTED_INFECTIONS,
+    sepsis.sepsis_labels_from_orders: sepsis_sql.SEPSIS_LABELS_FROM_ORDERS,
     stays.labs_to_stays: stays_sql.LABS_WITH_STAYS,
     stays.stay_first_day_features: stays_sql.FIRST_DAY_FEATURES,
     stays.mortality_by_risk: stays_sql.MORTALITY_BY_RISK,
+    cascade.gold_concept_settings_run: cascade_sql.SIX_HOURLY_OVERVIEW,
+    presets.gold_run_warnings: presets_sql.CHECKS_OF_TWO_HOURLY_GOLD,
+    layers.plain_export_to_silver: silver_sql.SILVER_OF_SAMPLE_SELECTION,
+    provenance.sofa_provenance: provenance_sql.COMPONENT_SOURCES,
+    ventilation.ventilator_oxygenation: ventilation_sql.SETTING_CORRELATIONS,
     estimates.learned_pao2_from_spo2: estimates_sql.OXYGEN_CURVE,
 }
 

@@ -9,16 +9,18 @@ from tests import hospital
 from tests.compare import assert_matches_sql
 from tests.hospital import CONCEPT, FAHRENHEIT_ITEM, ITEM, event
 from tests.rows import assert_rows, at, values
-from wardlake import Sources, run_layers
+from wardlake import Lake, Selection, Sources, run_gold, run_layers
 from wardlake.operators.frames import literal_rows
-from wardlake.plans import gold_long_sql, presets_sql
+from wardlake.operators.report import UnusableSetting
+from wardlake.plans import gold_long_sql, presets, presets_sql
 from wardlake.plans.bronze import BRONZE, load_bronze, screen_sources
-from wardlake.plans.gold_long import DAILY_STATS, DERIVED, IMPUTED, SCORES
+from wardlake.plans.gold_long import DAILY_STATS, DERIVED, IMPUTED, SCORES, fill_hours
 from wardlake.plans.intake import CURRENT_CHART, merge_corrections
-from wardlake.plans.layers import TABLES, WIDE_GOLD
-from wardlake.plans.lookups import revise_lookups
+from wardlake.plans.layers import TABLES, WIDE_GOLD, layers_full_run, plain_export_to_silver
+from wardlake.plans.lookups import LIMITS, revise_lookups
 from wardlake.plans.silver import SILVER, silver_rows
 from wardlake.sources.hospital import SCHEMAS, SourceSchemaError
+from wardlake.sources.selection import Concept
 from wardlake.sources.table import RefusedRowsError
 
 
@@ -50,6 +52,14 @@ def test_a_rejected_row_is_set_aside_once_and_does_not_block_its_repair(lake, de
     assert values(bronze.read(), "valuenum") == [140]
 
 
+def test_every_rejected_row_of_every_load_is_kept_once(lake, deliver):
+    bronze = lake.table(BRONZE)
+    one, other = (event("sodium", 0, number, charttime=None) for number in (140, 141))
+    for rows in ([one], [one], [one, one, other], [one, one, other]):
+        load_bronze(bronze, screen_sources(deliver(labevents=rows), ["labevents"]))
+    assert_rows(bronze.quarantined().select("valuenum", "load_no"), [(140, 1), (140, 2), (141, 2)])
+
+
 def test_silver_converts_only_exact_fahrenheit_and_includes_both_limits(deliver):
     events = [
         event("temperature", 0, 104, itemid=FAHRENHEIT_ITEM, valueuom="°F"),
@@ -111,6 +121,71 @@ def test_a_source_that_lacks_a_column_stops_the_run_before_any_write(lake, deliv
     with pytest.raises(SourceSchemaError, match="labevents.flag is absent"):
         run_layers(sources, lake)
     assert lake.table_names() == []
+    with pytest.raises(SourceSchemaError, match="labevents.flag is absent"):
+        silver_rows(sources)
+
+
+def test_a_plain_export_loads_under_the_users_selection(spark, lake, tmp_path):
+    pressures = [event("sbp", 0, 100), event("sbp", 1, 300), event("dbp", 0, 60)]
+    folder = hospital.write(tmp_path / "in", chartevents=pressures, labevents=pressures)
+    for name in ("d_items", "d_labitems"):
+        path = f"{folder}/{name}.parquet"
+        pq.write_table(pq.read_table(path).drop_columns("in_extract"), path)
+    with pytest.raises(SourceSchemaError, match="in_extract is absent"):
+        silver_rows(Sources(spark, folder))
+
+    allowed = {"chartevents": [ITEM["sbp"], ITEM["dbp"], 12345]}
+    selection = Selection(allowed, [Concept(1, "systolic", [ITEM["sbp"]], (60, 230))])
+    silver = plain_export_to_silver(spark, folder, lake.root, selection)
+    flagged = silver.select("concept_id", "value", "is_outlier")
+    assert_rows(flagged, [(1, 100, False), (1, 300, True)])
+    assert lake.table(BRONZE).read().count() == 3
+    assert_rows(lake.table(LIMITS).read(), [(1, "systolic", 60, 230)])
+
+
+@pytest.mark.parametrize(
+    ("second", "fault"),
+    [(Concept(2, "b", [7]), "mapped twice"), (Concept(1, "a", [8], (0, 2)), "limits twice")],
+)
+def test_a_contradictory_selection_is_refused(second, fault):
+    with pytest.raises(UnusableSetting, match=fault):
+        Selection({}, [Concept(1, "a", [7], (0, 1)), second])
+
+
+def test_new_events_and_lookups_in_the_same_folder_give_a_fresh_build(spark, lake, tmp_path):
+    events = [event(name, hour, 55 + hour) for name in ("sbp", "dbp", "spo2") for hour in (0, 30)]
+    folder = hospital.write(tmp_path / "in", chartevents=events)
+    run_layers(Sources(spark, folder), lake)
+    _, surviving_id = values(lake.table(DERIVED).read(lineage=True), "id", "window_start")
+    for mode in ("append", "replace"):
+        assert run_gold(lake, presets.DEFAULT, save_mode=mode).rows.count() == 2
+        assert lake.table(WIDE_GOLD.name).spec.key == list(WIDE_GOLD.key)
+
+    lookups = hospital.lookups()
+    lookups["physiological_limits"][0]["min_value"] = 60
+    lookups["parameter_mapping"][ITEM["spo2"] - 100] = hospital.mapping_row(ITEM["spo2"], 1, "spo2")
+    hospital.write(tmp_path / "in", chartevents=[*events, event("heart_rate", 31, 90)], **lookups)
+    layers_full_run(spark, folder, lake.root)
+
+    fresh = Lake(spark, tmp_path / "fresh")
+    run_layers(Sources(spark, folder), fresh)
+    for spec in TABLES:
+        assert_rows(lake.table(spec).read(), fresh.table(spec).read().collect())
+    derived = lake.table(DERIVED).read(lineage=True).orderBy("window_start").first()
+    assert (derived.window_start, derived.id, derived.load_no) == (at(30), surviving_id, 1)
+
+
+def test_any_number_of_concepts_is_filled(deliver):
+    items = range(10_000, 16_000)
+    sources = deliver(
+        chartevents=[event("sbp", item % 2, item, itemid=item) for item in items],
+        d_items=[{"itemid": item, "label": "x", "in_extract": True} for item in items],
+        parameter_mapping=[hospital.mapping_row(item, item, f"c{item}") for item in items],
+    )
+    assert_rows(
+        fill_hours(silver_rows(sources), sources.vocabulary),
+        [(1, at(hour), item, f"c{item}", item) for item in items for hour in range(item % 2, 2)],
+    )
 
 
 @pytest.mark.parametrize("order", ["abb", "bab"])

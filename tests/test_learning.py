@@ -37,8 +37,7 @@ def test_clipped_limits(spark, request, folder):
     assert_rows(limits.iterative_clipped_limits(spark, folder), expected)
 
 
-@pytest.mark.parametrize("max_values_per_task", [1, 1000])
-def test_clipping_gives_the_same_in_a_task_and_across_the_cluster(spark, max_values_per_task):
+def test_clipping_equals_a_plain_loop(spark):
     groups = {
         "single": [5],
         "calm": range(50),
@@ -48,7 +47,7 @@ def test_clipping_gives_the_same_in_a_task_and_across_the_cluster(spark, max_val
     cells = [(name, number) for name, numbers in groups.items() for number in numbers]
     rows = literal_rows(spark, cells, "name string, value double")
     assert_rows(
-        limits.clip_repeatedly(rows, ["name"], 3, max_values_per_task),
+        limits.clip_repeatedly(rows, ["name"], 3),
         [(name, *clipped(numbers, 3)) for name, numbers in groups.items()],
     )
 

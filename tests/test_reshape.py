@@ -39,8 +39,10 @@ def test_same_time_values_are_averaged_before_the_window(spark, method, expected
     assert_rows(hours, [(1, at(8), expected), (1, at(11), 1)])
 
 
-def test_discovered_labels_survive_storage_and_unfolding(spark, lake):
-    labels = ["Rate", "rate", "rate (2)", "a.b", "`x`", "", "SUBJECT_ID", "${x}"]
+@pytest.mark.parametrize("few", [0, 100])
+def test_discovered_labels_survive_storage_and_unfolding(spark, lake, monkeypatch, few):
+    monkeypatch.setattr(reshape, "MAX_FILTERED_CELLS", few)
+    labels = ["Rate", "rate", "rate (2)", "a.b", "`x`", "", "SUBJECT_ID", "${x}", "lake_month"]
     rows = [(1, at(0), label, float(number)) for number, label in enumerate(labels)]
     table = lake.table("gold.wide")
     table.replace(pivot(long_rows(spark, *rows), INDEX))
@@ -49,10 +51,12 @@ def test_discovered_labels_survive_storage_and_unfolding(spark, lake):
     assert_rows(unfold(table.read(), INDEX), rows)
 
 
-def test_too_many_labels_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(reshape, "MAX_PIVOT_COLUMNS", 1)
-    with pytest.raises(ValueError, match="too many"):
-        pivot(long_rows(spark, (1, at(0), "a", 1), (1, at(0), "b", 1)), INDEX)
+def test_any_number_of_labels_becomes_columns(spark):
+    cells = [(n % 2, at(0), f"c{n:04d}", n + step) for n in range(5100) for step in (-1, 1)]
+    rows = long_rows(spark, *cells)
+    even, odd = sorted(pivot(rows, INDEX, methods={"c0001": "max"}).collect())
+    assert even[2:] == tuple(None if n % 2 else n for n in range(5100))
+    assert odd[:6] == (1, at(0), None, 2, None, 3)
 
 
 def test_an_unknown_aggregate_is_refused(spark):

@@ -13,7 +13,7 @@ from wardlake.clinical import bedside, organ_failure, stays
 from wardlake.operators.frames import union_all
 from wardlake.operators.lookup import Lookup
 from wardlake.plans import gap_filling, scoring, silver, sofa
-from wardlake.plans.bronze import BRONZE, load_bronze, screen, unseen_rows
+from wardlake.plans.bronze import BRONZE, EXTRACTS, load_bronze, screen, screen_sources, unseen_rows
 from wardlake.reports import layer_checks, methods, score_checks
 from wardlake.session import materialize, shared_folder
 
@@ -104,6 +104,14 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_in_a_reload_each_source_meets_only_its_own_stored_keys(spark, lake, odd_dir):
+    bronze, screened = lake.table(BRONZE), screen_sources(Sources(spark, odd_dir))
+    load_bronze(bronze, screened)
+    plan = re.sub(r"#\d+L?", "", plan_of(unseen_rows(bronze, screened)))
+    assert re.findall(r"EqualTo\(source_table,(\w+)\)", plan) == list(EXTRACTS)
+    assert plan.count("SortMergeJoin [charttime, subject_id, itemid]") == len(EXTRACTS)
+
+
 def test_a_reload_splits_a_key_that_holds_a_third_of_the_rows(spark, lake, empty_dir, settings):
     sources, bronze = Sources(spark, empty_dir), lake.table(BRONZE)
     copies = spark.range(30_000).selectExpr(

@@ -3,7 +3,9 @@
 import gzip
 import math
 import os
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -11,6 +13,7 @@ from tests import hospital
 from tests.compare import assert_matches_sql
 from tests.hospital import FAHRENHEIT_ITEM, ITEM, event
 from tests.rows import assert_rows, at, values
+from tests.test_csv import HEADER
 from wardlake import Sources
 from wardlake.plans.bronze import BRONZE, load_bronze, screen_sources
 from wardlake.plans.refresh import LIVE_SOFA, current_scores
@@ -142,6 +145,35 @@ def test_late_entries_extend_and_join_ventilation_episodes(feed, lake):
     )
 
 
+@pytest.mark.parametrize(
+    ("start_stream", "spec"),
+    [
+        (boards.start_sofa_hourly, LIVE_SOFA),
+        (boards.start_latest_values, boards.LATEST_VALUES),
+        (detectors.start_ventilation_episodes, detectors.VENTILATION_EPISODES),
+    ],
+)
+def test_one_patients_batch_reads_a_small_share_of_the_history(
+    spark, lake, empty_dir, tmp_path, start_stream, spec
+):
+    def deliver(name, patients, hours):
+        concepts = ("sbp", "vent_mode")
+        events = [event(c, hour, 100, p) for c in concepts for p in patients for hour in hours]
+        hospital.write_table(tmp_path / "feed" / name, "chartevents", events)
+        arriving = watch_events(spark, str(tmp_path / "feed"), "chartevents")
+        start_stream(arriving, Sources(spark, empty_dir).vocabulary, lake).awaitTermination()
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(feeds, "BATCHES_PER_COMPACTION", 32)
+        deliver("history.parquet", range(200), range(0, 9000, 900))
+        files = list(Path(lake.table(spec).live_folders()[0]).glob("*/*.parquet"))
+        others = [f for f in files if 7 not in pq.read_table(f)["subject_id"].to_pylist()]
+        for file in others:
+            file.write_text("made-up junk that fails any scan")
+        deliver("late.parquet", [7], [1, 9000])
+    assert len(others) > 0.9 * len(files) and lake.table(spec).last_change() == 2
+
+
 def test_csv_files_add_what_bronze_did_not_hold_before(spark, lake, tmp_path, run_with_a_crash):
     sources = Sources(spark, hospital.write(tmp_path / "in", chartevents=[event("sbp", 1, 100)]))
     bronze, folder = lake.table(BRONZE), tmp_path / "feed"
@@ -156,9 +188,10 @@ def test_csv_files_add_what_bronze_did_not_hold_before(spark, lake, tmp_path, ru
 
     # The lines, one of them cut off, are made up for the test.
     folder.mkdir()
-    (folder / "a.csv").write_text(line(1, 105) + line(2, 110) + "1,,,2024-03\n")
+    (folder / "a.csv").write_text(f"{HEADER}\n{line(1, 105)}{line(2, 110)}1,,,2024-03\n")
     run_with_a_crash(start)
-    (folder / "b.csv.gz").write_bytes(gzip.compress((line(2, 110) + line(3, 1, "u" * 51)).encode()))
+    second = f"{HEADER}\n{line(2, 110)}{line(3, 1, 'u' * 51)}"
+    (folder / "b.csv.gz").write_bytes(gzip.compress(second.encode()))
     start().awaitTermination()
 
     assert values(bronze.read(), "valuenum", "id") == [100, 110, 110]

@@ -51,7 +51,7 @@ def test_ids_stay_unique_across_loads_and_empty_ones(lake, rows):
     for load in (rows(A, B, C), rows(), rows(A, A), rows(C)):
         table.append(load)
     assert len(set(values(table.read(lineage=True), "id"))) == 6
-    assert values(table.read(lineage=True), "load_no", "id") == [1, 1, 1, 3, 3, 4]
+    assert values(table.read(lineage=True), "load_no", "id") == [1, 1, 1, 2, 2, 3]
 
 
 def test_an_upsert_changes_only_the_listed_columns(lake, rows):
@@ -152,6 +152,45 @@ def test_reading_near_a_batch_opens_only_its_months(lake, rows, monkeypatch, bro
     assert_rows(near.drop("id", "load_no"), [A, undated])
 
 
+def test_an_upsert_and_a_read_of_new_loads_leave_other_files_alone(lake, rows):
+    keyed, plain = lake.table(KEYED), lake.table(PLAIN)
+    for load in (rows(A, B), rows(C)):
+        keyed.upsert(load)
+        plain.append(load)
+    for table in (keyed, plain):
+        for file in Path(table.live_folders()[0]).glob("lake_month=2024-06-01/*.parquet"):
+            file.write_text("made-up junk that fails any scan")
+
+    keyed.upsert(rows((*A[:3], 7)))
+    assert values(keyed.read_near(rows(A), KEYED.key), "value") == [7]
+    assert values(plain.read_loads(1, 2), "name") == ["c"]
+
+
+def test_synchronizing_deletes_what_has_gone_and_keeps_the_other_ids(spark, lake, rows):
+    table = lake.table(replace(KEYED, updatable=["value"]))
+    table.synchronize(rows(A, B, C))
+    ids = values(table.read(lineage=True), "id", "patient")
+    table.synchronize(rows(A, (*B[:2], "renamed", 2)))
+
+    assert_rows(table.read(), [A, (*B[:2], "renamed", 2)])
+    assert values(table.read(lineage=True), "id", "patient") == ids[:2]
+    assert spark.read.parquet(table.live_folders()[-1]).count() == 2
+
+
+def test_the_latest_state_stands_when_old_manifests_are_pruned(lake, rows):
+    for load in (A, B, C):
+        lake.table(PLAIN).append(rows(load))
+    Path(lake.root, "gold/plain/_versions/1.json").unlink()
+    assert_rows(lake.table(PLAIN).read(), [A, B, C])
+    assert lake.table_names() == [PLAIN.name]
+
+
+def test_scattered_rows_are_gathered_into_one_file_per_month(lake, rows):
+    table = lake.table(PLAIN)
+    table.replace(rows(*[A, B, C] * 20).repartition(8))
+    assert len(list(Path(table.live_folders()[0]).glob("*/*.parquet"))) == 3
+
+
 def test_sql_sees_tables_and_views_by_name(spark, lake, rows):
     lake.table(PLAIN).append(rows(A, B))
     query = "WITH w AS (SELECT * FROM ids) SELECT '{' || name FROM plain JOIN w ON id = patient;"

@@ -4,12 +4,15 @@ from wardlake.plans.gold_wide import run_gold
 from wardlake.plans.layers import run_layers
 from wardlake.plans.settings import GoldSettings, load_settings
 from wardlake.session import create_session
-from wardlake.sources.hospital import Sources
+from wardlake.sources.hospital import DatabaseSources, Sources
 from wardlake.sources.lake import Lake
+from wardlake.sources.selection import Selection
 
 __all__ = [
+    "DatabaseSources",
     "GoldSettings",
     "Lake",
+    "Selection",
     "Sources",
     "create_session",
     "load_settings",

@@ -15,18 +15,20 @@ import wardlake
 from wardlake import clinical, learning, plans, reports
 from wardlake.operators.frames import union_all
 from wardlake.operators.report import UnusableSetting
+from wardlake.plans.cascade import run_concept_gold
 from wardlake.plans.database import run_gold_in_database
 from wardlake.plans.gold_wide import run_gold
 from wardlake.plans.intake import import_csv
 from wardlake.plans.layers import LAYERS, run_layers
 from wardlake.plans.lookups import vocabulary_in_force
 from wardlake.plans.readings import MEASURED_TABLES
-from wardlake.plans.settings import load_settings, read_entries
+from wardlake.plans.settings import ConceptSettings, load_settings, read_entries
 from wardlake.session import create_session
 from wardlake.sources.csv_files import export_csv
 from wardlake.sources.database import Database
-from wardlake.sources.hospital import SCHEMAS, Sources, SourceSchemaError
+from wardlake.sources.hospital import SCHEMAS, DatabaseSources, Sources, SourceSchemaError
 from wardlake.sources.lake import Lake
+from wardlake.sources.selection import Selection
 from wardlake.sources.table import SAVE_MODES, NoSuchTableError, RefusedRowsError, TableExistsError
 from wardlake.streaming import boards, detectors, landing
 from wardlake.streaming.feeds import FILES_PER_BATCH, watch_events, watch_lines
@@ -94,7 +96,15 @@ def _import_csv(options: argparse.Namespace) -> None:
 def _layers(options: argparse.Namespace) -> None:
     """Bring bronze, silver and gold up to date with the source tables."""
     lake = _lake(options)
-    sources = Sources(lake.spark, options.source)
+    selection = options.selection and Selection.from_entries(read_entries(options.selection))
+    if options.database:
+        entries = read_entries(options.database)
+        tables, folder = entries.pop("tables"), options.source or ""
+        sources = DatabaseSources(lake.spark, Database(**entries), tables, folder, selection)
+    elif options.source:
+        sources = Sources(lake.spark, options.source, selection)
+    else:
+        raise SystemExit("Give --source or --database")
     run_layers(sources, lake, delivery=options.delivery, until=options.until)
 
 
@@ -103,7 +113,11 @@ def _gold(options: argparse.Namespace) -> None:
     if bool(options.lake) == bool(options.database):
         raise SystemExit("Give either --lake or --database")
     settings = load_settings(options.settings)
-    if options.database:
+    if isinstance(settings, ConceptSettings):
+        if options.database:
+            raise SystemExit("Settings with rules per concept need --lake")
+        run_concept_gold(_lake(options), settings, save_mode=options.mode)
+    elif options.database:
         database = Database(**read_entries(options.database))
         run_gold_in_database(create_session(), database, settings, options.mode)
     else:
@@ -191,10 +205,13 @@ def _parser() -> argparse.ArgumentParser:
     sub = command(_import_csv)
     sub.add_argument("table", choices=SCHEMAS)
     sub.add_argument("files", help="a folder of plain or gzipped CSV files")
-    sub.add_argument("--header", help="the files' header line, if their columns differ")
+    sub.add_argument("--header", help="the files' columns, if they lack some")
     sub.add_argument("--strict", action="store_true", help="stop at the first bad line")
 
-    sub = command(_layers, source=True)
+    sub = command(_layers)
+    sub.add_argument("--source", help="the folder of the source tables")
+    sub.add_argument("--database", metavar="FILE", help="a JDBC url, properties and table names")
+    sub.add_argument("--selection", metavar="FILE", help="the allow-list, concepts and limits")
     sub.add_argument("--delivery", help="a name under which these sources are loaded only once")
     sub.add_argument("--until", choices=LAYERS, default="gold")
 

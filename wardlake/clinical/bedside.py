@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from wardlake.functions.bands import below
 from wardlake.functions.numbers import is_finite, snap_to_zero
 from wardlake.functions.physiology import ROOM_AIR, pf_ratio
-from wardlake.functions.times import DAY, HOUR, days_touched, midnight, seconds_between
+from wardlake.functions.times import DAY, HOUR, day_of, last_day_touched, midnight, seconds_between
 from wardlake.operators.episodes import find_episodes
 from wardlake.operators.frames import union_all
 from wardlake.operators.intervals import aggregate_spans
-from wardlake.operators.series import carry_recent
+from wardlake.operators.series import carry_recent, each_day
 from wardlake.plans.readings import INSTANTS, PATIENT_INSTANT, by_instant, readings
 from wardlake.sources.hospital import Sources
 
@@ -102,7 +102,7 @@ def fluid_balance_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     share = F.when(end > start, F.try_divide(running, seconds_between(start, end))).otherwise(1.0)
     intake = (
         _volumes(administered(sources), "amount", "amountuom")
-        .withColumn("day", F.explode(days_touched(start, end)))
+        .transform(each_day, day_of(start), last_day_touched(start, end))
         .withColumn("day_start", midnight("day"))
         .select("subject_id", day, (F.col("ml") * share).alias("intake_ml"))
     )

@@ -12,11 +12,12 @@ from wardlake.concepts import VASOPRESSORS
 from wardlake.functions.bands import band, below
 from wardlake.functions.columns import sum_of
 from wardlake.functions.numbers import is_finite
-from wardlake.functions.times import DAY, days_touched, midnight
+from wardlake.functions.times import DAY, day_of, last_day_touched, midnight
 from wardlake.operators.reshape import WINDOW
-from wardlake.operators.series import Series
+from wardlake.operators.series import Series, each_day
 from wardlake.plans.readings import PATIENT, PATIENT_WINDOW, WINDOWS
 from wardlake.plans.sofa import CARDIOVASCULAR, RENAL, SOFA, hourly_scores
+from wardlake.session import store
 from wardlake.sources.hospital import Sources
 
 PATIENT_DAY = ("subject_id", "day_start")
@@ -31,14 +32,14 @@ PLAUSIBLE_URINE_ML = (0, 1000)
 def sofa_daily_full(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each patient's worst components per day, with the vasopressor and urine criteria added."""
     sources = Sources(spark, source_dir)
-    worst = (
+    worst = store(
         hourly_scores(sources)
         .groupBy(*PATIENT, midnight(WINDOW).alias("day_start"))
         .agg(*(F.max(name).alias(name) for name in SOFA.component_columns))
     )
     circulation, kidney = SOFA.column_of(CARDIOVASCULAR), SOFA.column_of(RENAL)
     return (
-        worst.join(_vasopressor_points(sources), list(PATIENT_DAY), "left")
+        worst.join(_vasopressor_points(sources, worst), list(PATIENT_DAY), "left")
         .join(_urine_points(sources), list(PATIENT_DAY), "left")
         .withColumn(circulation, F.greatest(circulation, "vasopressor_points"))
         .withColumn(kidney, F.greatest(kidney, "urine_points"))
@@ -70,8 +71,12 @@ def sofa_rise_events(spark: SparkSession, source_dir: str) -> DataFrame:
     return find_rises(hourly_scores(Sources(spark, source_dir)))
 
 
-def _vasopressor_points(sources: Sources) -> DataFrame:
-    """The cardiovascular points of the strongest infusion that ran on each day."""
+def _vasopressor_points(sources: Sources, scored: DataFrame) -> DataFrame:
+    """The points of the strongest infusion on each day within a patient's ``scored`` ones."""
+    day = day_of("day_start")
+    extents = scored.groupBy(*PATIENT).agg(F.min(day).alias("since"), F.max(day).alias("until"))
+    first = F.greatest(day_of("starttime"), "since")
+    last = F.least(last_day_touched("starttime", "endtime"), "until")
     drug, rate = F.col("concept_name"), F.col("rate")
     infusions = sources.vocabulary.where(drug.isin(*VASOPRESSORS)).match(
         administered(sources).where(
@@ -85,7 +90,7 @@ def _vasopressor_points(sources: Sources) -> DataFrame:
         .otherwise(F.when(rate > 0.1, 4).otherwise(3))
     )
     return (
-        infusions.withColumn("day", F.explode(days_touched("starttime", "endtime")))
+        each_day(infusions.join(extents, list(PATIENT)), first, last)
         .groupBy(*PATIENT, midnight("day").alias("day_start"))
         .agg(F.max(points).alias("vasopressor_points"))
     )

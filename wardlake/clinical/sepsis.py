@@ -2,9 +2,8 @@
 
 Sepsis is a suspected infection together with a rise in SOFA of two points or more, from 48 hours
 before to 24 hours after the suspicion. The published definition takes suspicion from antibiotics
-and cultures. The source tables have neither, so the built-in job uses signs of infection instead;
-where orders are available, pass their times to ``label_sepsis``. These are research labels and
-not a diagnosis.
+and cultures, as ``sepsis_labels_from_orders`` does. For a hospital that delivers no orders,
+``sepsis_labels`` uses signs of infection instead. These are research labels and not a diagnosis.
 """
 
 from __future__ import annotations
@@ -16,18 +15,20 @@ from pyspark.sql import functions as F
 
 from wardlake.clinical.organ_failure import SIGNIFICANT_RISE
 from wardlake.functions.times import DAY, window_start
-from wardlake.operators.frames import union_all
+from wardlake.operators.frames import union_all, union_labelled
 from wardlake.operators.lookup import Lookup
 from wardlake.operators.reshape import WINDOW
-from wardlake.plans.bronze import valid_events
+from wardlake.operators.series import carry_recent
+from wardlake.plans.bronze import EXTRACTS, valid_events
 from wardlake.plans.cascade import WINDOW_LENGTH, WINDOW_OFFSET, four_hourly_scores
-from wardlake.plans.readings import PATIENT, PATIENT_INSTANT, PATIENT_WINDOW, WINDOWS
-from wardlake.plans.silver import standardize
+from wardlake.plans.readings import INSTANTS, PATIENT, PATIENT_INSTANT, PATIENT_WINDOW, WINDOWS
+from wardlake.plans.silver import silver_rows, standardize
 from wardlake.plans.sofa import SOFA
 from wardlake.sources.hospital import Sources
 
 BASELINE_SPAN = 2 * DAY
 RISE_BEFORE_SUSPICION, RISE_AFTER_SUSPICION = 2 * DAY, DAY
+DOSE_AFTER_CULTURE, CULTURE_AFTER_DOSE = 3 * DAY, DAY
 
 # Signs of infection: a temperature outside this range, in °C (Levy et al., Crit Care Med 2003) ...
 NORMAL_TEMPERATURE = (36.0, 38.3)
@@ -48,6 +49,30 @@ def signs_of_infection(bronze: DataFrame, vocabulary: Lookup) -> DataFrame:
     return union_all(signs.select(*PATIENT_INSTANT) for signs in (abnormal, raised))
 
 
+def suspicions_from_orders(doses: DataFrame, cultures: DataFrame) -> DataFrame:
+    """The patient and ``charttime`` of each suspected infection, and when it was ``confirmed_at``.
+
+    Each dose is paired with the latest culture of the three days before it, and each culture with
+    the latest dose of the day before it. The earlier of the two dates the suspicion.
+    """
+    orders = union_labelled({"dose": doses, "culture": cultures}, "kind").dropna()
+    instants = orders.groupBy(*PATIENT_INSTANT).agg(
+        *(F.max(F.when(F.col("kind") == kind, True)).alias(kind) for kind in ("dose", "culture"))
+    )
+
+    def following(first: str, second: str, within: timedelta) -> DataFrame:
+        carried = carry_recent(instants, INSTANTS, first, within, time_as="first_time")
+        return carried.where(F.col(first) & F.col(second))
+
+    pairs = union_all(
+        [
+            following("culture", "dose", DOSE_AFTER_CULTURE),
+            following("dose", "culture", CULTURE_AFTER_DOSE),
+        ]
+    ).selectExpr(*PATIENT, "first_time AS charttime", "charttime AS confirmed_at")
+    return pairs.groupBy(*PATIENT_INSTANT).agg(F.min("confirmed_at").alias("confirmed_at"))
+
+
 def label_sepsis(scores: DataFrame, suspicions: DataFrame) -> DataFrame:
     """Label each four-hour window of ``scores``, given the times of ``suspicions`` of infection.
 
@@ -79,7 +104,19 @@ def label_sepsis(scores: DataFrame, suspicions: DataFrame) -> DataFrame:
 def sepsis_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     """Label every four-hour window with sepsis, as known at the time and in hindsight."""
     sources = Sources(spark, source_dir)
-    sources.load_lookups()
+    sources.load_lookups(*EXTRACTS)
     bronze = valid_events(sources)
     scores = four_hourly_scores(standardize(bronze, sources.vocabulary))
     return label_sepsis(scores, signs_of_infection(bronze, sources.vocabulary))
+
+
+def suspected_infections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When infection was suspected, as shown by an antibiotic and a culture close in time."""
+    orders = Sources(spark, source_dir).check("antibiotic_doses", "culture_orders")
+    return suspicions_from_orders(*orders)
+
+
+def sepsis_labels_from_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Label every four-hour window with sepsis in hindsight, going by antibiotics and cultures."""
+    scores = four_hourly_scores(silver_rows(Sources(spark, source_dir)))
+    return label_sepsis(scores, suspected_infections(spark, source_dir)).drop("sepsis_prospective")

@@ -13,19 +13,39 @@ def _suspected(hours_before: int, hours_after: int) -> str:
           AND charttime < w.time_window + INTERVAL {4 + hours_after} HOUR)"""
 
 
-SEPSIS_LABELS = f"""
-WITH windows_scored AS ({FOUR_HOURLY_SOFA}),
-signs AS (
-    SELECT subject_id, charttime FROM ({PLAUSIBLE_SILVER_ROWS})
-    WHERE concept_name = 'temperature' AND (value < 36 OR value > 38.3)
-    UNION ALL
-    SELECT subject_id, charttime FROM ({BRONZE_ROWS})
-    WHERE source_table = 'labevents'
-      AND (itemid = 51288 AND valuenum > 0.5 OR itemid = 51250 AND valuenum > 100))
-SELECT subject_id, time_window, sofa_score, {_suspected(0, 0)} AS infection_suspected, sofa_rise,
-       sofa_rise >= 2 AND {_suspected(24, 0)} AS sepsis_prospective,
-       sofa_rise >= 2 AND {_suspected(24, 48)} AS sepsis_retrospective
-FROM (SELECT *, sofa_score - min(sofa_score) OVER (
-                    PARTITION BY subject_id ORDER BY time_window RANGE INTERVAL 48 HOUR PRECEDING
-                ) AS sofa_rise
-      FROM windows_scored) w"""
+def _labels(signs: str) -> str:
+    return f"""
+    WITH windows_scored AS ({FOUR_HOURLY_SOFA}), signs AS ({signs})
+    SELECT subject_id, time_window, sofa_score, {_suspected(0, 0)} AS infection_suspected,
+           sofa_rise, sofa_rise >= 2 AND {_suspected(24, 0)} AS sepsis_prospective,
+           sofa_rise >= 2 AND {_suspected(24, 48)} AS sepsis_retrospective
+    FROM (SELECT *, sofa_score - min(sofa_score) OVER (
+                        PARTITION BY subject_id ORDER BY time_window
+                        RANGE INTERVAL 48 HOUR PRECEDING) AS sofa_rise
+          FROM windows_scored) w"""
+
+
+_SIGNS_OF_INFECTION = f"""
+SELECT subject_id, charttime FROM ({PLAUSIBLE_SILVER_ROWS})
+WHERE concept_name = 'temperature' AND (value < 36 OR value > 38.3)
+UNION ALL
+SELECT subject_id, charttime FROM ({BRONZE_ROWS})
+WHERE source_table = 'labevents'
+  AND (itemid = 51288 AND valuenum > 0.5 OR itemid = 51250 AND valuenum > 100)"""
+
+SUSPECTED_INFECTIONS = """
+WITH orders AS (
+    SELECT subject_id, charttime, 'dose' AS kind, 72 AS hours FROM antibiotic_doses
+    UNION SELECT subject_id, charttime, 'culture', 24 FROM culture_orders)
+SELECT subject_id, charttime, min(confirmed_at) AS confirmed_at
+FROM (
+    SELECT b.subject_id, b.kind, b.charttime AS confirmed_at, max(a.charttime) AS charttime
+    FROM orders a JOIN orders b
+      ON a.subject_id = b.subject_id AND a.kind <> b.kind
+     AND a.charttime BETWEEN b.charttime - to_hours(b.hours) AND b.charttime
+    GROUP BY b.subject_id, b.kind, b.charttime)
+GROUP BY subject_id, charttime"""
+
+SEPSIS_LABELS = _labels(_SIGNS_OF_INFECTION)
+SEPSIS_LABELS_FROM_ORDERS = f"""
+SELECT * EXCLUDE (sepsis_prospective) FROM ({_labels(SUSPECTED_INFECTIONS)})"""

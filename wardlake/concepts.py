@@ -1,5 +1,7 @@
 """Names and ids of the clinical concepts that the built-in jobs work with."""
 
+import math
+
 # The concepts on which scoring methods are compared, by clinical category.
 CATEGORIES = {
     "vitals": ("sbp", "dbp", "mean_bp", "spo2", "temperature", "resp_rate"),
@@ -26,6 +28,19 @@ SOFA_ID = 4296653
 # The lowest and highest total of the Glasgow Coma Scale.
 GCS_RANGE = (3, 15)
 
+# By component name, the range outside which its input points to a wrong unit or a typing error.
+PLAUSIBLE_RANGES = {
+    "respiratory": (-math.inf, 1000),
+    "coagulation": (-math.inf, 1000),
+    "liver": (-math.inf, 50),
+    "cardiovascular": (-math.inf, 200),
+    "renal": (-math.inf, 20),
+    "cns": GCS_RANGE,
+}
+
+# Totals above this are rare enough to suggest bad data.
+HIGH_TOTAL = 15
+
 # Other column names under which a score input may arrive, in order of preference. Plain PaO2 is
 # not the P/F ratio and is therefore not one of its aliases.
 ALIASES = {

@@ -71,10 +71,9 @@ def midnight(time: Column | str) -> Column:
     return day_of(time).cast("timestamp_ntz")
 
 
-def days_touched(start: Column | str, end: Column | str) -> Column:
-    """The dates from ``start`` up to ``end``, which is excluded; at least that of ``start``."""
-    first = day_of(start)
-    return F.sequence(first, F.greatest(first, day_of(column(end) - timedelta.resolution)))
+def last_day_touched(start: Column | str, end: Column | str) -> Column:
+    """The last date from ``start`` up to ``end``, which is excluded; at least that of ``start``."""
+    return F.greatest(day_of(start), day_of(column(end) - timedelta.resolution))
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:

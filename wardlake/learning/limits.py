@@ -13,14 +13,10 @@ from wardlake.session import materialize
 from wardlake.sources.hospital import Sources
 
 SIGMAS, SLACK, MAX_PASSES = 4.0, 1e-9, 20
-MAX_VALUES_PER_TASK = 100_000
 
 
 def clip_repeatedly(
-    values: DataFrame,
-    keys: Sequence[str],
-    max_passes: int = MAX_PASSES,
-    max_values_per_task: int = MAX_VALUES_PER_TASK,
+    values: DataFrame, keys: Sequence[str], max_passes: int = MAX_PASSES
 ) -> DataFrame:
     """Per key, drop each ``value`` more than four deviations from the mean, again and again.
 
@@ -28,61 +24,11 @@ def clip_repeatedly(
     ``n_kept``, the number of passes that dropped something as ``rounds``, and the extremes of what
     is left. Keys may not be null.
 
-    The events are read once, into counts per value. A key with few distinct values, which is the
-    rule, makes all its passes within one task; the others make each pass across the cluster.
+    The events are read once, into counts per value. What is kept is always a range of values, so
+    the state between passes is one row per key.
     """
     keys = list(keys)
     counts = materialize(values.groupBy(*keys, "value").agg(F.count("*").alias("weight")))
-    sizes = counts.groupBy(keys).count()
-    crowded = materialize(sizes.where(F.col("count") > max_values_per_task).select(keys))
-    if crowded.isEmpty():
-        return _clip_in_tasks(counts, keys, max_passes)
-    return _clip_in_tasks(counts.join(crowded, keys, "left_anti"), keys, max_passes).unionByName(
-        _clip_across_cluster(counts.join(crowded, keys, "left_semi"), keys, max_passes)
-    )
-
-
-def iterative_clipped_limits(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Propose limits for every bedside and laboratory item from the values charted under it."""
-    events = measured_events(Sources(spark, source_dir)).where(is_finite("valuenum"))
-    values = events.withColumn("value", F.col("valuenum"))
-    return clip_repeatedly(values, ["source_table", "itemid"])
-
-
-def _stays(value: Column, mean: Column, squares: Column, n: Column) -> Column:
-    """Whether ``value`` survives a pass over ``n`` values with that mean and sum of squares."""
-    return (n < 2) | (F.abs(value - mean) <= SIGMAS * F.sqrt(F.try_divide(squares, n - 1)) + SLACK)
-
-
-def _clip_in_tasks(counts: DataFrame, keys: list[str], max_passes: int) -> DataFrame:
-    """The function that is shipped refers to no module, so workers need not import this one."""
-    sigmas, slack = SIGMAS, SLACK
-
-    def clip(histogram):
-        value, weight = histogram["value"].to_numpy(), histogram["weight"].to_numpy()
-        total, passes = weight.sum(), 0
-        while passes < max_passes and weight.sum() > 1:
-            distance = abs(value - value @ weight / weight.sum())
-            deviation = (distance**2 @ weight / (weight.sum() - 1)) ** 0.5
-            dropped = distance > sigmas * deviation + slack
-            if not dropped.any():
-                break
-            value, weight, passes = value[~dropped], weight[~dropped], passes + 1
-        return histogram[keys][:1].assign(
-            n_total=total,
-            n_kept=weight.sum(),
-            rounds=passes,
-            min_kept=value.min(),
-            max_kept=value.max(),
-        )
-
-    key_columns = counts.select(keys).schema.toDDL()
-    results = "n_total bigint, n_kept bigint, rounds int, min_kept double, max_kept double"
-    return counts.groupBy(keys).applyInPandas(clip, f"{key_columns}, {results}")
-
-
-def _clip_across_cluster(counts: DataFrame, keys: list[str], max_passes: int) -> DataFrame:
-    """What is kept is always a range of values, so the state is one row per key."""
     value, weight = F.col("value"), F.col("weight")
     remainder = (
         F.sum(weight).alias("n_kept"),
@@ -112,3 +58,15 @@ def _clip_across_cluster(counts: DataFrame, keys: list[str], max_passes: int) ->
         )
         state = materialize(state.where(F.col("rounds") < done).unionByName(clipped))
     return state.select(*keys, "n_total", "n_kept", "rounds", "min_kept", "max_kept")
+
+
+def iterative_clipped_limits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Propose limits for every bedside and laboratory item from the values charted under it."""
+    events = measured_events(Sources(spark, source_dir)).where(is_finite("valuenum"))
+    values = events.withColumn("value", F.col("valuenum"))
+    return clip_repeatedly(values, ["source_table", "itemid"])
+
+
+def _stays(value: Column, mean: Column, squares: Column, n: Column) -> Column:
+    """Whether ``value`` survives a pass over ``n`` values with that mean and sum of squares."""
+    return (n < 2) | (F.abs(value - mean) <= SIGMAS * F.sqrt(F.try_divide(squares, n - 1)) + SLACK)

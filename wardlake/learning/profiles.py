@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +16,7 @@ from wardlake.sources.table import TableSpec
 PROFILE_COUNT = 4
 ORGAN_PROFILES = TableSpec("models.organ_profiles")
 
-# However many patients there are, their components can form only this many different vectors.
-POSSIBLE_VECTORS = math.prod(len(component.scores) for component in SOFA.components)
-
-_RESTARTS, _MAX_STEPS, _SEED = 24, 100, 7
+_RESTARTS, _SEED = 24, 7
 
 
 def learned_organ_profiles(
@@ -38,7 +33,8 @@ def learned_organ_profiles(
         .groupBy("subject_id")
         .agg(*(F.max(name).alias(name) for name in organs))
     )
-    counted = sorted(patients.groupBy(organs).count().take(POSSIBLE_VECTORS))
+    # However many patients there are, six components can form only 5^5 * 3 different vectors.
+    counted = sorted(patients.groupBy(organs).count().collect())
     table = np.array(counted, dtype=np.int64).reshape(-1, len(organs) + 1)
     vectors, weights = table[:, :-1], table[:, -1]
     groups, means = weighted_kmeans(vectors, weights, min(PROFILE_COUNT, len(vectors)))
@@ -97,9 +93,9 @@ def _settle(
         return members @ points / members.sum(axis=1, keepdims=True)
 
     groups = _squared_distances(points, seeds).argmin(axis=1)
-    for _ in range(_MAX_STEPS):
+    # Every step lowers the total squared distance, so this ends.
+    while True:
         nearest = _squared_distances(points, means_of(groups)).argmin(axis=1)
         if (nearest == groups).all() or len(np.unique(nearest)) < len(seeds):
-            break
+            return groups, means_of(groups)
         groups = nearest
-    return groups, means_of(groups)

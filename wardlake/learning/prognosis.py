@@ -84,7 +84,9 @@ def learned_mortality_risk(
         held_out, stays=F.count("*"), death_rate=F.avg("died"), mean_risk=F.avg("risk")
     )
     if 0 < (figures["death_rate"] or 0) < 1:
-        evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="died")
+        evaluator = BinaryClassificationEvaluator(
+            rawPredictionCol="risk", labelCol="died", numBins=0
+        )
         figures["auc"] = evaluator.evaluate(held_out)
     save_evaluation(lake, MORTALITY_MODEL, figures)
     return scored

@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.columns import quoted
 from wardlake.functions.numbers import parse_decimal
 from wardlake.operators.report import Report
-
-_ANSI_SETTING = "spark.sql.ansi.enabled"
-_ANSI_LOCK = threading.Lock()
+from wardlake.session import active, moved_to, session_with
 
 
 @dataclass(frozen=True)
@@ -48,26 +44,21 @@ def apply_formulas(
         if texts:
             rows = rows.withColumns({name: parse_decimal(F.trim(quoted(name))) for name in texts})
         try:
-            with _nulls_for_errors(rows.sparkSession):
-                rows = rows.withColumn(formula.name, F.expr(formula.expression).cast("double"))
+            rows = _with_nulls_for_errors(rows, formula)
         except AnalysisException as error:
             report.skip(formula.name, str(error).strip().splitlines()[0])
     return rows
 
 
-@contextmanager
-def _nulls_for_errors(spark: SparkSession) -> Iterator[None]:
-    """Resolve expressions outside ANSI mode, in which a single zero divisor would fail the job.
+def _with_nulls_for_errors(rows: DataFrame, formula: Formula) -> DataFrame:
+    """Resolve ``formula`` outside ANSI mode, in which a single zero divisor would fail the job.
 
-    An operator keeps the mode it was resolved in, so the setting is back before anything runs.
+    An operator keeps the mode it was resolved in. So the plan visits a copy of the session for this
+    one step, and nothing else that uses the caller's session is affected.
     """
-    with _ANSI_LOCK:
-        before = spark.conf.get(_ANSI_SETTING, None)
-        spark.conf.set(_ANSI_SETTING, "false")
-        try:
-            yield
-        finally:
-            if before is None:
-                spark.conf.unset(_ANSI_SETTING)
-            else:
-                spark.conf.set(_ANSI_SETTING, before)
+    spark = rows.sparkSession
+    lenient = session_with(spark, {"spark.sql.ansi.enabled": "false"})
+    with active(lenient):
+        value = F.expr(formula.expression).cast("double")
+        derived = moved_to(lenient, rows).withColumn(formula.name, value)
+    return moved_to(spark, derived)

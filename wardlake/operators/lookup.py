@@ -34,6 +34,13 @@ class Lookup:
             return cls(rows, key)
         return cls(literal_rows(rows.sparkSession, head, rows.schema), key, small=True)
 
+    def fingerprint(self) -> str:
+        """A text that changes with the lookup's rows, but not with their order."""
+        hashes = self.rows.selectExpr("CAST(xxhash64(to_json(struct(*))) AS decimal(28)) AS hash")
+        if self.small:
+            return str(sum(row.hash for row in hashes.collect()))
+        return str(hashes.agg(F.sum("hash")).first()[0] or 0)
+
     def where(self, condition: Column) -> Lookup:
         """The part of the lookup that meets ``condition``."""
         return replace(self, rows=self.rows.where(condition))

@@ -57,3 +57,26 @@ def upsert_changes(
         .where(is_new | ~unchanged)
         .select(*all_quoted(key), *map(merged, others))
     )
+
+
+def differences(table: DataFrame, rows: DataFrame, key: Sequence[str], gone: str) -> DataFrame:
+    """What turns ``table`` into ``rows``: new and altered rows, and marked as ``gone`` the others.
+
+    Columns that only ``table`` has, such as an id, keep their stored values.
+    """
+    others = [name for name in table.columns if name not in key]
+    compared = [name for name in others if name in rows.columns]
+    packed = table.select(*all_quoted(key), F.struct(*all_quoted(others)).alias("_stored"))
+    is_gone = F.isnull("_arrived")
+    unchanged = F.struct(*map(incoming, compared)) == F.struct(*map(stored, compared))
+
+    def merged(name: str) -> Column:
+        latest = incoming(name) if name in compared else stored(name)
+        return F.when(is_gone, stored(name)).otherwise(latest).alias(name)
+
+    return (
+        rows.withColumn("_arrived", F.lit(True))
+        .join(packed, list(key), "full")
+        .where(is_gone | F.isnull("_stored") | ~unchanged)
+        .select(*all_quoted(key), *map(merged, others), is_gone.alias(gone))
+    )

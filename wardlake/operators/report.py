@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass, field
+from typing import NamedTuple
+
+from pyspark.sql import Row
 
 logger = logging.getLogger(__name__)
 
@@ -12,9 +15,25 @@ class UnusableSetting(ValueError):
     """A strict run met a formula or score component that it cannot apply."""
 
 
+class Check(NamedTuple):
+    """What a run found in a component's input or a total: ``ok``, ``warning`` or ``skipped``."""
+
+    check_name: str
+    n_values: int = 0
+    min_value: float | None = None
+    max_value: float | None = None
+    n_flagged: int = 0
+    status: str = "skipped"
+
+
+CHECK_COLUMNS = """check_name string, n_values bigint, min_value double, max_value double,
+    n_flagged bigint, status string"""
+
+
 @dataclass
 class Report:
-    """Which column each score component used, and what was skipped and why.
+    """Which column each score component used, what was skipped and why, and which components were
+    ``left_out`` of their total. An audit adds its ``checks`` and a few ``high_totals`` per score.
 
     Every entry is also logged. A ``strict`` report raises instead of letting anything be skipped.
     """
@@ -22,6 +41,9 @@ class Report:
     strict: bool = False
     used: dict[str, str] = field(default_factory=dict)
     skipped: dict[str, str] = field(default_factory=dict)
+    left_out: list[str] = field(default_factory=list)
+    checks: list[Check] = field(default_factory=list)
+    high_totals: dict[str, list[Row]] = field(default_factory=dict)
 
     def use(self, name: str, column_name: str) -> None:
         """Note that ``name`` is computed from the column ``column_name``."""
@@ -34,3 +56,18 @@ class Report:
             raise UnusableSetting(f"{name}: {reason}")
         logger.warning("Skipped %s: %s", name, reason)
         self.skipped[name] = reason
+
+    def leave_out(self, name: str) -> None:
+        """Note that the component ``name`` is invalid in every row, and so is not added up."""
+        logger.warning("%s is invalid in every row and left out of the total", name)
+        self.left_out.append(name)
+
+    def note(self, check: Check) -> None:
+        """Record the outcome of a ``check``."""
+        logger.log(logging.INFO if check.status == "ok" else logging.WARNING, "%s", check)
+        self.checks.append(check)
+
+    def show_high_totals(self, name: str, examples: list[Row]) -> None:
+        """Record a few rows in which the score ``name`` is suspiciously high."""
+        logger.warning("Examples of a high %s: %s", name, examples)
+        self.high_totals[name] = examples

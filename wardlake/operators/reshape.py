@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import timedelta
 from itertools import chain, count
 
@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from wardlake.functions.columns import all_quoted, column, quoted
 from wardlake.functions.numbers import is_finite
 from wardlake.functions.times import NO_OFFSET, window_start
+from wardlake.sources.table import BOOKKEEPING
 
 WINDOW = "time_window"
-MAX_PIVOT_COLUMNS = 5_000
+MAX_FILTERED_CELLS = 32
 AGGREGATES = {"mean": F.avg, "median": F.median, "min": F.min, "max": F.max, "sum": F.sum}
 
 _LABEL_METADATA = "label"
@@ -40,23 +41,39 @@ def pivot(
     Rows without a full index, a label or a finite value are dropped. Without ``labels``, those
     that occur are looked up first, which costs a scan.
 
-    The cells are filtered aggregates. Unlike ``GroupedData.pivot`` they need a single shuffle,
-    ahead of which any number of copies of an event shrink to one row per task.
+    A few cells are filtered aggregates. Unlike ``GroupedData.pivot`` they need a single shuffle,
+    ahead of which any number of copies of an event shrink to one row per task. As each of them
+    looks at every row, many cells are instead aggregated as long rows and spread out last.
     """
     complete = " AND ".join(f"{name} IS NOT NULL" for name in all_quoted([*index, by]))
     usable = rows.where(F.expr(complete) & is_finite(value))
     if labels is None:
-        labels = _labels_in(usable, by)
+        labels = sorted(row[0] for row in usable.select(quoted(by)).distinct().collect())
     cells = usable.select(
         *all_quoted(index), column(by).alias("_label"), column(value).cast("double").alias("_value")
     )
-
-    def cell(label: object) -> Column:
-        method = _checked((methods or {}).get(label, "mean"))
-        return F.expr(f"{method}(_value) FILTER (WHERE _label = {_literal(label)})")
-
-    names = zip(labels, _column_names(labels, index), strict=True)
-    return _grouped(cells, all_quoted(index), [_named(cell(each), n, each) for each, n in names])
+    keys, names = all_quoted(index), dict(zip(labels, _column_names(labels, index), strict=True))
+    method_of = {label: _checked((methods or {}).get(label, "mean")) for label in labels}
+
+    def cell(method: str, chosen: Iterable) -> Column:
+        return F.expr(f"{method}(_value) FILTER (WHERE {_is_among(chosen)})")
+
+    if len(labels) <= MAX_FILTERED_CELLS:
+        filtered = [_named(cell(method_of[each], [each]), names[each], each) for each in labels]
+        return _grouped(cells, keys, filtered)
+
+    by_method = [
+        cell(method, (each for each in labels if method_of[each] == method))
+        for method in sorted(set(method_of.values()))
+    ]
+    spread = (F.expr(f"_cells[string({_literal(each)})]") for each in labels)
+    return (
+        cells.groupBy(*keys, "_label")
+        .agg(F.coalesce(*by_method).alias("_value"))
+        .groupBy(keys)
+        .agg(F.expr("map_from_entries(collect_list((string(_label), _value))) AS _cells"))
+        .select(*keys, *(_named(value, names[each], each) for value, each in zip(spread, labels)))
+    )
 
 
 def column_labels(wide: DataFrame, index: Sequence[str]) -> dict[str, str]:
@@ -77,7 +94,7 @@ def unfold(
     """
     labels = labels or column_labels(wide, index)
     values = F.array(*all_quoted(labels)).cast("array<double>")
-    names = F.lit(list(labels.values())).cast("array<string>")
+    names = F.expr(f"array({', '.join(map(_literal, labels.values()))})").cast("array<string>")
     cells = wide.select(*all_quoted(index), F.posexplode(values).alias("_slot", "value"))
     return cells.where(F.isnotnull("value")).select(
         *all_quoted(index), F.get(names, "_slot").alias("concept_name"), "value"
@@ -116,6 +133,10 @@ def _literal(label: object) -> str:
     return str(label) if isinstance(label, int) else f"string(X'{str(label).encode().hex()}')"
 
 
+def _is_among(labels: Iterable) -> str:
+    return f"_label IN ({', '.join(map(_literal, labels))})"
+
+
 def _named(cell: Column, name: str, label: object) -> Column:
     """``cell`` as the column ``name``, which remembers a ``label`` that is spelled otherwise."""
     return cell.alias(name, metadata={} if name == str(label) else {_LABEL_METADATA: label})
@@ -125,16 +146,9 @@ def _grouped(rows: DataFrame, keys: Sequence[str], cells: Sequence[Column]) -> D
     return rows.groupBy(*keys).agg(*cells) if cells else rows.select(*keys).distinct()
 
 
-def _labels_in(rows: DataFrame, by: str) -> list:
-    found = rows.select(quoted(by)).distinct().take(MAX_PIVOT_COLUMNS + 1)
-    if len(found) > MAX_PIVOT_COLUMNS:
-        raise ValueError(f"{by} has over {MAX_PIVOT_COLUMNS} labels, too many for a wide table")
-    return sorted(row[0] for row in found)
-
-
 def _column_names(labels: Sequence, index: Sequence[str]) -> list[str]:
     """Each label as a column name, numbered where Spark, which ignores case, would see a clash."""
-    taken = {"", WINDOW, *(name.casefold() for name in index)}
+    taken = {"", WINDOW, *BOOKKEEPING, *(name.casefold() for name in index)}
     names = []
     for label in labels:
         spellings = chain([str(label)], (f"{label} ({number})" for number in count(2)))

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.concepts import HIGH_TOTAL, PLAUSIBLE_RANGES
 from wardlake.functions import bands
-from wardlake.functions.columns import column, quoted, sum_of
-from wardlake.operators.report import Report
+from wardlake.functions.columns import all_quoted, column, quoted, sum_of
+from wardlake.operators.report import Check, Report
+
+HIGH_TOTAL_EXAMPLES = 5
 
 _COMPARISONS = {
     ("ascending", False): bands.above,
@@ -57,8 +61,8 @@ class Score:
     """A sum of components, at most ``cap``, and missing where one of them is.
 
     ``aliases`` lists other column names for a parameter. With ``ignore_empty``, a component whose
-    input is null in the whole table is null too, and one that is null in the whole table stays out
-    of the sum. ``prefixed`` puts the score's name in front of each component's column name.
+    input is null in the whole table is skipped, and one that is itself null there stays out of the
+    sum; finding that out reads the rows. ``prefixed`` puts the score's name before a component's.
     """
 
     name: str
@@ -92,17 +96,47 @@ def add_scores(
     return rows
 
 
+def audit_scores(scored: DataFrame, scores: Iterable[Score], report: Report) -> None:
+    """Add to the ``report`` of a run a check of each component's input and of each total.
+
+    An input is flagged outside the component's valid range, or else the plausible range that goes
+    with its name. ``scored`` is read once per score and again for examples, so store it first.
+    """
+    for score in scores:
+        ranges = {
+            each.name: (
+                report.used.get(score.column_of(each)),
+                each.valid_range or PLAUSIBLE_RANGES.get(each.name, (-math.inf, math.inf)),
+            )
+            for each in score.components
+        } | {score.name: (score.name, (-math.inf, HIGH_TOTAL))}
+        present = {name: given for name, given in ranges.items() if given[0] in scored.columns}
+        [figures] = scored.agg(*(_figures(*given) for given in present.values())).collect()
+        found = {name: each for name, each in zip(present, figures) if each.n_values}
+        for name in ranges:
+            report.note(Check(name, *found.get(name, ())))
+        if report.checks[-1].n_flagged:
+            shown = [name for name, kind in scored.dtypes if kind != "double" or name == score.name]
+            high = scored.where(bands.above(score.name, HIGH_TOTAL)).select(all_quoted(shown))
+            examples = high.sort(all_quoted(shown)).take(HIGH_TOTAL_EXAMPLES)
+            report.show_high_totals(score.name, examples)
+
+
 def find_input(
-    parameter: str | int, columns: Sequence[str], aliases: Mapping[str, Sequence[str]]
+    parameter: str | int,
+    columns: Sequence[str],
+    aliases: Mapping[str, Sequence[str]],
+    strict: bool = False,
 ) -> str | None:
     """The column for ``parameter``: its exact name, the first name containing it, or an alias.
 
-    A concept id matches only the column of exactly that name. Case matters.
+    A concept id matches only the column of exactly that name. Case matters. A ``strict`` search
+    does not go by containment, which would take norepinephrine for epinephrine.
     """
     name = str(parameter)
     candidates = [name]
     if not name.isdigit():
-        candidates += [each for each in columns if name in each]
+        candidates += [each for each in columns if name in each and not strict]
         candidates += aliases.get(name, ())
     return next((each for each in candidates if each in columns), None)
 
@@ -111,35 +145,34 @@ def _add_score(rows: DataFrame, score: Score, report: Report) -> DataFrame:
     inputs, points = {}, {}
     for component in score.components:
         name = score.column_of(component)
-        source = find_input(component.parameter, rows.columns, score.aliases)
+        source = find_input(component.parameter, rows.columns, score.aliases, report.strict)
         needed = len(component.thresholds) + 1
         if source is None:
             report.skip(name, f"no column for {component.parameter!r}")
         elif len(component.scores) != needed:
             report.skip(name, f"has {len(component.scores)} scores but needs {needed}")
         else:
-            report.use(name, source)
             inputs[name], points[name] = source, component.points(column(source))
 
-    terms = [column(name) for name in points]
+    invalid = []
     if score.ignore_empty and points:
-        points, terms = _without_empty_components(rows, inputs, points)
-    total = sum_of(terms)
+        counts = (F.array(F.count(quoted(inputs[name])), F.count(points[name])) for name in points)
+        for name, (given, valid) in zip(inputs, rows.agg(*counts).first()):
+            if not given:
+                report.skip(name, f"{inputs[name]} has no value")
+                del points[name]
+            elif not valid:
+                report.leave_out(name)
+                invalid.append(name)
+    for name in points:
+        report.use(name, inputs[name])
+    total = sum_of(name for name in points if name not in invalid)
     if score.cap is not None:
         total = F.when(total > score.cap, score.cap).otherwise(total)
     return rows.withColumns(points).withColumn(score.name, total)
 
 
-def _without_empty_components(
-    rows: DataFrame, inputs: Mapping[str, str], points: Mapping[str, Column]
-) -> tuple[dict[str, Column], list[Column]]:
-    """The points and the terms of their sum, given a one-row summary of the whole table."""
-    flags = [
-        ((F.count(quoted(inputs[name])) > 0) & (F.count(value) > 0)).alias(name)
-        for name, value in points.items()
-    ]
-    counts = rows.agg(F.struct(*flags)).scalar()
-    return (
-        {name: F.when(counts[name], value) for name, value in points.items()},
-        [F.when(counts[name], column(name)).otherwise(0) for name in points],
-    )
+def _figures(name: str, limits: Sequence[float]) -> Column:
+    value, flagged = column(name).cast("double"), F.count_if(bands.outside(name, *limits))
+    status = F.when(flagged > 0, "warning").otherwise("ok")
+    return F.struct(F.count(value).alias("n_values"), F.min(value), F.max(value), flagged, status)

@@ -137,6 +137,26 @@ def carry_recent(
     )
 
 
+def each_day(rows: DataFrame, first: Column, last: Column) -> DataFrame:
+    """A copy of each row for every ``day`` from the date ``first`` to ``last``, if there is any.
+
+    Long spans, such as those left open until the year 9999, are cut into years and dealt out among
+    the tasks before they are expanded.
+    """
+    spans = rows.withColumns({"day": first, "_last": last}).where("day <= _last")
+    is_long = F.expr("datediff(_last, day) >= 365")
+    years = (
+        spans.where(is_long)
+        .withColumn("day", F.expr("explode(sequence(unix_date(day), unix_date(_last), 365))"))
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism)
+        .withColumn("day", F.date_from_unix_date("day"))
+        .withColumn("_last", F.least("_last", F.date_add("day", 364)))
+    )
+    days = F.expr("explode(sequence(unix_date(day), unix_date(_last)))")
+    expanded = spans.where(~is_long).unionByName(years).withColumn("day", days).drop("_last")
+    return expanded.withColumn("day", F.date_from_unix_date("day"))
+
+
 def number_rows(rows: DataFrame, series: Series, name: str) -> DataFrame:
     """Number the rows of each series from 1, in a new column ``name``."""
     if series.windowed:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wardlake.functions.columns import all_quoted, column, quoted
 from wardlake.functions.numbers import snap_to_zero
 from wardlake.operators.frames import literal_rows, union_labelled
-from wardlake.session import materialize
+from wardlake.session import materialize, store
 
 MAX_DISTINCT_PER_TASK = 500_000
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
@@ -50,7 +50,7 @@ class Distribution:
             )
         )
         group = F.struct(*all_quoted(keys)).alias("group")
-        self._counts = materialize(counts.select(group, "value", "weight", *self._tallies))
+        self._counts = store(counts.select(group, "value", "weight", *self._tallies))
 
     def totals(self) -> DataFrame:
         """Count ``n``, tallies, extremes and median of each group."""
@@ -103,6 +103,41 @@ class Distribution:
         return counts.groupBy("group").agg(*(found[i].alias(name) for i, name in enumerate(wanted)))
 
 
+def rank_correlation(rows: DataFrame, key: str, x: str, y: str) -> DataFrame:
+    """Per ``key``, the exact medians of ``x`` and ``y`` and Spearman's ``rank_correlation``.
+
+    Ties share their mean rank, and a constant side gives null. None of the three may be null.
+    ``rows`` are read several times.
+    """
+    ranked = rows.join(_ranks(rows, key, x), [key, x]).join(_ranks(rows, key, y), [key, y])
+    ranks = [F.col(f"place_{name}.rank") for name in (x, y)]
+    middles = {name: F.when(F.col(f"place_{name}.is_middle"), F.col(name)) for name in (x, y)}
+    spread = F.stddev_pop(ranks[0]) * F.stddev_pop(ranks[1])
+    return ranked.groupBy(key).agg(
+        *(((F.min(m) + F.max(m)) / 2).alias(f"median_{name}") for name, m in middles.items()),
+        snap_to_zero(F.try_divide(F.covar_pop(*ranks), spread)).alias("rank_correlation"),
+    )
+
+
+def _ranks(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """The mean rank of each distinct value, and whether it is one of the middle two.
+
+    The values are dealt out in ranges, each of which starts counting where the one before ended.
+    """
+    counts = rows.groupBy(key, name).count().repartitionByRange(key, name)
+    counts = materialize(counts.withColumn("share", F.spark_partition_id()))
+    shares = counts.groupBy(key, "share").agg(F.sum("count").alias("size")).selectExpr(
+        key,
+        "share",
+        f"sum(size) OVER (PARTITION BY {key} ORDER BY share) - size AS before",
+        f"sum(size) OVER (PARTITION BY {key}) AS total",
+    )
+    last = F.expr(f"before + sum(count) OVER (PARTITION BY {key}, share ORDER BY {name})")
+    place = "(last - (count - 1) / 2 AS rank, total / 2 BETWEEN last - count AND last AS is_middle)"
+    placed = counts.join(shares, [key, "share"]).withColumn("last", last)
+    return placed.selectExpr(key, name, f"{place} AS place_{name}")
+
+
 def melt(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The cells of ``columns`` as rows of ``column_name`` and ``value``."""
     return rows.unpivot([], all_quoted(columns), "column_name", "value")

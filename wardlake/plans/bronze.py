@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.columns import first_true
 from wardlake.functions.numbers import finite
-from wardlake.operators.frames import never_broadcast, rows_not_in, union_all
+from wardlake.operators.frames import never_broadcast, union_all
 from wardlake.operators.lookup import Lookup
 from wardlake.sources.hospital import Sources
 from wardlake.sources.lake import Lake
@@ -20,17 +20,18 @@ MAX_LABEL_LENGTH, MAX_UNIT_LENGTH = 255, 50
 LOADER = "loader"
 
 # Time leads, so that the join on this key leaves new rows in time order for the write.
-EVENT_KEY = ("charttime", "subject_id", "itemid", "source_table")
+EVENT_KEY = ("charttime", "subject_id", "itemid")
 
 BRONZE = TableSpec(
     "bronze.clinical_parameters",
     f"""subject_id bigint, hadm_id bigint, stay_id bigint, charttime timestamp_ntz,
     storetime timestamp_ntz, itemid bigint, parameter_name string, value string, valuenum double,
     valueuom string, warning boolean, error boolean, source_table string, {LOADER} string""",
-    required=(*EVENT_KEY, "parameter_name"),
+    required=(*EVENT_KEY, "source_table", "parameter_name"),
     time="charttime",
     row_ids=True,
     quarantine=True,
+    in_arrival_order=True,
 )
 
 # Why bronze would not take a conformed event, or any event of an item.
@@ -105,8 +106,9 @@ def screen(events: DataFrame, source_table: str, dictionary: Lookup) -> DataFram
     )
 
 
-def screen_sources(sources: Sources, tables: Iterable[str] = EXTRACTS) -> DataFrame:
+def screen_sources(sources: Sources, tables: Collection[str] = EXTRACTS) -> DataFrame:
     """The screened events of the source ``tables``; repeated rows all stay."""
+    sources.check(*tables, *{EXTRACTS[name].dictionary for name in tables})
     return union_all(
         screen(sources.table(name), name, sources.dictionary(EXTRACTS[name].dictionary))
         for name in tables
@@ -126,18 +128,28 @@ def valid_events(sources: Sources) -> DataFrame:
 def unseen_rows(bronze: Table, screened: DataFrame, feed: str | None = None) -> DataFrame:
     """The screened rows whose patient, time, item and source bronze does not hold yet.
 
-    Repeats among them all stay, while a copy or correction of a stored key is left out. So is a
-    row that is already in the quarantine for the same reason. The rows of a ``feed`` do not keep
-    each other out, so that the result does not depend on how the feed is cut into batches.
+    Repeats among them all stay, while a copy or correction of a stored key is left out. A rejected
+    row has no key to go by: it is new unless the quarantine has as many copies of that very row.
+    The rows of a ``feed`` are offered only once and do not keep each other out, so that the result
+    does not depend on how the feed is cut into batches.
     """
     if not bronze.exists():
         return screened
-    known = bronze.read_near(screened, EVENT_KEY)
+    accepted, rejected = (screened.where(test(REJECT_REASON)) for test in (F.isnull, F.isnotnull))
+    known = bronze.read_period(screened)
     if feed:
         known = known.where(F.col(LOADER) != feed)
-    # Adaptive execution can split a hot key on the incoming side only; distinct does the other.
-    key = [*EVENT_KEY, REJECT_REASON]
-    return rows_not_in(screened, never_broadcast(known.select(key).distinct()), key)
+    else:
+        rejected = rejected.exceptAll(bronze.quarantined().select(rejected.columns))
+
+    def new_in(source_table: str) -> DataFrame:
+        own, key = F.col("source_table") == source_table, list(EVENT_KEY)
+        # Distinct shrinks a hot stored key. With the source among its columns it cannot share the
+        # join's shuffle, which leaves adaptive execution free to split a hot incoming key.
+        keys = known.where(own).select(*key, "source_table").distinct()
+        return accepted.where(own).join(never_broadcast(keys), key, "left_anti")
+
+    return union_all([rejected, *map(new_in, EXTRACTS)])
 
 
 def load_bronze(bronze: Table, screened: DataFrame, mark: Mark | None = None) -> None:
@@ -153,7 +165,6 @@ def bronze_load(spark: SparkSession, source_dir: str, lake_dir: str | None = Non
     makes a load safe to schedule and to retry.
     """
     sources, bronze = Sources(spark, source_dir), Lake.at(spark, lake_dir).table(BRONZE)
-    sources.check(*EXTRACTS)
     screened = screen_sources(sources)
     load_bronze(bronze, screened)
     load_bronze(bronze, screened)

@@ -1,62 +1,41 @@
-"""The four-hour configuration: an aggregate per concept, three levels of filling, and SOFA."""
+"""Gold from rules per concept: its own aggregate and valid range, and three levels of filling."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.concepts import COMPARED, VASOPRESSORS
-from wardlake.functions.columns import sum_of
+from wardlake.concepts import CATEGORIES, VASOPRESSORS
+from wardlake.functions.columns import all_quoted, sum_of
 from wardlake.functions.physiology import pao2_from_spo2
-from wardlake.functions.times import DAY, HOUR, seconds_between, window_start
+from wardlake.functions.times import DAY, HOUR, duration, seconds_between, window_start
 from wardlake.operators.impute import fill_with
-from wardlake.operators.reshape import WINDOW, pivot
-from wardlake.operators.scores import add_scores
+from wardlake.operators.report import Report
+from wardlake.operators.reshape import WINDOW, column_labels, pivot
+from wardlake.operators.scores import Score, add_scores, audit_scores
 from wardlake.operators.series import carry
 from wardlake.plans import sofa
+from wardlake.plans.gold_wide import GoldRun
 from wardlake.plans.readings import PATIENT_WINDOW, WINDOWS
+from wardlake.plans.settings import ConceptRule, ConceptSettings, settings_from, shipped_entries
 from wardlake.plans.silver import SILVER, silver_rows
 from wardlake.sources.hospital import Sources
 from wardlake.sources.lake import Lake
 from wardlake.sources.table import TableSpec
 
-WINDOW_LENGTH, WINDOW_OFFSET = 4 * HOUR, HOUR
-
-# The worst value of a window, or its total. Concepts that are not listed take the mean.
-WINDOW_METHODS = {
-    **dict.fromkeys(("gcs_total", "gcs_verbal", "gcs_motor", "gcs_eye"), "min"),
-    **dict.fromkeys(("pao2", "platelets"), "min"),
-    **dict.fromkeys(("creatinine", "bilirubin", "vent_mode", "vent_status", *VASOPRESSORS), "max"),
-    "urine": "sum",
-}
-
-# Concepts that keep their outliers.
-UNCHECKED = ("sodium",)
-
-# The concepts that are carried forward, and the normal values assumed until they are measured.
-NORMAL_VALUES = {
-    "sbp": 120.0,
-    "dbp": 70.0,
-    "mean_bp": 85.0,
-    "spo2": 96.0,
-    "temperature": 37.0,
-    "resp_rate": 16.0,
-    "gcs_total": 15.0,
-    "creatinine": 1.0,
-    "bilirubin": 0.8,
-    "pao2": 90.0,
-    "platelets": 200.0,
-    "fio2": 0.21,
-}
-
-# Amounts belong to their own window: none recorded means none.
-AMOUNTS = ("urine", *VASOPRESSORS)
-
-FOUR_HOURLY_SOFA = TableSpec("gold.sofa_four_hourly", time=WINDOW)
+FOUR_HOURLY = settings_from(shipped_entries("four_hourly_sofa"))
+WINDOW_LENGTH, WINDOW_OFFSET = map(duration, (FOUR_HOURLY.time_window, FOUR_HOURLY.window_offset))
+
+# The columns in which the four-hour configuration leaves no gap.
+_COMPLETE = (
+    *CATEGORIES["vitals"],
+    *("gcs_total", "creatinine", "bilirubin", "pao2", "platelets", "fio2", "urine"),
+    *VASOPRESSORS,
+    "ventilation",
+)
 
 _SOFA_ON_MEASURED_PRESSURE = replace(
     sofa.SOFA,
@@ -67,71 +46,81 @@ _SOFA_ON_MEASURED_PRESSURE = replace(
 )
 
 
-def aggregate_windows(
-    silver: DataFrame,
-    length: timedelta = WINDOW_LENGTH,
-    offset: timedelta = WINDOW_OFFSET,
-    methods: Mapping[str, str] = WINDOW_METHODS,
-) -> DataFrame:
+def aggregate_windows(silver: DataFrame, settings: ConceptSettings = FOUR_HOURLY) -> DataFrame:
     """Aggregate each concept's valid values per patient and window, and flag ``ventilation``.
 
     Values of the same time are not averaged first, so that volumes add up.
     """
-    concepts, concept = [*COMPARED, *VASOPRESSORS], F.col("concept_name")
-    valid = silver.where(concept.isin(concepts) & (~F.col("is_outlier") | concept.isin(*UNCHECKED)))
-    windowed = valid.withColumn(WINDOW, window_start("charttime", length, offset))
+    rules, concept = settings.concepts, F.col("concept_name")
+    is_valid = F.coalesce(*(F.when(concept == name, _in_range(rules[name])) for name in rules))
+    length, offset = duration(settings.time_window), duration(settings.window_offset)
+    start = window_start("charttime", length, offset)
+    valid = silver.where(concept.isin(*rules) & is_valid).withColumn(WINDOW, start)
+    methods = {name: rule.aggregate for name, rule in rules.items()}
+    windows = pivot(valid, PATIENT_WINDOW, list(rules), methods=methods)
+    if "ventilation" not in settings.calculated:
+        return windows
     ventilated = F.isnotnull("vent_mode") | (F.col("vent_status") > 0)
-    return pivot(windowed, PATIENT_WINDOW, concepts, methods=methods).withColumn(
-        "ventilation", F.when(ventilated, 1).otherwise(0)
-    )
+    return windows.withColumn("ventilation", F.when(ventilated, 1).otherwise(0))
 
 
-def fill_in_levels(
-    windows: DataFrame, normal_values: Mapping[str, float] = NORMAL_VALUES
-) -> DataFrame:
-    """Fill every gap: from related concepts, else from earlier windows, else as normal."""
+def fill_in_levels(windows: DataFrame, settings: ConceptSettings = FOUR_HOURLY) -> DataFrame:
+    """Fill the gaps: from related concepts, else from earlier windows, else as normal."""
+    estimates = {
+        "gcs_total": sum_of(["gcs_eye", "gcs_verbal", "gcs_motor"]),
+        "pao2": pao2_from_spo2(),
+    }
     estimated = windows.withColumns(
-        {
-            "gcs_total": F.coalesce("gcs_total", sum_of(["gcs_eye", "gcs_verbal", "gcs_motor"])),
-            "pao2": F.coalesce("pao2", pao2_from_spo2()),
-        }
-    ).select(*PATIENT_WINDOW, *normal_values, *AMOUNTS, "ventilation")
-    carried = carry(estimated, WINDOWS, list(normal_values))
-    return fill_with(carried, {**normal_values, **dict.fromkeys(AMOUNTS, 0.0)})
+        {name: F.coalesce(name, estimates[name]) for name in settings.estimates}
+    )
+    rules = {
+        name: settings.concepts.get(label, ConceptRule())
+        for name, label in column_labels(windows, PATIENT_WINDOW).items()
+    }
+    carried = carry(estimated, WINDOWS, [name for name, rule in rules.items() if rule.carry])
+    normal = {name: float(rule.normal) for name, rule in rules.items() if rule.normal is not None}
+    return fill_with(carried, normal)
 
 
-def score_windows(filled: DataFrame) -> DataFrame:
-    """Add the P/F ratio, the last day's urine, the hours since the first window, and SOFA."""
+def score_windows(
+    filled: DataFrame, settings: ConceptSettings = FOUR_HOURLY, report: Report | None = None
+) -> DataFrame:
+    """Add the calculated concepts that are switched on, and keep the wanted columns."""
     last_day = WINDOWS.within(timedelta(seconds=1) - DAY, timedelta(0))
     elapsed = seconds_between(F.min(WINDOW).over(WINDOWS.in_order()), WINDOW)
-    derived = filled.withColumns(
-        {
-            "pf_ratio": F.try_divide("pao2", "fio2"),
-            "urine_24h": F.sum("urine").over(last_day),
-            "los_hours": F.floor(elapsed / HOUR.total_seconds()),
-        }
-    )
-    return add_scores(derived, [_SOFA_ON_MEASURED_PRESSURE]).select(
-        *PATIENT_WINDOW,
-        "mean_bp",
-        "platelets",
-        "gcs_total",
-        "bilirubin",
-        "creatinine",
-        "ventilation",
-        "pf_ratio",
-        "urine_24h",
-        "los_hours",
-        *sofa.SOFA.component_columns,
-        sofa.SOFA.name,
-    )
+    formulas = {
+        "pf_ratio": F.try_divide("pao2", "fio2"),
+        "urine_24h": F.sum("urine").over(last_day),
+        "los_hours": F.floor(elapsed / HOUR.total_seconds()),
+    }
+    derived = filled.withColumns({n: formulas[n] for n in settings.calculated if n in formulas})
+    scored = add_scores(derived, _scores(settings), report)
+    if settings.columns is None:
+        return scored
+    calculated = scored.columns[len(PATIENT_WINDOW) + len(settings.concepts) :]
+    return scored.select(all_quoted([*PATIENT_WINDOW, *settings.columns, *calculated]))
 
 
 def four_hourly_scores(silver: DataFrame) -> DataFrame:
-    """All stages of the configuration, from silver rows to scores."""
+    """All stages of the four-hour configuration, from silver rows to scores."""
     return score_windows(fill_in_levels(aggregate_windows(silver)))
 
 
+def run_concept_gold(
+    lake: Lake,
+    settings: ConceptSettings,
+    silver: DataFrame | None = None,
+    save_mode: str = "replace",
+) -> GoldRun:
+    """Run all stages on ``silver``, or else the lake's; save the result and audit any score."""
+    silver, report = lake.table(SILVER).read() if silver is None else silver, Report()
+    filled = fill_in_levels(aggregate_windows(silver, settings), settings)
+    table = lake.table(TableSpec(settings.output_table, time=WINDOW))
+    table.save(score_windows(filled, settings, report), save_mode)
+    audit_scores(table.read(), _scores(settings), report)
+    return GoldRun(table.read(), report)
+
+
 def resample_per_concept(spark: SparkSession, source_dir: str) -> DataFrame:
     """Four-hour windows from 01:00 on, with each concept's worst value, mean or total."""
     return aggregate_windows(silver_rows(Sources(spark, source_dir)))
@@ -139,17 +128,38 @@ def resample_per_concept(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def impute_cascade(spark: SparkSession, source_dir: str) -> DataFrame:
     """The four-hour windows without any gap, for consumers that cannot take a null."""
-    return fill_in_levels(resample_per_concept(spark, source_dir))
+    filled = fill_in_levels(resample_per_concept(spark, source_dir))
+    return filled.select(*PATIENT_WINDOW, *_COMPLETE)
 
 
 def preset_4h_cascade(
     spark: SparkSession, source_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Run the whole four-hour configuration on silver, and store its scores as a gold table.
+    """Run the whole four-hour configuration on silver, and store its scores as a gold table."""
+    return gold_concept_settings_run(spark, source_dir, lake_dir, FOUR_HOURLY)
+
+
+def gold_concept_settings_run(
+    spark: SparkSession,
+    source_dir: str,
+    lake_dir: str | None = None,
+    settings: ConceptSettings | None = None,
+) -> DataFrame:
+    """Store the gold table of a settings file with rules per concept; by default a six-hour one.
 
     If the lake holds no silver table, its rows are derived from the sources on the way.
     """
-    silver, table = map(Lake.at(spark, lake_dir).table, (SILVER, FOUR_HOURLY_SOFA))
-    rows = silver.read() if silver.exists() else silver_rows(Sources(spark, source_dir))
-    table.replace(four_hourly_scores(rows))
-    return table.read()
+    settings = settings or settings_from(shipped_entries("six_hourly_overview"))
+    lake = Lake.at(spark, lake_dir)
+    silver = None if lake.table(SILVER).exists() else silver_rows(Sources(spark, source_dir))
+    return run_concept_gold(lake, settings, silver).rows
+
+
+def _in_range(rule: ConceptRule) -> Column:
+    if rule.valid_range == "limits":
+        return ~F.col("is_outlier")
+    return F.col("value").between(*rule.valid_range) if rule.valid_range else F.lit(True)
+
+
+def _scores(settings: ConceptSettings) -> list[Score]:
+    return [_SOFA_ON_MEASURED_PRESSURE] if sofa.SOFA.name in settings.calculated else []

@@ -72,3 +72,21 @@ FROM (
            date_diff('hour', min(time_window) OVER (PARTITION BY subject_id), time_window)
                AS los_hours
     FROM windows w)"""
+
+_SIX_HOUR_WINDOWS = f"""
+SELECT subject_id,
+       time_bucket(INTERVAL 6 HOUR, charttime, TIMESTAMP '1970-01-01 02:00:00') AS time_window,
+       {_cells("max", "heart_rate creatinine")}, {_cells("min", "mean_bp gcs_total")},
+       {_cells("avg", "spo2")}, {_cells("sum", "urine norepinephrine")}
+FROM ({SILVER_ROWS})
+JOIN (VALUES ('heart_rate', 20, 250), ('mean_bp', 50, 160), ('spo2', 70, 100), ('gcs_total', 3, 15),
+             ('creatinine', 0.1, 25), ('urine', 0, 2000), ('norepinephrine', NULL, NULL)
+     ) ranges (concept_name, low, high) USING (concept_name)
+WHERE low IS NULL OR value BETWEEN low AND high
+GROUP BY ALL"""
+
+SIX_HOURLY_OVERVIEW = f"""
+SELECT subject_id, time_window, coalesce(heart_rate, 80) AS heart_rate,
+       coalesce(mean_bp, 90) AS mean_bp, spo2, coalesce(gcs_total, 15) AS gcs_total, creatinine,
+       {each(["urine", "norepinephrine"], "coalesce({}, 0)")}
+FROM ({carried(_SIX_HOUR_WINDOWS, ["heart_rate", "mean_bp", "creatinine"])})"""

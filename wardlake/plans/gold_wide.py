@@ -17,15 +17,18 @@ from wardlake.operators.formulas import Formula, apply_formulas
 from wardlake.operators.impute import impute
 from wardlake.operators.report import Report
 from wardlake.operators.reshape import WINDOW, pivot, resample
-from wardlake.operators.scores import add_scores
+from wardlake.operators.scores import add_scores, audit_scores
 from wardlake.operators.series import Series
+from wardlake.plans.readings import PATIENT_INSTANT, PATIENT_WINDOW
 from wardlake.plans.settings import Aggregation, GoldSettings, Imputation, Pivot, Stages
 from wardlake.plans.silver import silver_rows
-from wardlake.session import materialize
+from wardlake.session import store
 from wardlake.sources.hospital import Sources
 from wardlake.sources.lake import Lake
 from wardlake.sources.table import ID, LOAD_NO, TableSpec
 
+WIDE_GOLD = TableSpec(GoldSettings.output_table, key=PATIENT_WINDOW, time=WINDOW)
+
 MEAN_PRESSURE = Formula("map_calc", "(sbp + 2 * dbp) / 3", ("sbp", "dbp"))
 SHOCK_INDEX = Formula("shock_index", "heart_rate / sbp", ("heart_rate", "sbp"))
 
@@ -66,21 +69,28 @@ def run_gold(
     """Run the gold job on ``rows``, or else on the settings' query or table.
 
     A query sees the lake's tables, ``views`` and Spark's catalog. With a ``save_mode`` the result
-    is saved to the settings' output table, and the rows returned are that table's.
+    is saved to the settings' output table, and the rows returned are that table's. A run that
+    scores also audits its inputs and totals; warnings are logged and reported, and change no row.
     """
     if rows is None and settings.input_query:
         rows = lake.sql(settings.input_query, views)
     elif rows is None:
         rows = lake.table(settings.input_table).read()
-    gold, report = build_gold(rows, settings)
-    return GoldRun(save_gold(lake, settings, gold, save_mode) if save_mode else gold, report)
+    run = build_gold(rows, settings)
+    if save_mode or settings.active_scores:
+        return publish_gold(lake, settings, run, save_mode)
+    return run
 
 
-def save_gold(lake: Lake, settings: GoldSettings, gold: DataFrame, mode: str) -> DataFrame:
-    """Save ``gold`` to the settings' output table, and return that table's rows."""
-    table = lake.table(TableSpec(settings.output_table, time=_time_column(gold)))
-    table.save(gold, mode)
-    return table.read()
+def publish_gold(lake: Lake, settings: GoldSettings, run: GoldRun, mode: str | None) -> GoldRun:
+    """Compute a run once, into its output table or else a scratch folder, and audit its rows."""
+    own = rows = run.rows if mode in ("fail", "replace") else store(run.rows)
+    if mode:
+        table = lake.table(_output_spec(settings, rows))
+        table.save(rows, mode)
+        rows = table.read()
+    audit_scores(own if mode == "append" else rows, settings.active_scores, run.report)
+    return GoldRun(rows, run.report)
 
 
 def build_gold(rows: DataFrame, settings: GoldSettings) -> GoldRun:
@@ -100,7 +110,7 @@ def build_each(rows: DataFrame, variants: Mapping[str, GoldSettings]) -> dict[st
         first = shapes.index(shape)
         if first not in widened:
             wide = _widen(rows, settings)
-            widened[first] = materialize(wide) if shapes.count(shape) > 1 else wide
+            widened[first] = store(wide) if shapes.count(shape) > 1 else wide
         runs[name] = _finish(widened[first], settings)
     return runs
 
@@ -114,6 +124,15 @@ def gold_configured_run(
     return run_gold(lake, HALF_HOURLY_CIRCULATION, views=views, save_mode="replace").rows
 
 
+def _output_spec(settings: GoldSettings, gold: DataFrame) -> TableSpec:
+    """The table that the layers maintain keeps its key, as long as it is by patient and window."""
+    stages, index = settings.stages, tuple(settings.pivot.index_cols)
+    by_window = stages.pivot_data and stages.aggregate_data and index == PATIENT_INSTANT
+    if by_window and settings.output_table == WIDE_GOLD.name:
+        return WIDE_GOLD
+    return TableSpec(settings.output_table, time=_time_column(gold))
+
+
 def _widen(rows: DataFrame, settings: GoldSettings) -> DataFrame:
     rows, shape = _with_typed_time(rows), settings.pivot
     if not settings.stages.pivot_data:
@@ -143,7 +162,7 @@ def _finish(rows: DataFrame, settings: GoldSettings) -> GoldRun:
         rows = apply_formulas(rows, settings.formulas, report)
     if stages.calculate_clinical_scores:
         read_twice = any(score.ignore_empty for score in settings.scores)
-        rows = add_scores(materialize(rows) if read_twice else rows, settings.scores, report)
+        rows = add_scores(store(rows) if read_twice else rows, settings.scores, report)
     return GoldRun(rows, report)
 
 
@@ -165,7 +184,7 @@ def _fill(
     columns = [name for name in measures if name not in groups]
     for series, method in steps:
         read_twice = not series.windowed and method in ("mean", "median")
-        rows = materialize(rows) if read_twice else rows
+        rows = store(rows) if read_twice else rows
         rows = impute(rows, series, columns, method, how.constant_value)
     return rows
 

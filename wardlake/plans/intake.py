@@ -35,8 +35,10 @@ def import_csv(
 ) -> Table:
     """Load the plain and gzipped CSV files under ``folder`` as the typed table ``source.<name>``.
 
-    ``header`` names the files' columns if they are not the table's own; further ones are dropped
-    and absent ones are null. Bad lines go to the table's quarantine with their file and a reason.
+    Each file is read by its own header. Where the files lack some of the table's columns, which are
+    then null, ``header`` must name those that they have. Bad lines go to the table's quarantine
+    with their file and a reason.
+
     With ``strict``, the first bad line stops the load instead, and nothing is published. A rerun
     replaces the table.
     """

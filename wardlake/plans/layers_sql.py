@@ -5,19 +5,22 @@ from wardlake.plans.bronze_sql import BRONZE_ROWS
 from wardlake.plans.presets_sql import DEFAULT_GOLD
 from wardlake.plans.silver_sql import SILVER_ROWS
 
+# Each table's time column and rows.
+STORED_TABLES = {
+    "clinical_parameters": ("charttime", BRONZE_ROWS),
+    "standardized_parameters": ("charttime", SILVER_ROWS),
+    "imputed_parameters": ("window_start", gold_long_sql.FILLED_HOURS),
+    "derived_parameters": ("window_start", gold_long_sql.DERIVED_PARAMETERS),
+    "temporal_aggregations": ("window_start", gold_long_sql.DAILY_STATISTICS),
+    "clinical_scores": ("window_start", gold_long_sql.COMPLETE_CASE_SOFA),
+    "gold_parameters": ("time_window", DEFAULT_GOLD),
+}
+
 TABLE_SUMMARIES = " UNION ALL ".join(
     f"""
     SELECT '{name}' AS table_name, count(*) AS row_count,
            count(DISTINCT subject_id) AS patient_count, min({time}) AS first_time,
            max({time}) AS last_time
     FROM ({rows})"""
-    for name, time, rows in [
-        ("clinical_parameters", "charttime", BRONZE_ROWS),
-        ("standardized_parameters", "charttime", SILVER_ROWS),
-        ("imputed_parameters", "window_start", gold_long_sql.FILLED_HOURS),
-        ("derived_parameters", "window_start", gold_long_sql.DERIVED_PARAMETERS),
-        ("temporal_aggregations", "window_start", gold_long_sql.DAILY_STATISTICS),
-        ("clinical_scores", "window_start", gold_long_sql.COMPLETE_CASE_SOFA),
-        ("gold_parameters", "time_window", DEFAULT_GOLD),
-    ]
+    for name, (time, rows) in STORED_TABLES.items()
 )

@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlake import concepts
 from wardlake.operators.formulas import Formula
+from wardlake.operators.frames import literal_rows
+from wardlake.operators.report import CHECK_COLUMNS
 from wardlake.operators.scores import Component, Score
 from wardlake.plans import sofa
 from wardlake.plans.gold_wide import MEAN_PRESSURE, run_gold
 from wardlake.plans.settings import Aggregation, GoldSettings, Imputation, Pivot
-from wardlake.plans.silver import ensure_silver, silver_clean
+from wardlake.plans.silver import ensure_silver, silver_clean, silver_rows
 from wardlake.sources.hospital import Sources
 from wardlake.sources.lake import Lake
 
@@ -94,6 +96,23 @@ DAILY_LAST = GoldSettings(
     scores=(_INVERTED,),
 )
 
+# A user's variant: it mends the cardiovascular bands, and asks for an input that it does not have.
+TWO_HOURLY_DRAFT = replace(
+    HOURLY_LOCF,
+    output_table="gold.sofa_two_hourly",
+    aggregation=Aggregation("2h"),
+    scores=(
+        replace(
+            _FIVE_ORGANS,
+            components=(
+                *_FIVE_ORGANS.components[:-1],
+                sofa.CARDIOVASCULAR,
+                Component("metabolic", "lactate", (2, 4), (0, 1, 2), "ascending"),
+            ),
+        ),
+    ),
+)
+
 COMPARED_METHODS = {
     "hourly_locf": HOURLY_LOCF,
     "daily_median": DAILY_MEDIAN,
@@ -133,6 +152,22 @@ def preset_daily_last(
     return _run_on_clean_silver(DAILY_LAST, spark, source_dir, lake_dir)
 
 
+def gold_run_warnings(
+    spark: SparkSession,
+    source_dir: str,
+    lake_dir: str | None = None,
+    settings: GoldSettings = TWO_HOURLY_DRAFT,
+) -> DataFrame:
+    """Save a gold run on all of silver, outliers included, and return the checks in its report.
+
+    There is a row for each component's input and for the total, so that a skipped component, a
+    wrong unit or a run of very high scores is seen before anyone relies on the table.
+    """
+    silver = silver_rows(Sources(spark, source_dir))
+    run = run_gold(Lake.at(spark, lake_dir), settings, silver, save_mode="replace")
+    return literal_rows(spark, run.report.checks, CHECK_COLUMNS)
+
+
 def _run_on_clean_silver(
     settings: GoldSettings, spark: SparkSession, source_dir: str, lake_dir: str | None
 ) -> DataFrame:

@@ -49,3 +49,30 @@ SELECT *, pao2 / 0.21 AS pf_ratio,
        sofa_score_respiratory + sofa_score_cardiovascular + sofa_score_coagulation
            + sofa_score_cns + sofa_score_liver + sofa_score_renal AS sofa_score
 FROM ({carried(resampled(CLEAN_SILVER_ROWS, COMPARED, window=CALENDAR_DAY), COMPARED)})"""
+
+_TWO_HOURS = "time_bucket(INTERVAL 2 HOUR, charttime, TIMESTAMP '1970-01-01')"
+_CHECKS = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS check_name, count(x) AS n_values, min(x) AS min_value, max(x) AS max_value,
+           count(*) FILTER (round(x, 9) {flagged}) AS n_flagged
+    FROM (SELECT {value}::DOUBLE AS x FROM gold)"""
+    for name, value, flagged in [
+        ("respiratory", "pf_ratio", "> 1000"),
+        ("coagulation", "platelets", "> 1000"),
+        ("liver", "bilirubin", "> 50"),
+        ("renal", "creatinine", "> 20"),
+        ("cns", "gcs_total", "NOT BETWEEN 3 AND 15"),
+        ("cardiovascular", "map_calc", "> 200"),
+        ("metabolic", "NULL", "> 0"),
+        ("sofa_score", "total", "> 15"),
+    ]
+)
+
+CHECKS_OF_TWO_HOURLY_GOLD = f"""
+WITH gold AS (
+    SELECT *, pao2 / 0.21 AS pf_ratio, (sbp + 2 * dbp) / 3 AS map_calc,
+           {points("pf_ratio", "<", 400, 300, 200, 100)} + {points("map_calc", "<", 70, 65)}
+               + {COAGULATION_POINTS} + {LIVER_POINTS} + {RENAL_POINTS} + {CNS_POINTS} AS total
+    FROM ({carried(resampled(SILVER_ROWS, COMPARED, window=_TWO_HOURS), COMPARED)}))
+SELECT *, if(n_values = 0, 'skipped', if(n_flagged > 0, 'warning', 'ok')) AS status
+FROM ({_CHECKS})"""

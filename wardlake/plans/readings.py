@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.columns import column
 from wardlake.functions.numbers import is_finite
-from wardlake.functions.times import HOUR
+from wardlake.functions.times import HOUR, window_start
 from wardlake.operators.frames import union_labelled
 from wardlake.operators.lookup import Lookup
-from wardlake.operators.reshape import MAX_PIVOT_COLUMNS, WINDOW, pivot, resample
+from wardlake.operators.reshape import WINDOW, pivot, resample
 from wardlake.operators.series import Series
 from wardlake.sources.hospital import Sources
 
@@ -27,7 +27,7 @@ WINDOWS = Series(PATIENT, WINDOW, windowed=True)
 
 def measured_events(sources: Sources, tables: Sequence[str] = MEASURED_TABLES) -> DataFrame:
     """All bedside and laboratory events, with the name of their ``source_table``."""
-    return union_labelled({name: sources.table(name) for name in tables}, "source_table")
+    return union_labelled(dict(zip(tables, sources.check(*tables))), "source_table")
 
 
 def outside_limits(value: Column | str) -> Column:
@@ -83,9 +83,10 @@ def hourly_means(long_rows: DataFrame, concepts: Sequence[str]) -> DataFrame:
     return resample(instants, PATIENT, "charttime", instants.columns[len(PATIENT_INSTANT) :], HOUR)
 
 
-def concept_ids(vocabulary: Lookup) -> dict[str, int]:
-    """Every concept name, in order, with its smallest id; they must be few enough to pivot on."""
-    found = vocabulary.rows.groupBy("concept_name").min("concept_id").take(MAX_PIVOT_COLUMNS + 1)
-    if len(found) > MAX_PIVOT_COLUMNS:
-        raise ValueError(f"Over {MAX_PIVOT_COLUMNS} concepts are too many for a wide table")
-    return dict(sorted(found))
+def long_hourly_means(long_rows: DataFrame) -> DataFrame:
+    """``hourly_means`` as one row per patient, hour and concept, for any number of concepts."""
+    mean = F.avg("value").alias("value")
+    usable = long_rows.where(is_finite("value"))
+    instants = usable.groupBy(*PATIENT_INSTANT, "concept_name").agg(mean)
+    hour = window_start("charttime", HOUR).alias(WINDOW)
+    return instants.groupBy(*PATIENT, hour, "concept_name").agg(mean)

@@ -19,7 +19,7 @@ from wardlake.plans.sofa import SOFA, score_hours
 from wardlake.session import materialize
 from wardlake.sources.table import Mark, Table, TableSpec
 
-LIVE_SOFA = TableSpec("gold.sofa_live", key=PATIENT_WINDOW, time=WINDOW)
+LIVE_SOFA = TableSpec("gold.sofa_live", key=PATIENT_WINDOW, clustered_by="subject_id")
 
 _OBSERVED = "observed"
 

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.concepts import CORE
-from wardlake.functions.columns import quoted
 from wardlake.functions.times import DAY, HOUR
-from wardlake.operators.frames import literal_rows, union_labelled
-from wardlake.operators.reshape import column_labels, pivot, resample
+from wardlake.operators.frames import union_labelled
+from wardlake.operators.reshape import pivot, resample, unfold
 from wardlake.plans.readings import PATIENT, PATIENT_INSTANT, by_instant, hourly_means, readings
 from wardlake.sources.hospital import Sources
 from wardlake.sources.lake import Lake
@@ -40,19 +39,14 @@ def pivot_discovered_columns(
 
 def profile_columns(wide: DataFrame) -> DataFrame:
     """The label, filled and empty cells and mean of each column of a table by patient and time."""
-    profiles = [
-        F.struct(
-            F.lit(label).alias("label"),
-            F.count(quoted(name)).alias("filled_cells"),
-            F.count_if(F.isnull(quoted(name))).alias("empty_cells"),
-            F.avg(quoted(name)).alias("mean_value"),
-        )
-        for name, label in column_labels(wide, PATIENT_INSTANT).items()
-    ]
-    if not profiles:
-        schema = "label string, filled_cells bigint, empty_cells bigint, mean_value double"
-        return literal_rows(wide.sparkSession, [], schema)
-    return wide.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    rows = wide.agg(F.count("*")).scalar()
+    return (
+        unfold(wide, PATIENT_INSTANT)
+        .groupBy(F.col("concept_name").alias("label"))
+        .agg(F.count("*").alias("filled_cells"), F.avg("value").alias("mean_value"))
+        .withColumn("empty_cells", rows - F.col("filled_cells"))
+        .select("label", "filled_cells", "empty_cells", "mean_value")
+    )
 
 
 def resample_mean(spark: SparkSession, source_dir: str) -> DataFrame:

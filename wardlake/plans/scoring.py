@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardlake.concepts import ALIASES, CORE
 from wardlake.operators.formulas import Formula, apply_formulas
@@ -16,6 +17,7 @@ from wardlake.plans.gold_wide import MEAN_PRESSURE, SHOCK_INDEX
 from wardlake.plans.presets import STRICT_CNS, STRICT_LIVER, STRICT_RENAL
 from wardlake.plans.readings import PATIENT_WINDOW, hourly_means, readings
 from wardlake.plans.resampling import resample_mean
+from wardlake.session import store
 from wardlake.sources.hospital import Sources
 
 # The last formula applies only to a table that has lactate.
@@ -85,10 +87,19 @@ def score_custom_bands(
     return add_scores(resample_mean(spark, source_dir), scores, report).drop(*CORE)
 
 
-def score_valid_range(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Score unfiltered hours, where an impossible coma total gives no score, not a wrong one."""
+def score_valid_range(
+    spark: SparkSession, source_dir: str, report: Report | None = None
+) -> DataFrame:
+    """Score unfiltered hours, where an impossible coma total gives no score, not a wrong one.
+
+    A component without any input gets no column when scored; it is shown here as null.
+    """
+    score = RANGE_CHECKED_SCORE
     hours = _unfiltered_hours(spark, source_dir, ["gcs_total", "platelets"])
-    return add_scores(hours, [RANGE_CHECKED_SCORE])
+    scored = add_scores(store(hours), [score], report)
+    skipped = [name for name in score.component_columns if name not in scored.columns]
+    shown = scored.withColumns(dict.fromkeys(skipped, F.lit(None).cast("int")))
+    return shown.select(*hours.columns, *score.component_columns, score.name)
 
 
 def score_foreign_table(

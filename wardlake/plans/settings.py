@@ -7,12 +7,14 @@ import logging
 import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from importlib import resources
 from pathlib import Path
 from typing import Any
 
 from wardlake.concepts import ALIASES, GCS_RANGE
 from wardlake.functions.columns import quoted
 from wardlake.operators.formulas import Formula
+from wardlake.operators.report import UnusableSetting
 from wardlake.operators.scores import Component, Score
 
 logger = logging.getLogger(__name__)
@@ -77,6 +79,64 @@ class GoldSettings:
     scores: Sequence[Score] = ()
     strict: bool = False
 
+    @property
+    def active_scores(self) -> Sequence[Score]:
+        """The scores, unless their stage is switched off."""
+        return self.scores if self.stages.calculate_clinical_scores else ()
+
+
+@dataclass(frozen=True)
+class ConceptRule:
+    """How one concept is aggregated and filled.
+
+    Values strictly outside ``valid_range`` are dropped; ``"limits"`` stands for silver's own. A gap
+    takes the latest earlier value if the concept is to ``carry``, and then the ``normal`` one.
+    """
+
+    aggregate: str = "mean"
+    valid_range: Sequence[float] | str | None = None
+    carry: bool = False
+    normal: float | None = None
+
+
+# What can be estimated where it is missing, or calculated, and from which concepts.
+ESTIMATES = {
+    "gcs_total": ("gcs_total", "gcs_eye", "gcs_verbal", "gcs_motor"),
+    "pao2": ("pao2", "spo2"),
+}
+CALCULATIONS = {
+    "ventilation": ("vent_mode", "vent_status"),
+    "pf_ratio": ("pao2", "fio2"),
+    "urine_24h": ("urine",),
+    "los_hours": (),
+    "sofa_score": (),
+}
+
+
+@dataclass(frozen=True)
+class ConceptSettings:
+    """A gold run in which each of the ``concepts`` has a rule of its own.
+
+    ``estimates`` and ``calculated`` switch on entries of ``ESTIMATES`` and ``CALCULATIONS``. The
+    table has the concepts listed as ``columns``, by default all, and then the calculated ones.
+    """
+
+    concepts: Mapping[str, ConceptRule]
+    time_window: str = "1H"
+    window_offset: str = "0s"
+    estimates: Sequence[str] = ()
+    calculated: Sequence[str] = ()
+    columns: Sequence[str] | None = None
+    output_table: str = "gold.concept_windows"
+
+    def __post_init__(self) -> None:
+        for chosen, offered in ((self.estimates, ESTIMATES), (self.calculated, CALCULATIONS)):
+            for name in chosen:
+                if name not in offered:
+                    raise UnusableSetting(f"{name} is not one of {', '.join(offered)}")
+                if not set(offered[name]) <= set(self.concepts):
+                    raise UnusableSetting(f"{name} needs the concepts {', '.join(offered[name])}")
+
 
 _SECTIONS = {"pivot": Pivot, "aggregation": Aggregation, "imputation": Imputation}
 _DEFAULT_LAYERS = {"input_table": "silver", "output_table": "gold"}
@@ -90,7 +150,7 @@ _COMPONENT_DEFAULTS = {
 }
 
 
-def load_settings(path: str | Path) -> GoldSettings:
+def load_settings(path: str | Path) -> GoldSettings | ConceptSettings:
     """Read settings from a local file."""
     return settings_from(read_entries(path))
 
@@ -107,8 +167,21 @@ def read_entries(path: str | Path) -> dict[str, Any]:
     return yaml.safe_load(text) or {}
 
 
-def settings_from(entries: Mapping[str, Any]) -> GoldSettings:
+def shipped_entries(name: str) -> dict[str, Any]:
+    """The content of one of the settings files that come with the library."""
+    file = resources.files(__package__) / "configurations" / f"{name}.json"
+    return json.loads(file.read_text(encoding="utf-8"))
+
+
+def settings_from(entries: Mapping[str, Any]) -> GoldSettings | ConceptSettings:
     """Settings from the entries of a file. Keys that mean nothing here are logged and ignored."""
+    if "concepts" in entries:
+        rules = {
+            name: ConceptRule(**_known(rule or {}, ConceptRule.__annotations__))
+            for name, rule in entries["concepts"].items()
+        }
+        options = _known({**entries, "concepts": rules}, ConceptSettings.__annotations__)
+        return ConceptSettings(**options)
     switches = Stages.__annotations__
     lists = ("derived_parameters", "clinical_scores")
     entries = _known(entries, [*_DEFAULT_LAYERS, *_PLAIN_KEYS, *_SECTIONS, *switches, *lists])

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from wardlake.concepts import COMPARED
 from wardlake.operators.lookup import Lookup
-from wardlake.plans.bronze import BRONZE, load_bronze, screen_sources, valid_events
+from wardlake.plans.bronze import BRONZE, EXTRACTS, load_bronze, screen_sources, valid_events
 from wardlake.plans.readings import outside_limits
 from wardlake.sources.hospital import Sources
 from wardlake.sources.lake import Lake
-from wardlake.sources.table import LOAD_NO, Mark, Table, TableSpec
+from wardlake.sources.table import Mark, Table, TableSpec
 
 SILVER = TableSpec(
     "silver.standardized_parameters",
@@ -24,6 +24,7 @@ SILVER = TableSpec(
     required=("subject_id", "charttime", "concept_id", "concept_name", "source_itemid"),
     time="charttime",
     row_ids=True,
+    in_arrival_order=True,
 )
 
 
@@ -80,7 +81,7 @@ def standardize(
 
 def silver_rows(sources: Sources) -> DataFrame:
     """Silver straight from the sources, without storing either layer."""
-    sources.load_lookups()
+    sources.load_lookups(*EXTRACTS)
     return standardize(valid_events(sources), sources.vocabulary)
 
 
@@ -90,20 +91,16 @@ def clean(silver: DataFrame, concepts: Sequence[str] = COMPARED) -> DataFrame:
 
 
 def update_silver(bronze: Table, silver: Table, vocabulary: Lookup) -> None:
-    """Standardize the bronze loads that silver has not seen yet."""
-    seen, latest = silver.progress(bronze.spec.name), bronze.last_change()
-    if seen is None or seen < bronze.last_replacement():
-        rebuild_silver(bronze, silver, vocabulary)
-    elif seen < latest:
-        loads = bronze.read(lineage=True).where(F.col(LOAD_NO).between(seen + 1, latest))
-        silver.append(standardize(loads, vocabulary), Mark(bronze.spec.name, latest))
-
+    """Standardize the bronze loads that silver has not seen yet.
 
-def rebuild_silver(bronze: Table, silver: Table, vocabulary: Lookup) -> None:
-    """Standardize all of bronze anew, as is needed after the lookups have changed."""
-    latest = bronze.last_change()
-    loads = bronze.read(lineage=True).where(F.col(LOAD_NO) <= latest)
-    silver.replace(standardize(loads, vocabulary), Mark(bronze.spec.name, latest))
+    Silver records the mapping and limits that it was made under, and is rebuilt if they differ.
+    """
+    mark = Mark(f"{bronze.spec.name} under {vocabulary.fingerprint()}", bronze.last_change())
+    seen = silver.progress(mark.source)
+    if seen is None or seen < bronze.last_replacement():
+        silver.replace(standardize(bronze.read_loads(0, mark.number), vocabulary), mark)
+    elif seen < mark.number:
+        silver.append(standardize(bronze.read_loads(seen, mark.number), vocabulary), mark)
 
 
 def ensure_silver(sources: Sources, lake: Lake) -> Table:
@@ -120,7 +117,7 @@ def silver_standardize(
     """Bring bronze and then silver up to date, and return the stored silver rows."""
     sources, lake = Sources(spark, source_dir), Lake.at(spark, lake_dir)
     bronze, silver = lake.table(BRONZE), lake.table(SILVER)
-    sources.load_lookups()
+    sources.load_lookups(*EXTRACTS)
     load_bronze(bronze, screen_sources(sources))
     update_silver(bronze, silver, sources.vocabulary)
     return silver.read()

@@ -1,7 +1,7 @@
 """DuckDB SQL for the silver rows."""
 
 from wardlake.concepts import COMPARED
-from wardlake.plans.bronze_sql import BRONZE_ROWS
+from wardlake.plans.bronze_sql import BRONZE_ROWS, JUDGED_SOURCE_ROWS
 from wardlake.plans.readings_sql import among
 
 IN_FAHRENHEIT = "itemid = 223762 AND valueuom = '°F'"
@@ -29,3 +29,23 @@ def standardized(
 SILVER_ROWS = standardized()
 PLAUSIBLE_SILVER_ROWS = f"SELECT * FROM ({SILVER_ROWS}) WHERE NOT is_outlier"
 CLEAN_SILVER_ROWS = among(PLAUSIBLE_SILVER_ROWS, COMPARED)
+
+_SELECTED_EVENTS = f"""
+SELECT * FROM ({JUDGED_SOURCE_ROWS})
+WHERE NOT refused AND CASE source_table
+    WHEN 'chartevents' THEN itemid IN (220045, 220050, 220179, 223761, 223762, 290102, 290103)
+    WHEN 'labevents' THEN itemid IN (50971, 51222, 59001)
+    WHEN 'inputevents' THEN itemid = 290201
+    ELSE itemid IN (290301, 290302) END"""
+
+SILVER_OF_SAMPLE_SELECTION = f"""
+WITH concepts (items, concept_id, name, min_value, max_value) AS (VALUES
+    ([220045], 101, 'pulse', 20, 250), ([220050, 220179], 102, 'systolic', 60, 230),
+    ([223761, 223762], 103, 'temperature', 32, 43), ([290102], 104, 'weight', 25, 300),
+    ([51222], 105, 'lactate', 0.2, 25), ([59001], 106, 'chloride', 70, 140),
+    ([290201, 290202], 107, 'infusion', NULL, NULL), ([290301, 290302], 108, 'drainage', 0, 2000)),
+mapped AS (
+    SELECT unnest(items) AS source_itemid, concept_id::BIGINT AS target_concept_id,
+           name AS target_concept_name
+    FROM concepts)
+{standardized(_SELECTED_EVENTS, "mapped", "concepts")}"""

@@ -15,16 +15,16 @@ from wardlake.functions.columns import all_quoted, column
 from wardlake.functions.numbers import snap_to_zero
 from wardlake.operators.frames import literal_rows, union_labelled
 from wardlake.operators.impute import impute
-from wardlake.operators.reshape import WINDOW, unfold
+from wardlake.operators.reshape import WINDOW
 from wardlake.operators.series import Series
 from wardlake.operators.statistics import describe
-from wardlake.plans.gold_wide import build_each, save_gold
+from wardlake.plans.gold_wide import build_each, publish_gold
 from wardlake.plans.presets import COMPARED_METHODS, DAILY_MEDIAN, HOURLY_LOCF
-from wardlake.plans.readings import PATIENT_WINDOW, WINDOWS, concept_ids, hourly_means, readings
+from wardlake.plans.readings import PATIENT_WINDOW, WINDOWS, long_hourly_means, readings
 from wardlake.plans.settings import GoldSettings
 from wardlake.plans.silver import silver_clean
 from wardlake.plans.sofa import SOFA, hourly_inputs, score_filled, score_hours
-from wardlake.session import materialize, side_by_side
+from wardlake.session import side_by_side
 from wardlake.sources.csv_files import export_csv
 from wardlake.sources.hospital import Sources
 from wardlake.sources.lake import Lake
@@ -44,8 +44,8 @@ def compare(
     runs = build_each(silver, methods)
 
     def publish(name: str) -> DataFrame:
-        settings, (gold, report) = methods[name], runs[name]
-        gold = save_gold(lake, settings, gold, "replace") if save else materialize(gold)
+        settings = methods[name]
+        gold, report = publish_gold(lake, settings, runs[name], "replace" if save else None)
         export_csv(gold, lake.export_path(name))
         return gold.select(all_quoted([*(score.name for score in settings.scores), *report.used]))
 
@@ -154,11 +154,7 @@ def imputation_risk_agreement(spark: SparkSession, source_dir: str) -> DataFrame
 
 def imputation_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hide each hourly value in turn, and measure per concept how well each method restores it."""
-    sources = Sources(spark, source_dir)
-    # Wide rows are several times fewer, so they are unfolded only after the last large shuffle.
-    wide = hourly_means(readings(sources), list(concept_ids(sources.vocabulary)))
-    hours = unfold(wide.repartition("subject_id"), PATIENT_WINDOW)
-
+    hours = long_hourly_means(readings(Sources(spark, source_dir)))
     series = Series(("subject_id", "concept_name"), WINDOW, windowed=True)
     value, in_order = F.col("value"), series.in_order()
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

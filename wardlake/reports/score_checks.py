@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.concepts import GCS_RANGE, SOFA_INPUTS
+from wardlake.concepts import HIGH_TOTAL, PLAUSIBLE_RANGES, SOFA_INPUTS
 from wardlake.functions.bands import outside
 from wardlake.functions.columns import quoted
 from wardlake.functions.physiology import ROOM_AIR, mean_arterial_pressure
@@ -20,15 +19,7 @@ from wardlake.plans.readings import PATIENT_WINDOW, WINDOWS, hourly_means, readi
 from wardlake.plans.sofa import SOFA, hourly_scores
 from wardlake.sources.hospital import Sources
 
-# Score inputs outside these ranges point to a wrong unit or a typing error.
-PLAUSIBLE_INPUTS = {
-    "pf_ratio": (-math.inf, 1000),
-    "platelets": (-math.inf, 1000),
-    "bilirubin": (-math.inf, 50),
-    "map_calc": (-math.inf, 200),
-    "creatinine": (-math.inf, 20),
-    "gcs_total": GCS_RANGE,
-}
+PLAUSIBLE_INPUTS = {each.parameter: PLAUSIBLE_RANGES[each.name] for each in SOFA.components}
 
 
 def check_plausibility(
@@ -61,7 +52,7 @@ def audit_plausibility(spark: SparkSession, source_dir: str) -> DataFrame:
     return check_plausibility(hours.withColumns(ratios))
 
 
-def high_scores(scores: DataFrame, above: int = 15, examples: int = 5) -> DataFrame:
+def high_scores(scores: DataFrame, above: int = HIGH_TOTAL, examples: int = 5) -> DataFrame:
     """The first few totals ``above`` a level, each with the number of all such ``high_rows``."""
     high = scores.where(F.col(SOFA.name) > above).select(*PATIENT_WINDOW, SOFA.name)
     return first_rows(high, examples).withColumn("high_rows", high.agg(F.count("*")).scalar())

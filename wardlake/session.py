@@ -48,6 +48,24 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     return copy
 
 
+def moved_to(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """``rows``, as resolved so far, for further steps under the settings of ``spark``."""
+    datasets = spark._jvm.org.apache.spark.sql.classic.Dataset
+    return DataFrame(datasets.ofRows(spark._jsparkSession, rows._jdf.logicalPlan()), spark)
+
+
+@contextmanager
+def active(spark: SparkSession) -> Iterator[None]:
+    """Let the expressions that this thread builds in a block see the settings of ``spark``."""
+    sessions = spark._jvm.org.apache.spark.sql.classic.SparkSession
+    before = sessions.active()
+    sessions.setActiveSession(spark._jsparkSession)
+    try:
+        yield
+    finally:
+        sessions.setActiveSession(before)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results that every executor can reach.
 
@@ -75,14 +93,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def store(rows: DataFrame, path: str | None = None) -> DataFrame:
+def store(rows: DataFrame, path: str | None = None, rows_per_file: int = 0) -> DataFrame:
     """Like ``materialize``, but as Parquet: readers skip columns and know the true size.
 
     The columns need plain, distinct names. ``path`` must be new; by default it is a scratch path.
     """
     spark = rows.sparkSession
     path = path or scratch_path(spark, "rows")
-    rows.write.parquet(path)
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

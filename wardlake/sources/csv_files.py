@@ -2,13 +2,12 @@
 
 Spark's CSV reader repairs what it can: it closes open quotes, reads ``12d`` as a number and pads
 short lines. A clinical import has to reject such lines and say why, so deliveries are read as
-lines of text and typed by column expressions. A record is one line; plain files are split among
-tasks, and gzipped ones are read by one task each.
+lines of text and typed by column expressions. A record is one line. A gzipped file can only be
+unpacked by one task, so lines are stored in splittable form first and then parsed by many.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,9 +17,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 from wardlake.functions.columns import all_quoted, first_true, quoted
 from wardlake.functions.numbers import parse_decimal, parse_integer
 from wardlake.functions.times import parse_wall_clock
+from wardlake.session import store
 from wardlake.sources.files import Folder
 from wardlake.sources.table import REJECT_REASON
 
+LINES_PER_PART = 250_000
+
 _FIELD = r'"(?:[^"]++|"")*+"|[^,"]*+'
 _PARSERS = {
     "bigint": parse_integer,
@@ -39,42 +41,57 @@ _EXPORT_FORMAT = {
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name`` and ``raw_line`` of every line of every file under ``folder``."""
+    """Every line of every file under ``folder``, as ``parse_records`` takes them."""
     return named_lines(spark.read.text(folder, recursiveFileLookup=True))
 
 
 def named_lines(text: DataFrame) -> DataFrame:
-    """What Spark's text source gives, batch or stream, as ``file_name`` and ``raw_line``."""
-    return text.selectExpr("_metadata.file_path AS file_name", "value AS raw_line")
+    """What Spark's text source gives, batch or stream, as ``file_name`` and ``raw_line``.
+
+    ``split_start`` is where the part of the file that holds the line begins.
+    """
+    return text.selectExpr(
+        "_metadata.file_path AS file_name",
+        "_metadata.file_block_start AS split_start",
+        "value AS raw_line",
+    )
 
 
 def parse_records(lines: DataFrame, columns: str, required: Sequence[str] = ()) -> DataFrame:
-    """Type each line as a record of the declared ``columns``; headers and empty lines are skipped.
+    """Type ``lines``, in the order in which they were read, as records of the declared ``columns``.
 
-    A field may be wrapped in double quotes, with inner quotes doubled. Empty fields are null and
-    nothing is trimmed. A line that does not fit gets a ``reject_reason`` and keeps its
-    ``file_name`` and ``raw_line``; for the others these three are null.
+    The first line of each file is its header. If that names all columns, in any order and among
+    others, fields are taken by name. Otherwise they are taken in the declared order and the header
+    is rejected; so is the whole file if a name in the header contradicts that order.
+
+    A field may be wrapped in double quotes, with inner quotes doubled. Empty fields are null,
+    nothing is trimmed, and empty lines are skipped. A line that does not fit gets a
+    ``reject_reason`` and keeps its ``file_name`` and ``raw_line``; for the others these are null.
     """
     schema = StructType.fromDDL(columns)
     if not set(required) <= set(schema.names):
         raise ValueError(f"The columns must include {', '.join(required)}")
-    line = F.col("raw_line")
-    header = ",".join(f'"?{re.escape(name)}"?' for name in schema.names)
-    records = lines.where((line != "") & ~line.rlike(rf"(?i)\A{header}\z"))
+    place = F.struct("split_start", F.monotonically_increasing_id().alias("line")).alias("_place")
+    lines = store(lines.select("file_name", "raw_line", place), rows_per_file=LINES_PER_PART)
+    line, is_header = F.col("raw_line"), "_place = _header_place"
+    records = lines.join(store(_headers(lines, schema.names)), "file_name")
+    records = records.where(line != "").where(f"NOT ({is_header} AND _is_complete)")
 
     texts = {name: f"_text_{place}" for place, name in enumerate(schema.names)}
+    fields = (
+        f"nullif(get(_fields, _positions[{i}] - 1), '') AS {text}"
+        for i, text in enumerate(texts.values())
+    )
     typed = (
         records.withColumn("_fields", _split(line))
-        .selectExpr(
-            "*",
-            *(f"nullif(get(_fields, {i}), '') AS {text}" for i, text in enumerate(texts.values())),
-        )
+        .selectExpr("*", *fields)
         .withColumns({each.name: _typed(F.col(texts[each.name]), each) for each in schema})
     )
 
     problems = {
+        "unusable header": f"{is_header} OR _positions IS NULL",
         "broken quoting": "_fields IS NULL",
-        "wrong number of fields": f"size(_fields) <> {len(schema)}",
+        "wrong number of fields": "size(_fields) <> _width",
         **{f"missing {name}": f"{texts[name]} IS NULL" for name in required},
         **{
             f"invalid {each.name}": f"isnull({quoted(each.name)}) AND isnotnull({texts[each.name]})"
@@ -121,6 +138,27 @@ def read_export(spark: SparkSession, folder: str, schema: StructType | str) -> D
     return reader.csv(current_export(spark, folder), mode="FAILFAST", enforceSchema=False)
 
 
+def _headers(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Per file: where its header is, its number of fields, and which holds each of ``names``."""
+    first = lines.groupBy("file_name").agg(F.min(F.struct("_place", "raw_line")).alias("first"))
+    titles = F.coalesce(_split(F.lower("first.raw_line")), F.array())
+    wanted = F.lit([name.lower() for name in names])
+    found = F.transform(wanted, lambda name: F.array_position("titles", name))
+    declared = f"sequence(1, {len(names)})"
+    consistent = f"forall(zip_with(found, {declared}, (here, due) -> here IN (0, due)), ok -> ok)"
+    return (
+        first.withColumn("titles", titles)
+        .withColumn("found", found.cast("array<int>"))
+        .selectExpr(
+            "file_name",
+            "first._place AS _header_place",
+            "array_min(found) > 0 AS _is_complete",
+            f"if(_is_complete, found, if({consistent}, {declared}, NULL)) AS _positions",
+            f"if(_is_complete, size(titles), {len(names)}) AS _width",
+        )
+    )
+
+
 def _split(line: Column) -> Column:
     """The fields of ``line`` without their quotes, or null if the quoting is broken."""
 

@@ -16,6 +16,10 @@ class Folder:
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._new_path(self.path).getFileSystem(settings)
 
+    def has(self, name: str) -> bool:
+        """Whether there is an entry ``name``."""
+        return self._files.exists(self._entry(name))
+
     def count(self, pattern: str) -> int:
         """The number of entries that match a glob ``pattern`` relative to the folder."""
         return len(self._files.globStatus(self._entry(pattern)) or ())

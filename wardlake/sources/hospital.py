@@ -1,20 +1,23 @@
-"""The hospital's own tables, delivered as one Parquet file or folder each."""
+"""The hospital's own tables, as one Parquet file or folder each or in its database."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import cached_property, partial
-from itertools import chain
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardlake.functions.columns import one_of
+from wardlake.operators.frames import literal_rows
 from wardlake.operators.lookup import Lookup
 from wardlake.session import side_by_side
+from wardlake.sources.database import Database
 from wardlake.sources.files import Folder
 from wardlake.sources.lake import Lake
-from wardlake.sources.table import FIRST_MANIFEST
+from wardlake.sources.selection import Selection
 
 SCHEMAS = {
     "patients": "subject_id bigint, gender string, anchor_age int, anchor_year int",
@@ -47,6 +50,12 @@ SCHEMAS = {
         concept_id bigint, concept_name string, min_value double, max_value double""",
 }
 
+# Tables that a hospital need not have: only the jobs on suspected infection read them.
+ORDER_SCHEMAS = {
+    "antibiotic_doses": "subject_id bigint, charttime timestamp_ntz",
+    "culture_orders": "subject_id bigint, charttime timestamp_ntz",
+}
+
 # The columns without which a delivered record is rejected.
 REQUIRED = {
     "patients": ("subject_id",),
@@ -62,6 +71,8 @@ REQUIRED = {
     "physiological_limits": ("concept_id", "min_value", "max_value"),
 }
 
+DICTIONARIES = ("d_items", "d_labitems")
+
 # Stored types that Spark widens to the declared type as it reads.
 _NARROWER = {"bigint": ("int", "smallint"), "int": ("smallint",), "double": ("float", "int")}
 
@@ -71,22 +82,25 @@ class SourceSchemaError(ValueError):
 
 
 class Sources:
-    """The tables ``<folder>/<name>.parquet``, read with their declared schemas.
+    """The tables ``<folder>/<name>.parquet``, checked against their declared schemas on first use.
 
     ``folder`` may also be a lake's ``source`` layer, into which CSV files were imported. A table's
-    files are listed once, so all steps of a job see the same rows.
+    files are listed once, so all steps of a job see the same rows. A ``selection`` stands in for
+    the ``in_extract`` flags and both lookup tables, which a plain export does not have.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, selection: Selection | None = None):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self.selection = selection
         self._tables: dict[str, DataFrame] = {}
         self._dictionaries: dict[str, Lookup] = {}
 
     def table(self, name: str) -> DataFrame:
-        """All rows of the table ``name``."""
+        """All rows of the table ``name``; under a selection, the events on its allow-list."""
         if name not in self._tables:
-            self._tables[name] = self._read(name, self.spark.read.schema(SCHEMAS[name]))
+            read = self._selected if self.selection else self._read
+            self._tables[name] = read(name, column_types(name))
         return self._tables[name]
 
     def dictionary(self, name: str) -> Lookup:
@@ -99,45 +113,85 @@ class Sources:
     @cached_property
     def vocabulary(self) -> Lookup:
         """The concept and plausible range of each mapped item."""
-        return vocabulary(self.table("parameter_mapping"), self.table("physiological_limits"))
-
-    def load_lookups(self) -> None:
-        """Fetch the vocabulary and both dictionaries together, for a job that needs them all."""
-        dictionaries = [partial(self.dictionary, name) for name in ("d_items", "d_labitems")]
-        side_by_side(self.spark, [lambda: self.vocabulary, *dictionaries])
-
-    def check(self, *names: str) -> None:
-        """Compare stored schemas with the declared ones; an absent column would read as null."""
-        found = side_by_side(self.spark, [partial(self._problems, name) for name in names])
-        if any(found):
-            raise SourceSchemaError("; ".join(chain.from_iterable(found)))
-
-    @cached_property
-    def _imported(self) -> list[str]:
-        manifests = Folder(self.spark, self.folder).find(f"*/{FIRST_MANIFEST}")
-        return [path.partition("/")[0] for path in manifests]
-
-    def _read(self, name: str, reader: DataFrameReader) -> DataFrame:
-        if name in self._imported:
+        return vocabulary(*self.check("parameter_mapping", "physiological_limits"))
+
+    def load_lookups(self, *tables: str) -> None:
+        """Fetch the vocabulary and both dictionaries, and check ``tables``, all at once."""
+        steps = [partial(self.dictionary, name) for name in DICTIONARIES]
+        side_by_side(self.spark, [lambda: self.vocabulary, partial(self.check, *tables), *steps])
+
+    def check(self, *names: str) -> list[DataFrame]:
+        """Open several tables at once, so that a faulty one stops a job before it writes."""
+        return side_by_side(self.spark, [partial(self.table, name) for name in names])
+
+    def _selected(self, name: str, types: dict[str, str]) -> DataFrame:
+        lookups, allowed = self.selection.lookup_rows(), self.selection.allow_list
+        if name in lookups:
+            return literal_rows(self.spark, lookups[name], SCHEMAS[name])
+        if name in DICTIONARIES:
+            del types["in_extract"]
+            listed = one_of("itemid", {item for items in allowed.values() for item in items})
+            return self._read(name, types).withColumn("in_extract", listed)
+        rows = self._read(name, types)
+        return rows.where(one_of("itemid", allowed.get(name, ()))) if "itemid" in types else rows
+
+    def _read(self, name: str, types: Mapping[str, str]) -> DataFrame:
+        folder = Folder(self.spark, self.folder)
+        if folder.has(f"{name}/_versions"):
             root, _, layer = self.folder.rpartition("/")
-            return Lake(self.spark, root or ".").table(f"{layer}.{name}").read()
-        return reader.parquet(f"{self.folder}/{name}.parquet")
-
-    def _problems(self, name: str) -> list[str]:
+            return Lake(self.spark, root or ".").table(f"{layer}.{name}").read().select(*types)
+        path = f"{self.folder}/{name}.parquet"
         try:
-            found = dict(self._read(name, self.spark.read).dtypes)
-        except AnalysisException:
-            return [f"no table {name} in {self.folder}"]
-        return [
+            stored = self.spark.read.parquet(path)
+        except AnalysisException as error:
+            raise SourceSchemaError(f"no table {name} in {self.folder}") from error
+        found = dict(stored.dtypes)
+        problems = [
             f"{name}.{column} is {found.get(column, 'absent')}, not {kind}"
-            for column, kind in column_types(name).items()
+            for column, kind in types.items()
             if found.get(column) not in (kind, *_NARROWER.get(kind, ()))
         ]
+        if problems:
+            raise SourceSchemaError("; ".join(problems))
+        return self.spark.read.schema(", ".join(map(" ".join, types.items()))).parquet(path)
+
+
+class DatabaseSources(Sources):
+    """Source tables in a relational ``database``, each read in parallel slices.
+
+    ``tables`` gives their names there, with the schema, such as ``{"labevents": "hosp.lab"}``. The
+    others come from ``folder`` or the ``selection``. Columns are cast to their declared types.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        database: Database,
+        tables: Mapping[str, str],
+        folder: str = "",
+        selection: Selection | None = None,
+    ):
+        super().__init__(spark, folder, selection)
+        self._database = database
+        self._names = tables
+
+    def _read(self, name: str, types: Mapping[str, str]) -> DataFrame:
+        if name not in self._names:
+            if not self.folder:
+                raise SourceSchemaError(f"no database table is named for {name}")
+            return super()._read(name, types)
+        stored = self._database.read(self.spark, self._names[name])
+        found = {column.lower() for column in stored.columns}
+        absent = [f"{name}.{column} is absent" for column in types if column not in found]
+        if absent:
+            raise SourceSchemaError("; ".join(absent))
+        return stored.selectExpr(*(f"CAST({each} AS {types[each]}) AS {each}" for each in types))
 
 
 def column_types(name: str) -> dict[str, str]:
     """The declared type of each column of the source table ``name``."""
-    return {each.name: each.dataType.simpleString() for each in StructType.fromDDL(SCHEMAS[name])}
+    schema = StructType.fromDDL((SCHEMAS | ORDER_SCHEMAS)[name])
+    return {each.name: each.dataType.simpleString() for each in schema}
 
 
 def vocabulary(mapping: DataFrame, limits: DataFrame) -> Lookup:

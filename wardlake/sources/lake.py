@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.session import scratch_path
 from wardlake.sources.files import Folder
-from wardlake.sources.table import FIRST_MANIFEST, Table, TableSpec
+from wardlake.sources.table import MANIFESTS, Table, TableSpec
 
 
 class Lake:
@@ -32,8 +32,9 @@ class Lake:
 
     def table_names(self) -> list[str]:
         """The names of all tables."""
-        manifests = Folder(self.spark, self.root).find(f"*/*/{FIRST_MANIFEST}")
-        return [".".join(path.split("/")[:2]) for path in manifests]
+        root = Folder(self.spark, self.root)
+        folders = [path for path in root.find("*/*") if re.fullmatch(r"\w+/\w+", path)]
+        return [path.replace("/", ".") for path in folders if root.count(f"{path}/{MANIFESTS}")]
 
     def sql(self, query: str, views: Mapping[str, DataFrame] | None = None) -> DataFrame:
         """Run a query that sees each table, and each of ``views``, under its name without layer."""

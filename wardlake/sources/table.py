@@ -4,8 +4,8 @@ Spark's plain save modes expose half-written data when a job stops, and cannot u
 write goes to a new folder, and becomes visible when a manifest naming that folder is created::
 
     gold/clinical_scores/_versions/2.json
-    gold/clinical_scores/lake_write=00000001-5f0c.../lake_month=2024-01-01/part-....parquet
-    gold/clinical_scores/lake_write=00000002-9ab1.../lake_month=2024-02-01/part-....parquet
+    gold/clinical_scores/lake_write=00000001-1-5f0c.../lake_month=2024-01-01/part-....parquet
+    gold/clinical_scores/lake_write=00000002-2-9ab1.../lake_month=2024-02-01/part-....parquet
 
 Files are never changed or deleted, so readers are not disturbed and a stopped run leaves the
 earlier table as it was. An upsert writes only the rows that change; reading takes the latest row
@@ -27,19 +27,22 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardlake.functions.columns import agree, all_quoted, column, quoted
+from wardlake.functions.columns import agree, all_quoted, column, one_of, quoted
 from wardlake.functions.times import day_of
 from wardlake.operators import merge
 from wardlake.operators.frames import never_broadcast, rows_not_in, union_all
-from wardlake.session import materialize
+from wardlake.session import materialize, store
 from wardlake.sources.files import Folder
 
 ID, LOAD_NO, REJECT_REASON = "id", "load_no", "reject_reason"
 SAVE_MODES = ("fail", "append", "replace")
 MAX_BROADCAST_KEYS = 200_000
-FIRST_MANIFEST = "_versions/1.json"
+MAX_PUSHED_IDS = 1_000
+BUCKETS = 16
+MANIFESTS = "_versions/*.json"
 
-_WRITE, _MONTH, _REJECTED, _DELETED = "lake_write", "lake_month", "lake_rejected", "lake_deleted"
+BOOKKEEPING = ("lake_write", "lake_month", "lake_bucket", "lake_rejected", "lake_deleted")
+_WRITE, _MONTH, _BUCKET, _REJECTED, _DELETED = BOOKKEEPING
 _QUARANTINE_COLUMNS = (REJECT_REASON, "file_name", "raw_line")
 
 # Version 2 stores consecutive ids as their differences, which takes a third off bronze.
@@ -71,10 +74,14 @@ class TableSpec:
 
     ``columns`` fixes the schema; without it the table takes that of the rows written. ``key``
     identifies a row for upserts, and a conflict on it changes the ``updatable`` columns, by
-    default all. Key and ``required`` columns may not be null. Files are kept in folders by the
-    month of ``time``. With ``row_ids``, each row gets a unique ``id`` and the ``load_no`` that
-    first stored it. With ``quarantine``, rows that have a ``reject_reason`` are set aside in the
-    same write that stores the others.
+    default all. Key and ``required`` columns may not be null. With ``row_ids``, each row gets a
+    unique ``id`` and the ``load_no`` that first stored it; only loads that change rows are counted.
+    With ``quarantine``, rows that have a ``reject_reason`` are set aside in the same write that
+    stores the others.
+
+    Files are kept in folders by the month of ``time``. A table that is looked up by an id, such as
+    the patient, is instead ``clustered_by`` it: in folders by its hash, and sorted by it. Rows are
+    gathered by folder before a write, unless they come ``in_arrival_order`` and so mostly are.
     """
 
     name: str
@@ -85,6 +92,8 @@ class TableSpec:
     time: str | None = None
     row_ids: bool = False
     quarantine: bool = False
+    clustered_by: str | None = None
+    in_arrival_order: bool = False
 
 
 @dataclass(frozen=True)
@@ -111,6 +120,7 @@ class Table:
         self.spec = spec
         self._spark = spark
         self._folder = Folder(spark, f"{root}/{spec.name.replace('.', '/')}")
+        self._seen = _Manifest()
 
     def exists(self) -> bool:
         """Whether a write has been published, even one without rows."""
@@ -142,53 +152,65 @@ class Table:
 
         With ``lineage`` they include ``id`` and ``load_no``.
         """
-        rows = self._current(self._published())
-        if self.spec.quarantine:
-            rows = rows.where(~F.col(_REJECTED)).drop(*_QUARANTINE_COLUMNS)
-        return _visible(rows if lineage or not self.spec.row_ids else rows.drop(ID, LOAD_NO))
+        rows = self._accepted(self._current(self._published()))
+        return rows if lineage or not self.spec.row_ids else rows.drop(ID, LOAD_NO)
+
+    def read_loads(self, after: int, up_to: int) -> DataFrame:
+        """The rows that the loads ``after`` one number and ``up_to`` another appended.
+
+        The folders of earlier loads are not even listed.
+        """
+        manifest = self._published()
+        newer = [name for name in manifest.writes if int(name.split("-")[-2]) > after]
+        loads = self._scan(manifest, newer).where(F.col(LOAD_NO).between(after + 1, up_to))
+        return self._accepted(loads)
 
     def quarantined(self) -> DataFrame:
         """The rejected rows, with their reason and, if they came as text, their file and line."""
         manifest = self._published()
         return _visible(self._scan(manifest, manifest.writes).where(_REJECTED))
 
+    def read_period(self, rows: DataFrame) -> DataFrame:
+        """The appended rows that lie within the times that ``rows`` span in each month."""
+        return self._accepted(self._scan_around(rows, [self.spec.time])[0])
+
     def read_near(self, rows: DataFrame, on: Sequence[str], exact: bool = False) -> DataFrame:
         """The stored rows, quarantined ones too, that equal one of ``rows`` in the columns ``on``.
 
-        If ``on`` has the table's time, only the span of ``rows`` in each month is scanned.
-        If ``rows`` are few, their keys are broadcast and the stored rows thinned out before any
-        shuffle. If they are many, others may be left in for the caller's own join to drop, unless
-        the result must be ``exact``. ``rows`` are counted first, so cache them if they are costly.
+        If ``on`` has the table's time or the id that it is clustered by, only the files around
+        ``rows`` are scanned. If ``rows`` are few, their keys are broadcast and the stored rows
+        thinned out before any shuffle. If they are many, others may be left in for the caller's own
+        join to drop, unless the result must be ``exact``. ``rows`` are counted first, so cache them
+        if they are costly.
         """
-        manifest = self._published()
-        near, wanted = self._scan(manifest, manifest.writes), rows.select(*all_quoted(on))
-        if self.spec.time in on:
-            period, count = self._period_of(rows)
-            near = near.where(period)
-        else:
-            count = rows.count()
+        (near, count), wanted = self._scan_around(rows, on), rows.select(*all_quoted(on))
         few = count <= MAX_BROADCAST_KEYS
         if few or exact:
             wanted = (F.broadcast(wanted) if few else wanted.distinct()).alias("wanted")
             near = near.alias("near").join(wanted, agree("near", "wanted", on), "left_semi")
         if self.spec.key:
-            near = self._latest(near, manifest.writes).where(~F.col(_DELETED))
+            near = self._latest(near, self._published().writes).where(~F.col(_DELETED))
         return _visible(near)
 
     def save(self, rows: DataFrame, mode: str = "replace") -> None:
-        """Write ``rows`` in mode ``fail``, ``append`` or ``replace``."""
+        """Write ``rows`` in mode ``fail``, ``append`` or ``replace``.
+
+        In a table with a key, an appended row takes the place of a stored one with its key.
+        """
         if mode not in SAVE_MODES:
             raise ValueError(f"Unknown save mode {mode!r}; choose from {', '.join(SAVE_MODES)}")
         if mode == "fail" and self.exists():
             raise TableExistsError(f"The table {self.spec.name} exists already")
-        (self.append if mode == "append" else self.replace)(self._unique(rows))
+        if mode == "append":
+            (self.upsert if self.spec.key else self.append)(rows)
+        else:
+            self.replace(self._unique(rows))
 
     def replace(self, rows: DataFrame, mark: Mark | None = None) -> None:
         """Start the table afresh from ``rows``, one per key if it has one. Earlier marks lapse."""
         before = self._manifest()
-        version = before.version + 1
         afresh = replace(before, schema=None, writes=[], marks={})
-        self._write(rows, mark, replace(afresh, changed_in=version, replaced_in=version))
+        self._write(rows, mark, replace(afresh, replaced_in=before.changed_in + 1))
 
     def append(self, rows: DataFrame, mark: Mark | None = None) -> None:
         """Add all of ``rows``, creating the table if it is absent."""
@@ -201,19 +223,32 @@ class Table:
     ) -> None:
         """Insert new keys and update stored ones; ``rows`` that repeat a key are refused.
 
-        An incoming null overwrites too. If ``within`` lists the values that ``rows`` have in some
-        key columns, such as their patients, only the stored rows near those are compared.
+        An incoming null overwrites too. Only the stored rows near ``rows`` are compared. It saves
+        a step if ``within`` lists the values that they have in some key columns, such as patients.
         """
-        key, rows = self._key(), self._unique(rows)
-        if self.exists():
-            names = self.spec.updatable or [name for name in rows.columns if name not in key]
-            known = (
-                self.read(lineage=True)
-                if within is None
-                else self.read_near(within, within.columns)
-            )
-            rows = merge.upsert_changes(known, rows, key, {n: merge.incoming(n) for n in names})
-        self.put(rows, mark)
+        key = self._key()
+        if not self.exists():
+            self.put(self._unique(rows), mark)
+            return
+        if within is None:
+            rows = store(rows)
+            within = rows.select(*all_quoted(key))
+        names = self.spec.updatable or [name for name in rows.columns if name not in key]
+        known = self.read_near(within, within.columns)
+        update = {name: merge.incoming(name) for name in names}
+        self.put(merge.upsert_changes(known, self._unique(rows), key, update), mark)
+
+    def synchronize(self, rows: DataFrame, mark: Mark | None = None) -> None:
+        """Make the table hold exactly ``rows``, one per key, by writing only what differs.
+
+        Unlike under ``replace``, a key that remains keeps its id. A table that was stored with
+        another key or other columns is replaced.
+        """
+        key, stored = self._key(), self.stored_spec()
+        if not stored or list(stored.key) != key or dict(self.read().dtypes) != dict(rows.dtypes):
+            self.replace(rows, mark)
+            return
+        self.put(merge.differences(self.read(lineage=True), rows, key, _DELETED), mark)
 
     def accumulate(self, batch: DataFrame, combine: Mapping[str, Column], mark: Mark) -> None:
         """Fold a ``batch`` that has been aggregated by the key into the table.
@@ -238,7 +273,7 @@ class Table:
         self._write(rows, mark, self._manifest())
 
     def compact(self, recent: int | None = None) -> None:
-        """Rewrite all writes, or those of the ``recent`` last versions, as one in time order.
+        """Rewrite all writes, or those of the ``recent`` last versions, as one.
 
         The rows stay as they are; reads open fewer files and skip more of them.
         """
@@ -247,7 +282,7 @@ class Table:
         kept = [name for name in before.writes if int(name.partition("-")[0]) <= oldest]
         merged = before.writes[len(kept) :]
         rows = self._latest(self._scan(before, merged), merged) if kept else self._current(before)
-        if self.spec.time:
+        if self.spec.time and self.spec.in_arrival_order:
             # The hash spreads the rows of a single crowded instant.
             spread = F.xxhash64(*all_quoted(rows.columns))
             rows = rows.repartitionByRange(column(self.spec.time), spread)
@@ -262,10 +297,15 @@ class Table:
         return f"{self._folder.path}/_streams/{stream}"
 
     def _manifest(self) -> _Manifest:
-        version = self._folder.count("_versions/*.json")
-        if version == 0:
+        """The manifest with the highest number. They are listed only if the last seen is stale."""
+        seen, exists = self._seen, self._folder.has
+        if exists(_manifest_name(seen.version)) and not exists(_manifest_name(seen.version + 1)):
+            return seen
+        numbers = [int(re.search(r"\d+", name)[0]) for name in self._folder.find(MANIFESTS)]
+        if not numbers:
             return _Manifest()
-        return _Manifest(**json.loads(self._folder.read_text(f"_versions/{version}.json")))
+        self._seen = _Manifest(**json.loads(self._folder.read_text(_manifest_name(max(numbers)))))
+        return self._seen
 
     def _published(self) -> _Manifest:
         manifest = self._manifest()
@@ -302,6 +342,11 @@ class Table:
             rows = union_all([untouched, self._latest(changes, later)])
         return rows.where(~F.col(_DELETED))
 
+    def _accepted(self, rows: DataFrame) -> DataFrame:
+        if self.spec.quarantine:
+            rows = rows.where(~F.col(_REJECTED)).drop(*_QUARANTINE_COLUMNS)
+        return _visible(rows)
+
     def _latest(self, rows: DataFrame, writes: Sequence[str]) -> DataFrame:
         if len(writes) < 2 or not self.spec.key:
             return rows
@@ -312,6 +357,25 @@ class Table:
     def _month(self) -> Column:
         return F.trunc(day_of(self.spec.time), "month")
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(column(self.spec.clustered_by).cast("bigint")), F.lit(BUCKETS))
+
+    def _scan_around(self, rows: DataFrame, on: Sequence[str]) -> tuple[DataFrame, int]:
+        """The part of the files in which ``rows`` can have their equals, and the number of rows."""
+        manifest = self._published()
+        stored = self._scan(manifest, manifest.writes)
+        if self.spec.time in on:
+            period, count = self._period_of(rows)
+            return stored.where(period), count
+        if self.spec.clustered_by in on:
+            places = rows.groupBy(quoted(self.spec.clustered_by), self._bucket()).count().dropna()
+            found = places.take(MAX_PUSHED_IDS + 1)
+            if len(found) <= MAX_PUSHED_IDS:
+                ids, buckets, counts = ([row[i] for row in found] for i in range(3))
+                theirs = one_of(_BUCKET, set(buckets)) & one_of(self.spec.clustered_by, ids)
+                return stored.where(theirs), sum(counts)
+        return stored, rows.count()
+
     def _period_of(self, rows: DataFrame) -> tuple[Column, int]:
         """A filter for the times that ``rows`` span, and their number. Reads a row per month."""
         time = column(self.spec.time)
@@ -336,14 +400,13 @@ class Table:
         """Write ``rows`` to a new folder, and publish the version that adds it to ``base``."""
         if base.has(mark):
             return
-        version, first_id = base.version + 1, self._next_id()
-        rows = self._as_stored(rows, version, first_id)
+        version, load_no, first_id = base.version + 1, base.changed_in + is_change, self._next_id()
+        rows = self._as_stored(self._laid_out(rows), load_no, first_id)
         if base.schema:
             rows = self._like_earlier_rows(rows, StructType.fromJson(base.schema))
-        name = f"{version:08d}-{uuid.uuid4().hex}"
+        name = f"{version:08d}-{load_no}-{uuid.uuid4().hex}"
         has_rows = self._write_files(rows, name)
 
-        changed = is_change and (has_rows or version == 1)
         published = replace(
             base,
             version=version,
@@ -352,13 +415,26 @@ class Table:
             writes=[*base.writes, name] if has_rows else base.writes,
             marks={**base.marks, mark.source: mark.number} if mark else base.marks,
             first_id=first_id,
-            changed_in=version if changed else base.changed_in,
+            changed_in=load_no if has_rows or not base.schema else base.changed_in,
         )
-        self._folder.create_text(f"_versions/{version}.json", json.dumps(asdict(published)))
+        self._folder.create_text(_manifest_name(version), json.dumps(asdict(published)))
+        self._seen = published
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with their folder, and gathered so that not every task writes to every one."""
+        spec = self.spec
+        if not (spec.time or spec.clustered_by):
+            return rows
+        folder, value = (_MONTH, self._month()) if spec.time else (_BUCKET, self._bucket())
+        rows = rows.withColumn(folder, value)
+        if spec.in_arrival_order:
+            return rows
+        gathered = rows.hint("rebalance", folder)
+        return gathered.sortWithinPartitions(folder, quoted(spec.time or spec.clustered_by))
 
     def _write_files(self, rows: DataFrame, name: str) -> bool:
         """Write the folder ``name``, and tell whether anything landed in it."""
-        folders = [each for each in (_REJECTED, _MONTH) if each in rows.columns]
+        folders = [each for each in (_REJECTED, _MONTH, _BUCKET) if each in rows.columns]
         try:
             rows.write.options(**_PARQUET_OPTIONS).partitionBy(*folders).parquet(self._path(name))
         except (PySparkException, Py4JJavaError) as error:
@@ -376,7 +452,7 @@ class Table:
         highest = self._scan(manifest, manifest.writes[-1:]).agg(F.max(ID)).first()[0]
         return max(manifest.first_id, (highest or 0) + 1)
 
-    def _as_stored(self, rows: DataFrame, version: int, first_id: int) -> DataFrame:
+    def _as_stored(self, rows: DataFrame, load_no: int, first_id: int) -> DataFrame:
         """``rows`` in the table's schema, checked for nulls, with the bookkeeping columns."""
         spec, given = self.spec, rows.columns
 
@@ -386,14 +462,13 @@ class Table:
         extra, rejected = {}, F.lit(False)
         if spec.row_ids:
             extra[ID] = given_or(ID, F.monotonically_increasing_id() + first_id)
-            extra[LOAD_NO] = given_or(LOAD_NO, F.lit(version))
+            extra[LOAD_NO] = given_or(LOAD_NO, F.lit(load_no))
         if spec.quarantine:
             extra |= {name: given_or(name, F.expr("string(null)")) for name in _QUARANTINE_COLUMNS}
             extra[_REJECTED] = rejected = F.isnotnull(extra[REJECT_REASON])
         if spec.key:
             extra[_DELETED] = given_or(_DELETED, F.lit(False))
-        if spec.time:
-            extra[_MONTH] = self._month()
+        extra |= {folder: F.col(folder) for folder in (_MONTH, _BUCKET) if folder in given}
 
         schema = StructType.fromDDL(spec.columns) if spec.columns else rows.schema
         types, cells = {each.name: each.dataType for each in rows.schema}, []
@@ -417,5 +492,9 @@ class Table:
         return rows.select(*all_quoted(stored))
 
 
+def _manifest_name(version: int) -> str:
+    return MANIFESTS.replace("*", str(version))
+
+
 def _visible(rows: DataFrame) -> DataFrame:
-    return rows.drop(_WRITE, _MONTH, _REJECTED, _DELETED)
+    return rows.drop(*BOOKKEEPING)

@@ -22,9 +22,11 @@ BOARD_CONCEPTS = (*SOFA_INPUTS, "mean_bp")
 
 # Both tables store a count and a total rather than a mean, so that batches can be added up.
 HOURLY_VITALS = TableSpec("gold.hourly_vitals", key=(*PATIENT_WINDOW, "concept_name"), time=WINDOW)
-LATEST_VALUES = TableSpec("gold.latest_values", key=("subject_id", "concept_name"))
+LATEST_VALUES = TableSpec(
+    "gold.latest_values", key=("subject_id", "concept_name"), clustered_by="subject_id"
+)
 
-SOFA_READINGS = TableSpec("silver.sofa_readings", time=WINDOW)
+SOFA_READINGS = TableSpec("silver.sofa_readings", time=WINDOW, in_arrival_order=True)
 
 
 def start_hourly_vitals(

@@ -25,6 +25,7 @@ VENTILATION_EPISODES = TableSpec(
     "gold.ventilation_episodes",
     f"subject_id bigint, {START} timestamp_ntz, {END} timestamp_ntz, entry_count bigint",
     key=("subject_id", START),
+    clustered_by="subject_id",
 )
 
 

@@ -38,14 +38,13 @@ def start_csv_to_bronze(
     bronze, source = lake.table(BRONZE), "chartevents"
 
     def write_batch(batch: DataFrame, mark: Mark) -> None:
-        with cached(batch) as records:
+        with cached(parse_records(batch, SCHEMAS[source], REQUIRED[source])) as records:
             parsed = F.isnull(REJECT_REASON)
             bad_lines = records.where(~parsed).withColumn("source_table", F.lit(source))
             new = unseen_rows(bronze, screen(records.where(parsed), source, dictionary), CSV_FEED)
             bronze.append(union_all([new, bad_lines]).withColumn(LOADER, F.lit(CSV_FEED)), mark)
 
-    records = parse_records(lines, SCHEMAS[source], REQUIRED[source])
-    return start_stream(records, CSV_FEED, [bronze], write_batch, every)
+    return start_stream(lines, CSV_FEED, [bronze], write_batch, every)
 
 
 def start_silver_ingest(
