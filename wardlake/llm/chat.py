@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 
 from wardlake.llm.ragged import offsets_of, ranges
 from wardlake.llm.tokenizing import load_tokenizer, share_vocabulary
-from wardlake.llm.workers import BLOCK_BYTES, supply_library
+from wardlake.llm.workers import BLOCK_BYTES, prepare_workers
 from wardlake.session import store
 
 _FORMATTED = """
@@ -121,7 +121,7 @@ def format_conversations(
     spread over tasks by ranges of turns, and gives examples of at most that many, in the order of
     ``section`` and ``part``. Their ids and masks, joined, equal those of the whole conversation.
     """
-    supply_library(turns.sparkSession)
+    prepare_workers(turns.sparkSession)
     definition = share_vocabulary(turns.sparkSession, vocabulary)
 
     def examples(rows: Iterator[dict]) -> Iterator[dict]:
@@ -157,7 +157,7 @@ def summarize_examples(examples: DataFrame, template: ChatTemplate = ChatTemplat
     ``formatted_chars``. Whole conversations are hashed where they lie. The parts of a long one
     stream through the hash in order, one at a time.
     """
-    supply_library(examples.sparkSession)
+    prepare_workers(examples.sparkSession)
 
     def read_back(rows: Iterator[dict]) -> Iterator[dict]:
         for row in rows:

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.llm.workers import supply_library
+from wardlake.llm.workers import prepare_workers
 from wardlake.llm.workspace import Workspace
 
 LINKS_PER_TASK = 1_000_000
@@ -26,7 +26,7 @@ def connected_components(
     graph has at most ``links_per_task`` links, 16 MB by default, which one task finishes.
     """
     if links.count() <= links_per_task:
-        supply_library(work.spark)
+        prepare_workers(work.spark)
         return work.store(links.coalesce(1).mapInArrow(_label, "item long, component long"))
 
     ends = F.explode(F.array("a", "b"))

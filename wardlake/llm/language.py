@@ -21,7 +21,7 @@ from wardlake.llm.documents import with_results
 from wardlake.llm.ragged import offsets_of, records
 from wardlake.llm.sampling import uniform
 from wardlake.llm.shingles import MULTIPLIER, scramble
-from wardlake.llm.workers import blocks, over_texts, supply_library
+from wardlake.llm.workers import blocks, over_texts, prepare_workers
 from wardlake.llm.workspace import Workspace, broadcast_if_small
 
 UNDETERMINED = "und"
@@ -159,7 +159,7 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 
 
 def _count_grams(sample: DataFrame) -> DataFrame:
-    supply_library(sample.sparkSession)
+    prepare_workers(sample.sparkSession)
     tallies = sample.mapInArrow(_tallies, "lang string, gram long, count long")
     return tallies.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
 

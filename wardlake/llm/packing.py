@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.llm.tokenizing import ID_TYPE, encoder_for, share_vocabulary
-from wardlake.llm.workers import over_texts, supply_library
+from wardlake.llm.workers import over_texts, prepare_workers
 from wardlake.session import store
 
 PIECES_PER_SHARD = 100_000
@@ -109,7 +109,7 @@ def pack_pieces(
     falling length, ties by id, and it streams through a ``BestFit``. No pieces give no rows.
     """
     spark = pieces.sparkSession
-    supply_library(spark)
+    prepare_workers(spark)
     pieces = store(pieces.drop("sequence_id", "offset"))
     shards = max(1, math.ceil(pieces.count() / pieces_per_shard))
 

@@ -18,7 +18,7 @@ from wardlake.llm.documents import with_results
 from wardlake.llm.lstm_crf import Network, best_tags, train
 from wardlake.llm.pii_patterns import KINDS, Span, in_order, is_plausible, pattern_spans
 from wardlake.llm.ragged import offsets_of, ranges
-from wardlake.llm.workers import over_texts, supply_library
+from wardlake.llm.workers import over_texts, prepare_workers
 
 EMBEDDED, HIDDEN = 8, 12
 CORE, MARGIN = 320, 32
@@ -46,7 +46,7 @@ def train_tagger(
     ones, 3 MB by default, is fitted. A null text is empty and null spans are none. Without any
     window the result is a tagger that finds nothing.
     """
-    supply_library(labelled.sparkSession)
+    prepare_workers(labelled.sparkSession)
     windows = labelled.select("text", "spans").mapInArrow(_training_windows, "window binary")
     sample = windows.distinct().orderBy(F.xxhash64("window", F.lit(seed))).take(max_windows)
     rng = np.random.default_rng(seed)

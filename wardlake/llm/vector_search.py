@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.llm.cover_tree import NO_SCORE, CoverTree, DualTreeSearch
-from wardlake.llm.workers import supply_library
+from wardlake.llm.workers import prepare_workers
 
 
 def quantize(embedding: Column, scale: int) -> Column:
@@ -44,7 +44,7 @@ def top_inner_products(
     evenly, and each block is indexed once. A task searches one query tree against
     ``blocks_per_task`` data trees, and only its ``k`` best per query are shuffled.
     """
-    supply_library(data.sparkSession)
+    prepare_workers(data.sparkSession)
     query_trees, query_blocks = _trees(queries, block_rows, leaf_size)
     data_trees, data_blocks = _trees(data, block_rows, leaf_size)
     stripes = math.ceil(data_blocks / blocks_per_task)

@@ -14,17 +14,25 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from wardlake.llm.ragged import offsets_of
 from wardlake.session import scratch_path
 from wardlake.sources.files import Folder
 
+BATCH_BYTES = 2 * 1024 * 1024
 BLOCK_BYTES = 256 * 1024
 _ROW_BYTES = 256
 
 _supplied = weakref.WeakSet()
 
 
-def supply_library(spark: SparkSession) -> None:
-    """Make the library importable on executors where it is not installed, once per application."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Keep the session's Arrow batches to ``BATCH_BYTES``, and send the library to the executors.
+
+    Under Spark's default of 64 MB, a batch of texts and its result cost each worker several hundred
+    megabytes outside the heap. The limit has to stay set, as it is read when a plan runs.
+    """
+    if spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch() > BATCH_BYTES:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     context, package = spark.sparkContext, Path(__file__).resolve().parents[1]
     if context in _supplied or not package.is_dir():
         return
@@ -47,10 +55,10 @@ def over_texts(
 ) -> Column:
     """``function`` of the column ``text``, in which a null counts as empty.
 
-    It is called on blocks of about ``block_bytes``, so its memory is bounded by that size plus the
-    longest text.
+    It is called on blocks of about ``block_bytes``, so its memory follows that size and the
+    longest text, not the partition.
     """
-    supply_library(spark)
+    prepare_workers(spark)
 
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays(list(map(function, blocks(texts.fill_null(""), block_bytes))))
@@ -61,6 +69,7 @@ def over_texts(
 
 def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of whole ``texts`` with about ``size`` bytes each."""
-    filled = np.cumsum(pc.binary_length(texts).to_numpy() + _ROW_BYTES) // size
-    cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1), len(texts)]
+    before = offsets_of(pc.binary_length(texts).to_numpy() + _ROW_BYTES)
+    numbers = before[:-1] * max(1, before[-1] // size) // max(1, before[-1])
+    cuts = [0, *(np.flatnonzero(np.diff(numbers)) + 1), len(texts)]
     return (texts[begin:end] for begin, end in zip(cuts, cuts[1:]))
