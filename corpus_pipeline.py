@@ -17,7 +17,9 @@ from wardlake.llm.line_dedup import remove_repeated_lines
 from wardlake.session import store
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
-MIN_LANGUAGE_SCORE = 0.4
+
+# Prose in one language scores above 0.9, and a text that is half in another about this much.
+MIN_LANGUAGE_SCORE = 0.6
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
