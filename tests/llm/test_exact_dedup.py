@@ -20,9 +20,9 @@ def feed(tmp_path):
 
 
 def deliver(feed, name: str, rows: list[tuple]) -> None:
-    ids, texts = zip(*rows)
+    ids, texts = ([row[n] for row in rows] for n in range(2))
     columns = {"doc_id": pa.array(ids, pa.int64()), "text": pa.array(texts, pa.string())}
-    clashing = dict.fromkeys(("digest", "owner", "document", "locator", "_metadata"), ids)
+    clashing = dict.fromkeys(("digest", "owner", "document", "_metadata"), columns["text"])
     pq.write_table(pa.table(columns | clashing), feed / f"{name}.parquet")
 
 
@@ -59,7 +59,11 @@ def test_colliding_digests_and_a_crash_change_no_group(spark, lake, feed, crash_
     assert verdicts.read().where("collided").count() > 100
 
 
-def test_no_files_then_repeated_rows_and_null_ids(lake, feed):
+def test_no_files_then_no_rows_then_repeated_rows_and_null_ids(lake, feed):
+    start_deduplication(lake, str(feed)).awaitTermination()
+    assert duplicate_groups(lake).collect() == []
+
+    deliver(feed, "empty", [])
     start_deduplication(lake, str(feed)).awaitTermination()
     assert duplicate_groups(lake).collect() == []
 

@@ -1,12 +1,25 @@
 import hashlib
+import math
+import os
+import zlib
+from collections import Counter
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from tests.compare import assert_matches_sql
+from tests.llm.corpus import shingles
 from wardlake.llm import jobs, jobs_sql
 from wardlake.llm.pii_patterns import KINDS, pattern_spans
 
 
+@pytest.fixture(scope="module")
+def texts(spark, sample_dir) -> dict[int, str]:
+    docs = jobs.read_table(spark, sample_dir, "documents")
+    return dict(sorted(docs.select("doc_id", "text").collect()))
+
+
 @pytest.mark.parametrize(
     ("job", "statement"),
     [
@@ -21,8 +34,7 @@ def test_job_matches_its_statement(spark, sample_dir, job, statement):
     assert_matches_sql(job(spark, sample_dir), sample_dir, statement)
 
 
-def test_personal_data_reports_the_spans_of_the_patterns(spark, sample_dir):
-    texts = dict(jobs.read_table(spark, sample_dir, "documents").select("doc_id", "text").collect())
+def test_personal_data_reports_the_spans_of_the_patterns(spark, sample_dir, texts):
     rows = jobs.personal_data(spark, sample_dir).collect()
     assert len(rows) == len(texts) and sum(row.n_email for row in rows) > 0
     for row in rows:
@@ -31,3 +43,45 @@ def test_personal_data_reports_the_spans_of_the_patterns(spark, sample_dir):
         assert all(row[f"n_{kind}"] == ",".join(base).count(kind) for kind in KINDS)
         listed = row.spans.split(",") if row.spans else []
         assert set(base) <= set(listed) and len(listed) == len(base) + row.n_learned
+
+
+def test_packing_places_every_token_in_nearly_the_fewest_sequences(spark, sample_dir, texts):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], jobs.PACKING_VOCABULARY)
+    tokenizer, expected = Tokenizer.from_file(path), []
+    for doc_id, text in texts.items():
+        ids = np.array(tokenizer.encode(text, add_special_tokens=False).ids + [0], "<u4")
+        for piece, own in enumerate(np.split(ids, range(2048, len(ids), 2048))):
+            expected.append((doc_id, piece, 2048 * piece, len(own), zlib.crc32(own)))
+    pieces = jobs.best_fit_packing(spark, sample_dir).collect()
+    assert sorted(row[:5] for row in pieces) == expected
+
+    filled = Counter()
+    for row in sorted(pieces, key=lambda row: row.offset):
+        assert row.offset == filled[row.sequence_id] <= 2048 - row.length
+        filled[row.sequence_id] += row.length
+    assert len(filled) <= math.ceil(filled.total() / 2048) + 1
+
+
+def test_no_passage_of_fifty_words_is_left_twice_and_fresh_texts_stay(spark, sample_dir, texts):
+    left = dict(jobs.substring_dedup(spark, sample_dir).select("doc_id", "text").collect())
+    passages, phrases, repeating, fresh = set(), set(), 0, 0
+    for doc_id, text in texts.items():
+        own_passages, own_phrases = (set(map(hash, shingles(text, width))) for width in (50, 16))
+        assert passages.isdisjoint(map(hash, shingles(left[doc_id], 50)))
+        repeating += not passages.isdisjoint(own_passages)
+        if phrases.isdisjoint(own_phrases) and len(own_phrases) == len(text.split()) - 15:
+            assert left[doc_id] == text
+            fresh += 1
+        passages |= own_passages if len(text.split()) >= 50 else set()
+        phrases |= own_phrases
+    assert repeating > 50 and fresh > 500
+
+
+def test_mixing_lifts_small_languages_to_their_targets(spark, sample_dir):
+    mixed = jobs.source_mixing(spark, sample_dir).toPandas()
+    budget = jobs.MIXED_TOKEN_SHARE * mixed.n_tokens.sum()
+    for marginal in jobs.MIX:
+        weights = mixed.groupby(marginal.column).n_tokens.sum() ** marginal.exponent
+        expected = (mixed.probability * mixed.n_tokens).groupby(mixed[marginal.column]).sum()
+        assert expected.tolist() == pytest.approx((budget * weights / weights.sum()).tolist())
+    assert mixed.n_tokens[mixed.sampled].sum() == pytest.approx(budget, rel=0.1)
