@@ -87,7 +87,7 @@ def publish_gold(lake: Lake, settings: GoldSettings, run: GoldRun, mode: str | N
     own = rows = run.rows if mode in ("fail", "replace") else store(run.rows)
     if mode:
         table = lake.table(_output_spec(settings, rows))
-        table.save(rows, mode)
+        table.save(rows, mode, known_unique=True)
         rows = table.read()
     audit_scores(own if mode == "append" else rows, settings.active_scores, run.report)
     return GoldRun(rows, run.report)

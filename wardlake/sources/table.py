@@ -192,10 +192,11 @@ class Table:
             near = self._latest(near, self._published().writes).where(~F.col(_DELETED))
         return _visible(near)
 
-    def save(self, rows: DataFrame, mode: str = "replace") -> None:
+    def save(self, rows: DataFrame, mode: str = "replace", known_unique: bool = False) -> None:
         """Write ``rows`` in mode ``fail``, ``append`` or ``replace``.
 
-        In a table with a key, an appended row takes the place of a stored one with its key.
+        In a table with a key, an appended row takes the place of a stored one with its key. Rows
+        that were just grouped by that key are ``known_unique``, which saves checking them.
         """
         if mode not in SAVE_MODES:
             raise ValueError(f"Unknown save mode {mode!r}; choose from {', '.join(SAVE_MODES)}")
@@ -204,7 +205,7 @@ class Table:
         if mode == "append":
             (self.upsert if self.spec.key else self.append)(rows)
         else:
-            self.replace(self._unique(rows))
+            self.replace(rows if known_unique else self._unique(rows))
 
     def replace(self, rows: DataFrame, mark: Mark | None = None) -> None:
         """Start the table afresh from ``rows``, one per key if it has one. Earlier marks lapse."""
