@@ -1,7 +1,10 @@
 import re
 
+import pytest
+
 from tests.llm.corpus import documents, with_clashes
 from tests.rows import assert_rows
+from wardlake.llm import workspace
 from wardlake.llm.line_dedup import remove_repeated_lines
 
 # The id, the lines, and what is left of them; each character is a line and a dot is a blank one.
@@ -27,7 +30,10 @@ def lines(letters: str) -> str:
     return "\n".join(letters).replace(".", "")
 
 
-def test_later_runs_go_and_overlapping_ones_merge(spark):
+@pytest.mark.parametrize("broadcast_limit", [0, 100_000])
+def test_later_runs_go_and_overlapping_ones_merge(spark, settings, monkeypatch, broadcast_limit):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(workspace, "MAX_BROADCAST_ENTRIES", broadcast_limit)
     long = "\n".join(f"line {n % 20_000}" if n % 4 else f"own {n}" for n in range(40_000))
     left = "\n".join(line for n, line in enumerate(long.split("\n")) if n < 20_000 or n % 4 == 0)
     rows = [(doc_id, lines(given)) for doc_id, given, _ in CASES]

@@ -19,7 +19,6 @@ from wardlake.llm.ragged import records
 from wardlake.llm.shingles import shingle_sets
 from wardlake.llm.workers import over_texts
 from wardlake.llm.workspace import Workspace, broadcast_if_small
-from wardlake.session import store
 
 MAX_MATCHES = 8
 # Verifying a candidate costs this much per shingle, where reading one entry of a bucket costs 1.
@@ -38,7 +37,7 @@ def group_similar_documents(docs: DataFrame, width: int = 5, threshold: float =
     """
     with Workspace(docs.sparkSession) as work:
         profiles, members = _group(docs, width, threshold, work)
-        return store(
+        return work.keep(
             profiles.join(members.drop("document"), "row", "left").select(
                 "document.doc_id",
                 F.col("size").alias("n_shingles"),
@@ -55,7 +54,8 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     """
     with Workspace(docs.sparkSession) as work:
         _, members = _group(docs, width, threshold, work)
-        fates = store(members.groupBy("document", F.expr("document = keeper AS stays")).count())
+        stays = F.expr("document = keeper AS stays")
+        fates = work.keep(members.groupBy("document", stays).count())
     rows = attach(docs, fates)
     kept = rows.where("stays IS NULL OR stays AND count = 1")
     if not fates.where("stays AND count > 1").isEmpty():

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from wardlake.llm.documents import attach, document_key, with_results
 from wardlake.llm.spans import covered, cuts_or_none, gaps, merge_spans
 from wardlake.llm.workspace import Workspace
-from wardlake.session import store
 
 _BLANKS = " \t\x0b\x0c\r"
 
@@ -34,7 +33,7 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
             .where("occurrences > 1")
         )
         later = windows.join(repeated, ["high", "low"]).where(place != F.col("first"))
-        cuts = store(merge_spans(later.withColumn("end", F.col("start") + window)))
+        cuts = work.keep(merge_spans(later.withColumn("end", F.col("start") + window)))
 
     rows = attach(docs, cuts).select(
         "row", cuts_or_none().alias("cuts"), _lines(F.col("row.text")).alias("lines")

@@ -12,7 +12,6 @@ from wardlake.llm.paragraphs import PARAGRAPHS_TYPE, Banding, Paragraphs
 from wardlake.llm.spans import covered, cuts_or_none, gaps, merge_spans
 from wardlake.llm.workers import over_texts
 from wardlake.llm.workspace import Workspace
-from wardlake.session import store
 
 _WORDING = ["high", "low"]
 
@@ -55,7 +54,7 @@ def remove_repeated_passages(
         postings = collisions.join(wordings, "high").join(_reaches(sets, work), "item")
         postings = work.store(postings.selectExpr("key", "item", "size", "reach", "1L AS matches"))
         components = link_similar(postings, sets, similarity, work)
-        cuts = store(merge_spans(_later_occurrences(occurrences, wordings, components, work)))
+        cuts = work.keep(merge_spans(_later_occurrences(occurrences, wordings, components, work)))
 
     rows = attach(docs, cuts).select("row", cuts_or_none().alias("cuts"))
     text = F.when(F.size("cuts") > 0, F.col("row.text"))

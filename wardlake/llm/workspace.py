@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.session import scratch_path, store
+from wardlake.session import moved_to, scratch_path, session_with, store
 from wardlake.sources.files import Folder
 
 MAX_BROADCAST_ENTRIES = 500_000
@@ -31,28 +33,25 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
 class Workspace:
     """A new folder for the steps of one operator, which is removed when the ``with`` block ends.
 
-    A result that must outlast the block goes through ``session.store`` instead.
+    The steps run in a copy of the session, so their settings reach no other thread or stream.
     """
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
+        self._tuned = session_with(spark, _SETTINGS)
         self._folder = Folder(spark, scratch_path(spark, "work"))
-        self._steps = 0
+        self._steps = count(1)
 
     def __enter__(self) -> Workspace:
-        self._earlier = {key: self.spark.conf.get(key) for key in _SETTINGS}
-        self._apply(_SETTINGS)
         return self
 
     def __exit__(self, *error) -> None:
-        self._apply(self._earlier)
         self._folder.remove()
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once, and read them back without their lineage."""
-        self._steps += 1
-        return store(rows, f"{self._folder.path}/step-{self._steps}")
+        return self.keep(rows, f"{self._folder.path}/step-{next(self._steps)}")
 
-    def _apply(self, settings: dict[str, str]) -> None:
-        for key, value in settings.items():
-            self.spark.conf.set(key, value)
+    def keep(self, rows: DataFrame, path: str | None = None) -> DataFrame:
+        """``store`` for a result that must outlast the block; by default in a new scratch path."""
+        return moved_to(self.spark, store(moved_to(self._tuned, rows), path))
