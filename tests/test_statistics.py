@@ -32,13 +32,13 @@ def test_quantiles_are_exact_whether_or_not_groups_are_thinned(spark, limit):
 
 
 def test_thinning_leaves_a_fraction_of_a_large_group(spark, monkeypatch):
-    sizes, materialize = [], statistics.materialize
+    sizes, store = [], statistics.store
 
     def counted(rows):
         sizes.append(rows.count())
-        return materialize(rows)
+        return store(rows)
 
-    monkeypatch.setattr(statistics, "materialize", counted)
+    monkeypatch.setattr(statistics, "store", counted)
     rows = spark.range(100_001).selectExpr("'all' AS name", "100 + id / 1000 AS value")
     assert_rows(Distribution(rows, ["name"]).quantiles({"median": 0.5}, 1000), [("all", 150)])
     assert sizes[0] == 100_001 and sizes[-1] <= 1000

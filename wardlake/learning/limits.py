@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.numbers import is_finite
 from wardlake.plans.readings import measured_events
-from wardlake.session import materialize
+from wardlake.session import store
 from wardlake.sources.hospital import Sources
 
 SIGMAS, SLACK, MAX_PASSES = 4.0, 1e-9, 20
@@ -24,39 +24,39 @@ def clip_repeatedly(
     ``n_kept``, the number of passes that dropped something as ``rounds``, and the extremes of what
     is left. Keys may not be null.
 
-    The events are read once, into counts per value. What is kept is always a range of values, so
-    the state between passes is one row per key.
+    The events are reduced to counts per value. What is kept is always a range of values, so
+    the state between passes is one row per key, and a pass is a single aggregate. Its sums are
+    taken around a middle value, so that a huge outlier costs no precision once it is gone.
     """
-    keys = list(keys)
-    counts = materialize(values.groupBy(*keys, "value").agg(F.count("*").alias("weight")))
-    value, weight = F.col("value"), F.col("weight")
+    keys, value, weight = list(keys), F.col("value"), F.col("weight")
+    counts = store(values.groupBy(*keys, "value").agg(F.count("*").alias("weight")))
+    offset = value - F.col("centre")
+    drift = F.sum(offset * weight) / F.sum(weight)
+    squares = F.sum(offset * offset * weight) - drift * drift * F.sum(weight)
     remainder = (
         F.sum(weight).alias("n_kept"),
         F.min(value).alias("min_kept"),
         F.max(value).alias("max_kept"),
-        (F.sum(value * weight) / F.sum(weight)).alias("mean"),
+        (F.col("centre") + drift).alias("mean"),
+        F.greatest(squares, F.lit(0.0)).alias("squares"),
     )
-    start = (F.sum(weight).alias("n_total"), F.lit(0).alias("rounds"))
-    state = materialize(counts.groupBy(keys).agg(*start, *remainder))
+    middle = F.expr("percentile_approx(value, 0.5, 100) AS centre")
+    fixed = values.groupBy(keys).agg(F.count("*").alias("n_total"), middle)
+    start = counts.join(fixed, keys).groupBy(fixed.columns)
+    state = store(start.agg(F.lit(0).alias("rounds"), *remainder))
     for done in range(max_passes):
         active = state.where(F.col("rounds") == done)
         if active.isEmpty():
             break
         in_range = value.between(F.col("min_kept"), F.col("max_kept"))
-        spread = (
-            counts.join(active, keys)
-            .where(in_range)
-            .groupBy(state.columns)
-            .agg(F.sum(weight * (value - F.col("mean")) ** 2).alias("squares"))
-        )
         dropped_some = F.sum(weight) < F.max("n_kept")
         clipped = (
-            counts.join(spread, keys)
+            counts.join(active, keys)
             .where(in_range & _stays(value, F.col("mean"), F.col("squares"), F.col("n_kept")))
-            .groupBy(*keys, "n_total")
+            .groupBy(fixed.columns)
             .agg((dropped_some.cast("int") + done).alias("rounds"), *remainder)
         )
-        state = materialize(state.where(F.col("rounds") < done).unionByName(clipped))
+        state = store(state.where(F.col("rounds") < done).unionByName(clipped).hint("rebalance"))
     return state.select(*keys, "n_total", "n_kept", "rounds", "min_kept", "max_kept")
 
 

@@ -98,7 +98,7 @@ class Distribution:
         for resolution in _RESOLUTIONS:
             if counts.groupBy("group").count().where(F.col("count") > limit).isEmpty():
                 break
-            counts = materialize(_thinned(counts, wanted.values(), resolution))
+            counts = store(_thinned(counts, wanted.values(), resolution))
         found = F.percentile("value", list(wanted.values()), F.col("weight"))
         return counts.groupBy("group").agg(*(found[i].alias(name) for i, name in enumerate(wanted)))
 
