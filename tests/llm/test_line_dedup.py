@@ -34,14 +34,14 @@ def lines(letters: str) -> str:
 def test_later_runs_go_and_overlapping_ones_merge(spark, settings, monkeypatch, broadcast_limit):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(workspace, "MAX_BROADCAST_ENTRIES", broadcast_limit)
-    long = "\n".join(f"line {n % 20_000}" if n % 4 else f"own {n}" for n in range(40_000))
-    left = "\n".join(line for n, line in enumerate(long.split("\n")) if n < 20_000 or n % 4 == 0)
+    long = "\n".join(f"line {n % 100_000}" if n % 4 else f"own {n}" for n in range(200_000))
+    left = "\n".join(line for n, line in enumerate(long.split("\n")) if n < 100_000 or n % 4 == 0)
     rows = [(doc_id, lines(given)) for doc_id, given, _ in CASES]
     rows += [(20, None), (21, ""), (22, long)]
     result = remove_repeated_lines(with_clashes(documents(spark, rows), "N_LINES", "high"))
 
     expected = [(i, lines(kept), len(given), len(given) - len(kept)) for i, given, kept in CASES]
-    expected += [(20, None, 0, 0), (21, "", 1, 0), (22, left, 40_000, 15_000)]
+    expected += [(20, None, 0, 0), (21, "", 1, 0), (22, left, 200_000, 75_000)]
     assert_rows(
         result.select("doc_id", "text", "n_lines", "n_removed", "cuts"),
         [(*row, "mine") for row in expected],

@@ -38,11 +38,8 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     rows = attach(docs, cuts).select(
         "row", cuts_or_none().alias("cuts"), _lines(F.col("row.text")).alias("lines")
     )
-    kept = F.transform(
-        gaps(F.col("cuts"), F.array_size("lines")),
-        lambda gap: F.slice("lines", gap["start"] + 1, gap["end"] - gap["start"]),
-    )
-    text = F.when(F.size("cuts") > 0, F.array_join(F.flatten(kept), "\n"))
+    kept = F.zip_with("lines", _staying(), lambda line, stays: F.when(stays, line))
+    text = F.when(F.size("cuts") > 0, F.array_join(kept, "\n"))
     results = {
         "text": text.otherwise(F.col("row.text")),
         "n_lines": F.coalesce(F.array_size("lines"), F.lit(0)).cast("long"),
@@ -55,18 +52,31 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
+def _staying() -> Column:
+    """A flag per line. Slicing the lines gap by gap instead would copy all of them each time."""
+
+    def flags(span: Column, stays: bool) -> Column:
+        return F.array_repeat(F.lit(stays), F.coalesce(span["end"] - span["start"], F.lit(0)))
+
+    between = gaps(F.col("cuts"), F.array_size("lines"))
+    return F.flatten(
+        F.zip_with(between, "cuts", lambda gap, cut: F.concat(flags(gap, True), flags(cut, False)))
+    )
+
+
 def _windows(docs: DataFrame, window: int) -> DataFrame:
     """One narrow row per run of lines: its ``document``, first line and the halves of its hash."""
     split = docs.select(document_key(), _lines(F.col("text")).alias("lines"))
-    runs = F.transform("lines", lambda _, start: F.slice("lines", start + 1, window))
-    has_content = F.trim(F.array_join("run", ""), F.lit(_BLANKS)) != ""
+    count, places = F.greatest(F.size("lines") - window + 1, F.lit(0)), range(window)
+    runs = F.arrays_zip(*(F.slice("lines", n + 1, count).alias(f"line_{n}") for n in places))
+    run = [F.col(f"run.line_{n}") for n in places]
     return (
         split.select("document", F.posexplode(runs).alias("start", "run"))
-        .where((F.size("run") == window) & has_content)
+        .where(F.trim(F.concat(*run), F.lit(_BLANKS)) != "")
         .select(
             "document",
             "start",
-            F.xxhash64("run").alias("high"),
-            F.xxhash64(F.lit(window), "run").alias("low"),
+            F.xxhash64(*run).alias("high"),
+            F.xxhash64(F.lit(window), *run).alias("low"),
         )
     )
