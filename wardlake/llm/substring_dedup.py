@@ -42,7 +42,8 @@ def remove_repeated_passages(
     split = Paragraphs(width, min_words, passage_words, Banding.tuned(threshold, recall))
     with Workspace(docs.sparkSession) as work:
         found = over_texts(docs.sparkSession, split, PARAGRAPHS_TYPE)
-        paragraphs = work.store(docs.select(document_key(), F.inline(found)))
+        per_document = docs.select(document_key(), found.alias("found"))
+        paragraphs = work.store(per_document.select("document", F.inline("found")))
         collisions = _collisions(paragraphs, work)
         occurrences = _not_alone(paragraphs, collisions, work)
         first = F.min(F.struct("document", "start", "end")).alias("first")
