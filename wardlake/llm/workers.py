@@ -38,8 +38,8 @@ def prepare_workers(spark: SparkSession) -> None:
         return
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
-        for module in sorted(package.rglob("*.py")):
-            archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
+        for file in sorted([*package.rglob("*.py"), *package.rglob("*.json")]):
+            archive.writestr(str(file.relative_to(package.parent)), file.read_bytes())
     folder = Folder(spark, scratch_path(spark, package.name))
     name = f"{folder.path.rpartition('/')[2]}.zip"
     folder.create_file(name, content.getvalue())
