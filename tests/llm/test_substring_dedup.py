@@ -71,8 +71,7 @@ def test_copies_chains_and_embedded_passages_go_and_the_rest_stays(spark):
     assert all(left[doc_id] == given[doc_id] for doc_id in (1, 4, 5, 8, None, 10, 11))
     assert (left[2], left[3], left[7]) == ("😀 intro\n\nsame short line", "", prose(40, 7) + "\n")
     assert all(left[100 + n] == "" for n in range(300))
-    assert left[6].startswith(filler) and left[6].endswith(" the end")
-    assert len(left[6].split()) <= 80_000 + 2 + 2 * 18
+    assert left[6] == f"{filler}  the end"
     for row in result:
         text = given[row.doc_id]
         for start, end in reversed(row.removed):
@@ -81,5 +80,25 @@ def test_copies_chains_and_embedded_passages_go_and_the_rest_stays(spark):
         assert row.removed_chars == len(given[row.doc_id] or "") - len(text or "")
 
 
+def test_a_passage_goes_from_its_first_word_to_its_last_and_no_further(spark):
+    rows, expected = [], {}
+    for seed in range(60):
+        passage = words(50 + seed, seed, "abcäö😀")
+        before, after = prose(seed % 4 * 40, f"before {seed}"), prose(60, f"after {seed}")
+        if seed % 2:
+            before, after = after, before
+        original = f"{prose(seed % 3 * 9, f'own {seed}')} {' '.join(passage)} {prose(seed % 5, 'x')}"
+        copy = (" ", "\n", " \t")[seed % 3].join(passage).replace("a", "A")
+        rows += [(seed, original), *[(100 + seed, f"{before} {copy} {after}")] * 2]
+        expected |= {seed: original, 100 + seed: f"{before}  {after}"}
+    twice = prose(70, "twice")
+    rows.append((None, f"first {twice} then {twice} last"))
+    expected[None] = f"first {twice} then  last"
+
+    result = remove_repeated_passages(documents(spark, rows)).collect()
+    assert len(result) == len(rows)
+    assert {row.doc_id: row.text for row in result} == expected
+
+
 def test_no_rows_give_none(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from wardlake.llm.documents import attach, document_key, texts_of, with_results
 from wardlake.llm.linking import Jaccard, link_similar, sets_of, shared_shingles
 from wardlake.llm.paragraphs import PARAGRAPHS_TYPE, Banding, Paragraphs
-from wardlake.llm.spans import covered, cuts_or_none, gaps, merge_spans
+from wardlake.llm.spans import covered, cuts_or_none, gaps
+from wardlake.llm.widening import widen_cuts
 from wardlake.llm.workers import over_texts
 from wardlake.llm.workspace import Workspace
 
@@ -30,8 +31,8 @@ def remove_repeated_passages(
     ``width``-word shingles reaches ``threshold``. The bands are tuned so that a pair at that
     threshold collides with probability ``recall``, and closer pairs more surely. Of each component
     the first occurrence stays: that of the smallest ``doc_id`` (null before all), and the earliest
-    there. A repeat of ``passage_words`` words is always caught, also inside or across lines; up to
-    ``passage_words - min_words`` words may remain at either end of it. See ``paragraphs``.
+    there. A repeat of ``passage_words`` words is always caught, also inside or across lines (see
+    ``paragraphs``), and is cut as far as it agrees with its first occurrence (see ``widening``).
 
     Returns every row with its other columns, the remaining ``text``, the ``removed`` spans of the
     original in code points, their number ``n_removed`` and their length ``removed_chars``; these
@@ -55,7 +56,8 @@ def remove_repeated_passages(
         postings = collisions.join(wordings, "high").join(_reaches(sets, work), "item")
         postings = work.store(postings.selectExpr("key", "item", "size", "reach", "1L AS matches"))
         components = link_similar(postings, sets, similarity, work)
-        cuts = work.keep(merge_spans(_later_occurrences(occurrences, wordings, components, work)))
+        repeats = work.store(_later_occurrences(occurrences, wordings, components, work))
+        cuts = work.keep(widen_cuts(repeats, docs, passage_words - min_words, work))
 
     rows = attach(docs, cuts).select("row", cuts_or_none().alias("cuts"))
     text = F.when(F.size("cuts") > 0, F.col("row.text"))
@@ -109,7 +111,7 @@ def _later_occurrences(
     keepers = work.store(clustered.groupBy("component").agg(F.min("first").alias("keeper")))
     judged = occurrences.join(clustered.join(keepers, "component"), _WORDING)
     later = judged.where("document != keeper.document OR start >= keeper.end")
-    return later.select("document", "start", "end")
+    return later.select("document", "start", "end", "first")
 
 
 def _slices(texts: pa.Array, spans: pa.Array) -> pa.Array:
