@@ -87,7 +87,7 @@ def test_a_passage_goes_from_its_first_word_to_its_last_and_no_further(spark):
         before, after = prose(seed % 4 * 40, f"before {seed}"), prose(60, f"after {seed}")
         if seed % 2:
             before, after = after, before
-        original = f"{prose(seed % 3 * 9, f'own {seed}')} {' '.join(passage)} {prose(seed % 5, 'x')}"
+        original = " ".join(words(seed % 3 * 9, f"own {seed}") + passage + words(seed % 5, "x"))
         copy = (" ", "\n", " \t")[seed % 3].join(passage).replace("a", "A")
         rows += [(seed, original), *[(100 + seed, f"{before} {copy} {after}")] * 2]
         expected |= {seed: original, 100 + seed: f"{before}  {after}"}
