@@ -47,6 +47,24 @@ def test_components_equal_those_of_all_pairs(spark, monkeypatch):
     assert_rows(found, [(n, len(own), label[n], sizes[label[n]]) for n, own in enumerate(sets)])
 
 
+def test_chains_of_revisions_keep_the_links_that_bypass_the_pivots(spark):
+    pick, texts = Random(5), []
+    for chain in range(20):
+        revision = words(110, f"chain {chain}")
+        for step in range(20):
+            texts.append(" ".join(revision))
+            for at in pick.sample(range(110), 2):
+                revision[at] = f"edit{chain}.{step}.{at}"
+    sets = [shingles(text, 4) for text in texts]
+    label = components(
+        range(len(sets)), lambda a, b: 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])
+    )
+
+    found = group_similar_documents(documents(spark, enumerate(texts)), 4, 0.85)
+    assert found.select("component_id").distinct().count() == len(set(label.values())) == 20
+    assert_rows(found, [(n, len(own), label[n], 20) for n, own in enumerate(sets)])
+
+
 def test_a_large_group_of_near_copies_is_joined_without_listing_pairs(spark, monkeypatch):
     monkeypatch.delattr(linking, "_meet_strays")
     base = prose(100, "hot")

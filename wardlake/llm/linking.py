@@ -184,7 +184,11 @@ def _meet_strays(members: DataFrame) -> DataFrame:
 
 
 def _verify(meetings: DataFrame, sets: DataFrame, similarity: Jaccard) -> DataFrame:
-    """The links ``a``, ``b`` among the unconnected pairs that met often enough."""
+    """The links ``a``, ``b`` among the unconnected pairs that met often enough.
+
+    A pair meets at most once per bucket, but which of the two is ``one`` differs between buckets.
+    """
+    items = "one.item", "other.item"
     sizes = F.col("one.size"), F.col("other.size")
     matches = F.least("one.matches", "other.matches")
     words = range(PARITY_WORDS)
@@ -194,7 +198,7 @@ def _verify(meetings: DataFrame, sets: DataFrame, similarity: Jaccard) -> DataFr
     candidates = (
         meetings.where("one.component != other.component")
         .where(similarity.reached(by_reach, *sizes) & similarity.reached(by_parity, *sizes))
-        .groupBy(F.col("one.item").alias("a"), F.col("other.item").alias("b"))
+        .groupBy(F.least(*items).alias("a"), F.greatest(*items).alias("b"))
         .agg((F.count("*") >= F.min(matches)).alias("enough"))
         .where("enough")
     )
