@@ -2,6 +2,8 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import documents, prose, with_clashes
+from wardlake.llm import mixing
+from wardlake.llm.jobs import MIX
 from wardlake.llm.mixing import Marginal, mix_documents, profile_texts, rake
 from wardlake.operators.frames import literal_rows
 
@@ -50,12 +52,52 @@ def test_the_sample_follows_three_marginals_despite_a_hot_source(spark):
             assert shares.groupby(mixed[name]).sum().tolist() == pytest.approx(target, abs=slack)
 
 
+@pytest.mark.parametrize("name, exponent", [("source", 0.5), ("lang", 0.7)])
+def test_each_of_a_thousand_values_has_its_own_target(spark, name, exponent):
+    docs = spark.range(1000).selectExpr("id AS doc_id", "0 AS source", "0 AS lang", "0 AS topic")
+    docs = docs.withColumn(name, docs.doc_id)
+    equal = mix_documents(docs.selectExpr("*", "100 AS n_tokens"), MIX, 0.6).toPandas()
+    assert (equal.rate.min(), equal.rate.max()) == pytest.approx((0.6, 0.6))
+
+    mixed = mix_documents(docs.selectExpr("*", "500 + doc_id AS n_tokens"), MIX, 0.6).toPandas()
+    weights = mixed.n_tokens**exponent
+    targets = 0.6 * mixed.n_tokens.sum() * weights / weights.sum()
+    assert (mixed.rate * mixed.n_tokens).tolist() == pytest.approx(targets.tolist())
+
+
+@pytest.mark.parametrize(
+    "marginals, token_share, contradictory",
+    [
+        ([Marginal("source", exponent=0.5), Marginal("lang", {"0": 1, "1": 1.1})], 0.1, False),
+        ([Marginal("source", exponent=0)], 0.6, False),
+        ([Marginal("lang", {"0": 9, "1": 1}), Marginal("lang", {"0": 1, "1": 9})], 0.1, True),
+        ([Marginal("lang", {"0": 1})], 0.9, False),
+    ],
+)
+def test_many_cells_get_the_same_rates_without_being_collected(
+    spark, monkeypatch, caplog, marginals, token_share, contradictory
+):
+    docs = spark.range(900).selectExpr(
+        "id AS doc_id", "nullif(id div 3, 7) AS source", "id % 3 AS lang", "10 + id AS n_tokens"
+    )
+
+    def rates() -> dict[int, float]:
+        return dict(mix_documents(docs, marginals, token_share).select("doc_id", "rate").collect())
+
+    expected = rates()
+    caplog.clear()
+    monkeypatch.setattr(mixing, "MAX_LOCAL_CELLS", 1)
+    monkeypatch.delattr(mixing, "_fit_locally")
+    assert rates() == pytest.approx(expected)
+    assert ("cannot all be met" in caplog.text) == contradictory
+
+
 def test_nulls_rare_values_repeats_and_no_rows(spark):
     rows = [(1, "big", 300), (1, "big", 300), (2, "rare", 100), (None, None, 100), (4, "big", None)]
     docs = literal_rows(spark, rows, "doc_id long, source string, n_tokens long")
-    marginals = [Marginal("source", exponent=0, categories=1)]
+    marginals = [Marginal("source", exponent=0)]
     mixed = mix_documents(docs, marginals, 0.3).collect()
-    assert [row.rate for row in mixed] == pytest.approx([0.2, 0.2, 0.6, 0.6, 0.2])
+    assert [row.rate for row in mixed] == pytest.approx([2 / 15, 2 / 15, 0.8, 0.8, 2 / 15])
     assert mixed[0] == mixed[1]
     assert mix_documents(docs.limit(0), marginals, 0.3).collect() == []
     assert mix_documents(docs.where("doc_id = 4"), marginals, 0.3).first()[-2:] == (0, 0)

@@ -32,9 +32,9 @@ CHAT_VOCABULARY = "byte_bpe_50k.json"
 
 # Large sources are damped most, and small languages and topics are lifted a little.
 MIX = (
-    Marginal("source", exponent=0.5, categories=250),
-    Marginal("lang", exponent=0.7, categories=100),
-    Marginal("topic", exponent=0.8, categories=8),
+    Marginal("source", exponent=0.5),
+    Marginal("lang", exponent=0.7),
+    Marginal("topic", exponent=0.8),
 )
 MIXED_TOKEN_SHARE = 0.6
 

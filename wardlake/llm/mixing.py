@@ -2,7 +2,8 @@
 
 Spark sums the tokens of each cell, one combination of categories. Iterative proportional fitting
 (Deming and Stephan, 1940) then finds a factor per category so that the products of the factors,
-used as sampling rates, meet all the target shares at once.
+used as sampling rates, meet all the target shares at once. Cells that are counted and found few are
+fitted in NumPy; otherwise they stay in a table, and Spark computes the same fit.
 """
 
 from __future__ import annotations
@@ -23,12 +24,14 @@ from wardlake.llm.documents import with_results
 from wardlake.llm.sampling import uniform
 from wardlake.llm.shingles import as_bytes
 from wardlake.llm.workers import over_texts
-from wardlake.llm.workspace import Workspace
+from wardlake.llm.workspace import Workspace, broadcast_if_small
 from wardlake.operators.frames import literal_rows
 
+MAX_LOCAL_CELLS = 250_000
 MAX_SWEEPS = 2_000
 TOLERANCE = 1e-9
 _KEYWORD_BYTES = 6
+_UNMET = "The target shares cannot all be met; one is off by %.2f%%"
 
 log = logging.getLogger(__name__)
 
@@ -38,15 +41,13 @@ class Marginal:
     """The wanted token shares of the values of one ``column``, which are compared as text.
 
     ``shares`` gives them as weights, and other values then get nothing. Without it, a value's
-    share follows its tokens to the power ``exponent``: 1 keeps the mix and 0 makes it even. Only
-    the ``categories`` largest values then have a target each. All others, and null, share one, as
-    is usual in raking; this bounds the number of cells whatever the corpus holds.
+    share follows its tokens to the power ``exponent``: 1 keeps the mix and 0 makes it even. Every
+    value then has a target of its own, however many there are, and so has null.
     """
 
     column: str
     shares: Mapping[str, float] | None = None
     exponent: float = 1.0
-    categories: int = 100
 
 
 def profile_texts(docs: DataFrame, topics: int = 8) -> DataFrame:
@@ -92,21 +93,14 @@ def mix_documents(
     labels = F.array(*(column(each.column).cast("string") for each in marginals))
     tokens = F.sum(F.greatest("n_tokens", F.lit(0))).alias("tokens")
     with Workspace(docs.sparkSession) as work:
-        totals = work.store(docs.groupBy(labels.alias("labels")).agg(tokens).where("tokens > 0"))
-        named = [_categories(totals, axis, each) for axis, each in enumerate(marginals)]
-        cells = sorted(totals.groupBy(_cell(F.col("labels"), named)).sum("tokens").collect())
-
-    codes = np.array([cell for cell, _ in cells], int).reshape(-1, len(marginals)).T
-    sizes = np.array([size for _, size in cells], float)
-    supplies = [np.bincount(own, sizes, len(names) + 1) for own, names in zip(codes, named)]
-    weights = [_weights(*each) for each in zip(marginals, named, supplies)]
-    rates = rake(codes, sizes, weights, token_share * sizes.sum(), max_copies)
-    fitted = literal_rows(
-        docs.sparkSession, zip(codes.T.tolist(), rates.tolist()), "cell array<long>, rate double"
-    )
-
-    rows = docs.select(F.struct("*").alias("row"), _cell(labels, named))
-    rows = rows.join(F.broadcast(fitted), "cell", "left")
+        cells = work.store(docs.groupBy(labels.alias("cell")).agg(tokens).where("tokens > 0"))
+        if cells.count() <= MAX_LOCAL_CELLS:
+            fitted = work.keep(_fit_locally(cells, marginals, token_share, max_copies))
+        else:
+            fitted = work.keep(_fit_in_spark(cells, marginals, token_share, max_copies, work))
+
+    rows = docs.select(F.struct("*").alias("row"), labels.alias("cell"))
+    rows = rows.join(broadcast_if_small(fitted), "cell", "left")
     rate = F.coalesce("rate", F.lit(0.0))
     copies = F.ceil(rate - uniform("row.doc_id", seed=seed)).cast("int")
     return with_results(rows, {"rate": rate, "copies": copies})
@@ -145,7 +139,7 @@ def rake(
         if miss < TOLERANCE:
             break
     else:
-        log.warning("The target shares cannot all be met; one is off by %.2f%%", 100 * miss)
+        log.warning(_UNMET, 100 * miss)
     return np.minimum(products, max_rate)
 
 
@@ -160,24 +154,102 @@ def _apportion(budget: float, weights: np.ndarray, supply: np.ndarray) -> np.nda
     return supply
 
 
-def _weights(marginal: Marginal, names: list[str], supply: np.ndarray) -> np.ndarray:
-    if marginal.shares is None:
-        return np.where(supply > 0, supply**marginal.exponent, 0.0)
-    return np.array([0.0, *(marginal.shares[name] for name in names)])
+def _fit_locally(
+    cells: DataFrame, marginals: Sequence[Marginal], token_share: float, max_rate: float
+) -> DataFrame:
+    """The ``rate`` of each ``cell``, by ``rake``."""
+    listed = cells.orderBy("cell").collect()
+    sizes = np.array([row.tokens for row in listed], float)
+    codes, weights = np.zeros((len(marginals), len(listed)), int), []
+    for axis, marginal in enumerate(marginals):
+        names = {}
+        codes[axis] = [names.setdefault(row.cell[axis], len(names)) for row in listed]
+        if marginal.shares is None:
+            weights.append(np.bincount(codes[axis], sizes) ** marginal.exponent)
+        else:
+            weights.append(np.array([marginal.shares.get(name, 0) for name in names], float))
+    rates = rake(codes, sizes, weights, token_share * sizes.sum(), max_rate)
+    fitted = zip((row.cell for row in listed), rates.tolist())
+    return literal_rows(cells.sparkSession, fitted, "cell array<string>, rate double")
+
+
+def _fit_in_spark(
+    cells: DataFrame,
+    marginals: Sequence[Marginal],
+    token_share: float,
+    max_rate: float,
+    work: Workspace,
+) -> DataFrame:
+    """The ``rate`` of each ``cell``, by the steps of ``rake`` as aggregates and joins."""
+    wanted = F.lit(True)
+    for axis, marginal in enumerate(marginals):
+        wanted &= _weight(marginal, F.col("cell")[axis]) > 0
+    cells = cells.withColumn("supply", F.col("tokens") * wanted.cast("double") * max_rate)
+    total, supply = cells.agg(F.sum("tokens"), F.sum("supply")).first()
+    budget = min(token_share * total, supply)
+    fitted = cells.where("supply > 0").drop("supply")
+    if budget <= 0 or budget == supply:
+        return fitted.select("cell", F.lit(max_rate * float(budget > 0)).alias("rate"))
+
+    targets = [_targets(cells, axis, each, budget, work) for axis, each in enumerate(marginals)]
+    fitted = fitted.withColumn("product", F.lit(max_rate * budget / supply))
+    rate = F.least("product", F.lit(max_rate))
+    drawn = F.sum(rate * F.col("tokens")).alias("drawn")
+    factor = F.expr("IF(drawn > 0, target / drawn, 1)")
+    scaled = F.least(F.col("product") * factor, F.lit(max_rate / TOLERANCE))
+    for _ in range(MAX_SWEEPS):
+        miss, fitted = 0.0, fitted.withColumn("before", F.col("product"))
+        for axis, target in enumerate(targets):
+            rows = fitted.select("*", _category(axis))
+            sums = work.store(rows.groupBy("category").agg(drawn).join(target, "category"))
+            miss = max(miss, sums.selectExpr("max(abs(drawn - target))").first()[0] / budget)
+            rows = rows.join(sums, "category").withColumn("product", scaled)
+            fitted = work.store(rows.select(fitted.columns))
+        if miss < TOLERANCE or _movement(fitted, max_rate) * MAX_SWEEPS < TOLERANCE * budget:
+            break
+    if miss >= TOLERANCE:
+        log.warning(_UNMET, 100 * miss)
+    return fitted.select("cell", rate.alias("rate"))
 
 
-def _categories(totals: DataFrame, axis: int, marginal: Marginal) -> list[str]:
-    if marginal.shares is not None:
-        return list(marginal.shares)
-    sums = totals.groupBy(F.col("labels")[axis].alias("label")).agg(F.sum("tokens").alias("tokens"))
-    largest = sums.dropna().orderBy(F.desc("tokens"), "label").take(marginal.categories)
-    return [row.label for row in largest]
+def _movement(fitted: DataFrame, max_rate: float) -> float:
+    """The tokens that the last sweep moved, which also tend to 0 under contradictory targets.
 
+    Growth beyond ``max_rate`` moves none. Other changes count relative to the product, so that one
+    which is still on its way down to ``max_rate``, or up from next to nothing, is not overlooked.
+    """
+    before, after = F.col("before"), F.col("product")
+    fall = F.when(after < before, (1 - after / before) * F.least(before, F.lit(max_rate)))
+    change = fall.when((after > before) & (before < max_rate), 1 - before / after).otherwise(0)
+    return fitted.agg(F.sum(change * F.col("tokens"))).first()[0]
 
-def _cell(labels: Column, named: Sequence[list[str]]) -> Column:
-    """The category of each label, counted from 1; 0 stands for all that have no name."""
-    places = [
-        F.array_position(F.lit(names).cast("array<string>"), labels[axis])
-        for axis, names in enumerate(named)
-    ]
-    return F.array(*(F.coalesce(place, F.lit(0)) for place in places)).alias("cell")
+
+def _targets(
+    cells: DataFrame, axis: int, marginal: Marginal, budget: float, work: Workspace
+) -> DataFrame:
+    """The ``target`` of each ``category`` that has a supply, divided as in ``_apportion``."""
+    sums = cells.groupBy(_category(axis)).agg(*(F.sum(n).alias(n) for n in ("tokens", "supply")))
+    weight = _weight(marginal, F.col("category")[0]).alias("weight")
+    sums = work.store(sums.where("supply > 0").select("category", "supply", weight))
+    level = 0.0
+    while True:
+        full = F.col("weight") * level > F.col("supply")
+        parts = F.when(full, F.col("supply")).otherwise(0), F.when(~full, F.col("weight"))
+        taken, open_weight = sums.agg(*map(F.sum, parts)).first()
+        if not open_weight or (budget - taken) / open_weight <= level:
+            break
+        level = (budget - taken) / open_weight
+    return sums.select("category", F.least(F.col("weight") * level, "supply").alias("target"))
+
+
+def _weight(marginal: Marginal, label: Column) -> Column:
+    if marginal.shares is None:
+        return F.pow("tokens", F.lit(marginal.exponent))
+    names = F.lit(list(marginal.shares)).cast("array<string>")
+    shares = F.lit([float(share) for share in marginal.shares.values()]).cast("array<double>")
+    return F.coalesce(F.try_element_at(F.map_from_arrays(names, shares), label), F.lit(0.0))
+
+
+def _category(axis: int) -> Column:
+    """A cell's label on one axis, as a list of one, in which null joins like any other value."""
+    return F.slice("cell", axis + 1, 1).alias("category")
