@@ -98,3 +98,21 @@ def test_contraction_joins_long_chains_and_hubs(spark):
         extents = found.groupBy("component").agg(F.min("item"), F.max("item"), F.count("*"))
         expected = [(0, 999, 1000), (1000, 1999, 1000), (-1, 2999, 1001)]
         assert_rows(extents.drop("component"), expected)
+
+
+def test_even_few_links_are_contracted_in_the_partitions_where_they_lie(spark, monkeypatch):
+    scattered = spark.range(0, 1000, 1, 4).selectExpr("id * 377 % 1000 AS a")
+    links = scattered.selectExpr("a", "a + 1 AS b").where("a <> 499")
+    with Workspace(spark) as work:
+        store, files = work.store, []
+
+        def counting_store(rows):
+            stored = store(rows)
+            files.append(len(stored.inputFiles()))
+            return stored
+
+        monkeypatch.setattr(work, "store", counting_store)
+        found = connected_components(links, work)
+        extents = found.groupBy("component").agg(F.min("item"), F.max("item"), F.count("*"))
+        assert_rows(extents.drop("component"), [(0, 499, 500), (500, 1000, 501)])
+    assert files[0] == 4

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.llm.shingles import scramble
 from wardlake.llm.workers import prepare_workers
 from wardlake.llm.workspace import Workspace
 
@@ -20,39 +21,50 @@ def connected_components(
 ) -> DataFrame:
     """The ``component`` of each ``item`` that is an end, ``a`` or ``b``, of the stored ``links``.
 
-    Every node takes the name of the neighbour, or itself, that comes first in a random order, and
-    nodes of one name merge. That is an aggregate with map-side combining, so a hub does no harm,
-    and it shrinks even a long chain by a constant factor. It is repeated until the contracted
-    graph has at most ``links_per_task`` links, 16 MB by default, which one task finishes.
+    Each task contracts its own links, ``links_per_task`` or 16 MB at a time, to the nodes that come
+    first in a random order. Where a node has got several such roots, those are linked in turn. That
+    takes an aggregate with map-side combining, so a hub does no harm, and it shrinks even a long,
+    scattered chain by a constant factor. It is repeated until no link is left.
     """
-    if links.count() <= links_per_task:
-        prepare_workers(work.spark)
-        return work.store(links.coalesce(1).mapInArrow(_label, "item long, component long"))
-
-    ends = F.explode(F.array("a", "b"))
-    neighbours = links.withColumn("item", ends).withColumn("name", ends)
-    first = F.min_by("name", F.xxhash64("name", F.lit(level))).alias("name")
-    names = work.store(neighbours.groupBy("item").agg(first))
-    renamed = links.join(names.toDF("a", "left"), "a").join(names.toDF("b", "right"), "b")
-    contracted = renamed.select(
-        F.least("left", "right").alias("a"), F.greatest("left", "right").alias("b")
-    )
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_label(ends, level) for ends in _portions(batches, links_per_task))
+
+    prepare_workers(work.spark)
+    roots = work.store(links.mapInArrow(contract, "item long, root long"))
+    first = F.min_by("root", F.xxhash64("root", F.lit(level))).alias("name")
+    names = work.store(roots.groupBy("item").agg(first))
+    contracted = roots.join(names, "item").selectExpr("root AS a", "name AS b")
     contracted = work.store(contracted.where("a != b").distinct())
+    if contracted.isEmpty():
+        return names.withColumnRenamed("name", "component")
+
     merged = connected_components(contracted, work, links_per_task, level + 1)
     labelled = names.join(merged.withColumnRenamed("item", "name"), "name", "left")
     return work.store(labelled.select("item", F.coalesce("component", "name").alias("component")))
 
 
-def _label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hook the larger root of each link to the smaller and shorten all paths, until none differ."""
-    links = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-    if not links:
-        return
-    items, ends = np.unique(np.hstack(links), return_inverse=True)
-    ends, parent = ends.reshape(2, -1), np.arange(len(items))
+def _portions(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[np.ndarray]:
+    """The two rows of ends of all links in ``batches``, at most ``size`` links at a time."""
+    ends = np.empty((2, 0), np.int64)
+    for batch in batches:
+        ends = np.hstack([ends, [batch["a"].to_numpy(), batch["b"].to_numpy()]])
+        while ends.shape[1] >= size:
+            yield ends[:, :size]
+            ends = ends[:, size:]
+    if ends.size:
+        yield ends
+
+
+def _label(links: np.ndarray, seed: int) -> pa.RecordBatch:
+    """Hook the later root of each link to the earlier and shorten all paths, until none differ."""
+    nodes = links.ravel()
+    order = scramble(scramble(scramble(nodes.view(np.uint64)) + np.uint64(seed)))
+    _, places, ends = np.unique(order, return_index=True, return_inverse=True)
+    items, ends, parent = nodes[places], ends.reshape(2, -1), np.arange(len(places))
     while (ends := ends[:, ends[0] != ends[1]]).size:
         np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
         while not np.array_equal(parent, parent[parent]):
             parent = parent[parent]
         ends = parent[ends]
-    yield pa.record_batch({"item": items, "component": items[parent]})
+    return pa.record_batch({"item": items, "root": items[parent]})
