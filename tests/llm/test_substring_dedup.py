@@ -14,6 +14,11 @@ def altered(text: str, *places: int) -> str:
     return " ".join(f"other{at}" if at in places else word for at, word in enumerate(text.split()))
 
 
+def wrapped(text: str, width: int) -> str:
+    found = text.split()
+    return "\n".join(" ".join(found[at : at + width]) for at in range(0, len(found), width))
+
+
 def similarity(a: str, b: str) -> float:
     return len(shingles(a, 5) & shingles(b, 5)) / len(shingles(a, 5) | shingles(b, 5))
 
@@ -100,5 +105,31 @@ def test_a_passage_goes_from_its_first_word_to_its_last_and_no_further(spark):
     assert {row.doc_id: row.text for row in result} == expected
 
 
+def test_near_copies_go_however_they_are_wrapped_over_short_lines(spark):
+    base, brief, long = prose(60, "base"), prose(24, "brief"), prose(600, "long")
+    rows = [
+        (1, base),
+        (2, f"intro\n\n{wrapped(altered(base, 30), 7)}\n\nthe end"),
+        (3, wrapped(brief, 9)),
+        (4, wrapped(brief, 5)),
+        (5, wrapped(altered(base, 10, 25, 35, 50), 7)),
+        (6, wrapped(long, 11)),
+        (7, wrapped(altered(long, *range(30, 600, 50)), 8)),
+    ]
+    result = remove_repeated_passages(with_clashes(documents(spark, rows), "short")).collect()
+    cut = {2: "intro\n\n\n\nthe end", 4: "", 7: ""}
+    assert {row.doc_id: row.text for row in result} == dict(rows) | cut
+
+
+def test_short_lines_are_joined_alike_whatever_surrounds_them():
+    passage = prose(600, "passage")
+    texts = [wrapped(f"{prose(40 * n, n)} {passage} {prose(300, -n)}", n) for n in (7, 12)]
+    one, other = (
+        {(p["high"], p["low"]) for p in found if p["bands"]}
+        for found in Paragraphs(5, 32, 50, BANDING)(pa.array(texts)).to_pylist()
+    )
+    assert len(one & other) >= 4
+
+
 def test_no_rows_give_none(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []

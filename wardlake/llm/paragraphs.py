@@ -4,6 +4,9 @@ A paragraph is a line of enough words. But a copied passage often stands in the
 or is wrapped differently. So runs of a fixed number of words count as paragraphs too. They start
 where winnowing puts its anchors (Schleimer, Wilkerson and Aiken, 2003), which depends only on the
 words nearby: two copies of a long enough passage are certain to have such a run in common.
+
+Lines shorter than a run are also joined into paragraphs, so that a near copy is found however it
+is wrapped: from one blank line to the next, and between boundaries that the words nearby define.
 """
 
 from __future__ import annotations
@@ -19,7 +22,9 @@ from xxhash import xxh3_128_digest
 from wardlake.llm.ragged import Ragged, lists_of, offsets_of, ranges, records
 from wardlake.llm.shingles import as_bytes, run_hashes, scramble, word_hashes
 
-PARAGRAPHS_TYPE = "array<struct<start: int, end: int, high: long, low: long, bands: array<long>>>"
+PARAGRAPHS_TYPE = (
+    "array<struct<start: int, end: int, short: boolean, high: long, low: long, bands: array<long>>>"
+)
 
 
 @dataclass(frozen=True)
@@ -62,22 +67,25 @@ class Banding:
 
 @dataclass(frozen=True)
 class Paragraphs:
-    """Finds the paragraphs of at least ``min_words`` words, so that any repeated passage of
-    ``passage_words`` holds one. Shingles have ``width`` words.
+    """Finds the lines and runs of at least ``min_words`` words, so that any repeated passage of
+    ``passage_words`` holds one, and the paragraphs of at least ``paragraph_words`` that shorter
+    lines make up. Shingles have ``width`` words.
     """
 
     width: int
     min_words: int
     passage_words: int
     banding: Banding
+    paragraph_words: int = 20
 
     def __post_init__(self):
         if not self.width <= self.min_words <= self.passage_words:
             raise ValueError("A shingle must fit into a paragraph, and that into a passage")
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        """Per text its paragraphs: the span in code points, a 128-bit hash of the words, and for
-        lines the band keys. Anchored runs are many and overlap, so they only ever match exactly.
+        """Per text its paragraphs: the span in code points, whether it is made of ``short``
+        lines, a 128-bit hash of the words, and the band keys. Anchored runs are many and overlap,
+        so they have no keys and only ever match exactly.
         """
         encoded = as_bytes(texts)
         words = word_hashes(encoded)
@@ -86,24 +94,56 @@ class Paragraphs:
 
         is_long = np.diff(line_bounds) >= self.min_words
         lines, line_ends = line_bounds[:-1][is_long], line_bounds[1:][is_long]
-        places = ranges(lines, line_ends - lines - self.width + 1)
+        short = self._of_short_lines(shingles, words, line_bounds, is_long)
+        banded, banded_ends = np.r_[short[:, 0], lines], np.r_[short[:, 1], line_ends]
+        places = ranges(banded, banded_ends - banded - self.width + 1)
         keys = self.banding.keys(Ragged(shingles[places.values], places.offsets))
 
         runs = self._anchors(shingles, words)
-        first, last = np.r_[lines, runs], np.r_[line_ends, runs + self.min_words]
+        first, last = np.r_[banded, runs], np.r_[banded_ends, runs + self.min_words]
         order = np.argsort(first, kind="stable")
         first, last = first[order], last[order]
         content = memoryview(words.values)
         digests = [xxh3_128_digest(content[a:b]) for a, b in zip(first.tolist(), last.tolist())]
         high, low = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
         bands = Ragged(
-            keys.ravel().view(np.int64), offsets_of((order < len(lines)) * self.banding.bands)
+            keys.ravel().view(np.int64), offsets_of((order < len(banded)) * self.banding.bands)
         )
         found = records(
-            start=starts[first], end=ends[last - 1], high=high, low=low, bands=bands.to_arrow()
+            start=starts[first],
+            end=ends[last - 1],
+            short=order < len(short),
+            high=high,
+            low=low,
+            bands=bands.to_arrow(),
         )
         return lists_of(found, np.searchsorted(first, words.offsets))
 
+    def _of_short_lines(
+        self, shingles: np.ndarray, words: Ragged, line_bounds: np.ndarray, is_long: np.ndarray
+    ) -> np.ndarray:
+        """The first and end word of each paragraph in the stretches between long lines.
+
+        Blank lines set off a block of ``paragraph_words``; smaller blocks in a row are joined. Each
+        counts whole, and in parts that begin at the least shingle within ``min_words`` either way.
+        """
+        long_lines, fewest = line_bounds[:-1][is_long], max(self.paragraph_words, self.width)
+        walls = np.r_[words.offsets, long_lines, line_bounds[1:][is_long]]
+
+        def divided_at(*places: np.ndarray) -> np.ndarray:
+            bounds = np.unique(np.concatenate([walls, *places], axis=None))
+            counts = (np.diff(bounds) >= fewest) & ~np.isin(bounds[:-1], long_lines)
+            return np.c_[bounds[:-1], bounds[1:]][counts]
+
+        blocks = divided_at(line_bounds[:-1][np.diff(line_bounds) == 0])
+        whole = divided_at(blocks)
+        room = np.maximum(whole[:, 1] - whole[:, 0] - 2 * self.min_words - self.width + 1, 0)
+        least = ranges(whole[:, 0] + self.min_words, room).values
+        for step in range(1, self.min_words + 1):
+            own = shingles[least]
+            least = least[(own < shingles[least - step]) & (own <= shingles[least + step])]
+        return np.unique(np.r_[whole, divided_at(blocks, least)], axis=0)
+
     def _anchors(self, shingles: np.ndarray, words: Ragged) -> np.ndarray:
         """In every stretch of ``passage_words``, the run that starts with the least shingle."""
         counts = np.maximum(words.lengths - self.passage_words + 1, 0)

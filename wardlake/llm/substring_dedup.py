@@ -24,9 +24,11 @@ def remove_repeated_passages(
     recall: float = 0.99,
     min_words: int = 32,
     passage_words: int = 50,
+    paragraph_words: int = 20,
 ) -> DataFrame:
-    """Cut out every paragraph of ``min_words`` or more that repeats or resembles an earlier one.
+    """Cut out every paragraph that repeats or resembles an earlier one.
 
+    A paragraph is a line or run of ``min_words``, or ``paragraph_words`` or more in shorter lines.
     Paragraphs that collide in a MinHash band are linked if the exact Jaccard similarity of their
     ``width``-word shingles reaches ``threshold``. The bands are tuned so that a pair at that
     threshold collides with probability ``recall``, and closer pairs more surely. Of each component
@@ -40,7 +42,8 @@ def remove_repeated_passages(
     equal in id and text get the same result.
     """
     similarity = Jaccard.at_least(threshold)
-    split = Paragraphs(width, min_words, passage_words, Banding.tuned(threshold, recall))
+    banding = Banding.tuned(threshold, recall)
+    split = Paragraphs(width, min_words, passage_words, banding, paragraph_words)
     with Workspace(docs.sparkSession) as work:
         found = over_texts(docs.sparkSession, split, PARAGRAPHS_TYPE)
         per_document = docs.select(document_key(), found.alias("found"))
@@ -111,7 +114,7 @@ def _later_occurrences(
     keepers = work.store(clustered.groupBy("component").agg(F.min("first").alias("keeper")))
     judged = occurrences.join(clustered.join(keepers, "component"), _WORDING)
     later = judged.where("document != keeper.document OR start >= keeper.end")
-    return later.select("document", "start", "end", "first")
+    return later.select("document", "start", "end", "short", "first")
 
 
 def _slices(texts: pa.Array, spans: pa.Array) -> pa.Array:

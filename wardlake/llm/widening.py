@@ -29,8 +29,11 @@ def widen_cuts(repeats: DataFrame, docs: DataFrame, reach: int, work: Workspace)
 
     A row of the stored ``repeats`` is a span of whole words, ``document``, ``start`` and ``end``,
     with the same three fields of its wording's ``first`` occurrence. A span that is itself the
-    first, and so only resembles an earlier one, is not widened.
+    first, and so only resembles an earlier one, is not widened. Nor is one of ``short`` lines,
+    which is added last so that it cannot hide the edge of an exact copy.
     """
+    short = repeats.where("short").select("document", "start", "end")
+    repeats = repeats.where("NOT short")
     cuts = work.store(merge_spans(repeats).select("document", F.inline("cuts")))
     edges = work.store(_edges(repeats, cuts, "start").union(_edges(repeats, cuts, "end")))
     places = edges.select(F.inline(F.array("own", "original"))).distinct()
@@ -45,7 +48,7 @@ def widen_cuts(repeats: DataFrame, docs: DataFrame, reach: int, work: Workspace)
     margins = moved.where(F.isnotnull("to")).select(
         "document", F.least("at", "to").alias("start"), F.greatest("at", "to").alias("end")
     )
-    return merge_spans(cuts.union(margins))
+    return merge_spans(cuts.union(margins).union(short))
 
 
 def _edges(repeats: DataFrame, cuts: DataFrame, side: str) -> DataFrame:
