@@ -11,7 +11,9 @@ from tests.rows import assert_rows, at, values
 from wardlake import Sources
 from wardlake.operators import sieve
 from wardlake.plans import bronze
-from wardlake.plans.gold_long import IMPUTED
+from wardlake.plans.gold_long import IMPUTED, fill_hours
+from wardlake.plans.readings import long_hourly_means
+from wardlake.plans.silver import silver_rows
 from wardlake.sources import table as tables
 
 
@@ -91,3 +93,14 @@ def test_a_much_changed_table_shuffles_only_the_days_that_writes_share(spark, la
     monkeypatch.setattr(sieve.Sieve, "keep", counting)
     assert_rows(table.read(), rows.where("subject_id != 6").collect())
     assert shuffled == [4]
+
+
+def test_events_are_shuffled_once_and_filled_hours_never(spark, lake, odd_dir, written_plans):
+    sources = Sources(spark, odd_dir)
+    silver = silver_rows(sources)
+    means = long_hourly_means(silver)._jdf.queryExecution().executedPlan().toString()
+    assert means.count("Exchange hashpartitioning") == 1
+
+    lake.table(IMPUTED).replace(fill_hours(silver, sources.vocabulary))
+    after_filling, filling, _ = written_plans[-1].partition("Generate explode")
+    assert filling and "Exchange" not in after_filling
