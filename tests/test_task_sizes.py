@@ -53,3 +53,8 @@ def test_silver_is_written_in_parts_even_from_one_bronze_file(spark, lake, busy_
     silver.update_silver(stored, lake.table(silver.SILVER), sources.vocabulary)
     assert_written_by_many_tasks(lake.table(silver.SILVER).read(lineage=True))
     assert spark.conf.get("spark.sql.files.openCostInBytes") == "4m"
+
+
+def test_bronze_is_loaded_in_parts(spark, lake, busy_dir):
+    bronze.bronze_load(spark, busy_dir, lake.root)
+    assert_written_by_many_tasks(lake.table(bronze.BRONZE).read(lineage=True))
