@@ -1,6 +1,7 @@
 """A task's share of the rows follows the size set for tasks, and not the size of the tables."""
 
 import random
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +11,7 @@ from tests import hospital
 from tests.hospital import event
 from wardlake import Sources, session
 from wardlake.plans import bronze, silver
+from wardlake.streaming import feeds, landing
 
 EVENTS = 12_000
 
@@ -58,3 +60,13 @@ def test_silver_is_written_in_parts_even_from_one_bronze_file(spark, lake, busy_
 def test_bronze_is_loaded_in_parts(spark, lake, busy_dir):
     bronze.bronze_load(spark, busy_dir, lake.root)
     assert_written_by_many_tasks(lake.table(bronze.BRONZE).read(lineage=True))
+
+
+def test_a_large_batch_drops_its_copies_in_parts(spark, lake, busy_dir, tmp_path_factory):
+    feed = tmp_path_factory.mktemp("feed")
+    for name in ("sent", "resent"):
+        shutil.copy(f"{busy_dir}/chartevents.parquet", feed / f"{name}.parquet")
+    events = feeds.watch_events(spark, str(feed), "chartevents", files_per_batch=1)
+    landing.start_drop_resent(events, lake).awaitTermination()
+    assert_spread(lake.table(landing.DISTINCT_EVENTS).read(), F.input_file_name())
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "1"

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from wardlake.session import moved_to, with_small_splits
 from wardlake.sources.csv_files import named_lines
 from wardlake.sources.hospital import SCHEMAS
 from wardlake.sources.table import Mark, Table
@@ -19,7 +20,8 @@ def watch_events(
     spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that arrive under ``folder``, as a stream of the source ``table``."""
-    return _arrivals(spark, files_per_batch).schema(SCHEMAS[table]).parquet(folder)
+    reader = _arrivals(with_small_splits(spark), files_per_batch)
+    return moved_to(spark, reader.schema(SCHEMAS[table]).parquet(folder))
 
 
 def watch_lines(
