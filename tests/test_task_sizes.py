@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import hospital
-from tests.hospital import event
+from tests.hospital import ITEM, event
 from wardlake import Sources, session
 from wardlake.plans import bronze, silver
 from wardlake.streaming import feeds, landing
@@ -70,3 +70,16 @@ def test_a_large_batch_drops_its_copies_in_parts(spark, lake, busy_dir, tmp_path
     landing.start_drop_resent(events, lake).awaitTermination()
     assert_spread(lake.table(landing.DISTINCT_EVENTS).read(), F.input_file_name())
     assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
+
+
+def test_a_large_csv_delivery_is_appended_in_parts(spark, lake, odd_dir, tmp_path_factory):
+    sources, stored = Sources(spark, odd_dir), lake.table(bronze.BRONZE)
+    bronze.load_bronze(stored, bronze.screen_sources(sources, ["chartevents"]))
+    feed, number = tmp_path_factory.mktemp("feed"), random.Random(0).random
+    header = ",".join(sources.table("chartevents").columns)
+    records = (f"{n},,,2031-01-01 00:00:00,,{ITEM['sbp']},,{number()}," for n in range(EVENTS))
+    (feed / "delivery.csv").write_text("\n".join([header, *records]))
+
+    lines = feeds.watch_lines(spark, str(feed))
+    landing.start_csv_to_bronze(lines, sources.dictionary("d_items"), lake).awaitTermination()
+    assert_written_by_many_tasks(stored.read(lineage=True).where("load_no = 2"))

@@ -17,7 +17,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from wardlake.functions.columns import all_quoted, first_true, quoted
 from wardlake.functions.numbers import parse_decimal, parse_integer
 from wardlake.functions.times import parse_wall_clock
-from wardlake.session import store
+from wardlake.session import store, store_dense
 from wardlake.sources.files import Folder
 from wardlake.sources.table import REJECT_REASON
 
@@ -72,7 +72,7 @@ def parse_records(lines: DataFrame, columns: str, required: Sequence[str] = ())
     if not set(required) <= set(schema.names):
         raise ValueError(f"The columns must include {', '.join(required)}")
     place = F.struct("split_start", F.monotonically_increasing_id().alias("line")).alias("_place")
-    lines = store(lines.select("file_name", "raw_line", place), rows_per_file=LINES_PER_PART)
+    lines = store_dense(lines.select("file_name", "raw_line", place), rows_per_file=LINES_PER_PART)
     line, is_header = F.col("raw_line"), "_place = _header_place"
     records = lines.join(store(_headers(lines, schema.names)), "file_name")
     records = records.where(line != "").where(f"NOT ({is_header} AND _is_complete)")
