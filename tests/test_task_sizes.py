@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests import hospital
 from tests.hospital import ITEM, event
 from wardlake import Sources, session
-from wardlake.plans import bronze, silver
+from wardlake.plans import bronze, presets, silver
 from wardlake.streaming import feeds, landing
 
 EVENTS = 12_000
@@ -83,3 +83,8 @@ def test_a_large_csv_delivery_is_appended_in_parts(spark, lake, odd_dir, tmp_pat
     lines = feeds.watch_lines(spark, str(feed))
     landing.start_csv_to_bronze(lines, sources.dictionary("d_items"), lake).awaitTermination()
     assert_written_by_many_tasks(stored.read(lineage=True).where("load_no = 2"))
+
+
+def test_the_default_gold_table_is_built_in_parts(spark, lake, busy_dir):
+    assert_spread(presets.preset_default(spark, busy_dir, lake.root), F.input_file_name())
+    assert_written_by_many_tasks(lake.table(silver.SILVER).read(lineage=True))
