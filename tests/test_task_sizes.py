@@ -88,3 +88,9 @@ def test_a_large_csv_delivery_is_appended_in_parts(spark, lake, odd_dir, tmp_pat
 def test_the_default_gold_table_is_built_in_parts(spark, lake, busy_dir):
     assert_spread(presets.preset_default(spark, busy_dir, lake.root), F.input_file_name())
     assert_written_by_many_tasks(lake.table(silver.SILVER).read(lineage=True))
+
+
+def test_a_run_that_is_built_in_parts_reports_on_all_rows(spark, lake, busy_dir):
+    report = presets.gold_run_warnings(spark, busy_dir, lake.root)
+    assert report.where("check_name = 'sofa_score'").first().n_values == EVENTS
+    assert_spread(lake.table(presets.TWO_HOURLY_DRAFT.output_table).read(), F.input_file_name())
