@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests import hospital
 from tests.hospital import ITEM, event
 from wardlake import Sources, session
-from wardlake.plans import bronze, presets, silver
+from wardlake.plans import bronze, gold_long, presets, silver
 from wardlake.streaming import feeds, landing
 
 EVENTS = 12_000
@@ -94,3 +94,12 @@ def test_a_run_that_is_built_in_parts_reports_on_all_rows(spark, lake, busy_dir)
     report = presets.gold_run_warnings(spark, busy_dir, lake.root)
     assert report.where("check_name = 'sofa_score'").first().n_values == EVENTS
     assert_spread(lake.table(presets.TWO_HOURLY_DRAFT.output_table).read(), F.input_file_name())
+
+
+def test_hours_are_filled_and_summarized_in_parts(spark, lake, busy_dir):
+    sources, table = Sources(spark, busy_dir), lake.table(gold_long.DAILY_STATS)
+    filled = gold_long.fill_hours(silver.silver_rows(sources), sources.vocabulary)
+    hourly_means = spark.read.parquet(*filled.inputFiles())
+    assert_spread(hourly_means, F.input_file_name())
+    table.upsert(gold_long.summarize_days(filled))
+    assert_written_by_many_tasks(table.read(lineage=True))
