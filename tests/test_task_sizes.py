@@ -103,3 +103,12 @@ def test_hours_are_filled_and_summarized_in_parts(spark, lake, busy_dir):
     assert_spread(hourly_means, F.input_file_name())
     table.upsert(gold_long.summarize_days(filled))
     assert_written_by_many_tasks(table.read(lineage=True))
+
+
+def test_a_second_load_is_appended_in_parts(spark, lake, busy_dir):
+    stored = lake.table(bronze.BRONZE)
+    late = bronze.screen_sources(Sources(spark, busy_dir), ["chartevents"])
+    punctual = late.withColumn("itemid", F.col("itemid") + 1)
+    bronze.load_bronze(stored, punctual)
+    bronze.load_bronze(stored, punctual.union(late))
+    assert_written_by_many_tasks(stored.read(lineage=True).where("load_no = 2"))
