@@ -3,9 +3,12 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import documents, prose, shingles, with_clashes, words
+from wardlake.llm import substring_dedup
 from wardlake.llm.paragraphs import Banding, Paragraphs
 from wardlake.llm.ragged import Ragged, offsets_of
 from wardlake.llm.substring_dedup import remove_repeated_passages
+from wardlake.llm.workspace import Workspace
+from wardlake.sources.files import Folder
 
 BANDING = Banding.tuned(0.8, 0.99)
 
@@ -133,3 +136,24 @@ def test_short_lines_are_joined_alike_whatever_surrounds_them():
 
 def test_no_rows_give_none(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
+
+
+def test_bands_and_shingles_are_off_the_disk_before_cuts_are_widened(spark, monkeypatch):
+    keep, widen, large, left = Workspace.keep, substring_dedup.widen_cuts, [], []
+
+    def recording(work, rows, path=None):
+        if {"bands", "shingles"} & set(rows.columns):
+            large.append(Folder(spark, path))
+        return keep(work, rows, path)
+
+    def looking(*arguments):
+        left.extend(folder.count("*.parquet") for folder in large)
+        return widen(*arguments)
+
+    monkeypatch.setattr(Workspace, "keep", recording)
+    monkeypatch.setattr(substring_dedup, "widen_cuts", looking)
+    text = " ".join(words(60, 1))
+    docs = spark.createDataFrame([(1, text), (2, text)], "doc_id long, text string")
+    result = remove_repeated_passages(docs).orderBy("doc_id").collect()
+    assert [row.text for row in result] == [text, ""]
+    assert left == [0, 0]

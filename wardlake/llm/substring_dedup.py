@@ -47,19 +47,23 @@ def remove_repeated_passages(
     with Workspace(docs.sparkSession) as work:
         found = over_texts(docs.sparkSession, split, PARAGRAPHS_TYPE)
         per_document = docs.select(document_key(), found.alias("found"))
-        paragraphs = work.store(per_document.select("document", F.inline("found")))
-        collisions = _collisions(paragraphs, work)
-        occurrences = _not_alone(paragraphs, collisions, work)
+        # Each phase has a folder of its own, so that its large tables are gone before the next.
+        with Workspace(docs.sparkSession) as phase:
+            paragraphs = phase.store(per_document.select("document", F.inline("found")))
+            collisions = work.store(_collisions(paragraphs, phase))
+            occurrences = work.store(_not_alone(paragraphs, collisions, phase))
         first = F.min(F.struct("document", "start", "end")).alias("first")
-        wordings = occurrences.groupBy(_WORDING).agg(first)
-        wordings = work.store(wordings.withColumn("item", F.monotonically_increasing_id()))
-
-        colliding = _passages(wordings.join(collisions, "high", "left_semi"), docs, work)
-        sets = work.store(sets_of(colliding, width))
-        postings = collisions.join(wordings, "high").join(_reaches(sets, work), "item")
-        postings = work.store(postings.selectExpr("key", "item", "size", "reach", "1L AS matches"))
-        components = link_similar(postings, sets, similarity, work)
-        repeats = work.store(_later_occurrences(occurrences, wordings, components, work))
+        wordings = work.store(occurrences.groupBy(_WORDING).agg(first))
+
+        with Workspace(docs.sparkSession) as phase:
+            colliding = wordings.join(collisions.select("high").distinct(), "high", "left_semi")
+            colliding = phase.store(colliding.withColumn("item", F.monotonically_increasing_id()))
+            sets = phase.store(sets_of(_passages(colliding, docs, phase), width))
+            postings = collisions.join(colliding, "high").join(_reaches(sets, phase), "item")
+            postings = postings.selectExpr("key", "item", "size", "reach", "1L AS matches")
+            components = link_similar(phase.store(postings), sets, similarity, phase)
+            keepers = work.store(_keepers(colliding, components, phase))
+        repeats = work.store(_later_occurrences(occurrences, wordings, keepers))
         cuts = work.keep(widen_cuts(repeats, docs, passage_words - min_words, work))
 
     rows = attach(docs, cuts).select("row", cuts_or_none().alias("cuts"))
@@ -80,14 +84,14 @@ def _collisions(paragraphs: DataFrame, work: Workspace) -> DataFrame:
     repeated = work.store(bands.groupBy("key").count().where("count > 1").select("key"))
     wordings = work.store(bands.join(repeated, "key", "left_semi").distinct())
     shared = work.store(wordings.groupBy("key").count().where("count > 1"))
-    return work.store(wordings.join(shared, "key", "left_semi"))
+    return wordings.join(shared, "key", "left_semi")
 
 
 def _not_alone(paragraphs: DataFrame, collisions: DataFrame, work: Workspace) -> DataFrame:
     """The paragraphs whose wording occurs twice or collides with another."""
     repeated = paragraphs.groupBy("high").count().where("count > 1")
-    wanted = work.store(repeated.select("high").union(collisions.select("high")))
-    return work.store(paragraphs.drop("bands").join(wanted, "high", "left_semi"))
+    wanted = work.store(repeated.select("high").union(collisions.select("high").distinct()))
+    return paragraphs.drop("bands").join(wanted, "high", "left_semi")
 
 
 def _passages(wordings: DataFrame, docs: DataFrame, work: Workspace) -> DataFrame:
@@ -105,14 +109,19 @@ def _reaches(sets: DataFrame, work: Workspace) -> DataFrame:
     return in_common.groupBy("item", "size").agg(F.count("*").alias("reach"))
 
 
+def _keepers(colliding: DataFrame, components: DataFrame, work: Workspace) -> DataFrame:
+    """For each wording that resembles another, the first occurrence in its whole component."""
+    linked = work.store(colliding.join(components, "item"))
+    keepers = work.store(linked.groupBy("component").agg(F.min("first").alias("keeper")))
+    return linked.join(keepers, "component").select(*_WORDING, "keeper")
+
+
 def _later_occurrences(
-    occurrences: DataFrame, wordings: DataFrame, components: DataFrame, work: Workspace
+    occurrences: DataFrame, wordings: DataFrame, keepers: DataFrame
 ) -> DataFrame:
     """The occurrences that come after the first of their component, and do not overlap it."""
-    linked = wordings.join(components, "item", "left")
-    clustered = work.store(linked.withColumn("component", F.coalesce("component", "item")))
-    keepers = work.store(clustered.groupBy("component").agg(F.min("first").alias("keeper")))
-    judged = occurrences.join(clustered.join(keepers, "component"), _WORDING)
+    judged = occurrences.join(wordings, _WORDING).join(keepers, _WORDING, "left")
+    judged = judged.withColumn("keeper", F.coalesce("keeper", "first"))
     later = judged.where("document != keeper.document OR start >= keeper.end")
     return later.select("document", "start", "end", "short", "first")
 

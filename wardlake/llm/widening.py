@@ -1,8 +1,9 @@
 """Moving the edges of cuts outwards, to where a copied passage really begins and ends.
 
 Matching paragraphs show that a passage is a copy, but need not reach its ends. So the words beyond
-each edge of a cut are compared with those beyond the same edge of the first occurrence. Only hashes
-of these few words are shuffled, and an original is read once however many copies it has.
+each edge of a cut are compared with those beyond the same edge of the first occurrence. The texts
+that have such an edge are shuffled once, however many copies they have, and from there on only
+hashes of these few words.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from xxhash import xxh3_64_intdigest
 from wardlake.llm.documents import document_key
 from wardlake.llm.spans import merge_spans
 from wardlake.llm.workers import prepare_workers
-from wardlake.llm.workspace import Workspace, broadcast_if_small
+from wardlake.llm.workspace import Workspace
+from wardlake.operators.sieve import Sieve, slot_of
 
 _WORDS = regex.compile(r"[^ \t-\r]+")
 _WORDS_BACKWARDS = regex.compile(_WORDS.pattern, regex.REVERSE)
@@ -78,11 +80,12 @@ def _words_beyond(places: DataFrame, docs: DataFrame, reach: int, work: Workspac
 
     prepare_workers(work.spark)
     listed = F.collect_list(F.struct("at", "forwards")).alias("places")
-    per_document = broadcast_if_small(work.store(places.groupBy("document").agg(listed)))
+    per_document = work.store(places.groupBy("document").agg(listed))
+    slot = slot_of("document")
+    texts = Sieve.of(per_document, slot, work.store).keep(docs.select(document_key(), "text"), slot)
     words = F.arrow_udf(read, "array<array<struct<hash: long, far_end: int>>>")("text", "places")
     return (
-        docs.select(document_key(), "text")
-        .join(per_document, "document")
+        texts.join(per_document, "document")
         .select("document", "places", words.alias("words"))
         .select("document", F.inline(F.arrays_zip("places", "words")))
         .select(F.struct("document", "places.at", "places.forwards").alias("place"), "words")
