@@ -1,9 +1,11 @@
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import documents, prose, shingles, with_clashes, words
-from wardlake.llm import substring_dedup
+from wardlake.llm import substring_dedup, workspace
 from wardlake.llm.paragraphs import Banding, Paragraphs
 from wardlake.llm.ragged import Ragged, offsets_of
 from wardlake.llm.substring_dedup import remove_repeated_passages
@@ -157,3 +159,33 @@ def test_bands_and_shingles_are_off_the_disk_before_cuts_are_widened(spark, monk
     result = remove_repeated_passages(docs).orderBy("doc_id").collect()
     assert [row.text for row in result] == [text, ""]
     assert left == [0, 0]
+
+
+def test_without_broadcasts_only_a_part_of_the_corpus_is_shuffled_at_once(
+    spark, settings, monkeypatch, capsys
+):
+    keep, texts, paragraphs = Workspace.keep, [], []
+
+    def largest_shuffle(rows):
+        rows.collect()
+        rows.explain("formatted")
+        counts = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", capsys.readouterr().out)
+        return max(map(float, counts))
+
+    def recording(work, rows, path=None):
+        if "shingles" in rows.columns:
+            texts.append(largest_shuffle(rows))
+        elif {"short", "high"} <= set(rows.columns) and "bands" not in rows.columns:
+            paragraphs.append(largest_shuffle(rows))
+        return keep(work, rows, path)
+
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(workspace, "MAX_BROADCAST_ENTRIES", 0)
+    monkeypatch.setattr(Workspace, "keep", recording)
+    originals = {n or None: prose(45, n) for n in range(400)}
+    copies = {1000 + n: altered(prose(45, n), 44) for n in range(10)}
+    result = remove_repeated_passages(documents(spark, (originals | copies).items())).collect()
+
+    assert {row.doc_id: row.text for row in result} == originals | dict.fromkeys(copies, "")
+    assert texts == [2 * len(copies)]
+    assert sum(paragraphs) == len(result) and max(paragraphs) < 0.6 * len(result)

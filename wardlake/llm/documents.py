@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.llm.workspace import broadcast_if_small
+from wardlake.llm.workspace import Workspace, broadcast_if_small
+from wardlake.operators.sieve import Sieve, slot_of
 
 
 def document_key() -> Column:
@@ -25,10 +26,16 @@ def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
     return rows.join(broadcast_if_small(findings), "document", "left")
 
 
-def texts_of(wanted: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add the ``text`` to a stored table with one row per ``document``."""
-    found = docs.select(document_key(), "text").join(broadcast_if_small(wanted), "document")
-    return found.dropDuplicates(["document"])
+def texts_of(wanted: DataFrame, docs: DataFrame, work: Workspace) -> DataFrame:
+    """Add the ``text`` to a stored table with one row per ``document``.
+
+    If that table is too large to broadcast, a sieve keeps the other texts out of the shuffle.
+    """
+    texts, marked = docs.select(document_key(), "text"), broadcast_if_small(wanted)
+    if marked is wanted:
+        slot = slot_of("document")
+        texts = Sieve.of(wanted, slot, work.store).keep(texts, slot)
+    return texts.join(marked, "document").dropDuplicates(["document"])
 
 
 def with_results(attached: DataFrame, results: dict[str, Column]) -> DataFrame:

@@ -77,7 +77,7 @@ def _group(
     rows = rows.withColumn("item", F.coalesce("original", "row"))
 
     suspects = work.store(_may_have_partners(rows.where("row = item"), similarity))
-    sets = work.store(sets_of(texts_of(suspects, docs), width))
+    sets = work.store(sets_of(texts_of(suspects, docs, work), width))
     prefixes = work.store(adaptive_prefixes(sets, similarity, work))
     components = link_similar(prefixes, sets, similarity, work)
     members = work.store(

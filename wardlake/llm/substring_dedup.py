@@ -13,6 +13,7 @@ from wardlake.llm.spans import covered, cuts_or_none, gaps
 from wardlake.llm.widening import widen_cuts
 from wardlake.llm.workers import over_texts
 from wardlake.llm.workspace import Workspace
+from wardlake.operators.frames import union_all
 
 _WORDING = ["high", "low"]
 
@@ -51,7 +52,7 @@ def remove_repeated_passages(
         with Workspace(docs.sparkSession) as phase:
             paragraphs = phase.store(per_document.select("document", F.inline("found")))
             collisions = work.store(_collisions(paragraphs, phase))
-            occurrences = work.store(_not_alone(paragraphs, collisions, phase))
+            occurrences = union_all(map(work.store, _not_alone(paragraphs, collisions, phase)))
         first = F.min(F.struct("document", "start", "end")).alias("first")
         wordings = work.store(occurrences.groupBy(_WORDING).agg(first))
 
@@ -87,17 +88,23 @@ def _collisions(paragraphs: DataFrame, work: Workspace) -> DataFrame:
     return wordings.join(shared, "key", "left_semi")
 
 
-def _not_alone(paragraphs: DataFrame, collisions: DataFrame, work: Workspace) -> DataFrame:
-    """The paragraphs whose wording occurs twice or collides with another."""
+def _not_alone(paragraphs: DataFrame, collisions: DataFrame, work: Workspace) -> list[DataFrame]:
+    """The paragraphs whose wording occurs twice or collides with another, in two halves by hash.
+
+    Stored one after the other, they need disk for only half a shuffled copy of ``paragraphs``.
+    """
     repeated = paragraphs.groupBy("high").count().where("count > 1")
     wanted = work.store(repeated.select("high").union(collisions.select("high").distinct()))
-    return paragraphs.drop("bands").join(wanted, "high", "left_semi")
+    return [
+        paragraphs.drop("bands").where(half).join(wanted.where(half), "high", "left_semi")
+        for half in ("high < 0", "high >= 0")
+    ]
 
 
 def _passages(wordings: DataFrame, docs: DataFrame, work: Workspace) -> DataFrame:
     """The ``text`` of each wording, read from the document where it occurs first."""
     spans = F.collect_list(F.struct("first.start", "first.end", "item")).alias("spans")
-    wanted = texts_of(work.store(wordings.groupBy("first.document").agg(spans)), docs)
+    wanted = texts_of(work.store(wordings.groupBy("first.document").agg(spans)), docs, work)
     passages = F.arrow_udf(_slices, "array<string>")("text", "spans").alias("text")
     listed = wanted.select(F.col("spans.item").alias("item"), passages)
     return listed.select(F.inline(F.arrays_zip("item", "text")))
