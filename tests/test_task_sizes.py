@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests import hospital
 from tests.hospital import ITEM, event
 from wardlake import Sources, session
-from wardlake.plans import bronze, gold_long, presets, silver
+from wardlake.plans import bronze, gold_long, gold_wide, presets, silver
 from wardlake.streaming import feeds, landing
 
 EVENTS = 12_000
@@ -96,6 +96,21 @@ def test_a_run_that_is_built_in_parts_reports_on_all_rows(spark, lake, busy_dir)
     assert_spread(lake.table(presets.TWO_HOURLY_DRAFT.output_table).read(), F.input_file_name())
 
 
+def test_one_large_row_group_is_pivoted_in_parts(spark, lake, busy_dir, tmp_path, monkeypatch):
+    expected = presets.gold_run_warnings(spark, busy_dir, lake.root).collect()
+    folder = shutil.copytree(busy_dir, tmp_path / "unsplit")
+    pq.write_table(pq.read_table(f"{busy_dir}/chartevents.parquet"), folder / "chartevents.parquet")
+    pivot, given = gold_wide.pivot, []
+
+    def recording(rows, *arguments, **options):
+        given.append(rows)
+        return pivot(rows, *arguments, **options)
+
+    monkeypatch.setattr(gold_wide, "pivot", recording)
+    assert presets.gold_run_warnings(spark, str(folder), lake.root).collect() == expected
+    assert_spread(given[0], F.spark_partition_id())
+
+
 def test_hours_are_filled_and_summarized_in_parts(spark, lake, busy_dir):
     sources, table = Sources(spark, busy_dir), lake.table(gold_long.DAILY_STATS)
     filled = gold_long.fill_hours(silver.silver_rows(sources), sources.vocabulary)
